@@ -66,3 +66,8 @@ def categorized(products: DataFrame) -> DataFrame:
 def in_years(reviews: DataFrame, first: int, last: int | None = None) -> DataFrame:
     """The reviews of one year or an inclusive range of years; a stored table reads only those."""
     return reviews.where(F.col("reviewYear").between(first, first if last is None else last))
+
+
+def before_year(reviews: DataFrame, year: int) -> DataFrame:
+    """The reviews of all years before `year`."""
+    return reviews.where(F.col("reviewYear") < year)

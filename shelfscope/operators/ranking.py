@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.operators.skew import lookup_join
+from shelfscope.sources.scratch import materialize
 
 _RANGES_PER_DOUBLING = 64
 
@@ -31,6 +32,23 @@ def top_n_per_group(
     return df.withColumn("place", place).where(F.col("place") <= n)
 
 
+def with_position(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Number all rows from 1 in column `name`. Each task sorts and numbers one range of them."""
+    ranges = materialize(
+        df.orderBy(*order).withColumns(
+            {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+        )
+    )
+    # One row per task.
+    sizes = ranges.groupBy("_range").agg(F.count("*"), F.min("_serial")).collect()
+    shifts, position = [0] * (max((row[0] for row in sizes), default=0) + 1), 1
+    for number, size, first_serial in sorted(sizes):
+        shifts[number] = position - first_serial
+        position += size
+    numbered = ranges.withColumn(name, F.col("_serial") + F.get(F.lit(shifts), "_range"))
+    return numbered.drop("_range", "_serial")
+
+
 def with_shared_place(df: DataFrame, group: Sequence[str], count: str) -> DataFrame:
     """Add `place`: one more than the number of the group's rows with a higher `count`.
 

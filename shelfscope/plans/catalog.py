@@ -5,11 +5,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.plans import audience, cleaning, devices, jobs, market, opinions, reports, streams
+from shelfscope.plans import (
+    audience,
+    cleaning,
+    devices,
+    jobs,
+    market,
+    opinions,
+    predictions,
+    reports,
+    streams,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (cleaning, jobs, reports, devices, opinions, market, audience, streams)
+_MODULES = (cleaning, jobs, reports, devices, opinions, market, audience, streams, predictions)
 
 
 def named_queries() -> dict[str, Query]:
