@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfscope.sources.files import Location, child, unique_name
 
@@ -52,7 +52,6 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_measured(df: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """`materialize`, also returning an aggregate taken over the rows as they are written."""
-    observation = Observation()
-    stored = materialize(df.observe(observation, measure.alias("value")))
-    return stored, observation.get["value"]
+    """`materialize`, also returning the value of an aggregate over all the rows."""
+    stored = materialize(df)
+    return stored, stored.agg(measure).collect()[0][0]
