@@ -28,3 +28,8 @@ def weighted_mean(value: Column, weight: Column) -> Column:
 def clamp(value: Column, low: float, high: float) -> Column:
     """`value` moved into the range from `low` to `high`."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
+def logistic(log_odds: Column) -> Column:
+    """The chance that has the given log-odds."""
+    return 1 / (1 + F.exp(-log_odds))

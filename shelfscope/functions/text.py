@@ -1,4 +1,4 @@
-"""Words, phrases and sentences of free text."""
+"""Words and sentences of free text, and their sentiment."""
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
@@ -14,16 +14,6 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+"), 0)
 
 
-def phrases(word_list: Column) -> Column:
-    """Every two consecutive words, joined by a space."""
-    length = F.greatest(F.size(word_list) - 1, F.lit(0))
-    return F.zip_with(
-        F.slice(word_list, 1, length),
-        F.slice(word_list, 2, length),
-        lambda first, second: F.concat(first, F.lit(" "), second),
-    )
-
-
 def sentences(text: Column) -> Column:
     """The pieces between full stops, exclamation marks, question marks and line feeds."""
     return F.split(text, r"[.!?\n]")

@@ -1,4 +1,4 @@
-"""Writing the reviews of product families and brands as extracts, and summing up their sentiment."""
+"""Writing the reviews of families and brands as extracts, and summing up their sentiment."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T

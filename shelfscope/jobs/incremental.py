@@ -23,7 +23,7 @@ from shelfscope.operators.deliveries import (
 from shelfscope.operators.skew import lookup_join
 from shelfscope.schemas import MONTH, PRODUCT_KEY, REVIEW_KEY
 from shelfscope.sources.scratch import scratch_scope
-from shelfscope.sources.steps import Step, StepStore, net
+from shelfscope.sources.steps import Step, StepStore, net, weighted
 
 _KEYS = {"reviews": REVIEW_KEY, "products": PRODUCT_KEY}
 _VALUES = {"reviews": MONTH, "products": ("main_cat", "price")}
@@ -82,8 +82,7 @@ def _narrowed(name: str, rows: DataFrame) -> DataFrame:
 
 
 def _record_rows(step: Step, name: str, rows: DataFrame) -> DataFrame:
-    weighted = _narrowed(name, rows).withColumn("weight", F.lit(1).cast("bigint"))
-    return step.add_to_ledger(name, weighted)
+    return step.add_to_ledger(name, weighted(_narrowed(name, rows), 1))
 
 
 def _record_changes(step: Step, name: str, ledger: DataFrame, versions: DataFrame) -> DataFrame:

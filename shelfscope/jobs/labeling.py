@@ -1,12 +1,13 @@
-"""Labeling written extracts with a sentiment model that was trained beforehand."""
+"""Labeling extracts with a sentiment model that was trained beforehand."""
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.models.text_sentiment import labeled_texts, train_classifier, with_positive_chance
+from shelfscope.models.language_model import MODEL_FILE, LanguageModel
+from shelfscope.models.text_sentiment import TermWeights, train_classifier
 from shelfscope.operators.cleaning import in_years
 from shelfscope.operators.sentiment import SENTIMENT_YEARS
+from shelfscope.sources.files import Location
 
 # A text is neutral unless the model is this sure either way.
 MIN_CONFIDENCE = 0.6
@@ -14,7 +15,15 @@ MIN_CONFIDENCE = 0.6
 
 def train_sentiment_model(reviews: DataFrame, model: str) -> None:
     """Learn sentiment from the star ratings of `reviews` and save the model at a new path."""
-    train_classifier(labeled_texts(reviews)).save(model)
+    Location.of(reviews.sparkSession, model).require_absent()
+    train_classifier(reviews).save(reviews.sparkSession, model)
+
+
+def load_sentiment_model(spark: SparkSession, model: str) -> LanguageModel | TermWeights:
+    """The model in a folder: an ONNX export, or one that `train_sentiment_model` saved."""
+    if (Location.of(spark, model) / MODEL_FILE).exists():
+        return LanguageModel(model)
+    return TermWeights.load(spark, model)
 
 
 def label_extract(
@@ -28,5 +37,6 @@ def label_extract(
         .when(1 - chance >= MIN_CONFIDENCE, "negative")
         .otherwise("neutral")
     )
-    scored = with_positive_chance(in_years(extract, *years), PipelineModel.load(model))
+    classifier = load_sentiment_model(extract.sparkSession, model)
+    scored = classifier.with_positive_chance(in_years(extract, *years))
     return scored.withColumn("sentiment", sentiment)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from shelfscope.schemas import MONTH
 from shelfscope.sources.files import Location
 from shelfscope.sources.partitions import in_partitions, read_for_change, replace_partitions
-from shelfscope.sources.tables import REVIEW_TABLE, read_reviews, read_table
+from shelfscope.sources.tables import REVIEW_TABLE, read_table
 
-TARGET_FILE_BYTES = 128 * 1024 * 1024
+TARGET_FILE_BYTES = 128 * 1024**2
 
 # Compression changes with the file size, so a rewrite can miss its aim and need another.
 _MAX_REWRITES = 3
@@ -23,10 +23,11 @@ class RowCountError(RuntimeError):
 
 
 def consolidate_reviews(spark: SparkSession, parent: str, target: str) -> None:
-    """Merge the review datasets in the subfolders of `parent` into one table, which may be `parent`.
+    """Merge the review datasets in the subfolders of `parent` into `target`, which may be `parent`.
 
     Columns are matched by name, and the sources stay intact. The merged months replace those of
-    the target, so a second run adds nothing.
+    the target, so a second run adds nothing. The sources are already laid out by month, so no row
+    is shuffled.
     """
     folder, table = Location.of(spark, parent), str(Location.of(spark, target))
     found = [str(folder / name) for name in folder.folders() if "=" not in name]
@@ -36,7 +37,8 @@ def consolidate_reviews(spark: SparkSession, parent: str, target: str) -> None:
     if not sources:
         raise FileNotFoundError(f"no review datasets under {folder}")
     merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources)
-    replace_partitions(merged, target, REVIEW_TABLE, check=partial(_require_same_counts, merged))
+    check = partial(_require_same_counts, merged)
+    replace_partitions(merged, target, REVIEW_TABLE, check=check, rebalance=False)
 
 
 def compact_reviews(
@@ -47,24 +49,22 @@ def compact_reviews(
     Returns each month's `row_count`, `files_before` and `files_after`.
     """
     reviews = read_for_change(spark, table, REVIEW_TABLE)
-    # One row per folder of the table.
-    before = months = _file_statistics(reviews).toArrow()
+    before = after = _file_statistics(reviews)
     for _ in range(_MAX_REWRITES):
-        plan = _plan_files(months.to_pylist(), target_bytes)
+        plan = _plan_files(after.to_pylist(), target_bytes)
         if not plan:
             break
         _rewrite(reviews, table, plan)
         reviews = read_for_change(spark, table, REVIEW_TABLE)
-        months = _file_statistics(reviews).toArrow()
-    files_before = spark.createDataFrame(before).select(*MONTH, F.col("files").alias("files_before"))
-    return (
-        _file_statistics(read_reviews(spark, table))
-        .join(files_before, list(MONTH))
-        .select(*MONTH, "row_count", "files_before", F.col("files").alias("files_after"))
+        after = _file_statistics(reviews)
+    months = after.join(
+        before.select([*MONTH, "files"]), list(MONTH), left_suffix="_after", right_suffix="_before"
     )
+    return spark.createDataFrame(months).select(*MONTH, "row_count", "files_before", "files_after")
 
 
-def _file_statistics(reviews: DataFrame) -> DataFrame:
+def _file_statistics(reviews: DataFrame) -> pa.Table:
+    """One row per month of the table."""
     files = reviews.select(*MONTH, "_metadata.file_path", "_metadata.file_size")
     return (
         files.groupBy(*files.columns)
@@ -76,6 +76,7 @@ def _file_statistics(reviews: DataFrame) -> DataFrame:
             F.sum("file_size").alias("bytes"),
             F.max("file_size").alias("largest"),
         )
+        .toArrow()
     )
 
 
@@ -97,9 +98,10 @@ def _rewrite(reviews: DataFrame, table: str, plan: list[dict]) -> None:
     # A row's place in its old file spreads even identical rows, and is the same in a rerun task.
     placed = old.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     new_file = (F.col("_first_file") + F.pmod("_place", "_files")).cast("int")
-    files_by_month = reviews.sparkSession.createDataFrame(pa.Table.from_pylist(plan))
+    # One row per month, which the calendar bounds.
+    files_by_month = F.broadcast(reviews.sparkSession.createDataFrame(pa.Table.from_pylist(plan)))
     one_task_per_file = (
-        placed.join(F.broadcast(files_by_month), list(MONTH))
+        placed.join(files_by_month, list(MONTH))
         .repartitionById(sum(month["_files"] for month in plan), new_file)
         .drop("_place", "_first_file", "_files")
     )

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfscope.operators.deliveries import (
     VERSION,
@@ -12,7 +11,7 @@ from shelfscope.operators.deliveries import (
     resolve_versions,
     with_version,
 )
-from shelfscope.operators.skew import lookup_join
+from shelfscope.operators.skew import balanced_join
 from shelfscope.schemas import PRODUCT_KEY, REVIEW_KEY
 from shelfscope.sources.partitions import (
     in_partitions,
@@ -21,6 +20,7 @@ from shelfscope.sources.partitions import (
     replace_partitions,
 )
 from shelfscope.sources.scratch import scratch_scope
+from shelfscope.sources.steps import weighted
 from shelfscope.sources.tables import PRODUCT_TABLE, REVIEW_TABLE, Layout
 
 
@@ -30,7 +30,7 @@ def upsert_products(lines: DataFrame, table: str) -> None:
 
 
 def upsert_reviews(lines: DataFrame, table: str) -> None:
-    """Let each reviewer's latest review of a product replace their stored ones, in whatever month."""
+    """Let a reviewer's latest review of a product replace their stored ones, in whatever month."""
     _upsert(delivered_reviews(lines).drop("line"), table, REVIEW_TABLE, REVIEW_KEY)
 
 
@@ -42,12 +42,12 @@ def _upsert(versions: DataFrame, table: str, layout: Layout, key: Sequence[str])
     spark = versions.sparkSession
     stored = with_version(read_for_change(spark, table, layout))
     with scratch_scope(spark):
-        index = stored.select(*key, *VERSION, *layout.partition_by, F.lit(1).alias("weight"))
+        index = weighted(stored.select(*key, *VERSION, *layout.partition_by), 1)
         changes = resolve_versions(index, versions, key)
         affected = partitions_of(changes.signed(), layout)
         if not affected:
             return
         rewritten = stored.where(in_partitions(layout, affected))
-        staying = lookup_join(rewritten, changes.winners.select(*key), key, "left_anti")
+        staying = balanced_join(rewritten, changes.outdated.select(*key), key, "left_anti")
         rows = staying.unionByName(changes.winners, allowMissingColumns=True)
         replace_partitions(rows, table, layout, clear=affected)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.catalog import category_name, known_price, price_amount
 from shelfscope.functions.text import words
 from shelfscope.operators.ranking import best_first, top_n_per_group
-from shelfscope.operators.skew import lookup_join
+from shelfscope.operators.skew import balanced_join, lookup_join
 from shelfscope.sources.scratch import materialize, materialize_measured
 
 # The trait that every product has, which lets one without any text fall back on the whole catalog.
@@ -26,46 +26,41 @@ _PRIOR_PRODUCTS = 2
 _PRECISION_POWER = 4
 
 
-def _full_category() -> Column:
-    return F.nullif(category_name(F.col("main_cat"), full_alt=True), F.lit(""))
-
-
-def _labeled_traits(products: DataFrame, traits: Column, labels: DataFrame) -> DataFrame:
-    """Each asin's distinct traits over all its rows, with the columns of `labels`."""
-    everything = F.array_distinct(F.array_append(F.array_compact(traits), _ANY_PRODUCT))
-    listed = products.select("asin", F.explode(everything).alias("trait")).distinct()
-    return materialize(lookup_join(listed, labels, ["asin"]))
-
-
 def predict_categories(raw_products: DataFrame) -> DataFrame:
     """Each asin's `known_cat`, and the `predicted_cat` that naive Bayes infers from its text."""
     products = raw_products.dropna(subset="asin")
     labels = materialize(products.groupBy("asin").agg(F.min(_full_category()).alias("known_cat")))
     text = F.concat_ws(" ", "title", "brand", "description", "feature")
-    traits = _labeled_traits(products, words(text), labels)
+    scores = _category_scores(_labeled_traits(products, words(text), labels))
+    best = top_n_per_group(scores, ["asin"], best_first("score", "category"), 1)
+    predicted = best.select("asin", F.col("category").alias("predicted_cat"))
+    return labels.join(predicted, "asin", "left")
+
 
-    counts = materialize(traits.groupBy("trait", F.col("known_cat").alias("category")).count())
-    vocabulary = counts.select("trait").distinct().count()
+def _category_scores(traits: DataFrame) -> DataFrame:
+    """The log-likelihood of each asin under every category that some other asin is in."""
+    counts, vocabulary = materialize_measured(
+        traits.groupBy("trait", F.col("known_cat").alias("category")).count(),
+        F.count_distinct("trait"),
+    )
     counts = counts.dropna(subset="category")
     categories = counts.groupBy("category").agg(
         F.sum("count").alias("category_traits"), F.max("count").alias("category_products")
     )
     own = F.col("known_cat").eqNullSafe(F.col("category")).cast("int")
-    # Whole numbers add up alike in any order, so near ties fall the same way in every run.
     support = F.log1p((F.col("count") - own) / _TRAIT_SMOOTHING)
+    # Whole numbers add up alike in any order, so near ties fall the same way in every run.
     evidence = (
-        lookup_join(traits, counts, ["trait"])
+        balanced_join(traits, counts, ["trait"])
         .where(F.col("count") > own)
         .groupBy("asin", "known_cat", "category")
         .agg((F.sum((support * 1e6).cast("bigint")) / 1e6).alias("support"))
+        .join(traits.groupBy("asin").agg(F.count("*").alias("length")), "asin")
     )
-    lengths = traits.groupBy("asin").agg(F.count("*").alias("length"))
     length = F.col("length")
     room = F.col("category_traits") - own * length + _TRAIT_SMOOTHING * vocabulary
     score = F.log(F.col("category_products") - own) + F.col("support") - length * F.log(room)
-    scored = lookup_join(materialize(evidence.join(lengths, "asin")), categories, ["category"])
-    best = top_n_per_group(scored.withColumn("score", score), ["asin"], best_first("score", "category"), 1)
-    return labels.join(best.select("asin", F.col("category").alias("predicted_cat")), "asin", "left")
+    return lookup_join(evidence, categories, ["category"]).withColumn("score", score)
 
 
 def estimate_prices(raw_products: DataFrame) -> DataFrame:
@@ -83,7 +78,9 @@ def estimate_prices(raw_products: DataFrame) -> DataFrame:
 
     level = F.col("level")
     groups = traits.groupBy("trait").agg(
-        F.count(level).alias("count"), F.sum(level).alias("sum"), F.sum(level * level).alias("squares")
+        F.count(level).alias("count"),
+        F.sum(level).alias("sum"),
+        F.sum(level * level).alias("squares"),
     )
     own = F.coalesce(level, F.lit(0).cast("decimal(8,4)"))
     others = F.col("count") - level.isNotNull().cast("int")
@@ -104,6 +101,17 @@ def _price_groups() -> Column:
     category = F.coalesce(_full_category(), F.get("category", 0), F.lit(""))
     path = F.coalesce("category", F.array())
     marks = F.concat(F.array(F.lit(""), F.col("brand")), words(F.col("title")), path)
-    return F.zip_with(
-        F.array_repeat(category, F.size(marks)), marks, lambda top, mark: F.concat(top, F.lit(">"), mark)
-    )
+    categories = F.array_repeat(F.concat(category, F.lit(">")), F.size(marks))
+    return F.zip_with(categories, marks, lambda top, mark: F.concat(top, mark))
+
+
+def _full_category() -> Column:
+    return F.nullif(category_name(F.col("main_cat"), full_alt=True), F.lit(""))
+
+
+def _labeled_traits(products: DataFrame, traits: Column, labels: DataFrame) -> DataFrame:
+    """Each asin's distinct traits over all its rows, as hashes, with the columns of `labels`."""
+    everything = F.array_distinct(F.array_append(F.array_compact(traits), _ANY_PRODUCT))
+    listed = products.select("asin", F.explode(everything).alias("trait"))
+    hashed = listed.withColumn("trait", F.xxhash64("trait"))
+    return materialize(balanced_join(hashed, labels, ["asin"]).distinct())

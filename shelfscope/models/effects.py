@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.numbers import clamp
 from shelfscope.functions.reviews import MAX_STARS, MIN_STARS, rating
 from shelfscope.operators.cleaning import before_year, in_years
-from shelfscope.operators.skew import SaltedJoin, lookup_join
+from shelfscope.operators.skew import SaltedFacts, lookup_join
 from shelfscope.schemas import REVIEW_KEY
 from shelfscope.sources.scratch import materialize_measured
 
@@ -40,7 +40,7 @@ def fit_effects(reviews: DataFrame, tolerance: float = 0.0005) -> Effects:
     """
     ratings, mean = materialize_measured(pair_ratings(reviews), F.avg("rating"))
     mean = (MIN_STARS + MAX_STARS) / 2 if mean is None else mean
-    by_product, by_reviewer = (SaltedJoin(ratings, [key]) for key in REVIEW_KEY)
+    by_product, by_reviewer = (SaltedFacts(ratings, [key]) for key in REVIEW_KEY)
 
     def solve(key: str, given: DataFrame) -> DataFrame:
         evidence = F.count("*") + SHRINKAGE
@@ -76,7 +76,7 @@ def adjusted_ratings(reviews: DataFrame) -> DataFrame:
 
 
 def predict_ratings(reviews: DataFrame, year: int, tolerance: float = 0.05) -> DataFrame:
-    """The `actual` stars of each reviewer and product in `year`, and those that earlier years predict.
+    """Each reviewer's `actual` stars for a product in `year`, and what earlier years predict.
 
     A reviewer or product not seen before has no effect.
     """

@@ -4,7 +4,7 @@ A small category's own growth and seasons are mostly noise, so both are drawn to
 categories together, the more strongly the fewer reviews it has.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfscope.functions.numbers import total_if
@@ -28,13 +28,14 @@ def forecast_volume(category_counts: DataFrame, year: int) -> DataFrame:
     category = Window.partitionBy("main_cat")
     same_month = Window.partitionBy("main_cat", "reviewMonth")
 
-    def total(condition: Column, amount: Column, window=category) -> Column:
+    def total(condition: Column, amount: Column, window: WindowSpec = category) -> Column:
         return F.sum(F.when(condition, amount).otherwise(0)).over(window)
 
-    def pooled(part: Column, whole: Column, common) -> Column:
+    def pooled(part: Column, whole: Column, common: Column | float) -> Column:
         return (part + _POOLING_REVIEWS * common) / (whole + _POOLING_REVIEWS)
 
-    growth = pooled(total(is_comparable, count), total(is_comparable, F.col("year_before")), common_growth)
+    later, earlier = total(is_comparable, count), total(is_comparable, F.col("year_before"))
+    growth = pooled(later, earlier, common_growth)
     season = pooled(total(is_past, count, same_month), total(is_past, count), common_season)
     level = total(is_past, count) / total(is_past, F.col("shape"))
     return (
@@ -57,6 +58,7 @@ def _dense_series(category_counts: DataFrame, year: int) -> DataFrame:
         .groupBy("main_cat")
         .agg(F.explode(F.sequence(start, F.lit(january + 11))).alias("month"))
     )
+    by_month = Window.partitionBy("main_cat").orderBy("month")
     return (
         calendar.join(counts, ["main_cat", "month"], "left")
         .fillna(0, subset="count")
@@ -65,7 +67,7 @@ def _dense_series(category_counts: DataFrame, year: int) -> DataFrame:
             (year - F.floor(F.col("month") / 12)).alias("years_ago"),
             (F.col("month") % 12 + 1).alias("reviewMonth"),
             "count",
-            F.lag("count", 12).over(Window.partitionBy("main_cat").orderBy("month")).alias("year_before"),
+            F.lag("count", 12).over(by_month).alias("year_before"),
         )
     )
 

@@ -1,65 +1,92 @@
-"""Which new reviews readers will find helpful: logistic regression on what is known at posting."""
+"""Which new reviews readers will find helpful: logistic regression on what is known at posting.
+
+Traits are measured in coarse steps, so the training rows fold into a table of counts whose size
+does not grow with the data, and the solver iterates over that table alone.
+"""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope.functions.numbers import logistic
 from shelfscope.functions.reviews import is_verified, rating, vote_count
 from shelfscope.operators.cleaning import before_year, in_years
-from shelfscope.operators.skew import lookup_join
-from shelfscope.sources.scratch import materialize_measured
+from shelfscope.operators.skew import balanced_join
+from shelfscope.sources.scratch import materialize, materialize_measured
 
 HELPFUL_FROM_VOTES = 2
 
 # A reviewer's record is drawn towards the base rate as if by this many more reviews.
 _RECORD_SHRINKAGE = 5
+_RECORD_STEP = 0.1
+_LOG_STEP = 0.5
 
 
 def predict_helpfulness(reviews: DataFrame, year: int) -> DataFrame:
-    """For each review of `year`, whether it was `helpful` and the chance that earlier years give it."""
-    labeled = before_year(reviews, year + 1).select(
-        "asin",
-        "reviewerID",
-        "reviewTime",
-        "reviewYear",
-        (vote_count(F.col("vote")) >= HELPFUL_FROM_VOTES).cast("double").alias("label"),
-        F.array(*(trait.cast("double") for trait in _traits(reviews, year))).alias("traits"),
+    """For each review of `year`, whether it was `helpful` and its chance by earlier years."""
+    traits = _traits(reviews, year)
+    labeled, base_rate = materialize_measured(
+        before_year(reviews, year + 1).select(
+            "asin",
+            "reviewerID",
+            "reviewTime",
+            "reviewYear",
+            (vote_count(F.col("vote")) >= HELPFUL_FROM_VOTES).cast("double").alias("label"),
+            *(trait.cast("double").alias(name) for name, trait in traits.items()),
+        ),
+        F.avg(F.when(F.col("reviewYear") < year, F.col("label"))),
     )
-    earlier_label = F.when(F.col("reviewYear") < year, F.col("label"))
-    labeled, base_rate = materialize_measured(labeled, F.avg(earlier_label))
     result = ["asin", "reviewerID", "reviewTime", (F.col("label") == 1).alias("helpful")]
-    if base_rate is None:
-        return labeled.select(*result, F.lit(0.5).alias("p_helpful"))
-
-    records = _reviewer_records(labeled, base_rate)
-    features = array_to_vector(F.array_append("traits", F.coalesce("record", F.lit(0.0))))
-    examples = lookup_join(labeled, records, ["reviewerID", "reviewYear"], "left")
-    examples = examples.withColumn("features", features)
-    learner = LogisticRegression(family="binomial", regParam=0.001, tol=1e-4)
-    scored = learner.fit(before_year(examples, year)).transform(in_years(examples, year))
-    return scored.select(*result, vector_to_array(F.col("probability"))[1].alias("p_helpful"))
-
-
-def _traits(reviews: DataFrame, year: int) -> list[Column]:
-    stars = F.round(rating(F.col("overall")))
-    photos = F.array_size("image") if "image" in reviews.columns else F.lit(0)
-    amounts = (F.length("reviewText"), F.length("summary"), photos)
-    return [
-        *(F.log1p(F.coalesce(amount, F.lit(0))) for amount in amounts),
-        *(stars.eqNullSafe(value) for value in (1, 2, 3, 4)),
-        is_verified(),
+    if base_rate in (None, 0, 1):
+        guess = F.lit(0.5 if base_rate is None else base_rate)
+        return in_years(labeled, year).select(*result, guess.alias("p_helpful"))
+
+    records = materialize(_reviewer_records(labeled, base_rate))
+
+    def with_record(rows: DataFrame) -> DataFrame:
+        known = balanced_join(rows, records, ["reviewerID", "reviewYear"], "left")
+        return known.fillna(0, subset="record")
+
+    chance = _fitted_chance(with_record(before_year(labeled, year)), [*traits, "record"])
+    return with_record(in_years(labeled, year)).select(*result, chance.alias("p_helpful"))
+
+
+def _in_steps(value: Column, step: float) -> Column:
+    return F.rint(value / step) * step
+
+
+def _traits(reviews: DataFrame, year: int) -> dict[str, Column]:
+    def log_of(amount: Column) -> Column:
+        return _in_steps(F.log1p(F.coalesce(amount, F.lit(0))), _LOG_STEP)
+
+    stars = F.rint(rating(F.col("overall")))
+    return {
+        "text_length": log_of(F.length("reviewText")),
+        "summary_length": log_of(F.length("summary")),
+        "photos": log_of(F.array_size("image") if "image" in reviews.columns else F.lit(0)),
         # Older reviews have had longer to gather votes.
-        F.log1p(year - F.col("reviewYear")),
-    ]
+        "age": log_of(year - F.col("reviewYear")),
+        "is_verified": is_verified(),
+        **{f"has_{value}_stars": stars.eqNullSafe(value) for value in (1, 2, 3, 4)},
+    }
 
 
 def _reviewer_records(labeled: DataFrame, base_rate: float) -> DataFrame:
-    """Per reviewer and year, how much more helpful than usual their reviews of earlier years were."""
-    yearly = labeled.groupBy("reviewerID", "reviewYear").agg(
-        F.count("*").alias("count"), F.sum(F.col("label") - base_rate).alias("surplus")
-    )
+    """Per reviewer and year, how much more helpful than usual their earlier reviews were."""
+    yearly = labeled.dropna(subset="reviewerID").groupBy("reviewerID", "reviewYear")
+    counts = yearly.agg(F.count("*").alias("written"), F.sum("label").alias("helpful"))
     by_year = Window.partitionBy("reviewerID").orderBy("reviewYear")
     earlier = by_year.rowsBetween(Window.unboundedPreceding, -1)
-    record = F.sum("surplus").over(earlier) / (F.sum("count").over(earlier) + _RECORD_SHRINKAGE)
-    return yearly.select("reviewerID", "reviewYear", record.alias("record")).dropna()
+    written, helpful = F.sum("written").over(earlier), F.sum("helpful").over(earlier)
+    surplus = (helpful - written * base_rate) / (written + _RECORD_SHRINKAGE)
+    record = _in_steps(surplus, _RECORD_STEP).alias("record")
+    return counts.select("reviewerID", "reviewYear", record).where(F.col("record") != 0)
+
+
+def _fitted_chance(examples: DataFrame, traits: list[str]) -> Column:
+    counts = examples.groupBy("label", *traits).count()
+    learner = LogisticRegression(family="binomial", regParam=0.001, tol=1e-4, weightCol="count")
+    model = learner.fit(counts.withColumn("features", array_to_vector(F.array(*traits))))
+    terms = (F.col(name) * float(weight) for name, weight in zip(traits, model.coefficients))
+    return logistic(sum(terms, F.lit(model.intercept)))

@@ -1,73 +1,83 @@
-"""Recommendations from the products that other people reviewed just before or after one's own."""
+"""Recommendations from the products that other people reviewed just before or after one's own.
 
-from pyspark.sql import DataFrame, Window
+A product scores the chance of coming up next to each of the reviewer's products, plus its share
+of all reviews. The work is linear in the history: no reviewer is compared with the whole catalog,
+and no history is paired with itself.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.operators.ranking import best_first, top_n_per_group, with_position
 from shelfscope.operators.skew import count_up, lookup_join
 from shelfscope.schemas import REVIEW_KEY
-from shelfscope.sources.scratch import materialize
+from shelfscope.sources.scratch import materialize, materialize_measured
 
-# Products this close in a reviewer's history are neighbors.
-_NEIGHBOR_STEPS = 3
-# Added to a product's neighbor count, so that a few meetings do not make a strong tie.
-_TIE_SHRINKAGE = 10
+# Added to a product's reviewers, so that a few meetings do not make a strong tie.
+_TIE_SHRINKAGE = 500
 # A longer history is dealt into strands of this length, which separate tasks put in order.
 _STRAND_LENGTH = 10_000
 
 
-def recommend_products(reviews: DataFrame, places: int = 10, personal_places: int = 5) -> DataFrame:
+def recommend_products(
+    reviews: DataFrame, places: int = 10, chart_places: int = 7, neighbors: int = 5
+) -> DataFrame:
     """For every reviewer, `places` products that they have not reviewed, if so many exist.
 
-    The first places go to the closest neighbors of their own products, the rest to bestsellers.
+    So that lists stay personal, only the first `chart_places` bestsellers compete by popularity;
+    later ones fill what stays empty. `neighbors` is the size of the model: its ties per product.
     """
     history = materialize(
         reviews.dropna(subset=REVIEW_KEY).groupBy(*REVIEW_KEY).agg(F.min("reviewTime").alias("day"))
     )
-    lengths = history.groupBy("reviewerID").agg(F.count("*").alias("length"))
-    personal = _personal_picks(history, _neighbors(history, lengths, places), personal_places)
-    popular = _bestsellers(history, lengths, places).withColumn("rank", F.col("rank") + places)
-    candidates = personal.unionByName(popular).groupBy(*REVIEW_KEY).agg(F.min("rank").alias("rank"))
-    best = top_n_per_group(candidates, ["reviewerID"], [F.asc("rank")], places)
+    lengths, (longest, total) = materialize_measured(
+        history.groupBy("reviewerID").agg(F.count("*").alias("length")),
+        F.struct(F.max("length"), F.sum("length")),
+    )
+    if not total:
+        return history.select("reviewerID", F.lit(1).alias("place"), "asin")
+    charts = with_position(history.groupBy("asin").count(), best_first("count", "asin"), "rank")
+
+    ties = _ties(history, lengths, charts, neighbors)
+    related = lookup_join(history, ties, ["asin"]).select("neighbor", "reviewerID", "score")
+    # This deep into the charts, enough products are new to the reviewer to fill every place.
+    wanted = count_up(lengths, F.col("length") + places, "rank")
+    rank = F.col("rank")
+    popularity = F.when(rank <= chart_places, _points(F.col("count") / total)).otherwise(-rank)
+    bestsellers = charts.where(rank <= longest + places).withColumn("score", popularity)
+    popular = lookup_join(wanted, bestsellers, ["rank"]).select(*REVIEW_KEY, "score")
+    own = history.select(*REVIEW_KEY, F.lit(None))
+    candidates = (
+        popular.union(related)
+        .union(own)
+        .groupBy(*REVIEW_KEY)
+        .agg(F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_own"))
+        .where(~F.col("is_own"))
+    )
+    best = top_n_per_group(candidates, ["reviewerID"], best_first("score", "asin"), places)
     return best.select("reviewerID", "place", "asin")
 
 
-def _neighbors(history: DataFrame, lengths: DataFrame, n: int) -> DataFrame:
-    """Each product's `n` most frequent neighbors, with their share of its neighbors as `tie`."""
+def _points(chance: Column) -> Column:
+    """A chance as a whole number. Those add up alike in any order."""
+    return (chance * 1e9).cast("bigint")
+
+
+def _ties(history: DataFrame, lengths: DataFrame, charts: DataFrame, n: int) -> DataFrame:
+    """For each asin, the `n` products that most often come right before or after it."""
+    long_histories = lengths.where(F.col("length") > _STRAND_LENGTH)
     strand = F.pmod(F.xxhash64("asin"), F.ceil(F.col("length") / _STRAND_LENGTH))
     in_order = Window.partitionBy("reviewerID", strand).orderBy("day", "asin")
-    around = [
-        shift("asin", steps).over(in_order)
-        for shift in (F.lag, F.lead)
-        for steps in range(1, _NEIGHBOR_STEPS + 1)
-    ]
-    meetings = materialize(
-        lookup_join(history, lengths, ["reviewerID"])
-        .select("asin", F.array_compact(F.array(*around)).alias("neighbors"))
-        .select("asin", F.explode("neighbors").alias("neighbor"))
+    forward = F.struct("asin", "neighbor")
+    backward = F.struct(F.col("neighbor").alias("asin"), F.col("asin").alias("neighbor"))
+    meetings = (
+        lookup_join(history, long_histories, ["reviewerID"], "left")
+        .select("asin", F.lead("asin").over(in_order).alias("neighbor"))
+        .dropna()
+        .select(F.inline(F.array(forward, backward)))
         .groupBy("asin", "neighbor")
-        .count()
+        .agg(F.count("*").alias("meetings"))
     )
-    totals = meetings.groupBy("asin").agg(F.sum("count").alias("total"))
-    tie = F.col("count") / (F.col("total") + _TIE_SHRINKAGE)
-    closest = top_n_per_group(meetings, ["asin"], best_first("count", "neighbor"), n)
-    return closest.join(totals, "asin").select("asin", "neighbor", tie.cast("decimal(8,7)").alias("tie"))
-
-
-def _personal_picks(history: DataFrame, neighbors: DataFrame, n: int) -> DataFrame:
-    scores = (
-        lookup_join(history, neighbors, ["asin"])
-        .groupBy(F.col("neighbor").alias("asin"), "reviewerID")
-        .agg(F.sum("tie").alias("score"))
-        .join(history, list(REVIEW_KEY), "left_anti")
-    )
-    picks = top_n_per_group(scores, ["reviewerID"], best_first("score", "asin"), n)
-    return picks.select(*REVIEW_KEY, F.col("place").alias("rank"))
-
-
-def _bestsellers(history: DataFrame, lengths: DataFrame, n: int) -> DataFrame:
-    """The top of the charts, deep enough for each reviewer that `n` products are new to them."""
-    charts = with_position(history.groupBy("asin").count(), best_first("count", "asin"), "rank")
-    wanted = count_up(lengths, F.col("length") + n, "rank")
-    offered = lookup_join(wanted, charts.select("rank", "asin"), ["rank"])
-    return offered.join(history, list(REVIEW_KEY), "left_anti").select(*REVIEW_KEY, "rank")
+    closest = top_n_per_group(meetings, ["asin"], best_first("meetings", "neighbor"), n)
+    tie = _points(F.col("meetings") / (F.col("count") + _TIE_SHRINKAGE))
+    return closest.join(charts, "asin").select("asin", "neighbor", tie.alias("score"))

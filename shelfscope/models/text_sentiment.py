@@ -1,56 +1,127 @@
-"""Sentiment learned from star ratings: logistic regression on hashed words and word pairs.
+"""Sentiment learned from star ratings: calibrated naive Bayes on words and word pairs.
 
-The pairs capture negation, which a lexicon misses. Hashing fixes the model's size and needs no
-vocabulary. The model is an ordinary Spark ML pipeline, so it can be saved and loaded.
+The pairs capture negation, which a lexicon misses. Training only counts, so it reads each text once
+and gives the same weights however the rows are partitioned. Terms are hashed into a fixed number of
+buckets, which bounds the model at 2 MB and lets every task score texts without a shuffle.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.functions.numbers import logistic
 from shelfscope.functions.reviews import rating_band
+from shelfscope.functions.text import words
 from shelfscope.operators.cleaning import before_year, in_years
 from shelfscope.operators.sentiment import SENTIMENT_YEARS
 
-_FEATURES = 2**18
+BUCKETS = 2**18
+
+# Each term starts with this many occurrences that lean neither way.
+_PRIOR_OCCURRENCES = 2
+# One text in so many is kept out of the counts, to measure how far their evidence can be trusted.
+_FOLDS = 10
+_MIN_VARIANCE = 0.01
+
+
+@dataclass(frozen=True)
+class TermWeights:
+    """The log-odds of a text are `bias` plus its terms' `weights` over the root of their number."""
+
+    weights: np.ndarray
+    bias: float = 0.0
+
+    def with_positive_chance(self, reviews: DataFrame) -> DataFrame:
+        """Add `p_positive`, from `reviewText` alone."""
+        scored = self.with_log_odds(reviews)
+        return scored.withColumn("p_positive", logistic(F.col("log_odds"))).drop("log_odds")
+
+    def with_log_odds(self, reviews: DataFrame) -> DataFrame:
+        weights = reviews.sparkSession.sparkContext.broadcast(self.weights)
 
+        @F.arrow_udf("double")
+        def evidence(terms: pa.Array) -> pa.Array:
+            lengths = terms.value_lengths().to_numpy()
+            found = weights.value[terms.flatten().to_numpy()]
+            sums = np.bincount(np.repeat(np.arange(len(terms)), lengths), found, len(terms))
+            return pa.array(sums / np.sqrt(lengths))
 
-def labeled_texts(reviews: DataFrame) -> DataFrame:
-    """The `text` of the high and low reviews, with `label` 1 for the high ones."""
-    label = (rating_band(F.col("overall")) == "high").cast("double")
-    return reviews.select(F.col("reviewText").alias("text"), label.alias("label")).dropna()
+        log_odds = self.bias + evidence("_terms")
+        return _with_terms(reviews).withColumn("log_odds", log_odds).drop("_terms")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new Parquet table of one row."""
+        row = pa.table({"weights": [self.weights], "bias": [self.bias]})
+        spark.createDataFrame(row).write.parquet(path)
 
-def train_classifier(examples: DataFrame) -> PipelineModel:
-    """Fit a model to `labeled_texts`, of which there must be at least one."""
-    stages = [
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}+", gaps=False),
-        NGram(n=2, inputCol="words", outputCol="pairs"),
-        SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True),
-        LogisticRegression(family="binomial", regParam=0.001, standardization=False, maxIter=20),
-    ]
-    return Pipeline(stages=stages).fit(examples)
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TermWeights:
+        row = spark.read.parquet(path).first()
+        return cls(np.array(row.weights), row.bias)
 
 
-def with_positive_chance(reviews: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add `p_positive` from any pipeline that turns `text` into a two-class `probability`."""
-    scored = model.transform(reviews.withColumn("text", F.coalesce("reviewText", F.lit(""))))
-    chance = vector_to_array(F.col("probability"))[1]
-    return scored.select(*reviews.columns, chance.alias("p_positive"))
+def train_classifier(reviews: DataFrame) -> TermWeights:
+    """Learn from the texts of the high and low reviews. Without any, every text gets 0.5."""
+    is_positive = (rating_band(F.col("overall")) == "high").alias("is_positive")
+    examples = reviews.select("reviewText", is_positive).dropna()
+    calibrates = F.pmod(F.xxhash64(F.lower("reviewText")), _FOLDS) == 0
+    return _calibrated(_count_terms(examples.where(~calibrates)), examples.where(calibrates))
 
 
 def classify_reviews(reviews: DataFrame, years: tuple[int, int] = SENTIMENT_YEARS) -> DataFrame:
-    """Score the texts of `years` with a model of the years before; 0.5 without any to learn from."""
-    examples = labeled_texts(before_year(reviews, years[0]))
-    texts = (
-        in_years(reviews, *years)
-        .dropna(subset="reviewText")
-        .select("asin", "reviewerID", "reviewTime", "overall", "reviewText")
+    """Score the texts of `years` with a model of the years before."""
+    model = train_classifier(before_year(reviews, years[0]))
+    texts = in_years(reviews, *years).dropna(subset="reviewText")
+    return model.with_positive_chance(
+        texts.select("asin", "reviewerID", "reviewTime", "overall", "reviewText")
     )
-    if examples.isEmpty():
-        return texts.withColumn("p_positive", F.lit(0.5))
-    return with_positive_chance(texts, train_classifier(examples))
+
+
+def _with_terms(reviews: DataFrame) -> DataFrame:
+    """Add `_terms`: the buckets of the words and of the pairs, the start and end included."""
+    buckets = F.transform(words(F.col("reviewText")), lambda word: F.pmod(F.hash(word), BUCKETS))
+    pairs = F.zip_with(
+        F.array_prepend("_words", -1),
+        F.array_append("_words", -1),
+        lambda first, second: F.pmod(F.hash(first, second), BUCKETS),
+    )
+    tokenized = reviews.withColumn("_words", buckets)
+    return tokenized.withColumn("_terms", F.concat("_words", pairs)).drop("_words")
+
+
+def _count_terms(examples: DataFrame) -> TermWeights:
+    is_positive = F.col("is_positive")
+    # At most one row per bucket.
+    counts = (
+        _with_terms(examples)
+        .select(is_positive, F.explode_outer("_terms").alias("bucket"))
+        .groupBy("bucket")
+        .agg(F.count_if(is_positive), F.count_if(~is_positive))
+        .toArrow()
+    )
+    buckets, positive, negative = (column.to_numpy() for column in counts.columns)
+    share = (positive.sum() + 1) / (positive.sum() + negative.sum() + 2)
+    weights = np.zeros(BUCKETS)
+    weights[buckets] = np.log(positive / share + _PRIOR_OCCURRENCES)
+    weights[buckets] -= np.log(negative / (1 - share) + _PRIOR_OCCURRENCES)
+    return TermWeights(weights, math.log(share / (1 - share)))
+
+
+def _calibrated(model: TermWeights, unseen: DataFrame) -> TermWeights:
+    """Rescale the overconfident log-odds by their linear discriminant on `unseen` examples."""
+    moments = F.count("*"), F.avg("log_odds"), F.var_pop("log_odds")
+    classes = model.with_log_odds(unseen).groupBy("is_positive").agg(*moments).collect()
+    if len(classes) < 2:
+        return model
+    _, sizes, (low, high), variances = np.array(sorted(classes), dtype=float).T
+    if high <= low:
+        return model
+    slope = (high - low) / max(np.average(variances, weights=sizes), _MIN_VARIANCE)
+    bias = math.log(sizes[1] / sizes[0]) + slope * (model.bias - (low + high) / 2)
+    return TermWeights(model.weights * slope, float(bias))

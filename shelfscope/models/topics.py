@@ -3,10 +3,11 @@
 All families share one set of topics, so their weights can be compared.
 """
 
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +15,7 @@ from shelfscope.functions.numbers import weighted_mean
 from shelfscope.functions.text import words
 from shelfscope.operators.families import weighted_family_reviews
 from shelfscope.operators.ranking import best_first, top_k
+from shelfscope.operators.skew import over_all_tasks
 from shelfscope.schemas import struct_of
 from shelfscope.sources.scratch import materialize_measured
 from shelfscope.sources.tables import empty_table
@@ -21,7 +23,14 @@ from shelfscope.sources.tables import empty_table
 MAX_VOCABULARY = 5_000
 
 _MIN_WORD_LENGTH = 3
+# A word in a larger share of the documents is filler, unless the corpus is too small to tell.
+_MAX_WORD_SHARE = 0.15
+_SMALL_CORPUS = 200
 _TERMS_PER_TOPIC = 8
+# Online training takes this many batches. Together they are as large as the corpus, or larger
+# where that would leave a batch with too few documents.
+_BATCHES = 20
+_MIN_BATCH_DOCUMENTS = 2_000
 _RESULT = struct_of(
     family=T.StringType(),
     reviewYear=T.IntegerType(),
@@ -34,33 +43,29 @@ _RESULT = struct_of(
 
 
 def topic_trends(
-    reviews: DataFrame, members: DataFrame, topics: int = 8, passes: int = 10, seed: int = 1
+    reviews: DataFrame, members: DataFrame, topics: int = 8, seed: int = 1
 ) -> DataFrame:
     """Per family, year and topic: its leading `terms`, its `weight` and the change in a year.
 
     The weights of a family and year add up to 1 over its `reviews` that hold a vocabulary word.
     """
     texts = weighted_family_reviews(reviews, members, "reviewYear", "reviewText")
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    telling = F.filter(
-        words(F.col("reviewText")),
-        lambda word: (F.length(word) >= _MIN_WORD_LENGTH) & ~word.isin(stop_words),
-    )
-    documents, size = materialize_measured(
-        texts.select("family", "reviewYear", "copies", telling.alias("words")), F.count("*")
-    )
+    # Reviews of a family and year with the same words are one document, counted `copies` times.
+    alike = texts.groupBy("family", "reviewYear", _telling_words().alias("words"))
+    documents, size = materialize_measured(alike.agg(F.sum("copies").alias("copies")), F.count("*"))
     vocabulary = _vocabulary(documents, size)
     if not vocabulary:
         return empty_table(reviews.sparkSession, _RESULT)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    vectors = counter.transform(documents.where(F.exists("words", lambda word: word.isin(vocabulary))))
-    vectors = vectors.repartition(8)
-    learner = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
-    model = learner.fit(vectors)
-    described = sorted(model.describeTopics(_TERMS_PER_TOPIC).collect())
-    terms = [" ".join(vocabulary[index] for index in topic.termIndices) for topic in described]
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    usable = documents.where(F.exists("words", lambda word: word.isin(vocabulary)))
+    vectors = counter.transform(over_all_tasks(usable, ["words"]).sortWithinPartitions("words"))
+    batch_share = min(1.0, max(1 / _BATCHES, _MIN_BATCH_DOCUMENTS / size))
+    model = LDA(
+        k=topics, maxIter=_BATCHES, subsamplingRate=batch_share, learningOffset=1.0, seed=seed
+    ).fit(vectors)
 
+    terms = _leading_terms(model.topicsMatrix().toArray(), vocabulary)
     mix = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
     year_before = Window.partitionBy("family", "topic").orderBy("reviewYear").rangeBetween(-1, -1)
     return (
@@ -76,8 +81,26 @@ def topic_trends(
     )
 
 
+def _telling_words() -> Column:
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    telling = F.filter(
+        F.array_distinct(words(F.col("reviewText"))),
+        lambda word: (F.length(word) >= _MIN_WORD_LENGTH) & ~word.isin(stop_words),
+    )
+    return F.sort_array(telling)
+
+
 def _vocabulary(documents: DataFrame, size: int) -> list[str]:
-    """The commonest words that link two reviews or more without being in most of them."""
-    spread = documents.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    useful = spread.where(F.col("count").between(2, max(2, size / 2)))
-    return [row.word for row in top_k(useful, best_first("count", "word"), MAX_VOCABULARY).collect()]
+    """The commonest words that link two documents or more and are no filler."""
+    spread = documents.select(F.explode("words").alias("word")).groupBy("word").count()
+    useful = spread.where(F.col("count").between(2, max(_SMALL_CORPUS, size * _MAX_WORD_SHARE)))
+    commonest = top_k(useful, best_first("count", "word"), MAX_VOCABULARY)
+    return [row.word for row in commonest.collect()]
+
+
+def _leading_terms(word_counts: np.ndarray, vocabulary: list[str]) -> list[str]:
+    """For each topic (column), the words (rows) that set it apart most from the whole corpus."""
+    in_topic = word_counts / word_counts.sum(axis=0)
+    overall = word_counts.sum(axis=1, keepdims=True) / word_counts.sum()
+    leaders = np.argsort(-in_topic * np.log(in_topic / overall), axis=0)[:_TERMS_PER_TOPIC]
+    return [" ".join(vocabulary[index] for index in topic) for topic in leaders.T]

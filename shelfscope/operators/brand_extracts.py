@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.operators.cleaning import categorized
 from shelfscope.operators.purchases import with_products
 from shelfscope.operators.skew import lookup_join
-from shelfscope.schemas import BRAND, EXTRACT_REQUEST, PRODUCT, REVIEW, conform
+from shelfscope.schemas import BRAND, EXTRACT_REQUEST, conform
 
 
 def select_products(products: DataFrame, category: str, brand: str) -> DataFrame:
@@ -26,6 +25,4 @@ def requested_reviews(reviews: DataFrame, products: DataFrame, requests: DataFra
         .groupBy(*BRAND)
         .agg(F.min("request_id").alias("request_id"))
     )
-    wanted = lookup_join(categorized(products).select(*PRODUCT.names), pairs, BRAND)
-    joined = lookup_join(reviews.select(*REVIEW.names), wanted, ["asin"])
-    return joined.select("request_id", *REVIEW.names, "title", "brand", "main_cat", "price")
+    return with_products(reviews, lookup_join(products, pairs, BRAND), "request_id")

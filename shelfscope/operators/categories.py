@@ -62,7 +62,8 @@ def category_growth(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """
     purchases = purchases_by_product(reviews, products, "main_cat", *MONTH)
     numbered = purchases.withColumn("month", month_number(*map(F.col, MONTH)))
-    monthly, last_month = materialize_measured(roll_up(numbered, "main_cat", "month"), F.max("month"))
+    monthly = roll_up(numbered, "main_cat", "month")
+    monthly, last_month = materialize_measured(monthly, F.max("month"))
     span = F.sequence(F.min("month"), F.lit(last_month).cast("int"))
     calendar = monthly.groupBy("main_cat").agg(F.explode(span).alias("month"))
     by_month = Window.partitionBy("main_cat").orderBy("month")

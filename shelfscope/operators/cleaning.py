@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfscope.functions.catalog import category_name, price_amount
 from shelfscope.functions.reviews import review_date
@@ -45,17 +46,26 @@ def clean_products(
 def clean_reviews(raw: DataFrame) -> DataFrame:
     """Parse `reviewTime`, add its year and month, and drop `style`. Rows and extras all stay."""
     extras = [quoted(name) for name in raw.columns if name not in (*REVIEW.names, "style")]
-    return (
-        conform(raw, RAW_REVIEW, "raw reviews")
-        .withColumn("reviewTime", review_date(F.col("reviewTime")))
-        .withColumns({"reviewYear": F.year("reviewTime"), "reviewMonth": F.month("reviewTime")})
-        .select(*REVIEW.names, *extras)
-    )
+    return _with_date(conform(raw, RAW_REVIEW, "raw reviews")).select(*REVIEW.names, *extras)
 
 
 def dated_reviews(raw: DataFrame) -> DataFrame:
     """The clean reviews that have a valid date: the rows of the review table."""
-    return clean_reviews(raw).where(F.col("reviewTime").isNotNull())
+    return clean_reviews(raw).where(F.isnotnull("reviewTime"))
+
+
+def dated_fields(raw: DataFrame, fields: T.StructType) -> DataFrame:
+    """`dated_reviews` for a job that needs only some `fields`, among them `reviewTime`."""
+    needed = conform(raw, fields, "raw reviews").select(*fields.names)
+    return _with_date(needed).where(F.isnotnull("reviewTime"))
+
+
+def _with_date(raw: DataFrame) -> DataFrame:
+    # Filters cannot be pushed through `explode`, so they do not each parse the date again.
+    parsed = raw.withColumn("reviewTime", F.explode(F.array(review_date(F.col("reviewTime")))))
+    return parsed.withColumns(
+        {"reviewYear": F.year("reviewTime"), "reviewMonth": F.month("reviewTime")}
+    )
 
 
 def categorized(products: DataFrame) -> DataFrame:

@@ -14,10 +14,10 @@ from shelfscope.functions.reviews import review_date
 from shelfscope.operators.cleaning import clean_products, dated_reviews, has_brand, has_category
 from shelfscope.operators.parsing import field_types, parse_records, well_formed_records
 from shelfscope.operators.ranking import top_n_per_group
-from shelfscope.operators.skew import lookup_join
+from shelfscope.operators.skew import balanced_join
 from shelfscope.schemas import DELIVERED_LINE, RAW_PRODUCT, RAW_REVIEW, conform
 from shelfscope.sources.scratch import materialize
-from shelfscope.sources.steps import net
+from shelfscope.sources.steps import net, weighted
 
 # Of two versions the one that is greater in these columns wins. Rows from a dump have nulls here.
 VERSION = ("delivered_at", "line_id")
@@ -82,8 +82,8 @@ def _checked(lines: DataFrame) -> DataFrame:
 
 def with_version(rows: DataFrame) -> DataFrame:
     """Add the version columns, as nulls, to rows that lack them."""
-    missing = [name for name in VERSION if name not in rows.columns]
-    return rows.withColumns({name: F.lit(None).cast(DELIVERED_LINE[name].dataType) for name in missing})
+    missing = [DELIVERED_LINE[name] for name in VERSION if name not in rows.columns]
+    return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in missing})
 
 
 def latest_versions(versions: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -101,7 +101,7 @@ class Changes(NamedTuple):
     def signed(self) -> DataFrame:
         """Both as the rows of a ledger."""
         going = self.outdated.withColumn("weight", -F.col("weight"))
-        return going.unionByName(self.winners.withColumn("weight", F.lit(1)).select(going.columns))
+        return going.unionByName(weighted(self.winners, 1).select(going.columns))
 
 
 def resolve_versions(stored: DataFrame, versions: DataFrame, key: Sequence[str]) -> Changes:
@@ -112,7 +112,7 @@ def resolve_versions(stored: DataFrame, versions: DataFrame, key: Sequence[str])
     """
     latest = materialize(latest_versions(versions, key))
     offered = latest.select(*key, F.struct(*VERSION).alias("offered"))
-    challenged = materialize(net(lookup_join(stored, offered, key)))
+    challenged = materialize(net(balanced_join(stored, offered, key)))
     is_outdated = F.struct(*VERSION) < F.col("offered")
     return Changes(
         outdated=challenged.where(is_outdated).drop("offered"),

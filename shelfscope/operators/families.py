@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from shelfscope.functions.text import contains_any
 from shelfscope.operators.brand_extracts import select_products
 from shelfscope.operators.cleaning import categorized
-from shelfscope.operators.skew import count_up, lookup_join
-from shelfscope.schemas import FAMILY_RULE, PRODUCT, REVIEW, conform
+from shelfscope.operators.skew import join_copies, lookup_join
+from shelfscope.schemas import BRAND, FAMILY_RULE, PRODUCT, REVIEW, conform
 
 
 @dataclass(frozen=True)
@@ -79,26 +79,28 @@ def rule_members(products: DataFrame, rules: DataFrame) -> DataFrame:
     four scopes, so its title is compared only with the terms that can apply to it.
     """
     rules = conform(rules, FAMILY_RULE, "family rules")
-    rules = rules.where(F.col("effect").isin("include", "exclude"))
-    excludes = F.bool_or(F.col("effect") == "exclude")
-    terms = rules.select(F.array("main_cat", "brand").alias("scope"), "family", "effect", "term")
-
+    terms = rules.where(F.col("effect").isin("include", "exclude")).select(
+        F.array(*BRAND).alias("scope"), "family", "effect", "term"
+    )
     anything = F.lit(None).cast("string")
     scopes = [
         F.array(category, brand)
         for category in (F.col("main_cat"), anything)
         for brand in (F.col("brand"), anything)
     ]
-    distinct_rows = categorized(products).groupBy(*PRODUCT.names).count()
-    scoped = distinct_rows.withColumn("scope", F.explode(F.array(*scopes)))
+    scoped = categorized(products).select(*PRODUCT.names, F.explode(F.array(scopes)).alias("scope"))
+    excludes = F.bool_or(F.col("effect") == "exclude")
+    # Every rule that hits a catalog row hits all copies of it, so any one rule counts them.
     rows = (
-        lookup_join(scoped, terms, ["scope"])
+        lookup_join(scoped, terms.distinct(), ["scope"])
         .where(F.col("title").contains(F.col("term")))
-        .groupBy(*distinct_rows.columns, "family")
-        .agg(excludes.alias("excluded"))
+        .groupBy(*PRODUCT.names, *terms.columns)
+        .count()
+        .groupBy(*PRODUCT.names, "family")
+        .agg(F.max("count").alias("count"), excludes.alias("excluded"))
         .where(~F.col("excluded"))
     )
-    kinds = rules.groupBy("family").agg(excludes.alias("has_exclusions"))
+    kinds = terms.groupBy("family").agg(excludes.alias("has_exclusions"))
     return _members(lookup_join(rows, kinds, ["family"]), F.col("has_exclusions"))
 
 
@@ -115,5 +117,5 @@ def weighted_family_reviews(reviews: DataFrame, members: DataFrame, *columns: st
 
 def family_reviews(reviews: DataFrame, members: DataFrame) -> DataFrame:
     """One row per family, catalog row and review, from a single scan of the reviews."""
-    matched = lookup_join(reviews.select(*REVIEW.names), members, ["asin"])
-    return count_up(matched, F.col("copies"), "copy").select("family", *REVIEW.names)
+    matched = join_copies(reviews.select(*REVIEW.names), members, ["asin"])
+    return matched.select("family", *REVIEW.names)

@@ -1,4 +1,4 @@
-"""Graph algorithms over a table of `node` ids and one of distinct links, `source` to `target`.
+"""Graph algorithms over stored tables of `node` ids and of distinct links, `source` to `target`.
 
 Each runs until it has converged, with no limit on its passes. What a pass produces is written to
 the shared folder, so plans stay short and a lost executor costs at most one pass.
@@ -10,13 +10,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.operators.skew import SaltedJoin, lookup_join
+from shelfscope.operators.skew import SaltedFacts, balanced_join, lookup_join
 from shelfscope.sources.scratch import materialize, materialize_measured
 
 # The steps of a pass form one plan, in which the links are shuffled only once.
 _STEPS_PER_PASS = 6
 _EXTRAPOLATE_AFTER_PASS = 2
 
+_ENDS = ("source", "target")
+
 
 def page_rank(
     nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 0.01
@@ -24,74 +26,72 @@ def page_rank(
     """Each node's PageRank `score`, scaled to mean 1, with a relative error below `tolerance`.
 
     Nodes without outgoing links give the same amount to every node, which only rescales the
-    solution. So the iteration is score = 1 + (damped scores passed along links), scaled at the end.
-    If a step changes no score by more than e, none is off by more than the fraction e; scaling
+    solution. So the iteration is score = 1 + (damped scores `received` along links), scaled at the
+    end. If a step changes no score by more than e, none is off by more than the fraction e; scaling
     can double that.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     shares = links.groupBy("source").agg((damping / F.count("*")).alias("share"))
-    outgoing = SaltedJoin(materialize(lookup_join(links, shares, ["source"])), ["source"])
-    base = nodes.select("node", F.lit(1.0).alias("score"), F.lit(0.0).alias("change"))
-
-    def step(ranks: DataFrame) -> DataFrame:
-        sent = outgoing.join(ranks.withColumnRenamed("node", "source"))
-        return _rank_sum(base, _scaled(sent.withColumnRenamed("target", "node"), F.col("share")))
-
-    ranks = base.withColumn("change", F.lit(1.0))
-    progress = F.struct(F.max(F.abs("change")).alias("change"), F.avg("score").alias("mean"))
+    weighted = materialize(lookup_join(links, shares, ["source"]))
+    outgoing = SaltedFacts(weighted, ["source"])
+    score, share = 1 + F.coalesce("received", F.lit(0.0)), F.col("share")
+    receiver = F.col("target").alias("source")
+    sums = F.sum(score * share).alias("received"), F.sum(F.col("change") * share).alias("change")
+    progress = F.struct(F.max(F.abs("change")), F.sum("received"))
+
+    # Only nodes with incoming links have a row; the score of the others stays 1.
+    ranks = weighted.groupBy(receiver).agg(F.sum(share).alias("received"))
+    ranks = ranks.withColumn("change", F.col("received"))
     for finished in itertools.count(1):
         before = ranks
         for _ in range(_STEPS_PER_PASS):
-            ranks = step(ranks)
-        ranks, (change, mean) = materialize_measured(ranks, progress)
+            ranks = outgoing.join(ranks.hint("shuffle_hash"), "left").groupBy(receiver).agg(*sums)
+        ranks, (change, received) = materialize_measured(ranks, progress)
         if change is None or change <= tolerance / (2 + tolerance):
-            return ranks.select("node", (F.col("score") / F.lit(mean)).alias("score"))
+            break
         if finished == _EXTRAPOLATE_AFTER_PASS:
-            # Error caught in short cycles shrinks by exactly this factor in a pass, so it can be
-            # cancelled (power extrapolation: Haveliwala et al., 2003).
-            left = damping**_STEPS_PER_PASS
-            ranks = _rank_sum(_scaled(ranks, 1 / (1 - left)), _scaled(before, -left / (1 - left)))
+            ranks = _extrapolated(before, ranks, damping**_STEPS_PER_PASS)
 
+    mean = 1 + received / nodes.count() if received else 1.0
+    scored = nodes.join(ranks.withColumnRenamed("source", "node"), "node", "left")
+    return scored.select("node", (score / mean).alias("score"))
 
-def _scaled(ranks: DataFrame, factor) -> DataFrame:
-    return ranks.select("node", *((F.col(name) * factor).alias(name) for name in ("score", "change")))
 
+def _extrapolated(before: DataFrame, after: DataFrame, decay: float) -> DataFrame:
+    """Cancel the error caught in short cycles, which shrinks by exactly `decay` in a pass.
 
-def _rank_sum(first: DataFrame, second: DataFrame) -> DataFrame:
-    both = first.unionByName(second).groupBy("node")
-    return both.agg(F.sum("score").alias("score"), F.sum("change").alias("change"))
+    This is power extrapolation (Haveliwala et al., 2003).
+    """
+    both = after.withColumn("part", F.lit(1.0)).union(before.withColumn("part", F.lit(-decay)))
+    weight = F.col("part") / (1 - decay)
+    blend = (F.sum(F.col(name) * weight).alias(name) for name in ("received", "change"))
+    return both.groupBy("source").agg(*blend)
 
 
 def shortest_paths(starts: DataFrame, links: DataFrame) -> DataFrame:
     """For each node that the `starts` reach: the fewest `hops`, and the least such `origin`."""
-    frontier = materialize(starts.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")))
+    node, hops = F.col("node"), F.col("hops")
+    frontier = materialize(starts.select(node, F.lit(0).alias("hops"), node.alias("origin")))
     # A free link from every node to itself carries what a step has found into the next step.
-    ends = links.select(F.col("target").alias("node")).union(frontier.select("node")).distinct()
-    stays = ends.select("node", "node", F.lit(0))
-    moves = links.select("source", "target", F.lit(1).alias("cost")).union(stays)
-    outgoing = SaltedJoin(materialize(moves), ["source"])
-
-    def step(found: DataFrame, depth: int) -> DataFrame:
-        route = F.struct((F.col("hops") + F.col("cost")).alias("hops"), "origin")
-        return (
-            outgoing.join(found.withColumnRenamed("node", "source"))
-            .where((F.col("cost") == 0) | (F.col("hops") == depth))
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.min(route).alias("route"))
-            .select("node", "route.*")
-        )
+    stays = links.select("target").distinct().select("target", "target", F.lit(0))
+    moves = links.select(*_ENDS, F.lit(1)).union(stays).toDF("node", "target", "cost")
+    outgoing = SaltedFacts(materialize(moves), ["node"])
+    is_stay, reached = F.col("cost") == 0, F.col("target").alias("node")
+    best_route = F.min(F.struct((hops + F.col("cost")).alias("hops"), "origin")).alias("route")
 
     layers, depth = [frontier], 0
     while True:
         for _ in range(_STEPS_PER_PASS):
-            frontier, depth = step(frontier, depth), depth + 1
-        unseen = frontier.join(reduce(DataFrame.unionByName, layers), "node", "left_anti")
-        layer, deepest = materialize_measured(unseen, F.max("hops"))
+            routes = outgoing.join(frontier.hint("shuffle_hash")).where(is_stay | (hops == depth))
+            frontier = routes.groupBy(reached).agg(best_route).select("node", "route.*")
+            depth += 1
+        unseen = frontier.join(reduce(DataFrame.union, layers), "node", "left_anti")
+        layer, deepest = materialize_measured(unseen, F.max(hops))
         layers.append(layer)
         if deepest != depth:
-            return reduce(DataFrame.unionByName, layers)
-        frontier = layer.where(F.col("hops") == depth)
+            return reduce(DataFrame.union, layers)
+        frontier = layer.where(hops == depth)
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -101,31 +101,26 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     order (randomised contraction: Bögeholz, Brand and Todor, 2020). The graph shrinks by a constant
     factor on average, so even long chains take a logarithmic number of passes.
     """
-    merges = []
-    edges, remaining = materialize_measured(_undirected(links), F.count("*"))
-    while remaining:
-        merged = _first_neighbors(edges, seed=len(merges))
+    merges, edges = [], links
+    while not edges.isEmpty():
+        merged = materialize(_first_neighbors(edges, seed=len(merges)))
         merges.append(merged)
-        for end in ("source", "target"):
-            renamed = lookup_join(edges, merged.toDF(end, "component"), [end])
-            edges = renamed.withColumn(end, F.col("component")).drop("component")
-        edges, remaining = materialize_measured(_undirected(edges), F.count("*"))
+        for end in _ENDS:
+            renamed = balanced_join(edges, merged.toDF(end, "component"), [end])
+            edges = renamed.drop(end).withColumnRenamed("component", end)
+        undirected = edges.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS)
+        edges = materialize(undirected.where(F.col("source") != F.col("target")).distinct())
     unmerged = nodes.select("node", F.col("node").alias("component"))
     return reduce(_follow_merges, [*reversed(merges), unmerged])
 
 
-def _undirected(links: DataFrame) -> DataFrame:
-    ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
-    return links.where(F.col("source") != F.col("target")).select(*ends).distinct()
-
-
 def _first_neighbors(edges: DataFrame, seed: int) -> DataFrame:
     source, target = (
         F.struct(F.xxhash64(F.lit(seed), end).alias("turn"), F.col(end).alias("component"))
-        for end in ("source", "target")
+        for end in _ENDS
     )
     return (
-        edges.withColumn("node", F.explode(F.array("source", "target")))
+        edges.withColumn("node", F.explode(F.array(*_ENDS)))
         .groupBy("node")
         .agg(F.min(F.least(source, target))["component"].alias("component"))
     )

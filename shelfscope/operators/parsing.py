@@ -37,7 +37,7 @@ def parse_records(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """
     untyped = {field.name: _untyped(field.dataType) for field in schema}
     record = F.col("_record")
-    fields = {field.name: _typed(record[field.name], field.dataType) for field in schema}
+    fields = {field.name: _typed(record[field.name], field) for field in schema}
     return (
         _with_record(lines, F.col("line"), struct_of(**untyped, **{_END_OF_LINE: T.StringType()}))
         .withColumns({**fields, "well_formed": record.isNotNull()})
@@ -93,10 +93,20 @@ def _untyped(kind: T.DataType) -> T.DataType:
     return kind if isinstance(kind, T.StringType) else T.VariantType()
 
 
-def _typed(value: Column, kind: T.DataType) -> Column:
+def _typed(value: Column, field: T.StructField) -> Column:
+    kind = field.dataType
     if isinstance(kind, T.StringType):
-        return value
+        return _as_written(value, field.name)
     for family, accepted in _ACCEPTED:
         if isinstance(kind, family):
             return F.when(F.schema_of_variant(value).rlike(f"^({accepted})"), value.try_cast(kind))
     return value.try_cast(kind)
+
+
+def _as_written(text: Column, name: str) -> Column:
+    """Undo the parser's reprinting of a fraction, which turns 10000000.0 into 1.0E7."""
+    last_value = rf'(?s).*"\Q{name}\E"\s*:\s*([-+.0-9eE]*)'
+    written = F.regexp_extract("line", last_value, 1)
+    is_fraction = (F.octet_length(text) < 32) & text.rlike(r"\A-?[0-9]+\.[0-9]+(E-?[0-9]+)?\z")
+    is_reprinted = is_fraction & (written.try_cast("double") == text.try_cast("double"))
+    return F.when(is_reprinted, written).otherwise(text)

@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from shelfscope.operators.cleaning import clean_products
 from shelfscope.operators.families import device_products
 from shelfscope.operators.graphs import connected_components, page_rank, shortest_paths
-from shelfscope.operators.skew import lookup_join
+from shelfscope.operators.skew import balanced_join, lookup_join
 from shelfscope.sources.scratch import materialize
 
 
 def product_graph(raw_products: DataFrame, list_column: str) -> tuple[DataFrame, DataFrame]:
     """The distinct asins as nodes, and the distinct links between two of them in `list_column`."""
     nodes = materialize(_as_nodes(raw_products))
-    listed = raw_products.select(F.col("asin").alias("source"), F.explode(list_column).alias("target"))
+    listed = raw_products.select("asin", F.explode(list_column)).toDF("source", "target")
     proper = listed.where(F.col("source") != F.col("target"))
-    known = lookup_join(proper, nodes.toDF("target"), ["target"], "left_semi")
+    known = balanced_join(proper, nodes.toDF("target"), ["target"], "left_semi")
     return nodes, materialize(known.select("source", "target").distinct())
 
 

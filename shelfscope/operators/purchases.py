@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.numbers import exact
 from shelfscope.operators.cleaning import categorized
-from shelfscope.operators.skew import lookup_join
+from shelfscope.operators.skew import join_copies, lookup_join
 from shelfscope.schemas import BRAND, PRODUCT, REVIEW, REVIEW_KEY
+from shelfscope.sources.sizes import fits_broadcast, sized
 
 
-def with_products(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per purchase: the review's columns, then the product's."""
-    catalog = categorized(products).select(*PRODUCT.names)
-    return lookup_join(reviews.select(*REVIEW.names), catalog, ["asin"])
+def with_products(reviews: DataFrame, products: DataFrame, *carried: str) -> DataFrame:
+    """One row per purchase: the review's columns, the product's, and its `carried` extra ones."""
+    distinct_rows = categorized(products).groupBy(*PRODUCT.names, *carried)
+    catalog = distinct_rows.agg(F.count("*").alias("copies"))
+    return join_copies(reviews.select(*REVIEW.names), catalog, ["asin"])
 
 
 def listings(products: DataFrame, *by: str) -> DataFrame:
@@ -32,14 +34,18 @@ def listings(products: DataFrame, *by: str) -> DataFrame:
 def purchases_by_product(reviews: DataFrame, products: DataFrame, *by: str) -> DataFrame:
     """Weighted purchases with the columns `by`, which should have few values for any one product.
 
-    Reviews are counted before the join, so even the most reviewed product brings only a few rows.
+    Unless the catalog can be broadcast, reviews are counted before the join, so that even the most
+    reviewed product brings only a few rows to the shuffle.
     """
-    counted = reviews.groupBy("asin", *(name for name in by if name not in BRAND)).count()
-    catalog = listings(products, *(name for name in by if name in BRAND))
-    return counted.join(catalog, "asin").select(
-        *by,
-        (F.col("count") * F.col("listings")).alias("count"),
-        (F.col("count") * F.col("amount")).alias("sales"),
+    own = ["asin", *(name for name in by if name not in BRAND)]
+    catalog = sized(listings(products, *(name for name in by if name in BRAND)))
+    if fits_broadcast(catalog):
+        joined = reviews.select(*own, F.lit(1).alias("count")).join(F.broadcast(catalog), "asin")
+    else:
+        joined = reviews.groupBy(*own).count().join(catalog, "asin")
+    count = F.col("count")
+    return joined.select(
+        *by, (count * F.col("listings")).alias("count"), (count * F.col("amount")).alias("sales")
     )
 
 

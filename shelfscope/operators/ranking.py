@@ -58,7 +58,8 @@ def with_shared_place(df: DataFrame, group: Sequence[str], count: str) -> DataFr
     tied = df.groupBy(*group, count).agg(F.count("*").alias("_tied"))
     from_the_top = Window.partitionBy(*group).orderBy(F.desc(count))
     place = F.sum("_tied").over(from_the_top) - F.col("_tied") + 1
-    return lookup_join(df, tied.select(*group, count, place.alias("place")), [*group, count], "left")
+    places = tied.select(*group, count, place.alias("place"))
+    return lookup_join(df, places, [*group, count], "left")
 
 
 def with_weight_below(

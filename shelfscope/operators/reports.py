@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 from shelfscope.functions.reviews import rating_band, vote_number
 from shelfscope.operators.purchases import roll_up
 from shelfscope.operators.ranking import best_first, top_k, top_n_per_group
-from shelfscope.operators.skew import lookup_join
+from shelfscope.operators.skew import balanced_join, lookup_join
 from shelfscope.schemas import BRAND, MONTH
+from shelfscope.sources.sizes import sized
 
 
-def reviewer_directory(reviews: DataFrame) -> DataFrame:
-    """Every name that each reviewer has used; null is a name too."""
-    return reviews.select(F.col("reviewerID").alias("reviewerId"), "reviewerName").distinct()
+def reviewer_directory(reviews: DataFrame, *, one_name: bool = False) -> DataFrame:
+    """Every name that each reviewer has used, null included, or with `one_name` only the least."""
+    reviewer = F.col("reviewerID").alias("reviewerId")
+    if one_name:
+        return reviews.groupBy(reviewer).agg(F.min("reviewerName").alias("reviewerName"))
+    return reviews.select(reviewer, "reviewerName").distinct()
 
 
 def reviewer_month_counts(reviews: DataFrame) -> DataFrame:
@@ -67,30 +71,29 @@ def top_rated_brands_per_category(purchases: DataFrame, n: int = 5) -> DataFrame
 
 
 def with_names(ranked: DataFrame, reviews: DataFrame, *, one_name: bool = False) -> DataFrame:
-    """Repeat each of the distinct `ranked` rows for every name that its reviewer has used.
+    """Repeat each `ranked` row for every name in its reviewer's directory entry.
 
-    `one_name` keeps only the least name. The null reviewer has no names and so gives no rows.
+    Only the winners' names are ever shuffled. The null reviewer has none and so gives no rows.
     """
-    details = [column for column in ranked.columns if column != "reviewerID"]
-    named = lookup_join(reviews.select("reviewerID", "reviewerName"), ranked, ["reviewerID"])
-    if one_name:
-        named = named.groupBy(*ranked.columns).agg(F.min("reviewerName").alias("reviewerName"))
-    reviewer = F.col("reviewerID").alias("reviewerId")
-    return named.select(reviewer, "reviewerName", *details).distinct()
+    ranked = sized(ranked)
+    named = reviews.select("reviewerID", "reviewerName")
+    theirs = balanced_join(named, ranked.select("reviewerID"), ["reviewerID"], "left_semi")
+    names = reviewer_directory(theirs, one_name=one_name)
+    places = ranked.withColumnRenamed("reviewerID", "reviewerId")
+    return balanced_join(names, places, ["reviewerId"])
 
 
 def top_reviewer_trend(reviews: DataFrame, k: int = 5, *, one_name: bool = False) -> DataFrame:
     """Monthly review counts of the `k` reviewers with the most reviews of all time."""
     totals = reviews.groupBy("reviewerID").count()
     winners = top_k(totals, best_first("count", "reviewerID"), k).select("reviewerID")
-    theirs = lookup_join(
-        reviews.select("reviewerID", "reviewerName", *MONTH), winners, ["reviewerID"], "left_semi"
-    )
-    names = reviewer_directory(theirs)
-    if one_name:
-        names = names.groupBy("reviewerId").agg(F.min("reviewerName").alias("reviewerName"))
-    trend = names.join(reviewer_month_counts(theirs), "reviewerId")
-    return trend.select("reviewerId", *MONTH, "count", "reviewerName")
+    dated_names = reviews.select("reviewerID", "reviewerName", *MONTH)
+    theirs = lookup_join(dated_names, winners, ["reviewerID"], "left_semi")
+    activity = sized(theirs.groupBy(*theirs.columns).count())
+    months = activity.groupBy(F.col("reviewerID").alias("reviewerId"), *MONTH)
+    counts = months.agg(F.sum("count").alias("count"))
+    trend = balanced_join(reviewer_directory(activity, one_name=one_name), counts, ["reviewerId"])
+    return trend.select(*counts.columns, "reviewerName")
 
 
 def loyal_reviewers(

@@ -12,7 +12,7 @@ from shelfscope.operators.cleaning import in_years
 from shelfscope.operators.families import weighted_family_reviews
 from shelfscope.operators.purchases import purchases_by_product, roll_up
 from shelfscope.operators.ranking import top_n_per_group
-from shelfscope.operators.skew import lookup_join
+from shelfscope.operators.skew import balanced_join, lookup_join
 from shelfscope.schemas import ASPECT_TERM, BRAND, LEXICON, conform
 
 SENTIMENT_YEARS = (2017, 2018)
@@ -27,6 +27,8 @@ def with_sentiment(df: DataFrame, lexicon: DataFrame, text: str = "reviewText")
     listed = weights.limit(MAX_INLINE_WORDS + 1).collect()
     if len(listed) <= MAX_INLINE_WORDS:
         scored = df.withColumn("score", summed_weight(words(F.col(text)), dict(listed)))
+    elif df.isStreaming:
+        raise ValueError(f"a stream can be scored with at most {MAX_INLINE_WORDS} lexicon words")
     else:
         scored = _with_joined_score(df, weights, text)
     return scored.withColumn("sentiment", sentiment_label(F.col("score")))
@@ -37,7 +39,7 @@ def _with_joined_score(df: DataFrame, weights: DataFrame, text: str) -> DataFram
     texts = keyed.select("_digest", text).distinct()
     occurrences = texts.select("_digest", F.explode(words(F.col(text))).alias("word"))
     scores = (
-        lookup_join(occurrences, weights, ["word"])
+        balanced_join(occurrences, weights, ["word"])
         .groupBy("_digest")
         .agg(F.sum("weight").alias("score"))
     )
@@ -100,9 +102,9 @@ def aspect_sentiment(
         .agg(F.sum("copies").alias("copies"))
     )
     scored = with_sentiment(distinct_sentences, lexicon, "sentence")
-    sentence_words = scored.withColumn("term", F.explode(F.array_distinct(words(F.col("sentence")))))
+    each_word = F.explode(F.array_distinct(words(F.col("sentence"))))
     mentions = (
-        lookup_join(sentence_words, terms, ["term"])
+        balanced_join(scored.withColumn("term", each_word), terms, ["term"])
         .select("family", "sentence", "aspect", "score", "copies")
         .distinct()
     )

@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.operators.skew import lookup_join, pair_join
+from shelfscope.operators.skew import balanced_join, lookup_join, pair_join
 from shelfscope.schemas import REVIEW_KEY
 from shelfscope.sources.scratch import materialize
 
@@ -30,7 +30,7 @@ def similar_reviewers(
     pairs = materialize(reviews.select(*REVIEW_KEY).dropna().distinct())
     holdings = materialize(lookup_join(pairs, _popularity_tiers(pairs), ["asin"]))
     profiles = materialize(_profiles(holdings, bar, min_products))
-    candidates = _candidates(lookup_join(holdings, profiles, ["reviewerID"]), bar)
+    candidates = _candidates(balanced_join(holdings, profiles, ["reviewerID"]), bar)
 
     smaller_sets = pairs.withColumnRenamed("reviewerID", "other")
     either = F.col("size") + F.col("other_size") - F.col("shared")
@@ -71,11 +71,11 @@ def _profiles(holdings: DataFrame, bar: Fraction, min_products: int) -> DataFram
     """
     slot = F.pmod(F.xxhash64("asin"), 64 * len(_SIGNATURE)).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), slot % 64)
-    flips = [F.when(F.floor(slot / 64) == word, bit).otherwise(0) for word in range(len(_SIGNATURE))]
-    tiers = holdings.groupBy("reviewerID", "tier").agg(
-        F.count("*").alias("count"),
-        *(F.bit_xor(flip).alias(name) for name, flip in zip(_SIGNATURE, flips)),
-    )
+    signature = [
+        F.bit_xor(F.when(F.floor(slot / 64) == word, bit).otherwise(0)).alias(name)
+        for word, name in enumerate(_SIGNATURE)
+    ]
+    tiers = holdings.groupBy("reviewerID", "tier").agg(F.count("*").alias("count"), *signature)
     account = Window.partitionBy("reviewerID")
     counted = tiers.withColumns(
         {
@@ -109,9 +109,11 @@ def _candidates(profiled: DataFrame, bar: Fraction) -> DataFrame:
         *(F.col(name).alias(f"other_{name}") for name in ("size", *_SIGNATURE)),
     )
     size, other_size = F.col("size"), F.col("other_size")
-    is_ordered = (other_size < size) | ((other_size == size) & (F.col("other") < F.col("reviewerID")))
+    by_id = F.col("other") < F.col("reviewerID")
+    is_ordered = F.when(other_size == size, by_id).otherwise(other_size < size)
     # Shared products cancel out, so each differing bit proves a product that only one set has.
-    unshared = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _SIGNATURE)
+    differences = [F.col(name).bitwiseXOR(F.col(f"other_{name}")) for name in _SIGNATURE]
+    unshared = sum(map(F.bit_count, differences))
     most_shared = F.least(other_size, F.floor((size + other_size - unshared) / 2))
     return (
         pair_join(larger, smaller, ["asin"])

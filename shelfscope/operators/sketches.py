@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.reviews import rating_band
-from shelfscope.functions.text import phrases, words
+from shelfscope.functions.text import words
 from shelfscope.operators.purchases import purchases_by_reviewer
 from shelfscope.schemas import MONTH
 
@@ -93,11 +93,14 @@ def frequent_phrases(reviews: DataFrame, min_share: float = 0.001) -> DataFrame:
         words(F.col("reviewText")).alias("words"),
         (F.spark_partition_id() % _SKETCH_MERGE_GROUPS).alias("merge_group"),
     )
+    phrase = F.concat(F.get("words", F.col("position") - 1), F.lit(" "), "word")
     accumulate = F.call_function("approx_top_k_accumulate", F.col("phrase"), F.lit(tracked))
     combine = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
     estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(tracked))
     return (
-        tokenized.withColumn("phrase", F.explode(phrases(F.col("words"))))
+        tokenized.select("*", F.posexplode_outer("words").alias("position", "word"))
+        .where(F.col("position") > 0)
+        .select("band", "merge_group", phrase.alias("phrase"))
         .groupBy("band", "merge_group")
         .agg(accumulate.alias("sketch"), F.count("*").alias("total"))
         .groupBy("band")

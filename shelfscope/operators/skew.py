@@ -1,42 +1,54 @@
-"""Joins and row expansions that stay balanced when one key holds a large share of the rows."""
+"""Joins and row expansions that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution splits a skewed join only in some plan shapes and never in a stateful stream,
+so hot keys are salted here. Salting decides where rows meet and never changes the result.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.sources.scratch import materialize
+from shelfscope.schemas import quoted
+from shelfscope.sources.scratch import materialize_measured
+from shelfscope.sources.sizes import fits_broadcast, sized
 
-ROWS_PER_TASK_SETTING = "spark.shelfscope.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 1_000_000
+ROWS_PER_SALT_SETTING = "spark.shelfscope.rowsPerSalt"
+DEFAULT_ROWS_PER_SALT = 50_000
 
 # Bounds the list of split keys. A key left off it holds under 1/10,000 of the rows and joins whole.
 MAX_HOT_KEYS = 10_000
 
-_PAIRED_ROWS_PER_TASK = 1_000
-_NUMBERS_PER_CHUNK = 10_000
-
+_PROBED_ROWS_PER_SALT = 20
+_PAIRED_ROWS_PER_SALT = 1_000
+_STREAM_SALTS = 16
+_NUMBERS_PER_CHUNK = 1_000
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's size estimate for `df` is within the session's broadcast threshold."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+# Values of these types come out the same when a lost task is run again; sums of doubles may not.
+_STABLE_TYPES = ("string", "int", "bigint", "date")
 
 
 def lookup_join(
     facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`balanced_join` for a filtered or grouped `table`, which may be smaller than it looks."""
+    return balanced_join(facts, sized(table), on, how)
+
+
+def balanced_join(
+    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join many `facts` with a smaller `table`: `inner`, `left`, `left_semi` or `left_anti`.
 
-    A table that fits is broadcast, so the facts are never shuffled. Estimates ignore filters and
-    overrate joins, so a table that looks too large is written out and judged by its true size.
-    Beyond the threshold both sides are shuffled, with the hot keys split.
+    A table that fits is broadcast, so the facts are never shuffled. Beyond the threshold both
+    sides are shuffled, with the hot keys of the facts split, and in an inner join those of both.
     """
-    if not fits_broadcast(table):
-        table = materialize(table)
-        if not fits_broadcast(table):
-            return SaltedJoin(facts, on).join(table, how)
-    return facts.join(F.broadcast(table), list(on), how)
+    if fits_broadcast(table):
+        return facts.join(F.broadcast(table), list(on), how)
+    if how != "inner":
+        return SaltedFacts(facts, on).join(table, how)
+    facts, table, tile = _tiled(facts, table, on)
+    return facts.join(table.hint("merge"), [*on, *tile]).drop(*tile)
 
 
 def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -44,58 +56,125 @@ def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
 
     A key's work is the product of its rows on either side, so keys are split far sooner.
     """
-    return SaltedJoin(left, on, _PAIRED_ROWS_PER_TASK).join(right)
+    left, right, tile = _tiled(left, right, on, _PAIRED_ROWS_PER_SALT)
+    return over_all_tasks(left, [*on, *tile]).join(right.hint("merge"), [*on, *tile]).drop(*tile)
 
 
-class SaltedJoin:
-    """Facts whose keys have been counted once, ready for any number of balanced joins.
+def join_copies(facts: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join with a table of distinct rows, each standing for its number of `copies`.
 
-    The rows of a hot key are dealt over as many salts as keep each near `rows_per_task`, and the
-    other side's rows for that key are copied to every salt. Other keys are not copied.
+    The copies are spelled out only after the join, so they are never broadcast or shuffled.
     """
+    if fits_broadcast(table):
+        joined, most = balanced_join(facts, table, on), None
+    else:
+        table, most = materialize_measured(table, F.max("copies"))
+        joined = balanced_join(facts, table, on)
+    spread = most is not None and most > _NUMBERS_PER_CHUNK
+    return count_up(joined, F.col("copies"), "_copy", spread=spread).drop("copies", "_copy")
+
+
+def count_up(df: DataFrame, last: Column, name: str, *, spread: bool = True) -> DataFrame:
+    """Repeat each row for the numbers from 1 to `last` (at least 1), held in column `name`.
+
+    The numbers are made in chunks, so no row ever holds an array of all of them. `spread` deals
+    the chunks of a row to different tasks.
+    """
+    starts = F.sequence(F.lit(1).cast("bigint"), last, F.lit(_NUMBERS_PER_CHUNK))
+    chunks = df.withColumn("_start", F.explode(starts))
+    if spread:
+        chunks = over_all_tasks(chunks, _stable_columns(chunks))
+    numbers = F.sequence("_start", F.least(F.col("_start") + _NUMBERS_PER_CHUNK - 1, last))
+    return chunks.withColumn(name, F.explode(numbers)).drop("_start")
+
+
+def over_all_tasks(df: DataFrame, by: Sequence[Column | str]) -> DataFrame:
+    """A shuffle that adaptive execution leaves wide, for few rows that each bring much work."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
 
-    def __init__(self, facts: DataFrame, on: Sequence[str], rows_per_task: int | None = None):
-        self._facts, self._on = facts, list(on)
-        spark = facts.sparkSession
-        setting = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-        limit = min(setting, rows_per_task or setting)
-        hot = (
-            facts.groupBy(self._fingerprint().alias("_hot_key"))
-            .agg(F.ceil(F.count("*") / limit).cast("int").alias("_salts"))
-            .where(F.col("_salts") > 1)
-            .orderBy(F.desc("_salts"), "_hot_key")
-            .limit(MAX_HOT_KEYS)
-            .toArrow()
-        )
-        self._hot = spark.createDataFrame(hot) if hot.num_rows else None
+
+class SaltedFacts:
+    """Facts whose hot keys have been found once, ready for any number of balanced joins."""
+
+    def __init__(self, facts: DataFrame, on: Sequence[str]):
+        self._on, self._hot = list(on), HotKeys(facts, on)
+        self._facts = self._hot.deal(facts, "_salt") if self._hot else facts
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """The facts joined with `table`: `inner`, `left`, `left_semi` or `left_anti`."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would repeat the copied rows of the table")
-        if self._hot is None:
+        if not self._hot:
             return self._facts.join(table, self._on, how)
-        salts = F.coalesce("_salts", F.lit(1))
-        # The input partition spreads even identical rows, and is the same when a task is rerun.
-        dealt = self._with_salt(self._facts, F.spark_partition_id() % salts)
-        copied = self._with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return dealt.join(copied, [*self._on, "_salt"], how).drop("_salt")
+        copied = self._hot.copy(table, "_salt")
+        return self._facts.join(copied, [*self._on, "_salt"], how).drop("_salt")
 
-    def _fingerprint(self) -> Column:
-        types = self._facts.schema
-        return F.xxhash64(*(F.col(key).try_cast(types[key].dataType) for key in self._on))
 
-    def _with_salt(self, df: DataFrame, salt: Column) -> DataFrame:
-        marked = df.join(F.broadcast(self._hot), self._fingerprint() == F.col("_hot_key"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
+class HotKeys:
+    """The keys with too many rows for one task, and how many salts each needs; false without any.
 
+    The numbers of rows are estimated from a thin probe of the key columns. A stream cannot be
+    probed, so all of its keys get a few salts.
+    """
 
-def count_up(df: DataFrame, last: Column, name: str) -> DataFrame:
-    """Repeat each row for the numbers from 1 to `last` (at least 1), held in column `name`.
+    def __init__(self, df: DataFrame, on: Sequence[str], rows_per_salt: int | None = None):
+        spark = df.sparkSession
+        setting = int(spark.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+        keys = [F.col(name).try_cast(df.schema[name].dataType) for name in on]
+        self._fingerprint = F.xxhash64(*keys)
+        self._is_stream, self._salts = df.isStreaming, None
+        if not self._is_stream:
+            found = self._probe(df, min(setting, rows_per_salt or setting)).toArrow()
+            self._salts = spark.createDataFrame(found) if found.num_rows else None
+
+    def __bool__(self) -> bool:
+        return self._is_stream or self._salts is not None
+
+    def deal(self, df: DataFrame, name: str) -> DataFrame:
+        """Give each row one of its key's salts. The input partition spreads even identical rows."""
+        salts = F.col("_salts")
+        draw = F.pmod(F.hash(F.spark_partition_id(), *_stable_columns(df)), salts)
+        salt = F.when(salts > 1, draw).otherwise(0)
+        return self._with_salts(df).withColumn(name, salt).drop("_salts")
+
+    def copy(self, df: DataFrame, name: str) -> DataFrame:
+        """Repeat each row for all of its key's salts. Rows of other keys are not repeated."""
+        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+        return self._with_salts(df).withColumn(name, every_salt).drop("_salts")
+
+    def _probe(self, df: DataFrame, rows_per_salt: int) -> DataFrame:
+        fraction = min(1.0, _PROBED_ROWS_PER_SALT / rows_per_salt)
+        return (
+            df.select(self._fingerprint.alias("_hot_key"))
+            .sample(fraction=fraction, seed=0)
+            .groupBy("_hot_key")
+            .agg(F.ceil(F.count("*") / (fraction * rows_per_salt)).cast("int").alias("_salts"))
+            .where(F.col("_salts") > 1)
+            .orderBy(F.desc("_salts"), "_hot_key")
+            .limit(MAX_HOT_KEYS)
+        )
 
-    The numbers are made in chunks, so no row ever holds an array of all of them.
-    """
-    starts = F.sequence(F.lit(1).cast("bigint"), last, F.lit(_NUMBERS_PER_CHUNK))
-    chunk = F.sequence("_start", F.least(F.col("_start") + _NUMBERS_PER_CHUNK - 1, last))
-    numbered = df.withColumn("_start", F.explode(starts)).withColumn(name, F.explode(chunk))
-    return numbered.drop("_start")
+    def _with_salts(self, df: DataFrame) -> DataFrame:
+        if self._is_stream:
+            return df.withColumn("_salts", F.lit(_STREAM_SALTS))
+        marked = df.join(F.broadcast(self._salts), self._fingerprint == F.col("_hot_key"), "left")
+        return marked.drop("_hot_key").fillna(1, subset="_salts")
+
+
+def _tiled(
+    left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_salt: int | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with each hot key cut into a grid, and the columns that name a tile of it."""
+    rows, columns = HotKeys(left, on, rows_per_salt), HotKeys(right, on, rows_per_salt)
+    tile = []
+    if rows:
+        left, right = rows.deal(left, "_row"), rows.copy(right, "_row")
+        tile.append("_row")
+    if columns:
+        left, right = columns.copy(left, "_column"), columns.deal(right, "_column")
+        tile.append("_column")
+    return left, right, tile
+
+
+def _stable_columns(df: DataFrame) -> list[Column]:
+    return [quoted(name) for name, kind in df.dtypes if kind in _STABLE_TYPES]

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,9 +25,15 @@ _MODULES = (cleaning, jobs, reports, devices, opinions, market, audience, stream
 
 def named_queries() -> dict[str, Query]:
     """Every public function of the query modules, by its name."""
+    return {name: query for module in _MODULES for name, query in public_functions(module).items()}
+
+
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that `module` itself defines, in their order, without the private ones."""
     return {
-        name: function
-        for module in _MODULES
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
     }

@@ -17,7 +17,7 @@ def sql_definition(name: str) -> str:
 
 
 def with_used_definitions(sql: str) -> str:
-    """Put the definitions named in a `-- uses:` line, and those that they use, in front of `sql`."""
+    """Put the definitions named in `-- uses:` lines, and those that they use, before `sql`."""
     parts = ",\n".join(f"{name} AS (\n{_text(name)})" for name in dict.fromkeys(_used_by(sql)))
     return f"WITH {parts}\nSELECT * FROM (\n{sql})" if parts else sql
 

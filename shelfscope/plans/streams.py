@@ -1,4 +1,4 @@
-"""The stream jobs, backfilled from a dataset folder. Each returns its state after the last batch."""
+"""The stream jobs, backfilled from a dataset folder. Each returns its final state."""
 
 from functools import partial
 
@@ -10,15 +10,12 @@ from shelfscope.sources.tables import read_reviews
 from shelfscope.streaming import alerts, ingest, lateness, ratings, sales, sessions
 from shelfscope.streaming.arrivals import replay
 
-_BY_LINE = ("line_id",)
-_BY_REVIEW = ("asin", "reviewerID", "reviewTime")
-
 
 def stream_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review table that the delivered lines build, lines sent again counting once."""
     table = scratch_path(spark, "reviews")
     job = partial(ingest.review_ingest, table=table)
-    replay(Dataset(spark, data_dir).review_lines, _BY_LINE, job)
+    replay(Dataset(spark, data_dir).review_lines, job)
     return read_reviews(spark, table)
 
 
@@ -26,7 +23,7 @@ def stream_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly category counts and sales."""
     data, store = Dataset(spark, data_dir), scratch_path(spark, "sales")
     job = partial(sales.category_sales, products=data.products, store=store)
-    replay(data.raw_reviews, _BY_REVIEW, job)
+    replay(data.raw_reviews.select(sales.FIELDS.names), job)
     return sales.read_category_sales(spark, store)
 
 
@@ -34,7 +31,7 @@ def stream_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's star rating, an edited review replacing the earlier one."""
     store = scratch_path(spark, "ratings")
     job = partial(ratings.product_ratings, store=store)
-    replay(Dataset(spark, data_dir).review_lines, _BY_LINE, job)
+    replay(Dataset(spark, data_dir).review_lines, job)
     return ratings.read_product_ratings(spark, store)
 
 
@@ -43,7 +40,7 @@ def stream_late_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_path(spark, "weeks")
     count_weeks = partial(lateness.weekly_lateness, store=store)
     keep_late = partial(lateness.late_lines, table=scratch_path(spark, "late-lines"))
-    replay(Dataset(spark, data_dir).review_lines, _BY_LINE, count_weeks, keep_late)
+    replay(Dataset(spark, data_dir).review_lines, count_weeks, keep_late)
     return lateness.read_weekly_lateness(spark, store)
 
 
@@ -51,7 +48,7 @@ def stream_reviewer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reviewer's spells of activity."""
     store = scratch_path(spark, "sessions")
     job = partial(sessions.reviewer_sessions, store=store)
-    replay(Dataset(spark, data_dir).raw_reviews, _BY_REVIEW, job)
+    replay(Dataset(spark, data_dir).raw_reviews.select(sessions.FIELDS.names), job)
     return sessions.read_reviewer_sessions(spark, store)
 
 
@@ -59,5 +56,5 @@ def stream_device_sentiment_alerts(spark: SparkSession, data_dir: str) -> DataFr
     """Four-week windows per device family, flagged where many reviews are negative."""
     data, store = Dataset(spark, data_dir), scratch_path(spark, "alerts")
     job = partial(alerts.sentiment_alerts, members=data.devices, lexicon=data.lexicon, store=store)
-    replay(data.raw_reviews, _BY_REVIEW, job)
+    replay(data.raw_reviews.select(alerts.FIELDS.names), job)
     return alerts.read_sentiment_alerts(spark, store)

@@ -18,6 +18,11 @@ def extended(schema: T.StructType, **types: T.DataType) -> T.StructType:
     return struct_of(**{field.name: field.dataType for field in schema} | types)
 
 
+def part_of(schema: T.StructType, *names: str) -> T.StructType:
+    """The named columns of `schema`."""
+    return T.StructType([schema[name] for name in names])
+
+
 RAW_PRODUCT = struct_of(asin=_TEXT, title=_TEXT, brand=_TEXT, main_cat=_TEXT, price=_TEXT)
 PRODUCT = extended(RAW_PRODUCT, price=T.DoubleType())
 

@@ -6,7 +6,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import cached_property
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -26,22 +28,25 @@ def unique_name() -> str:
 class Location:
     """A file or folder on the Hadoop file system that its path names."""
 
-    def __init__(self, jvm, file_system, path):
-        self._jvm, self._fs, self._path = jvm, file_system, path
+    def __init__(self, uri: str, file_system: JavaObject, path_class: JavaClass):
+        self._uri, self._fs, self._path_class = uri, file_system, path_class
 
     @classmethod
     def of(cls, spark: SparkSession, path: str) -> Location:
-        jvm = spark._jvm
-        parsed = getattr(jvm, "org.apache.hadoop.fs.Path")(path)
+        path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        parsed = path_class(path)
         file_system = parsed.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        return cls(jvm, file_system, file_system.makeQualified(parsed))
+        return cls(file_system.makeQualified(parsed).toString(), file_system, path_class)
 
     def __truediv__(self, name: str) -> Location:
-        path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(child(str(self), name))
-        return Location(self._jvm, self._fs, path)
+        return Location(child(self._uri, name), self._fs, self._path_class)
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._uri
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return self._path_class(self._uri)
 
     @property
     def name(self) -> str:
@@ -49,7 +54,7 @@ class Location:
 
     @property
     def parent(self) -> Location:
-        return Location(self._jvm, self._fs, self._path.getParent())
+        return Location(self._path.getParent().toString(), self._fs, self._path_class)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)

@@ -12,16 +12,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from shelfscope.schemas import extended
 from shelfscope.sources.files import Location
-from shelfscope.sources.tables import empty_table
 
 # Every so many steps a ledger is written netted and in full, so a read opens no more folders.
 STEPS_PER_FOLD = 50
 
 
+def weighted(rows: DataFrame, weight: int) -> DataFrame:
+    """The rows as those of a ledger: 1 if they come, -1 if they go."""
+    return rows.withColumn("weight", F.lit(weight).cast("bigint"))
+
+
 def net(ledger: DataFrame) -> DataFrame:
     """The rows that stand after all changes, with their number as `weight`."""
     columns = [name for name in ledger.columns if name != "weight"]
@@ -50,12 +52,6 @@ class StepStore:
         since_fold = range(last - last % STEPS_PER_FOLD, last + 1)
         return self._spark.read.parquet(*(str(self._folder(step) / name) for step in since_fold))
 
-    def ledger_like(self, name: str, rows: DataFrame) -> DataFrame:
-        """The ledger, or before the first step an empty one with the columns of `rows`."""
-        if self.next_step() > 0:
-            return self.ledger(name)
-        return empty_table(self._spark, extended(rows.schema, weight=T.LongType()))
-
     @contextmanager
     def step(self) -> Iterator[Step]:
         """Write the next step, which is committed if the block ends without an error."""

@@ -3,16 +3,20 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfscope.schemas import PRODUCT, REVIEW, conform, extended, quoted
 from shelfscope.sources.files import Location
+from shelfscope.sources.sizes import estimated_bytes
 
 # Present in a table while a change of several partitions is under way.
 PENDING = "_pending"
 
+_SMALL_TABLE_BYTES = 16 * 1024**2
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -42,7 +46,7 @@ def write_table(
     """
     rows = conform(df, layout.schema, layout.label)
     if rebalance:
-        rows = rows.hint("rebalance", *layout.partition_by)
+        rows = _grouped_into_files(rows, layout.partition_by)
     writer = rows.write.partitionBy(*layout.partition_by).option("compression", "snappy")
     target = Location.of(df.sparkSession, path)
     if replace and target.exists():
@@ -55,10 +59,17 @@ def write_table(
         writer.parquet(path)
 
 
+def _grouped_into_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    # Rebalancing would leave a small table to one task, which creates its files one by one.
+    if partition_by and estimated_bytes(rows) <= _SMALL_TABLE_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
+    return rows.hint("rebalance", *partition_by)
+
+
 def read_table(
     spark: SparkSession, path: str, layout: Layout, *, merge_schema: bool = False
 ) -> DataFrame:
-    """Read a table: the layout's columns, then any extra ones.
+    """Read a table: the layout's columns, then any extra ones. One without files has no rows.
 
     `merge_schema` looks for extra columns in all files rather than in one.
     """
@@ -67,9 +78,12 @@ def read_table(
         raise FileNotFoundError(f"no {layout.label} at {table}")
     if (table / PENDING).exists():
         raise UnfinishedChangeError(f"{table} is half changed; run the job that changes it again")
-    if not _holds_files(table):
+    try:
+        stored = spark.read.parquet(path, mergeSchema=merge_schema)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
         return empty_table(spark, layout.schema)
-    stored = spark.read.parquet(path, mergeSchema=merge_schema)
     # Spark guesses the types of folder values, and would read a category "007" as the number 7.
     declared = {name: layout.schema[name].dataType for name in layout.partition_by}
     misread = {
@@ -100,7 +114,3 @@ def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(0).limit(0).select(nulls)
-
-
-def _holds_files(folder: Location) -> bool:
-    return bool(folder.files()) or any(_holds_files(folder / name) for name in folder.folders())

@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfscope.functions.numbers import total_if
-from shelfscope.functions.reviews import week_start
-from shelfscope.operators.cleaning import dated_reviews
+from shelfscope.operators.cleaning import dated_fields
 from shelfscope.operators.families import weighted_family_reviews
 from shelfscope.operators.sentiment import with_sentiment
-from shelfscope.sources.steps import Step, StepStore
-from shelfscope.streaming.sinks import step_per_batch
+from shelfscope.schemas import RAW_REVIEW, part_of
+from shelfscope.sources.steps import StepStore
+from shelfscope.streaming.sinks import snapshot_per_batch
 
-WINDOW_WEEKS = 4
+FIELDS = part_of(RAW_REVIEW, "asin", "reviewTime", "reviewText")
+
+# Windows are counted from 1 January 1970, a Thursday.
+_TO_MONDAY = "4 days"
 
 
 def sentiment_alerts(
@@ -23,34 +26,27 @@ def sentiment_alerts(
     min_reviews: int = 20,
     min_negative_percent: int = 30,
 ) -> DataStreamWriter:
-    """Add each batch to the stored windows, one per family and Monday, and raise their alerts.
+    """Keep a sliding window per family and Monday, and flag those with many negative reviews.
 
-    Windows never close, so a review of any age still counts in the four that cover its date.
+    There is no watermark, so a review of any age counts in the four windows that cover its date.
+    The state stays small: one row per family and week.
     """
+    texts = dated_fields(raw_reviews, FIELDS)
+    matched = weighted_family_reviews(texts, members, "reviewTime", "reviewText")
+    window = F.window(F.col("reviewTime").cast("timestamp_ntz"), "4 weeks", "1 week", _TO_MONDAY)
     reviews, negative, copies = F.col("reviews"), F.col("negative"), F.col("copies")
     alert = (reviews >= min_reviews) & (negative * 100 >= reviews * min_negative_percent)
-    mondays = F.array(*(F.date_sub("week", 7 * weeks) for weeks in range(WINDOW_WEEKS)))
-
-    def advance(batch: DataFrame, steps: StepStore, step: Step) -> None:
-        matched = weighted_family_reviews(batch, members, "reviewTime", "reviewText")
-        parts = (
-            with_sentiment(matched, lexicon)
-            .groupBy("family", week_start(F.col("reviewTime")).alias("week"))
-            .agg(
-                F.sum(copies).alias("reviews"),
-                total_if(F.col("sentiment") == "negative", copies).alias("negative"),
-            )
-            .select("family", F.explode(mondays).alias("window_start"), reviews, negative)
-        )
-        if not step.is_first:
-            parts = parts.unionByName(steps.snapshot("windows").drop("alert"))
-        windows = parts.groupBy("family", "window_start").agg(
-            F.sum(reviews).alias("reviews"), F.sum(negative).alias("negative")
+    windows = (
+        with_sentiment(matched, lexicon)
+        .groupBy("family", window)
+        .agg(
+            F.sum(copies).alias("reviews"),
+            total_if(F.col("sentiment") == "negative", copies).alias("negative"),
         )
-        step.write_snapshot("windows", windows.withColumn("alert", alert))
-
-    texts = dated_reviews(raw_reviews).select("asin", "reviewTime", "reviewText")
-    return step_per_batch(texts, store, advance)
+        .withColumns({"window_start": F.to_date("window.start"), "alert": alert})
+        .select("family", "window_start", "reviews", "negative", "alert")
+    )
+    return snapshot_per_batch(windows, store, "windows")
 
 
 def read_sentiment_alerts(spark: SparkSession, store: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streams over a landing folder, and the replay of a stored table through one."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,31 +28,33 @@ def read_arrivals(
     return spark.readStream.schema(schema).options(**options).parquet(landing)
 
 
-def catch_up(stream: DataFrame, *jobs: StreamJob) -> None:
-    """Start the jobs, let them take in all that has arrived, and stop them."""
-    queries = []
-    try:
+def run_streams(stream: DataFrame, *jobs: StreamJob, every: str | None = None) -> None:
+    """Run the jobs until they have taken in all that has arrived, or until one of them fails.
+
+    With `every`, such as "5 minutes", they keep looking for new arrivals at that interval.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    with ExitStack() as started:
+        running = []
         for job in jobs:
-            queries.append(job(stream).trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+            running.append(job(stream).trigger(**trigger).start())
+            started.callback(running[-1].stop)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
 
 
-def replay(rows: DataFrame, spread_by: Sequence[str], *jobs: StreamJob, loads: int = 3) -> None:
+def replay(rows: DataFrame, *jobs: StreamJob, loads: int = 3) -> None:
     """Backfill stream jobs from a stored table, in `loads` batches with a restart after each.
 
-    Rows are dealt to the loads by a hash of the columns `spread_by`, so they arrive in no order.
+    Every row is dealt to one of the loads by its hash, so rows arrive in no particular order.
     """
     spark = rows.sparkSession
     folder = Location.of(spark, scratch_path(spark, "replay"))
     waiting, landing = folder / "waiting", folder / "landing"
-    dealt = rows.withColumn("load", F.pmod(F.xxhash64(*spread_by), loads))
+    dealt = rows.withColumn("load", F.pmod(F.xxhash64(*rows.columns), loads))
     dealt.write.partitionBy("load").parquet(str(waiting))
     if not waiting.folders():
         rows.write.parquet(str(waiting / "empty"))
     for number, name in enumerate(waiting.folders()):
         (waiting / name).move_to(landing / f"load-{number}")
-        catch_up(read_arrivals(spark, str(landing), rows.schema), *jobs)
+        run_streams(read_arrivals(spark, str(landing), rows.schema), *jobs)

@@ -5,9 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfscope.functions.reviews import rating
-from shelfscope.operators.deliveries import VERSION, delivered_reviews, resolve_versions
+from shelfscope.operators.deliveries import (
+    VERSION,
+    delivered_reviews,
+    latest_versions,
+    resolve_versions,
+)
 from shelfscope.schemas import REVIEW_KEY
-from shelfscope.sources.steps import Step, StepStore
+from shelfscope.sources.steps import Step, StepStore, weighted
 from shelfscope.streaming.sinks import step_per_batch
 
 _SUMS = ("reviewers", "rated", "stars")
@@ -20,8 +25,10 @@ def product_ratings(lines: DataFrame, store: str) -> DataStreamWriter:
     """
 
     def advance(batch: DataFrame, steps: StepStore, step: Step) -> None:
-        standing = steps.ledger_like("standing", batch)
-        changes = resolve_versions(standing, batch, REVIEW_KEY).signed()
+        if step.is_first:
+            changes = weighted(latest_versions(batch, REVIEW_KEY), 1)
+        else:
+            changes = resolve_versions(steps.ledger("standing"), batch, REVIEW_KEY).signed()
         weight, stars = F.col("weight"), F.col("stars")
         parts = step.add_to_ledger("standing", changes).select(
             "asin",

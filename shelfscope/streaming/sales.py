@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfscope.operators.cleaning import dated_reviews
+from shelfscope.operators.cleaning import dated_fields
 from shelfscope.operators.purchases import purchases_by_product, roll_up
-from shelfscope.schemas import MONTH
+from shelfscope.schemas import MONTH, RAW_REVIEW, part_of
+from shelfscope.sources.sizes import sized
 from shelfscope.sources.steps import Step, StepStore
 from shelfscope.streaming.sinks import step_per_batch
 
+FIELDS = part_of(RAW_REVIEW, "asin", "reviewTime")
+
 _GROUP = ("main_cat", *MONTH)
 
 
@@ -19,14 +22,15 @@ def category_sales(raw_reviews: DataFrame, products: DataFrame, store: str) -> D
     Within a batch, reviews can be counted before the join with the catalog, which a streaming
     aggregation does not allow. That keeps a bestseller from swamping one task.
     """
+    catalog = sized(products.select("asin", "main_cat", "price"))
 
     def advance(batch: DataFrame, steps: StepStore, step: Step) -> None:
-        purchases = purchases_by_product(batch, products, *_GROUP)
+        purchases = purchases_by_product(batch, catalog, *_GROUP)
         if not step.is_first:
             purchases = purchases.unionByName(steps.snapshot("report"))
         step.write_snapshot("report", roll_up(purchases, *_GROUP))
 
-    return step_per_batch(dated_reviews(raw_reviews).select("asin", *MONTH), store, advance)
+    return step_per_batch(dated_fields(raw_reviews, FIELDS), store, advance)
 
 
 def read_category_sales(spark: SparkSession, store: str) -> DataFrame:

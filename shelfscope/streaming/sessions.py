@@ -1,16 +1,18 @@
 """Reviewers' spells of activity from a stream in which reviews arrive in any date order."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfscope.operators.cleaning import dated_reviews
+from shelfscope.operators.cleaning import dated_fields
 from shelfscope.operators.reviewers import SESSION_GAP_DAYS, daily_spells, merge_spells
-from shelfscope.operators.skew import lookup_join
+from shelfscope.operators.skew import balanced_join
+from shelfscope.schemas import RAW_REVIEW, part_of
 from shelfscope.sources.scratch import materialize
-from shelfscope.sources.steps import Step, StepStore, net
+from shelfscope.sources.steps import Step, StepStore, net, weighted
 from shelfscope.streaming.sinks import step_per_batch
 
+FIELDS = part_of(RAW_REVIEW, "reviewerID", "reviewTime")
+
 
 def reviewer_sessions(
     raw_reviews: DataFrame, store: str, gap_days: int = SESSION_GAP_DAYS
@@ -21,18 +23,17 @@ def reviewer_sessions(
     """
 
     def advance(batch: DataFrame, steps: StepStore, step: Step) -> None:
+        if step.is_first:
+            step.add_to_ledger("sessions", weighted(merge_spells(daily_spells(batch), gap_days), 1))
+            return
         spells = materialize(daily_spells(batch))
-        active = spells.select("reviewerID").distinct()
-        ledger = steps.ledger_like("sessions", spells)
-        before = net(lookup_join(ledger, active, ["reviewerID"], "left_semi")).drop("weight")
+        active = spells.select("reviewerID")
+        stored = balanced_join(steps.ledger("sessions"), active, ["reviewerID"], "left_semi")
+        before = net(stored).drop("weight")
         after = merge_spells(before.unionByName(spells), gap_days)
-        changes = after.withColumn("weight", F.lit(1)).unionByName(
-            before.withColumn("weight", F.lit(-1))
-        )
-        step.add_to_ledger("sessions", net(changes))
+        step.add_to_ledger("sessions", net(weighted(after, 1).unionByName(weighted(before, -1))))
 
-    reviews = dated_reviews(raw_reviews).select("reviewerID", "reviewTime")
-    return step_per_batch(reviews, store, advance)
+    return step_per_batch(dated_fields(raw_reviews, FIELDS), store, advance)
 
 
 def read_reviewer_sessions(spark: SparkSession, store: str) -> DataFrame:
