@@ -66,7 +66,7 @@ def segment_quality(segments: pd.DataFrame) -> tuple[float, float]:
 
 
 def recommendation_quality(lists: pd.DataFrame, folder: str) -> tuple[float, float]:
-    """Hits in 2018 relative to the bestseller lists, and the share of lists that differ from them."""
+    """Hits in 2018 relative to the bestseller lists, and the share of lists unlike those."""
     reviews = defined(folder, "dated_reviews").dropna(subset=["asin", "reviewerID"])
     history = reviews[reviews.reviewYear < 2018].drop_duplicates(["asin", "reviewerID"])
     seen = history.groupby("reviewerID").asin.agg(set).to_dict()

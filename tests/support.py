@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelfscope.operators.skew import ROWS_PER_TASK_SETTING
+from shelfscope.operators.skew import ROWS_PER_SALT_SETTING
 from shelfscope.schemas import DELIVERED_LINE, IMAGE, RAW_PRODUCT, RAW_REVIEW, extended
 
 _TEXTS = T.ArrayType(T.StringType())
@@ -30,7 +30,7 @@ RAW_PRODUCTS = extended(
 # The other settings differ from the defaults, to show that results do not depend on them.
 LARGE_DATA_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    ROWS_PER_TASK_SETTING: "7",
+    ROWS_PER_SALT_SETTING: "7",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -130,5 +130,5 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     with duck(folder) as connection:
         expected = connection.sql(sql)
         types = [_DUCKDB_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types)), (result.dtypes, expected.columns, types)
+        assert result.dtypes == list(zip(expected.columns, types))
         assert_same_rows(result.collect(), expected.fetchall())
