@@ -52,9 +52,9 @@ def ingest_reviews(
         ingest.ingest_review_year(spark, source, out, year, extra_fields=extras)
 
 
-def consolidate(spark: SparkSession, parent: str, out: str | None = None) -> None:
-    """Merge the yearly review datasets in a folder into one table, by default that folder."""
-    maintenance.consolidate_reviews(spark, parent, out or parent)
+def consolidate(spark: SparkSession, parent: str, out: str) -> None:
+    """Merge the yearly review datasets in a folder into one table."""
+    maintenance.consolidate_reviews(spark, parent, out)
 
 
 def compact(

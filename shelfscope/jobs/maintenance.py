@@ -23,13 +23,15 @@ class RowCountError(RuntimeError):
 
 
 def consolidate_reviews(spark: SparkSession, parent: str, target: str) -> None:
-    """Merge the review datasets in the subfolders of `parent` into `target`, which may be `parent`.
+    """Merge the review datasets in the subfolders of `parent` into the table `target`.
 
     Columns are matched by name, and the sources stay intact. The merged months replace those of
     the target, so a second run adds nothing. The sources are already laid out by month, so no row
     is shuffled.
     """
     folder, table = Location.of(spark, parent), str(Location.of(spark, target))
+    if table == str(folder):
+        raise FileExistsError(f"{folder} holds the sources; the table needs a folder of its own")
     found = [str(folder / name) for name in folder.folders() if "=" not in name]
     sources = [
         read_table(spark, path, REVIEW_TABLE, merge_schema=True) for path in found if path != table

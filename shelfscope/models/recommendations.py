@@ -16,7 +16,7 @@ from shelfscope.sources.scratch import materialize, materialize_measured
 # Added to a product's reviewers, so that a few meetings do not make a strong tie.
 _TIE_SHRINKAGE = 500
 # A longer history is dealt into strands of this length, which separate tasks put in order.
-_STRAND_LENGTH = 10_000
+STRAND_LENGTH = 10_000
 
 
 def recommend_products(
@@ -65,8 +65,8 @@ def _points(chance: Column) -> Column:
 
 def _ties(history: DataFrame, lengths: DataFrame, charts: DataFrame, n: int) -> DataFrame:
     """For each asin, the `n` products that most often come right before or after it."""
-    long_histories = lengths.where(F.col("length") > _STRAND_LENGTH)
-    strand = F.pmod(F.xxhash64("asin"), F.ceil(F.col("length") / _STRAND_LENGTH))
+    long_histories = lengths.where(F.col("length") > STRAND_LENGTH)
+    strand = F.pmod(F.xxhash64("asin"), F.ceil(F.col("length") / STRAND_LENGTH))
     in_order = Window.partitionBy("reviewerID", strand).orderBy("day", "asin")
     forward = F.struct("asin", "neighbor")
     backward = F.struct(F.col("neighbor").alias("asin"), F.col("asin").alias("neighbor"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.functions.numbers import logistic
+from shelfscope.functions.numbers import clamp, logistic
 from shelfscope.functions.reviews import rating_band
 from shelfscope.functions.text import words
 from shelfscope.operators.cleaning import before_year, in_years
@@ -27,7 +27,8 @@ BUCKETS = 2**18
 _PRIOR_OCCURRENCES = 2
 # One text in so many is kept out of the counts, to measure how far their evidence can be trusted.
 _FOLDS = 10
-_MIN_VARIANCE = 0.01
+_MAX_LOG_ODDS = 50.0
+_NEWTON_STEPS = 25
 
 
 @dataclass(frozen=True)
@@ -114,14 +115,18 @@ def _count_terms(examples: DataFrame) -> TermWeights:
 
 
 def _calibrated(model: TermWeights, unseen: DataFrame) -> TermWeights:
-    """Rescale the overconfident log-odds by their linear discriminant on `unseen` examples."""
-    moments = F.count("*"), F.avg("log_odds"), F.var_pop("log_odds")
-    classes = model.with_log_odds(unseen).groupBy("is_positive").agg(*moments).collect()
-    if len(classes) < 2:
-        return model
-    _, sizes, (low, high), variances = np.array(sorted(classes), dtype=float).T
-    if high <= low:
-        return model
-    slope = (high - low) / max(np.average(variances, weights=sizes), _MIN_VARIANCE)
-    bias = math.log(sizes[1] / sizes[0]) + slope * (model.bias - (low + high) / 2)
-    return TermWeights(model.weights * slope, float(bias))
+    """Shift and scale the overconfident log-odds to fit `unseen` examples (Platt, 1999)."""
+    level = F.round(clamp(F.col("log_odds"), -_MAX_LOG_ODDS, _MAX_LOG_ODDS), 1).alias("level")
+    # At most two rows per level.
+    histogram = model.with_log_odds(unseen).groupBy(level, "is_positive").count().collect()
+    levels, labels, counts = np.array(sorted(histogram), dtype=float).reshape(-1, 3).T
+    design = np.column_stack([np.ones_like(levels), levels])
+    # Newton's method, with a pull towards leaving the model as it is.
+    fit, unchanged = np.zeros(2), np.array([0.0, 1.0])
+    for _ in range(_NEWTON_STEPS):
+        chances = 1 / (1 + np.exp(-design @ fit))
+        gradient = design.T @ (counts * (chances - labels)) + fit - unchanged
+        curvature = design.T * (counts * chances * (1 - chances)) @ design + np.eye(2)
+        fit -= np.linalg.solve(curvature, gradient)
+    shift, scale = fit.tolist()
+    return TermWeights(model.weights * scale, model.bias * scale + shift)

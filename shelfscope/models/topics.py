@@ -18,7 +18,6 @@ from shelfscope.operators.ranking import best_first, top_k
 from shelfscope.operators.skew import over_all_tasks
 from shelfscope.schemas import struct_of
 from shelfscope.sources.scratch import materialize_measured
-from shelfscope.sources.tables import empty_table
 
 MAX_VOCABULARY = 5_000
 
@@ -55,7 +54,7 @@ def topic_trends(
     documents, size = materialize_measured(alike.agg(F.sum("copies").alias("copies")), F.count("*"))
     vocabulary = _vocabulary(documents, size)
     if not vocabulary:
-        return empty_table(reviews.sparkSession, _RESULT)
+        return reviews.sparkSession.createDataFrame([], _RESULT)
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
     usable = documents.where(F.exists("words", lambda word: word.isin(vocabulary)))

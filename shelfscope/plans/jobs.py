@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from shelfscope.jobs import extracts, incremental, ingest, refresh, reports, upsert
 from shelfscope.jobs.concurrency import run_together
-from shelfscope.operators.deliveries import with_version
 from shelfscope.operators.sentiment import SENTIMENT_YEARS, sentiment_summary
 from shelfscope.plans.dataset import Dataset
-from shelfscope.schemas import IMAGE, PRODUCT, REVIEW
+from shelfscope.schemas import DELIVERED_LINE, IMAGE, PRODUCT, REVIEW
 from shelfscope.sources import json_lines
 from shelfscope.sources.files import child
 from shelfscope.sources.scratch import scratch_path
@@ -32,6 +31,8 @@ from shelfscope.sources.tables import (
 DEFAULT_CATEGORY = "All Electronics"
 DEFAULT_BRAND = "Voltrembe"
 
+_LINE_ID = DELIVERED_LINE["line_id"]
+
 
 def _line_files(lines: DataFrame) -> str:
     """Export delivered lines as they came: a folder of plain and gzip JSON-lines files."""
@@ -115,8 +116,7 @@ def product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     table = _stored(data.products, PRODUCT_TABLE)
     upsert.upsert_products(data.product_lines, table)
-    merged = read_table(spark, table, PRODUCT_TABLE, merge_schema=True)
-    return with_version(merged).select(*PRODUCT.names, "line_id")
+    return read_products(spark, table, [_LINE_ID]).select(*PRODUCT.names, "line_id")
 
 
 def review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,8 +124,7 @@ def review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     table = _stored(data.reviews, REVIEW_TABLE)
     upsert.upsert_reviews(data.review_lines, table)
-    merged = read_table(spark, table, REVIEW_TABLE, merge_schema=True)
-    return with_version(merged).select(*REVIEW.names, "line_id")
+    return read_reviews(spark, table, [_LINE_ID]).select(*REVIEW.names, "line_id")
 
 
 def incremental_report_refresh(

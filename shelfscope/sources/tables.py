@@ -5,10 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfscope.schemas import PRODUCT, REVIEW, conform, extended, quoted
+from shelfscope.schemas import PRODUCT, REVIEW, conform, extended, part_of, quoted
 from shelfscope.sources.files import Location
 from shelfscope.sources.sizes import estimated_bytes
 
@@ -41,12 +40,11 @@ def write_table(
     """Check the columns and write a new table as Snappy Parquet.
 
     An existing target is refused. With `replace` it is set aside once the new table is complete.
-    `rebalance` gathers the rows of a small partition in one file and splits a large partition over
-    many tasks; turn it off for rows that are already laid out.
+    Turn `rebalance` off for rows that are already grouped into files.
     """
     rows = conform(df, layout.schema, layout.label)
     if rebalance:
-        rows = _grouped_into_files(rows, layout.partition_by)
+        rows = grouped_into_files(rows, layout.partition_by)
     writer = rows.write.partitionBy(*layout.partition_by).option("compression", "snappy")
     target = Location.of(df.sparkSession, path)
     if replace and target.exists():
@@ -59,7 +57,8 @@ def write_table(
         writer.parquet(path)
 
 
-def _grouped_into_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+def grouped_into_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Gather the rows of a small partition in one task and split a large one over many."""
     # Rebalancing would leave a small table to one task, which creates its files one by one.
     if partition_by and estimated_bytes(rows) <= _SMALL_TABLE_BYTES:
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
@@ -67,50 +66,47 @@ def _grouped_into_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFra
 
 
 def read_table(
-    spark: SparkSession, path: str, layout: Layout, *, merge_schema: bool = False
+    spark: SparkSession,
+    path: str,
+    layout: Layout,
+    extra_fields: Sequence[T.StructField] = (),
+    *,
+    merge_schema: bool = False,
 ) -> DataFrame:
     """Read a table: the layout's columns, then any extra ones. One without files has no rows.
 
-    `merge_schema` looks for extra columns in all files rather than in one.
+    The `extra_fields` are always there, null for the files that lack them. Other extra columns are
+    looked for in one file, or with `merge_schema` in all.
     """
     table = Location.of(spark, path)
     if not table.exists():
         raise FileNotFoundError(f"no {layout.label} at {table}")
     if (table / PENDING).exists():
         raise UnfinishedChangeError(f"{table} is half changed; run the job that changes it again")
+    # Spark guesses the types of folder values, and would read a category "007" as the number 7.
+    folder_fields = part_of(layout.schema, *layout.partition_by)
+    declared = {field.name: field.dataType for field in (*folder_fields, *extra_fields)}
     try:
         stored = spark.read.parquet(path, mergeSchema=merge_schema)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        return empty_table(spark, layout.schema)
-    # Spark guesses the types of folder values, and would read a category "007" as the number 7.
-    declared = {name: layout.schema[name].dataType for name in layout.partition_by}
-    misread = {
-        field.name: declared[field.name]
-        for field in stored.schema
-        if declared.get(field.name, field.dataType) != field.dataType
-    }
-    if misread:
-        stored = spark.read.schema(extended(stored.schema, **misread)).parquet(path)
+        stored = spark.read.schema(layout.schema).parquet(path)
+    if extended(stored.schema, **declared) != stored.schema:
+        stored = spark.read.schema(extended(stored.schema, **declared)).parquet(path)
     extras = [quoted(name) for name in stored.columns if name not in layout.schema.names]
     return conform(stored, layout.schema, layout.label).select(*layout.schema.names, *extras)
 
 
-def read_products(spark: SparkSession, path: str) -> DataFrame:
+def read_products(
+    spark: SparkSession, path: str, extra_fields: Sequence[T.StructField] = ()
+) -> DataFrame:
     """The stored product table. An empty category reads back as null."""
-    return read_table(spark, path, PRODUCT_TABLE)
+    return read_table(spark, path, PRODUCT_TABLE, extra_fields)
 
 
 def read_reviews(
     spark: SparkSession, path: str, extra_fields: Sequence[T.StructField] = ()
 ) -> DataFrame:
-    """The stored review table, which must also have the `extra_fields`."""
-    schema = T.StructType([*REVIEW, *extra_fields])
-    return read_table(spark, path, Layout(REVIEW_TABLE.label, schema, REVIEW_TABLE.partition_by))
-
-
-def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """A table without rows, which the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).limit(0).select(nulls)
+    """The stored review table, or an extract of it."""
+    return read_table(spark, path, REVIEW_TABLE, extra_fields)

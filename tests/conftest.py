@@ -3,9 +3,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from shelfscope.plans.dataset import Dataset
 from shelfscope.session import session_builder
 from tests.odd_dataset import odd_tables, write_dataset
-from tests.support import LARGE_DATA_SETTINGS, data_dir, settings
+from tests.support import LARGE_DATA_SETTINGS, data_dir, settings, stored_tables
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +49,13 @@ def odd_data(tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="session")
+def odd_tables_stored(spark, odd_data, tmp_path_factory) -> tuple[str, str]:
+    """The paths of a product table and a review table with the odd rows."""
+    data = Dataset(spark, odd_data)
+    return stored_tables(tmp_path_factory.mktemp("tables"), data.products, data.reviews)
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"))

@@ -29,7 +29,8 @@ SCHEMAS = {
 ASINS = [f"P{number:02d}" for number in range(40)] + ["", " P01", "p01", "007", "～", "😀"]
 DEVICES = [f"D{number}" for number in range(10)]
 REVIEWERS = [f"R{number:02d}" for number in range(45)] + [None, "", "r01", "R01 ", "～", "😀"]
-NAMES = [None, "", "Ann", "ann", "Ann ", "Zoë", "Zoë", 'Mr "Q"', "line\nbreak", "😀"]
+NAMES = [None, "", "Ann", "ann", "Ann ", "Zoë", 'Mr "Q"', "line\nbreak", "😀"]
+NAMES += ["Zoe\N{COMBINING DIAERESIS}"]
 DEVICE_TITLES = [
     "Echo Dot",
     "Fire TV Stick + Echo",

@@ -19,11 +19,6 @@ def area_under_curve(is_positive: pd.Series, score: pd.Series) -> float:
     return wins / positives / negatives
 
 
-def sentiment_auc(scored: pd.DataFrame) -> float:
-    labeled = scored[(scored.overall >= 4) | (scored.overall <= 3)]
-    return area_under_curve(labeled.overall >= 4, labeled.p_positive)
-
-
 def rating_error_ratio(predicted: pd.DataFrame, folder: str) -> float:
     """Root mean squared error, relative to always predicting the training mean."""
     reviews = defined(folder, "graded_reviews").dropna(subset=["asin", "reviewerID"])

@@ -1,5 +1,7 @@
 """Building small inputs and comparing results."""
 
+import gzip
+import itertools
 import json
 import math
 import os
@@ -7,15 +9,20 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from shelfscope.operators.cleaning import clean_products, dated_reviews
 from shelfscope.operators.skew import ROWS_PER_SALT_SETTING
 from shelfscope.schemas import DELIVERED_LINE, IMAGE, RAW_PRODUCT, RAW_REVIEW, extended
+from shelfscope.sources.files import Location
+from shelfscope.sources.tables import PRODUCT_TABLE, REVIEW_TABLE, write_table
 
 _TEXTS = T.ArrayType(T.StringType())
 RAW_REVIEWS = extended(
@@ -44,6 +51,10 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def raw_rows(folder: str, name: str) -> list[dict]:
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}
@@ -78,15 +89,62 @@ def product(asin="A", main_cat="Toys", brand="Acme", price="$10.00", **fields) -
     return dict(asin=asin, main_cat=main_cat, brand=brand, price=price, **fields)
 
 
+def dated(spark: SparkSession, *reviews: dict) -> DataFrame:
+    return dated_reviews(table(spark, RAW_REVIEW, reviews))
+
+
+def catalog(spark: SparkSession, *products: dict) -> DataFrame:
+    return clean_products(table(spark, RAW_PRODUCT, products))
+
+
 def lines(spark: SparkSession, *delivered: tuple[int, str, dict | str]) -> DataFrame:
     """A delivery table of (line id, ISO time, record or literal text)."""
-    records = [
-        (line_id, datetime.fromisoformat(time), line if isinstance(line, str) else json.dumps(line))
-        for line_id, time, line in delivered
-    ]
+    records = [(id_, datetime.fromisoformat(time), _as_line(line)) for id_, time, line in delivered]
     return table(spark, DELIVERED_LINE, records)
 
 
+def json_file(path: Path, *records: dict | str) -> str:
+    text = "".join(_as_line(record) + "\n" for record in records).encode()
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(gzip.compress(text) if path.suffix == ".gz" else text)
+    return str(path)
+
+
+def _as_line(record: dict | str) -> str:
+    return record if isinstance(record, str) else json.dumps(record)
+
+
+def stored_tables(folder: Path, products: DataFrame, reviews: DataFrame) -> tuple[str, str]:
+    write_table(products, str(folder / "products"), PRODUCT_TABLE)
+    write_table(reviews, str(folder / "reviews"), REVIEW_TABLE)
+    return str(folder / "products"), str(folder / "reviews")
+
+
+def data_files(folder: Path) -> set[str]:
+    """The Parquet files that a reader of `folder` sees. Each write gives its files new names."""
+    found = (path.relative_to(folder) for path in folder.rglob("*.parquet"))
+    return {str(path) for path in found if not any(part.startswith("_") for part in path.parts)}
+
+
+@contextmanager
+def stop_at_move(number: int) -> Iterator[None]:
+    """Let the rename with this number fail, and all after it, as if the job had been stopped."""
+    move_to, moves = Location.move_to, itertools.count(1)
+
+    def stopping(source: Location, target: Location) -> None:
+        if next(moves) >= number:
+            raise OSError("stopped by the test")
+        move_to(source, target)
+
+    with mock.patch.object(Location, "move_to", stopping):
+        yield
+
+
+def plan_of(df: DataFrame) -> str:
+    with settings(df.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+
 def in_order(records: Iterable[Iterable]) -> list[tuple]:
     """Rows as tuples, ascending with nulls first."""
 
