@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfscope.functions.numbers import DECIMAL_DIGITS
+from shelfscope.functions.text import captured
 
 # A category may be scraped as an image tag, whose alt text holds the name.
 _IMAGE_TAG = "<img"
@@ -37,11 +38,11 @@ def price_amount(scraped: Column, *, thousands: bool = False) -> Column:
     as `$1,299.00` does unless `thousands` is set.
     """
     text = F.translate(F.coalesce(scraped, F.lit("")), "$," if thousands else "$", "")
-    low, high = (F.regexp_extract(text, _PRICE_RANGE, end) for end in (1, 2))
+    low, high = (captured(text, _PRICE_RANGE, end) for end in (1, 2))
     return (
         F.when(text.rlike(r"\A\z|[A-Za-z]"), 0.0)
         .when(text.contains("-"), _midpoint(low, high))
-        .otherwise(F.regexp_extract(text, _SINGLE_PRICE, 1).try_cast("double"))
+        .otherwise(captured(text, _SINGLE_PRICE).try_cast("double"))
     )
 
 

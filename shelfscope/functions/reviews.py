@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfscope.functions.numbers import DECIMAL_DIGITS, exact
+from shelfscope.functions.text import captured
 
 MIN_STARS, MAX_STARS = 1.0, 5.0
 HIGH_FROM, LOW_UP_TO = 4.0, 3.0
@@ -65,10 +66,10 @@ def verified_share() -> Column:
 def vote_number(vote: Column, *, thousands: bool = False) -> Column:
     """Vote text as a signed decimal; null for other text, and for `1,234` unless `thousands`."""
     text = F.translate(vote, ",", "") if thousands else vote
-    return exact(F.regexp_extract(text, rf"\A\s*([+-]?{DECIMAL_DIGITS})\s*\z", 1))
+    return exact(captured(text, rf"\A\s*([+-]?{DECIMAL_DIGITS})\s*\z"))
 
 
 def vote_count(vote: Column) -> Column:
     """Vote text as a count of up to nine digits, ignoring commas and outer spaces; otherwise 0."""
-    digits = F.regexp_extract(F.translate(vote, ",", ""), r"\A *([0-9]{1,9}) *\z", 1)
+    digits = captured(F.translate(vote, ",", ""), r"\A *([0-9]{1,9}) *\z")
     return F.coalesce(digits.try_cast("bigint"), F.lit(0))

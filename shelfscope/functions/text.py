@@ -19,6 +19,14 @@ def sentences(text: Column) -> Column:
     return F.split(text, r"[.!?\n]")
 
 
+def captured(text: Column, pattern: str, group: int = 1) -> Column:
+    """What the pattern's `group` captures in the text; null if that is nothing.
+
+    Unlike the empty string, null passes a `try_cast` without a costly exception.
+    """
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
+
+
 def contains_any(text: Column, terms: Iterable[str]) -> Column:
     """Whether the text holds one of the literal, case-sensitive terms; false for null."""
     found = reduce(or_, (text.contains(term) for term in terms), F.lit(False))

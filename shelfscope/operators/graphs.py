@@ -5,9 +5,10 @@ the shared folder, so plans stay short and a lost executor costs at most one pas
 """
 
 import itertools
+import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.operators.skew import SaltedFacts, balanced_join, lookup_join
@@ -27,8 +28,7 @@ def page_rank(
 
     Nodes without outgoing links give the same amount to every node, which only rescales the
     solution. So the iteration is score = 1 + (damped scores `received` along links), scaled at the
-    end. If a step changes no score by more than e, none is off by more than the fraction e; scaling
-    can double that.
+    end, which can double the error.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
@@ -38,7 +38,8 @@ def page_rank(
     score, share = 1 + F.coalesce("received", F.lit(0.0)), F.col("share")
     receiver = F.col("target").alias("source")
     sums = F.sum(score * share).alias("received"), F.sum(F.col("change") * share).alias("change")
-    progress = F.struct(F.max(F.abs("change")), F.sum("received"))
+    size = nodes.count()
+    progress = F.struct(_error_bound(score, size, damping), F.sum("received"))
 
     # Only nodes with incoming links have a row; the score of the others stays 1.
     ranks = weighted.groupBy(receiver).agg(F.sum(share).alias("received"))
@@ -47,17 +48,29 @@ def page_rank(
         before = ranks
         for _ in range(_STEPS_PER_PASS):
             ranks = outgoing.join(ranks.hint("shuffle_hash"), "left").groupBy(receiver).agg(*sums)
-        ranks, (change, received) = materialize_measured(ranks, progress)
-        if change is None or change <= tolerance / (2 + tolerance):
+        ranks, (error, received) = materialize_measured(ranks, progress)
+        if error is None or error <= tolerance / (2 + tolerance):
             break
         if finished == _EXTRAPOLATE_AFTER_PASS:
             ranks = _extrapolated(before, ranks, damping**_STEPS_PER_PASS)
 
-    mean = 1 + received / nodes.count() if received else 1.0
+    mean = 1 + received / size if received else 1.0
     scored = nodes.join(ranks.withColumnRenamed("source", "node"), "node", "left")
     return scored.select("node", (score / mean).alias("score"))
 
 
+def _error_bound(score: Column, size: int, damping: float) -> Column:
+    """Aggregate: a bound on the relative error of all scores, from their last `change`.
+
+    If no score changed by more than e, none is off by more than the fraction e. A hub's change
+    would take ever more steps to get that small. But the paths that make up a score average at most
+    `depth` links, so allowing a further change of e * score / depth only doubles the bound.
+    """
+    depth = 1 + math.log((size + 1) / (1 - damping) ** 2) / (1 - damping)
+    change = F.abs("change")
+    return F.least(F.max(change), 2 * F.max(change / (1 + F.abs(score) / depth)))
+
+
 def _extrapolated(before: DataFrame, after: DataFrame, decay: float) -> DataFrame:
     """Cancel the error caught in short cycles, which shrinks by exactly `decay` in a pass.
 

@@ -1,29 +1,32 @@
-"""Strict parsing of JSON lines, in one pass on the JVM.
+"""Strict parsing of JSON lines on the JVM.
 
 Spark's JSON reader accepts text after the closing brace, unpacks top-level arrays and flags a
 mistyped value just like a broken line. Deliveries need these told apart.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfscope.schemas import struct_of
+from shelfscope.functions.text import captured
+from shelfscope.schemas import extended, struct_of
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_broken",
 }
-_END_OF_LINE = "_end_of_line"
+_END_MARK = "_end_of_line"
+_TEXT = T.StringType()
+_FRACTION = "-?[0-9]+[.eE][-+0-9eE]+"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 # The variant types that a declared type accepts, as a pattern.
-_WHOLE_NUMBER = "BIGINT"
-_ANY_NUMBER = "BIGINT|DECIMAL|DOUBLE"
 _ACCEPTED = (
-    (T.IntegralType, _WHOLE_NUMBER),
-    (T.NumericType, _ANY_NUMBER),
+    (T.IntegralType, "BIGINT"),
+    (T.NumericType, "BIGINT|DECIMAL|DOUBLE"),
     (T.BooleanType, "BOOLEAN"),
 )
 
@@ -33,16 +36,14 @@ def parse_records(lines: DataFrame, schema: T.StructType) -> DataFrame:
 
     Names are case-sensitive and the last of a repeated field counts. A text field takes any value
     as its JSON text; other mistyped values become null. A line that is not exactly one JSON object
-    has only nulls.
+    has only nulls. Only lines with such flaws are parsed a second time, value by value.
     """
-    untyped = {field.name: _untyped(field.dataType) for field in schema}
-    record = F.col("_record")
-    fields = {field.name: _typed(record[field.name], field) for field in schema}
-    return (
-        _with_record(lines, F.col("line"), struct_of(**untyped, **{_END_OF_LINE: T.StringType()}))
-        .withColumns({**fields, "well_formed": record.isNotNull()})
-        .drop("_record")
-    )
+    marked = extended(schema, **{_END_MARK: _TEXT})
+    record = F.coalesce(_flawless(F.col("line"), marked), _value_by_value(F.col("line"), marked))
+    # Filters cannot be pushed through `explode`, so they do not each parse the line again.
+    parsed = lines.withColumn("_record", F.explode(F.array(record)))
+    well_formed = F.isnotnull("_record").alias("well_formed")
+    return parsed.select(*lines.columns, "_record.*", well_formed).drop(_END_MARK)
 
 
 def well_formed_records(lines: DataFrame, schema: T.StructType) -> DataFrame:
@@ -54,9 +55,11 @@ def field_types(lines: DataFrame) -> DataFrame:
     """One row per well-formed line and top-level `field`, with the `json_type` of its value."""
     # Values are read as text, so every string first gets a prefix that tells "12" from 12.
     prefixed = F.regexp_replace("line", _JSON_STRING, '"s$1"')
-    parsed = _with_record(lines, prefixed, T.MapType(T.StringType(), T.StringType()))
-    entries = parsed.withColumn("_names", F.reverse(F.map_keys("_record"))).select(
-        *lines.columns, "_names", F.posexplode("_record").alias("_position", "_name", "_value")
+    record = _only_object(prefixed, T.MapType(_TEXT, _TEXT))
+    entries = (
+        lines.withColumn("_record", F.explode(F.array(record)))
+        .withColumn("_names", F.reverse(F.map_keys("_record")))
+        .select("*", F.posexplode("_record").alias("_position", "_name", "_value"))
     )
     last_position = F.size("_names") - F.array_position("_names", F.col("_name"))
     initial = F.substring("_value", 1, 1)
@@ -73,40 +76,55 @@ def field_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_record(lines: DataFrame, text: Column, record_type: T.DataType) -> DataFrame:
-    """Add `_record`, which is null unless `text` is exactly one JSON object.
+def _only_object(
+    text: Column, record_type: T.DataType, use: Callable[[Column], Column] = lambda record: record
+) -> Column:
+    """`use` of the record in `text`; null unless that is one JSON object that fits `record_type`.
 
     The text is parsed as the first item of a list whose second item is an end mark. The parser
     finds the mark in second place only if nothing follows the object.
     """
-    wrapped = F.concat(F.lit('{"_items":['), text, F.lit(f',{{"{_END_OF_LINE}":""}}]}}'))
-    envelope = struct_of(_items=T.ArrayType(record_type), _broken=T.StringType())
-    # Filters cannot be pushed through `inline`, so they do not each parse the line again.
-    parsed = lines.select("*", F.inline(F.array(F.from_json(wrapped, envelope, _STRICT_JSON))))
-    is_whole = F.col("_broken").isNull() & (F.size("_items") == 2)
-    ends_in_mark = F.get("_items", 1)[_END_OF_LINE].isNotNull()
-    record = F.when(is_whole & ends_in_mark, F.get("_items", 0))
-    return parsed.withColumn("_record", record).drop("_items", "_broken")
+    wrapped = F.concat(F.lit('{"_items":['), text, F.lit(f',{{"{_END_MARK}":""}}]}}'))
+    envelope = struct_of(_items=T.ArrayType(record_type), _broken=_TEXT)
+
+    def unwrapped(parsed: Column) -> Column:
+        items = parsed["_items"]
+        record, mark = F.get(items, 0), F.get(items, 1)[_END_MARK]
+        is_whole = F.isnull(parsed["_broken"]) & (F.size(items) == 2)
+        return F.when(is_whole & F.isnotnull(mark) & F.isnotnull(record), use(record))
+
+    # As the argument of a function, the text is parsed once however often it is referred to.
+    return F.transform(F.array(F.from_json(wrapped, envelope, _STRICT_JSON)), unwrapped)[0]
+
+
+def _flawless(line: Column, schema: T.StructType) -> Column:
+    """The record, if every value has its declared type and no text may have been a fraction."""
 
+    def unless_reprinted(record: Column) -> Column:
+        texts = F.array(*(record[field.name] for field in schema if field.dataType == _TEXT))
+        # These two characters enclose the digits.
+        doubtful = F.exists(texts, lambda text: text.between("-", ":") & text.contains("."))
+        return F.when(~doubtful.eqNullSafe(True), record)
 
-def _untyped(kind: T.DataType) -> T.DataType:
-    return kind if isinstance(kind, T.StringType) else T.VariantType()
+    return _only_object(line, schema, unless_reprinted)
 
 
-def _typed(value: Column, field: T.StructField) -> Column:
+def _value_by_value(line: Column, schema: T.StructType) -> Column:
+    def typed(record: Column) -> Column:
+        values = (_typed(record[field.name], field, line).alias(field.name) for field in schema)
+        return F.struct(*values)
+
+    untyped = {field.name: T.VariantType() for field in schema if field.dataType != _TEXT}
+    return _only_object(line, extended(schema, **untyped), typed)
+
+
+def _typed(value: Column, field: T.StructField, line: Column) -> Column:
     kind = field.dataType
-    if isinstance(kind, T.StringType):
-        return _as_written(value, field.name)
+    if kind == _TEXT:
+        # The parser reprints a fraction, and would turn 10000000.0 into 1.0E7.
+        written = captured(line, rf'(?s)\A.*"\Q{field.name}\E"\s*:\s*({_FRACTION})')
+        return F.when(written.try_cast("double").cast(kind) == value, written).otherwise(value)
     for family, accepted in _ACCEPTED:
         if isinstance(kind, family):
             return F.when(F.schema_of_variant(value).rlike(f"^({accepted})"), value.try_cast(kind))
     return value.try_cast(kind)
-
-
-def _as_written(text: Column, name: str) -> Column:
-    """Undo the parser's reprinting of a fraction, which turns 10000000.0 into 1.0E7."""
-    last_value = rf'(?s).*"\Q{name}\E"\s*:\s*([-+.0-9eE]*)'
-    written = F.regexp_extract("line", last_value, 1)
-    is_fraction = (F.octet_length(text) < 32) & text.rlike(r"\A-?[0-9]+\.[0-9]+(E-?[0-9]+)?\z")
-    is_reprinted = is_fraction & (written.try_cast("double") == text.try_cast("double"))
-    return F.when(is_reprinted, written).otherwise(text)

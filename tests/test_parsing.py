@@ -1,6 +1,7 @@
 """Strict reading of JSON lines. The broken and mistyped lines are made up for the tests."""
 
 import json
+import random
 from datetime import date
 
 from pyspark.sql import types as T
@@ -52,6 +53,37 @@ def test_a_mistyped_value_does_not_hide_the_fields_after_it(spark):
     assert parsed(spark, "asin", '{"overall": {"asin": "inner"}, "asin": "A"}') == ["A"]
 
 
+def object_in(line: str) -> dict | None:
+    try:
+        record = json.loads(line, parse_constant=int)
+    except ValueError:
+        return None
+    return record if isinstance(record, dict) else None
+
+
+def test_randomly_damaged_lines_are_read_as_python_reads_them(spark):
+    rng = random.Random(1)
+    sound = json.dumps(
+        review(image=["a", "b"], style={"Size:": [1, None]}, verified=True, vote="2")
+    )
+
+    def damaged(line: str) -> str:
+        start = rng.randrange(len(line) + 1)
+        filler = rng.choice([*'{}[]",:\\ \t0.-e', "", "null", '"asin"', '"overall": 1,', '", "'])
+        return line[:start] + filler + line[start + rng.choice([0, 1, 1, 3, 200]) :]
+
+    texts = [damaged(rng.choice([sound, damaged(sound)])) for _ in range(5_000)]
+    delivered = table(spark, "line string", [(text,) for text in set(texts)])
+    for row in parse_records(delivered, T.StructType([*RAW_REVIEW, IMAGE])).collect():
+        record = object_in(row.line)
+        assert row.well_formed == (record is not None), row.line
+        stars, asin = (record or {}).get("overall"), (record or {}).get("asin")
+        assert row.overall == (stars if type(stars) in (int, float) else None), row.line
+        assert row.asin == asin or json.loads(row.asin) == asin, row.line
+    fields = {(text, name) for text in texts for name in object_in(text) or {}}
+    assert rows(field_types(delivered), "line", "field") == sorted(fields)
+
+
 def test_field_types_tell_text_from_what_it_looks_like(spark):
     line = r'{"a": "12", "b": 12, "c": "\"[", "d": [], "e": {"x": 1}, "f": true, "g": 1, "g": null}'
     kinds = ["string", "number", "string", "array", "object", "boolean", "null"]
