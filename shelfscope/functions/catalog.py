@@ -31,6 +31,11 @@ def decode_ampersands(text: Column) -> Column:
     return F.replace(text, F.lit("&amp;"), F.lit("&"))
 
 
+def brand_letters(brand: Column) -> Column:
+    """A brand without case, spaces, punctuation and a scraped leading "by"."""
+    return F.regexp_replace(F.lower(brand), r"\A\s*by\s|[^\p{L}\p{N}]", "")
+
+
 def price_amount(scraped: Column, *, thousands: bool = False) -> Column:
     """The price in scraped text: a number, or the midpoint of a range rounded half up to cents.
 

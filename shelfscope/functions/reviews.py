@@ -11,6 +11,8 @@ HIGH_FROM, LOW_UP_TO = 4.0, 3.0
 
 # Month, day and year, as in "09 3, 2015". The calendar has no year 0.
 _REVIEW_DATE = r"\A[0-9]{1,2} [0-9]{1,2}, (?!0000)[0-9]{4}\z"
+# This many seconds reach the year 2286, so a larger number must be milliseconds.
+_MAX_UNIX_SECONDS = 10**10
 
 
 def review_date(text: Column) -> Column:
@@ -24,6 +26,13 @@ def review_date(text: Column) -> Column:
     return F.when(text.rlike(_REVIEW_DATE), F.concat_ws("-", year, month, day).try_cast("date"))
 
 
+def stamped_date(unix_time: Column) -> Column:
+    """The UTC date of a Unix time in seconds or milliseconds; null for 0 and implausible values."""
+    seconds = F.when(unix_time < _MAX_UNIX_SECONDS, unix_time).otherwise(unix_time / 1000)
+    is_plausible = (seconds > 0) & (seconds < _MAX_UNIX_SECONDS)
+    return F.date_from_unix_date((F.when(is_plausible, seconds) / 86_400).cast("int"))
+
+
 def month_number(year: Column, month: Column) -> Column:
     """Months counted from year 0, so that consecutive months differ by one."""
     return year * 12 + month - 1

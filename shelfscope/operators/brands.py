@@ -1,8 +1,10 @@
-"""How brands compete within a category: shares, loyalty and switching."""
+"""How brands compete within a category, and how the catalog spells them."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope.functions.catalog import brand_letters
+from shelfscope.operators.cleaning import categorized
 from shelfscope.operators.purchases import purchases_by_product, purchases_by_reviewer, roll_up
 from shelfscope.operators.ranking import with_shared_place
 from shelfscope.operators.skew import lookup_join, pair_join
@@ -83,3 +85,28 @@ def brand_switching(reviews: DataFrame, products: DataFrame) -> DataFrame:
     totals = moves.groupBy(*origin).agg(F.sum("moves").alias("all_moves"))
     share = F.col("moves") / F.col("all_moves")
     return lookup_join(moves, totals, origin).select(*moves.columns, share.alias("share"))
+
+
+def brand_spellings(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """The brands that the reports split because the catalog spells them in several ways.
+
+    Each spelling comes with its `products` and `reviews`, and with the `usual_spelling`: the one
+    with the most products.
+    """
+    listed = categorized(products).select("brand", F.lit(1).alias("products"))
+    bought = purchases_by_product(reviews, products, "brand").drop("sales")
+    spellings = materialize(
+        listed.unionByName(bought, allowMissingColumns=True)
+        .fillna(0)
+        .groupBy("brand")
+        .agg(F.sum("products").alias("products"), F.sum("count").alias("reviews"))
+        .withColumn("letters", brand_letters(F.col("brand")))
+    )
+    commonest = F.min_by("brand", F.struct(-F.col("products"), "brand"))
+    split = (
+        spellings.groupBy("letters")
+        .agg(commonest.alias("usual_spelling"), F.count("*").alias("spellings"))
+        .where((F.col("letters") != "") & (F.col("spellings") > 1))
+    )
+    found = lookup_join(spellings, split, ["letters"])
+    return found.select("brand", "usual_spelling", "products", "reviews")

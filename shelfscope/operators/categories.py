@@ -1,11 +1,10 @@
-"""Totals and trends per category, and an account of the reviews that they miss."""
+"""Totals and trends per category."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.numbers import total_if, weighted_mean
 from shelfscope.functions.reviews import is_verified, month_number, month_start, rating
-from shelfscope.operators.cleaning import is_reportable
 from shelfscope.operators.purchases import purchases_by_product, purchases_by_reviewer, roll_up
 from shelfscope.schemas import BRAND, MONTH
 from shelfscope.sources.scratch import materialize_measured
@@ -80,28 +79,3 @@ def category_growth(reviews: DataFrame, products: DataFrame) -> DataFrame:
             (F.try_divide("count", F.lag("count", 12).over(by_month)) - 1).alias("growth"),
         )
     )
-
-
-def join_coverage(clean_reviews: DataFrame, raw_products: DataFrame) -> DataFrame:
-    """By year, how many reviews the join with the catalog loses or multiplies, and why."""
-    listed = raw_products.groupBy("asin").agg(F.count_if(is_reportable()).alias("listings"))
-    listings = F.col("listings")
-    outcome = (
-        F.when(F.col("reviewYear").isNull(), "undated")
-        .when(F.col("asin").isNull(), "no_asin")
-        .when(listings.isNull(), "unlisted")
-        .when(listings == 0, "filtered")
-        .when(listings == 1, "single")
-        .otherwise("multiplied")
-    )
-    return (
-        clean_reviews.groupBy("asin", "reviewYear")
-        .count()
-        .join(listed, "asin", "left")
-        .groupBy("reviewYear", outcome.alias("outcome"))
-        .agg(
-            F.sum("count").alias("reviews"),
-            F.count("asin").alias("products"),
-            total_if(F.isnotnull("reviewYear"), F.col("count") * listings).alias("joined_rows"),
-        )
-    )

@@ -12,7 +12,7 @@ from shelfscope.operators.deliveries import latest_versions
 from shelfscope.operators.products import pooled_ratings, rating_totals
 from shelfscope.operators.purchases import listings
 from shelfscope.operators.ranking import top_n_per_group, with_weight_below
-from shelfscope.operators.skew import lookup_join
+from shelfscope.operators.skew import balanced_join, lookup_join
 from shelfscope.schemas import MONTH
 from shelfscope.sources.scratch import materialize
 
@@ -70,6 +70,27 @@ def sales_at_historic_prices(
     )
 
 
+def price_change_effects(reviews: DataFrame, history: DataFrame, days: int = 90) -> DataFrame:
+    """For each price change, the reviews and mean rating of the `days` before and from it on."""
+    changes = materialize(
+        history.dropna(subset="previous_price").select(
+            "asin", F.col("valid_from").alias("reviewTime"), "previous_price", "price"
+        )
+    )
+    ratings = reviews.select("asin", "reviewTime", "overall")
+    repriced = balanced_join(ratings, changes.select("asin"), ["asin"], "left_semi")
+    timeline = rating_totals(repriced, "reviewTime").unionByName(changes, allowMissingColumns=True)
+    by_day = Window.partitionBy("asin").orderBy(F.unix_date("reviewTime"))
+    spans = {"before": by_day.rangeBetween(-days, -1), "after": by_day.rangeBetween(0, days - 1)}
+    measures = []
+    for side, span in spans.items():
+        count, rated, stars = (F.sum(name).over(span) for name in ("reviews", "rated", "stars"))
+        measures.append(F.coalesce(count, F.lit(0)).alias(f"reviews_{side}"))
+        measures.append(F.try_divide(stars, rated).alias(f"rating_{side}"))
+    change = "asin", F.col("reviewTime").alias("changed_on"), "previous_price", "price"
+    return timeline.select(*change, *measures).dropna(subset="price")
+
+
 def corrected_category_sales(reviews: DataFrame, raw_products: DataFrame) -> DataFrame:
     """Monthly sales without the standard rules' distortions.
 

@@ -12,11 +12,13 @@ from shelfscope.operators.skew import lookup_join
 from shelfscope.schemas import PRODUCT, REVIEW_KEY
 from shelfscope.sources.scratch import materialize
 
+_ROUNDING_NOISE = 1e-9
 
-def rating_totals(reviews: DataFrame) -> DataFrame:
-    """Per asin the sums that can be pooled: its `reviews`, those `rated` and their `stars`."""
+
+def rating_totals(reviews: DataFrame, *by: str) -> DataFrame:
+    """Per asin and `by` the sums that can be pooled: `reviews`, those `rated` and their `stars`."""
     stars = rating(F.col("overall"))
-    return reviews.groupBy("asin").agg(
+    return reviews.groupBy("asin", *by).agg(
         F.count("*").alias("reviews"), F.count(stars).alias("rated"), F.sum(stars).alias("stars")
     )
 
@@ -100,6 +102,43 @@ def review_bursts(
     )
 
 
+def rating_shifts(reviews: DataFrame, min_ratings: int = 10, min_z_score: float = 3) -> DataFrame:
+    """The products whose ratings rose or fell for good, with the month in which they `shifted_in`.
+
+    Every month is tried as the turning point. Its `z_score` is the difference between the mean
+    ratings on its two sides, which need `min_ratings` each, in standard errors.
+    """
+    stars = rating(F.col("overall"))
+    monthly = (
+        reviews.where(F.isnotnull("asin") & stars.isNotNull())
+        .groupBy("asin", F.trunc("reviewTime", "month").alias("shifted_in"))
+        .agg(F.count("*").alias("n"), F.sum(stars).alias("sum"), F.sum(stars**2).alias("squares"))
+    )
+    by_month = Window.partitionBy("asin").orderBy("shifted_in")
+    earlier = by_month.rowsBetween(Window.unboundedPreceding, -1)
+    always = by_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n, total, squares = (F.sum(name).over(always) for name in ("n", "sum", "squares"))
+    n_before, total_before = F.sum("n").over(earlier), F.sum("sum").over(earlier)
+    splits = monthly.select(
+        "asin",
+        "shifted_in",
+        n_before.alias("ratings_before"),
+        (total_before / n_before).alias("rating_before"),
+        (n - n_before).alias("ratings_after"),
+        ((total - total_before) / (n - n_before)).alias("rating_after"),
+        (squares / n - (total / n) ** 2).alias("variance"),
+    )
+    variance, sizes = F.col("variance"), (F.col("ratings_before"), F.col("ratings_after"))
+    error = F.sqrt(variance / sizes[0] + variance / sizes[1])
+    clear = (
+        splits.where((F.least(*sizes) >= min_ratings) & (variance > _ROUNDING_NOISE))
+        .withColumn("z_score", F.try_divide(F.col("rating_after") - F.col("rating_before"), error))
+        .where(F.abs("z_score") >= min_z_score)
+    )
+    clearest = [F.round(F.abs("z_score"), 9).desc(), F.asc("shifted_in")]
+    return top_n_per_group(clear, ["asin"], clearest, 1).drop("variance", "place")
+
+
 def variant_ratings(raw_reviews: DataFrame) -> DataFrame:
     """The mean rating of each size, color or format of a product, next to that of the product."""
     stars = F.col("overall")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.catalog import category_name, price_amount
-from shelfscope.operators import categories, cleaning, deliveries
+from shelfscope.operators import audits, cleaning, deliveries
 from shelfscope.operators.purchases import with_products
 from shelfscope.plans.dataset import Dataset
 
@@ -60,7 +60,12 @@ def reviews_with_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews that the reports lose or multiply, by year and cause."""
     data = Dataset(spark, data_dir)
-    return categories.join_coverage(cleaning.clean_reviews(data.raw_reviews), data.raw_products)
+    return audits.join_coverage(cleaning.clean_reviews(data.raw_reviews), data.raw_products)
+
+
+def review_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews whose Unix time confirms, contradicts or could replace their date text."""
+    return audits.date_findings(clean_reviews(spark, data_dir))
 
 
 def delivery_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,12 @@ def brand_switching(spark: SparkSession, data_dir: str) -> DataFrame:
     return brands.brand_switching(data.reviews, data.products)
 
 
+def brand_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The brands that the reports split because they are spelled in several ways."""
+    data = Dataset(spark, data_dir)
+    return brands.brand_spellings(data.reviews, data.products)
+
+
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price periods that repeated product deliveries reveal."""
     return prices.price_history(delivered_products(Dataset(spark, data_dir).product_lines))
@@ -55,6 +61,12 @@ def sales_at_historic_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.sales_at_historic_prices(data.reviews, data.products, history)
 
 
+def price_change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review volume and ratings before and after every delivered price change."""
+    history = product_price_history(spark, data_dir)
+    return prices.price_change_effects(Dataset(spark, data_dir).reviews, history)
+
+
 def corrected_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales with names and prices read in full and nothing counted twice."""
     data = Dataset(spark, data_dir)
@@ -84,6 +96,11 @@ def most_helpful_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.most_helpful_reviews(Dataset(spark, data_dir).reviews)
 
 
+def rating_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products whose ratings rose or fell for good, and the month in which they did."""
+    return products.rating_shifts(Dataset(spark, data_dir).reviews)
+
+
 def variant_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings of a product's sizes, colors and formats."""
     return products.variant_ratings(Dataset(spark, data_dir).raw_reviews)
