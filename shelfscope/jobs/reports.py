@@ -1,65 +1,33 @@
 """Publishing the nine dashboard reports from the stored tables."""
 
-from collections.abc import Callable, Sequence
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.jobs.concurrency import run_together
 from shelfscope.operators import reports
-from shelfscope.operators.purchases import purchases_by_product, purchases_by_reviewer, roll_up
+from shelfscope.operators.purchases import purchases_by_reviewer, roll_up
 from shelfscope.schemas import BRAND, MONTH
 from shelfscope.sources.files import Location, child
 from shelfscope.sources.report_files import write_report
 from shelfscope.sources.scratch import materialize, scratch_scope
 from shelfscope.sources.tables import read_products, read_reviews
 
-
-class _Inputs(NamedTuple):
-    reviews: DataFrame
-    by_month: DataFrame
-    by_reviewer: DataFrame
-
-
-class _Report(NamedTuple):
-    build: Callable[[_Inputs], DataFrame]
-    file_order: tuple[str, ...]
-
-
-# By file name. A leading minus sorts a column in descending order.
-_REPORTS = {
-    "category_count": _Report(
-        lambda inputs: reports.category_counts(inputs.by_month), ("main_cat", *MONTH)
-    ),
-    "top_5_reviewers_trend": _Report(
-        lambda inputs: reports.top_reviewer_trend(inputs.reviews), ("reviewerId", *MONTH)
-    ),
-    "top_5_brands_per_category": _Report(
-        lambda inputs: reports.top_brands(inputs.by_month), ("main_cat", "-count")
-    ),
-    "top_5_loyal_reviewers_by_category": _Report(
-        lambda inputs: reports.loyal_reviewers(inputs.by_reviewer, inputs.reviews),
-        ("main_cat", "-count"),
-    ),
-    "top_10_most_spent_reviewers": _Report(
-        lambda inputs: reports.top_spenders(inputs.by_reviewer, inputs.reviews), ("-expenditure",)
-    ),
-    "sales_per_category_year_month": _Report(
-        lambda inputs: reports.category_sales(inputs.by_month), (*MONTH, "main_cat")
-    ),
-    "top_5_brand_with_5_4_rating": _Report(
-        lambda inputs: reports.top_rated_brands(inputs.by_month, "high"), ("-count",)
-    ),
-    "top_5_brand_with_1_2_3_rating": _Report(
-        lambda inputs: reports.top_rated_brands(inputs.by_month, "low"), ("-count",)
-    ),
-    "top_10_helpful_reviewers": _Report(
-        lambda inputs: reports.helpful_reviewers(inputs.reviews), ("-votes",)
-    ),
+# Each report's name and the order of its lines. A leading minus sorts in descending order.
+_LINE_ORDERS = {
+    "category_count": ("main_cat", *MONTH),
+    "sales_per_category_year_month": (*MONTH, "main_cat"),
+    "top_5_brands_per_category": ("main_cat", "-count"),
+    "top_5_brand_with_5_4_rating": ("-count",),
+    "top_5_brand_with_1_2_3_rating": ("-count",),
+    "top_5_reviewers_trend": ("reviewerId", *MONTH),
+    "top_10_helpful_reviewers": ("-votes",),
+    "top_5_loyal_reviewers_by_category": ("main_cat", "-count"),
+    "top_10_most_spent_reviewers": ("-expenditure",),
 }
-REPORT_NAMES = tuple(_REPORTS)
+REPORT_NAMES = tuple(_LINE_ORDERS)
 
 _DIMENSIONS = (
     "main_cat string, brand string, reviewerId string, reviewerName string, "
@@ -82,42 +50,62 @@ def publish_reports(
     names: Sequence[str] = REPORT_NAMES,
     replace: bool = False,
 ) -> None:
-    """Compute the dashboard reports and publish each as one JSON-lines file under `out`.
-
-    Two narrow roll-ups of the purchases feed the seven reports that need the catalog.
-    """
+    """Compute the dashboard reports and publish each as one JSON-lines file under `out`."""
     if not replace:
         for name in names:
             Location.of(spark, report_path(out, name)).require_absent()
-    catalog, rows = read_products(spark, products), read_reviews(spark, reviews)
 
-    def rolled_up(join: Callable[..., DataFrame], *by: str) -> DataFrame:
-        return materialize(roll_up(join(rows, catalog, *by), *by))
-
-    def publish(name: str, inputs: _Inputs) -> None:
-        report = _REPORTS[name].build(inputs)
-        order = [*map(_sort_key, _REPORTS[name].file_order), *map(F.asc, report.columns)]
+    def publish(name: str, report: DataFrame) -> None:
+        order = [*map(_sort_key, _LINE_ORDERS[name]), *map(F.asc, report.columns)]
         write_report(report, report_path(out, name), order, replace=replace)
 
     with scratch_scope(spark):
-        by_month, by_reviewer = run_together(
-            spark,
-            partial(rolled_up, purchases_by_product, *BRAND, *MONTH, "overall"),
-            partial(rolled_up, purchases_by_reviewer, *BRAND, "reviewerID"),
-        )
-        inputs = _Inputs(rows, by_month, by_reviewer)
-        run_together(spark, *(partial(publish, name, inputs) for name in names))
+        results = all_reports(read_reviews(spark, reviews), read_products(spark, products))
+        run_together(spark, *(partial(publish, name, results[name]) for name in names))
 
 
-def _sort_key(column: str) -> Column:
-    return F.desc(column[1:]) if column.startswith("-") else F.asc(column)
+def all_reports(reviews: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
+    """The nine reports by name, from one join and three narrow scans of the reviews."""
+    purchases, totals = _materialize_together(
+        purchases_by_reviewer(reviews, products, *BRAND, *MONTH, "overall").drop("asin"),
+        reports.reviewer_totals(reviews),
+    )
+    months, stars, *rankings = _materialize_together(
+        roll_up(purchases, "main_cat", *MONTH),
+        roll_up(purchases, *BRAND, "overall"),
+        reports.active_reviewers(totals),
+        reports.helpful_reviewers(totals),
+        reports.loyal_reviewers(purchases),
+        reports.top_spenders(purchases),
+    )
+    active, helpful, loyal, spenders = rankings
+    winners = reduce(DataFrame.union, (ranked.select("reviewerID") for ranked in rankings))
+    activity = reports.activity_of(winners, reviews)
+    most_active = reports.reviews_by(active, activity, *MONTH, "count")
+    return {
+        "category_count": reports.category_counts(months),
+        "sales_per_category_year_month": reports.category_sales(months),
+        "top_5_brands_per_category": reports.top_brands(stars),
+        "top_5_brand_with_5_4_rating": reports.top_rated_brands(stars, "high"),
+        "top_5_brand_with_1_2_3_rating": reports.top_rated_brands(stars, "low"),
+        "top_5_reviewers_trend": reports.monthly_trend(most_active),
+        "top_10_helpful_reviewers": reports.with_names(helpful, activity),
+        "top_5_loyal_reviewers_by_category": reports.with_names(loyal, activity),
+        "top_10_most_spent_reviewers": reports.with_names(spenders, activity),
+    }
 
 
 def read_reports(spark: SparkSession, out: str) -> DataFrame:
     """The lines of all published reports in one table, each line's measure as `value`."""
     schema = ", ".join([_DIMENSIONS, *(f"{name} double" for name in _MEASURES)])
     lines = spark.read.schema(schema).json([report_path(out, name) for name in REPORT_NAMES])
-    report = F.substring_index("_metadata.file_name", ".", 1)
-    return lines.select(report.alias("report"), "*", F.coalesce(*_MEASURES).alias("value")).drop(
-        *_MEASURES
-    )
+    report = F.substring_index("_metadata.file_name", ".", 1).alias("report")
+    return lines.select(report, "*", F.coalesce(*_MEASURES).alias("value")).drop(*_MEASURES)
+
+
+def _materialize_together(*tables: DataFrame) -> list[DataFrame]:
+    return run_together(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
+
+
+def _sort_key(column: str) -> Column:
+    return F.desc(column[1:]) if column.startswith("-") else F.asc(column)

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from shelfscope.functions.catalog import category_name, known_price, price_amount
 from shelfscope.functions.text import words
 from shelfscope.operators.ranking import best_first, top_n_per_group
-from shelfscope.operators.skew import balanced_join, lookup_join
+from shelfscope.operators.skew import balanced_join, lookup_join, over_all_tasks
 from shelfscope.sources.scratch import materialize, materialize_measured
 
 # The trait that every product has, which lets one without any text fall back on the whole catalog.
 _ANY_PRODUCT = "*"
 
+# Words are hashed into buckets, so the category model does not grow with the catalog.
+_WORD_BUCKETS = 2**16
 _TRAIT_SMOOTHING = 0.1
 
 # The spread of log prices assumed for a group until its members show otherwise, and its weight.
@@ -28,36 +30,47 @@ _PRECISION_POWER = 4
 
 def predict_categories(raw_products: DataFrame) -> DataFrame:
     """Each asin's `known_cat`, and the `predicted_cat` that naive Bayes infers from its text."""
-    products = raw_products.dropna(subset="asin")
-    labels = materialize(products.groupBy("asin").agg(F.min(_full_category()).alias("known_cat")))
     text = F.concat_ws(" ", "title", "brand", "description", "feature")
-    scores = _category_scores(_labeled_traits(products, words(text), labels))
-    best = top_n_per_group(scores, ["asin"], best_first("score", "category"), 1)
+    each_word = F.explode(F.array_distinct(F.array_append(words(text), _ANY_PRODUCT)))
+    # A product's set of traits cannot outgrow the number of buckets.
+    traits = F.collect_set(F.pmod(F.hash("word"), _WORD_BUCKETS))
+    products = materialize(
+        raw_products.dropna(subset="asin")
+        .withColumn("category", _full_category())
+        .select("asin", "category", each_word.alias("word"))
+        .groupBy("asin")
+        .agg(F.min("category").alias("known_cat"), traits.alias("traits"))
+    )
+    best = top_n_per_group(_category_scores(products), ["asin"], best_first("score", "category"), 1)
     predicted = best.select("asin", F.col("category").alias("predicted_cat"))
-    return labels.join(predicted, "asin", "left")
+    return products.drop("traits").join(predicted, "asin", "left")
 
 
-def _category_scores(traits: DataFrame) -> DataFrame:
+def _category_scores(products: DataFrame) -> DataFrame:
     """The log-likelihood of each asin under every category that some other asin is in."""
+    each_trait = F.explode("traits").alias("trait")
+    occurrences = products.select(each_trait, F.col("known_cat").alias("category"))
     counts, vocabulary = materialize_measured(
-        traits.groupBy("trait", F.col("known_cat").alias("category")).count(),
-        F.count_distinct("trait"),
+        occurrences.groupBy("trait", "category").count(), F.count_distinct("trait")
     )
     counts = counts.dropna(subset="category")
     categories = counts.groupBy("category").agg(
         F.sum("count").alias("category_traits"), F.max("count").alias("category_products")
     )
-    own = F.col("known_cat").eqNullSafe(F.col("category")).cast("int")
+    # A product's traits stay in one task, which sums up their evidence without a shuffle.
+    traits = over_all_tasks(products, ["asin"]).select(
+        "asin", "known_cat", F.size("traits").alias("length"), each_trait
+    )
+    own, length = F.col("own"), F.col("length")
     support = F.log1p((F.col("count") - own) / _TRAIT_SMOOTHING)
     # Whole numbers add up alike in any order, so near ties fall the same way in every run.
     evidence = (
         balanced_join(traits, counts, ["trait"])
+        .withColumn("own", F.col("known_cat").eqNullSafe(F.col("category")).cast("int"))
         .where(F.col("count") > own)
-        .groupBy("asin", "known_cat", "category")
+        .groupBy("asin", "category", own, length)
         .agg((F.sum((support * 1e6).cast("bigint")) / 1e6).alias("support"))
-        .join(traits.groupBy("asin").agg(F.count("*").alias("length")), "asin")
     )
-    length = F.col("length")
     room = F.col("category_traits") - own * length + _TRAIT_SMOOTHING * vocabulary
     score = F.log(F.col("category_products") - own) + F.col("support") - length * F.log(room)
     return lookup_join(evidence, categories, ["category"]).withColumn("score", score)
@@ -74,7 +87,9 @@ def estimate_prices(raw_products: DataFrame) -> DataFrame:
     prices = materialize(products.groupBy("asin").agg(lowest.alias("known_price")))
     # As decimals, the product's own price leaves no trace when it is taken out of a sum.
     levels = prices.select("asin", F.log("known_price").try_cast("decimal(8,4)").alias("level"))
-    traits = _labeled_traits(products, _price_groups(), levels)
+    listed = products.select("asin", F.explode(_price_groups()).alias("trait"))
+    hashed = listed.withColumn("trait", F.xxhash64("trait"))
+    traits = materialize(balanced_join(hashed, levels, ["asin"]).distinct())
 
     level = F.col("level")
     groups = traits.groupBy("trait").agg(
@@ -102,16 +117,9 @@ def _price_groups() -> Column:
     path = F.coalesce("category", F.array())
     marks = F.concat(F.array(F.lit(""), F.col("brand")), words(F.col("title")), path)
     categories = F.array_repeat(F.concat(category, F.lit(">")), F.size(marks))
-    return F.zip_with(categories, marks, lambda top, mark: F.concat(top, mark))
+    groups = F.zip_with(categories, marks, lambda top, mark: F.concat(top, mark))
+    return F.array_append(F.array_compact(groups), _ANY_PRODUCT)
 
 
 def _full_category() -> Column:
     return F.nullif(category_name(F.col("main_cat"), full_alt=True), F.lit(""))
-
-
-def _labeled_traits(products: DataFrame, traits: Column, labels: DataFrame) -> DataFrame:
-    """Each asin's distinct traits over all its rows, as hashes, with the columns of `labels`."""
-    everything = F.array_distinct(F.array_append(F.array_compact(traits), _ANY_PRODUCT))
-    listed = products.select("asin", F.explode(everything).alias("trait"))
-    hashed = listed.withColumn("trait", F.xxhash64("trait"))
-    return materialize(balanced_join(hashed, labels, ["asin"]).distinct())

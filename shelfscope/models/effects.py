@@ -11,6 +11,7 @@ from shelfscope.operators.cleaning import before_year, in_years
 from shelfscope.operators.skew import SaltedFacts, lookup_join
 from shelfscope.schemas import REVIEW_KEY
 from shelfscope.sources.scratch import materialize_measured
+from shelfscope.sources.sizes import sized
 
 # An effect is drawn towards 0 as if it had this many more ratings that show none.
 SHRINKAGE = 5
@@ -40,6 +41,8 @@ def fit_effects(reviews: DataFrame, tolerance: float = 0.0005) -> Effects:
     """
     ratings, mean = materialize_measured(pair_ratings(reviews), F.avg("rating"))
     mean = (MIN_STARS + MAX_STARS) / 2 if mean is None else mean
+    # Spark would add these filters to only some of the sweeps, and then shuffle the ratings anew.
+    ratings = ratings.where(F.isnotnull("asin") & F.isnotnull("reviewerID"))
     by_product, by_reviewer = (SaltedFacts(ratings, [key]) for key in REVIEW_KEY)
 
     def solve(key: str, given: DataFrame) -> DataFrame:
@@ -54,14 +57,14 @@ def fit_effects(reviews: DataFrame, tolerance: float = 0.0005) -> Effects:
         )
 
     def sweep(given: DataFrame) -> DataFrame:
-        return solve("asin", by_reviewer.join(solve("reviewerID", given)))
+        return solve("asin", by_reviewer.join(solve("reviewerID", given).hint("shuffle_hash")))
 
     nothing_known = ratings.withColumns(dict.fromkeys(["effect", "change", "shrunk"], F.lit(0.0)))
     products = sweep(nothing_known).withColumn("change", F.col("effect"))
     sweeps = _SWEEPS_PER_PASS - 1
     while True:
         for _ in range(sweeps):
-            products = sweep(by_product.join(products))
+            products = sweep(by_product.join(products.hint("shuffle_hash")))
         products, error = materialize_measured(products, F.max(F.abs("change") / F.col("slack")))
         if error is None or error <= tolerance:
             return Effects(mean, products, solve("reviewerID", by_product.join(products)))
@@ -81,7 +84,8 @@ def predict_ratings(reviews: DataFrame, year: int, tolerance: float = 0.05) -> D
     A reviewer or product not seen before has no effect.
     """
     effects = fit_effects(before_year(reviews, year), tolerance)
-    pairs = pair_ratings(in_years(reviews, year)).withColumn("predicted", F.lit(effects.mean))
+    pairs = sized(pair_ratings(in_years(reviews, year)))
+    pairs = pairs.withColumn("predicted", F.lit(effects.mean))
     for key, table in zip(REVIEW_KEY, (effects.products, effects.reviewers)):
         known = lookup_join(pairs, table.select(key, "effect"), [key], "left")
         shifted = F.col("predicted") + F.coalesce("effect", F.lit(0.0))

@@ -4,19 +4,18 @@ Each runs until it has converged, with no limit on its passes. What a pass produ
 the shared folder, so plans stay short and a lost executor costs at most one pass.
 """
 
-import itertools
-import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.operators.skew import SaltedFacts, balanced_join, lookup_join
 from shelfscope.sources.scratch import materialize, materialize_measured
 
 # The steps of a pass form one plan, in which the links are shuffled only once.
-_STEPS_PER_PASS = 6
-_EXTRAPOLATE_AFTER_PASS = 2
+_STEPS_PER_PASS = 8
+# Pruning rewrites the links, which pays once the newly reached nodes amount to this share of them.
+_PRUNE_FROM_SHARE = 0.05
 
 _ENDS = ("source", "target")
 
@@ -24,91 +23,83 @@ _ENDS = ("source", "target")
 def page_rank(
     nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 0.01
 ) -> DataFrame:
-    """Each node's PageRank `score`, scaled to mean 1, with a relative error below `tolerance`.
+    """Add each node's PageRank `score`, scaled to mean 1, with a relative error below `tolerance`.
 
     Nodes without outgoing links give the same amount to every node, which only rescales the
     solution. So the iteration is score = 1 + (damped scores `received` along links), scaled at the
-    end, which can double the error.
+    end. The scores only grow. If step k adds at most e to each, or at most the fraction e / (k + 1)
+    of each, none lacks more than the fraction e. The second test lets hubs finish in time.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     shares = links.groupBy("source").agg((damping / F.count("*")).alias("share"))
     weighted = materialize(lookup_join(links, shares, ["source"]))
-    outgoing = SaltedFacts(weighted, ["source"])
-    score, share = 1 + F.coalesce("received", F.lit(0.0)), F.col("share")
-    receiver = F.col("target").alias("source")
-    sums = F.sum(score * share).alias("received"), F.sum(F.col("change") * share).alias("change")
-    size = nodes.count()
-    progress = F.struct(_error_bound(score, size, damping), F.sum("received"))
+    outgoing = _by_start(weighted, "source")
+    score, change = 1 + F.coalesce("received", F.lit(0.0)), F.col("change")
+    receiver, share = F.col("target").alias("source"), F.col("share")
+    sums = F.sum(score * share).alias("received"), F.sum(change * share).alias("change")
+    progress = F.struct(F.max(change), F.max(change / score), F.sum("received"))
 
     # Only nodes with incoming links have a row; the score of the others stays 1.
     ranks = weighted.groupBy(receiver).agg(F.sum(share).alias("received"))
-    ranks = ranks.withColumn("change", F.col("received"))
-    for finished in itertools.count(1):
-        before = ranks
+    ranks, step = ranks.withColumn("change", F.col("received")), 1
+    while True:
         for _ in range(_STEPS_PER_PASS):
-            ranks = outgoing.join(ranks.hint("shuffle_hash"), "left").groupBy(receiver).agg(*sums)
-        ranks, (error, received) = materialize_measured(ranks, progress)
-        if error is None or error <= tolerance / (2 + tolerance):
+            sent = outgoing.join(ranks.hint("shuffle_hash"), "left")
+            ranks, step = sent.groupBy(receiver).agg(*sums), step + 1
+        ranks, (added, grown, received) = materialize_measured(ranks, progress)
+        if not received or min(added, grown * (step + 1)) <= tolerance / (1 + tolerance):
             break
-        if finished == _EXTRAPOLATE_AFTER_PASS:
-            ranks = _extrapolated(before, ranks, damping**_STEPS_PER_PASS)
 
-    mean = 1 + received / size if received else 1.0
+    mean = 1 + received / nodes.count() if received else 1.0
     scored = nodes.join(ranks.withColumnRenamed("source", "node"), "node", "left")
-    return scored.select("node", (score / mean).alias("score"))
-
+    return scored.select(*nodes.columns, (score / mean).alias("score"))
 
-def _error_bound(score: Column, size: int, damping: float) -> Column:
-    """Aggregate: a bound on the relative error of all scores, from their last `change`.
 
-    If no score changed by more than e, none is off by more than the fraction e. A hub's change
-    would take ever more steps to get that small. But the paths that make up a score average at most
-    `depth` links, so allowing a further change of e * score / depth only doubles the bound.
-    """
-    depth = 1 + math.log((size + 1) / (1 - damping) ** 2) / (1 - damping)
-    change = F.abs("change")
-    return F.least(F.max(change), 2 * F.max(change / (1 + F.abs(score) / depth)))
+def _by_start(links: DataFrame, start: str) -> SaltedFacts:
+    # Spark would add this filter to only some of the steps, and then shuffle the links twice.
+    return SaltedFacts(links.where(F.isnotnull("target")), [start])
 
 
-def _extrapolated(before: DataFrame, after: DataFrame, decay: float) -> DataFrame:
-    """Cancel the error caught in short cycles, which shrinks by exactly `decay` in a pass.
+def shortest_paths(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """For each node that the `starts` reach: the fewest `hops`, and the least such `origin`.
 
-    This is power extrapolation (Haveliwala et al., 2003).
+    A breadth-first search, which takes one step per hop of the longest path. Links into the nodes
+    already reached are pruned, so a long thin tail works on little data.
     """
-    both = after.withColumn("part", F.lit(1.0)).union(before.withColumn("part", F.lit(-decay)))
-    weight = F.col("part") / (1 - decay)
-    blend = (F.sum(F.col(name) * weight).alias(name) for name in ("received", "change"))
-    return both.groupBy("source").agg(*blend)
-
-
-def shortest_paths(starts: DataFrame, links: DataFrame) -> DataFrame:
-    """For each node that the `starts` reach: the fewest `hops`, and the least such `origin`."""
-    node, hops = F.col("node"), F.col("hops")
-    frontier = materialize(starts.select(node, F.lit(0).alias("hops"), node.alias("origin")))
+    node, hops, is_stay = F.col("node"), F.col("hops"), F.col("cost") == 0
     # A free link from every node to itself carries what a step has found into the next step.
     stays = links.select("target").distinct().select("target", "target", F.lit(0))
     moves = links.select(*_ENDS, F.lit(1)).union(stays).toDF("node", "target", "cost")
-    outgoing = SaltedFacts(materialize(moves), ["node"])
-    is_stay, reached = F.col("cost") == 0, F.col("target").alias("node")
-    best_route = F.min(F.struct((hops + F.col("cost")).alias("hops"), "origin")).alias("route")
+    moves, moves_left = materialize_measured(moves, F.count("*"))
+    outgoing = _by_start(moves, "node")
+    arrival = F.col("target").alias("node")
+    best_route = (
+        F.min(hops + F.col("cost")).alias("hops"),
+        F.coalesce(F.min(F.when(is_stay, F.col("origin"))), F.min("origin")).alias("origin"),
+    )
+    progress = F.struct(F.max(hops), F.count("*"))
 
-    layers, depth = [frontier], 0
+    reached = starts.select(node, F.lit(0).alias("hops"), node.alias("origin"))
+    depth = pruned = 0
     while True:
+        found = reached.where(hops == depth)
         for _ in range(_STEPS_PER_PASS):
-            routes = outgoing.join(frontier.hint("shuffle_hash")).where(is_stay | (hops == depth))
-            frontier = routes.groupBy(reached).agg(best_route).select("node", "route.*")
-            depth += 1
-        unseen = frontier.join(reduce(DataFrame.union, layers), "node", "left_anti")
-        layer, deepest = materialize_measured(unseen, F.max(hops))
-        layers.append(layer)
+            routes = outgoing.join(found.hint("shuffle_hash")).where(is_stay | (hops == depth))
+            found, depth = routes.groupBy(arrival).agg(*best_route), depth + 1
+        reached = reached.union(found.join(reached, "node", "left_anti"))
+        reached, (deepest, size) = materialize_measured(reached, progress)
         if deepest != depth:
-            return reduce(DataFrame.union, layers)
-        frontier = layer.where(hops == depth)
+            return reached
+        if size - pruned >= moves_left * _PRUNE_FROM_SHARE:
+            closed = reached.select(node.alias("target"))
+            onward = balanced_join(moves, closed, ["target"], "left_anti")
+            moves, moves_left = materialize_measured(onward, F.count("*"))
+            outgoing, pruned = _by_start(moves, "node"), size
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each node's `component`, named after one of its members. Links count in both directions.
+    """Add each node's `component`, named after one of its members. Links count both ways.
 
     In each pass every node merges into the neighbor, or itself, that comes first in a new random
     order (randomised contraction: Bögeholz, Brand and Todor, 2020). The graph shrinks by a constant
@@ -123,22 +114,21 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             edges = renamed.drop(end).withColumnRenamed("component", end)
         undirected = edges.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS)
         edges = materialize(undirected.where(F.col("source") != F.col("target")).distinct())
-    unmerged = nodes.select("node", F.col("node").alias("component"))
+    unmerged = nodes.withColumn("component", F.col("node"))
     return reduce(_follow_merges, [*reversed(merges), unmerged])
 
 
 def _first_neighbors(edges: DataFrame, seed: int) -> DataFrame:
-    source, target = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("turn"), F.col(end).alias("component"))
-        for end in _ENDS
-    )
+    turns = [F.xxhash64(F.lit(seed), end) for end in _ENDS]
+    first_end = F.when(turns[0] < turns[1], F.col("source")).otherwise(F.col("target"))
     return (
         edges.withColumn("node", F.explode(F.array(*_ENDS)))
         .groupBy("node")
-        .agg(F.min(F.least(source, target))["component"].alias("component"))
+        .agg(F.min_by(first_end, F.least(*turns)).alias("component"))
     )
 
 
 def _follow_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    followed = lookup_join(earlier, later.toDF("component", "final"), ["component"], "left")
-    return followed.select("node", F.coalesce("final", "component").alias("component"))
+    finals = later.select("node", "component").toDF("component", "final")
+    followed = lookup_join(earlier, finals, ["component"], "left")
+    return followed.withColumn("component", F.coalesce("final", "component")).drop("final")

@@ -15,6 +15,7 @@ from shelfscope.operators.ranking import top_n_per_group, with_weight_below
 from shelfscope.operators.skew import balanced_join, lookup_join
 from shelfscope.schemas import MONTH
 from shelfscope.sources.scratch import materialize
+from shelfscope.sources.sizes import sized
 
 PRICE_PERCENTILES = (10, 25, 50, 75, 90, 99)
 
@@ -130,12 +131,15 @@ def price_band_ratings(reviews: DataFrame, products: DataFrame, bands: int = 4)
     )
 
 
+def _priced_listings(products: DataFrame) -> DataFrame:
+    return sized(listings(products.where(F.col("price") > 0), "main_cat", "price"))
+
+
 def _price_points(reviews: DataFrame, products: DataFrame) -> DataFrame:
     totals = rating_totals(reviews)
-    offers = listings(products.where(F.col("price") > 0), "main_cat", "price")
     measures = [name for name in totals.columns if name != "asin"]
     return materialize(
-        lookup_join(offers, totals, ["asin"], "left")
+        lookup_join(_priced_listings(products), totals, ["asin"], "left")
         .groupBy("main_cat", "price")
         .agg(
             F.sum("listings").alias("products"),
@@ -153,9 +157,9 @@ def price_quantiles(
     less than feeding every purchase to a sketch.
     """
     group = ["main_cat", "reviewYear"]
-    offers = listings(products.where(F.col("price") > 0), "main_cat", "price")
+    yearly = reviews.groupBy("asin", "reviewYear").count()
     histogram = materialize(
-        lookup_join(offers, reviews.groupBy("asin", "reviewYear").count(), ["asin"])
+        lookup_join(_priced_listings(products), yearly, ["asin"])
         .groupBy(*group, "price")
         .agg(F.sum(F.col("count") * F.col("listings")).alias("count"))
     )

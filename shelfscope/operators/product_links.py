@@ -8,19 +8,21 @@ from shelfscope.operators.families import device_products
 from shelfscope.operators.graphs import connected_components, page_rank, shortest_paths
 from shelfscope.operators.skew import balanced_join, lookup_join
 from shelfscope.sources.scratch import materialize
+from shelfscope.sources.sizes import sized
 
 
 def product_graph(raw_products: DataFrame, list_column: str) -> tuple[DataFrame, DataFrame]:
-    """The distinct asins as nodes, and the distinct links between two of them in `list_column`."""
-    nodes = materialize(_as_nodes(raw_products))
-    listed = raw_products.select("asin", F.explode(list_column)).toDF("source", "target")
-    proper = listed.where(F.col("source") != F.col("target"))
-    known = balanced_join(proper, nodes.toDF("target"), ["target"], "left_semi")
-    return nodes, materialize(known.select("source", "target").distinct())
+    """The distinct asins with their `node` numbers, and the distinct links in `list_column`.
 
-
-def _as_nodes(products: DataFrame) -> DataFrame:
-    return products.select(F.col("asin").alias("node")).dropna().distinct()
+    The numbers rise with the asins, and are far cheaper to join and group by in every step.
+    """
+    asins = raw_products.select("asin").dropna().distinct().orderBy("asin")
+    nodes = materialize(asins.withColumn("node", F.monotonically_increasing_id()))
+    lists = raw_products.where(F.array_size(list_column) > 0).select("asin", list_column)
+    sources = sized(balanced_join(lists, nodes, ["asin"]).drop("asin"))
+    listed = sources.select("node", F.explode(list_column)).toDF("source", "asin")
+    links = balanced_join(listed, nodes, ["asin"]).select("source", F.col("node").alias("target"))
+    return nodes, materialize(links.where(F.col("source") != F.col("target")).distinct())
 
 
 def also_buy_influence(raw_products: DataFrame) -> DataFrame:
@@ -28,28 +30,29 @@ def also_buy_influence(raw_products: DataFrame) -> DataFrame:
     nodes, links = product_graph(raw_products, "also_buy")
     incoming = links.groupBy(F.col("target").alias("node")).agg(F.count("*").alias("in_links"))
     scored = page_rank(nodes, links).join(incoming, "node", "left").fillna(0, subset="in_links")
-    return scored.select(F.col("node").alias("asin"), "in_links", "score")
+    return scored.select("asin", "in_links", "score")
 
 
 def also_view_groups(raw_products: DataFrame, raw_reviews: DataFrame) -> DataFrame:
     """Each product's set of competitors: all that chains of also-viewed links connect it with."""
     members = materialize(connected_components(*product_graph(raw_products, "also_view")))
-    reviewed = raw_reviews.groupBy(F.col("asin").alias("node")).count()
     groups = (
-        members.join(reviewed, "node", "left")
+        members.join(raw_reviews.groupBy("asin").count(), "asin", "left")
         .groupBy("component")
         .agg(
-            F.min("node").alias("group_id"),
+            F.min("asin").alias("group_id"),
             F.count("*").alias("group_size"),
             F.coalesce(F.sum("count"), F.lit(0)).alias("group_reviews"),
         )
     )
-    grouped = lookup_join(members, groups, ["component"])
-    return grouped.drop("component").withColumnRenamed("node", "asin")
+    return lookup_join(members.drop("node"), groups, ["component"]).drop("component")
 
 
 def device_purchase_reach(raw_products: DataFrame) -> DataFrame:
     """How many also-bought links lead from the nearest device to each product that one reaches."""
-    _, links = product_graph(raw_products, "also_buy")
-    devices = _as_nodes(device_products(clean_products(raw_products)))
-    return shortest_paths(devices, links).toDF("asin", "hops", "nearest_device")
+    nodes, links = product_graph(raw_products, "also_buy")
+    devices = device_products(clean_products(raw_products)).select("asin").distinct()
+    starts = materialize(nodes.join(devices, "asin"))
+    origins = starts.withColumnsRenamed({"node": "origin", "asin": "nearest_device"})
+    reached = balanced_join(shortest_paths(starts, links), origins, ["origin"])
+    return reached.join(nodes, "node").select("asin", "hops", "nearest_device")

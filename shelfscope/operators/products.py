@@ -11,6 +11,7 @@ from shelfscope.operators.ranking import top_n_per_group, with_shared_place
 from shelfscope.operators.skew import lookup_join
 from shelfscope.schemas import PRODUCT, REVIEW_KEY
 from shelfscope.sources.scratch import materialize
+from shelfscope.sources.sizes import sized
 
 _ROUNDING_NOISE = 1e-9
 
@@ -157,7 +158,7 @@ def variant_ratings(raw_reviews: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("reviews"), F.avg(stars).alias("avg_rating"))
     )
     overall = rated.groupBy("asin").agg(F.avg(stars).alias("product_rating"))
-    return lookup_join(variants, overall, ["asin"])
+    return lookup_join(sized(variants), overall, ["asin"])
 
 
 def category_tree_ratings(raw_reviews: DataFrame, raw_products: DataFrame) -> DataFrame:
@@ -174,7 +175,7 @@ def category_tree_ratings(raw_reviews: DataFrame, raw_products: DataFrame) -> Da
         .distinct()
     )
     return (
-        lookup_join(members, rating_totals(raw_reviews), ["asin"], "left")
+        lookup_join(sized(members), rating_totals(raw_reviews), ["asin"], "left")
         .groupBy("depth", "node")
         .agg(F.count("*").alias("products"), *pooled_ratings())
     )

@@ -2,6 +2,7 @@
 
 `purchases` are weighted purchases (see `operators.purchases`) that have at least the columns a
 report groups by, so one roll-up can feed several reports. `reviews` are the dated clean reviews.
+Reviewers are ranked by id; `with_names` and `activity_of` then look up the few winners.
 Every ranking breaks ties by its keys, which makes it repeatable.
 """
 
@@ -13,22 +14,10 @@ from shelfscope.operators.purchases import roll_up
 from shelfscope.operators.ranking import best_first, top_k, top_n_per_group
 from shelfscope.operators.skew import balanced_join, lookup_join
 from shelfscope.schemas import BRAND, MONTH
+from shelfscope.sources.scratch import materialize
 from shelfscope.sources.sizes import sized
 
 
-def reviewer_directory(reviews: DataFrame, *, one_name: bool = False) -> DataFrame:
-    """Every name that each reviewer has used, null included, or with `one_name` only the least."""
-    reviewer = F.col("reviewerID").alias("reviewerId")
-    if one_name:
-        return reviews.groupBy(reviewer).agg(F.min("reviewerName").alias("reviewerName"))
-    return reviews.select(reviewer, "reviewerName").distinct()
-
-
-def reviewer_month_counts(reviews: DataFrame) -> DataFrame:
-    """The number of reviews per reviewer and month."""
-    return reviews.groupBy(F.col("reviewerID").alias("reviewerId"), *MONTH).count()
-
-
 def rating_histogram(purchases: DataFrame) -> DataFrame:
     """The number of purchases per category, brand and star rating."""
     return roll_up(purchases, *BRAND, "overall").drop("sales")
@@ -70,56 +59,72 @@ def top_rated_brands_per_category(purchases: DataFrame, n: int = 5) -> DataFrame
     return top.select("main_cat", "band", "place", "brand", "count")
 
 
-def with_names(ranked: DataFrame, reviews: DataFrame, *, one_name: bool = False) -> DataFrame:
-    """Repeat each `ranked` row for every name in its reviewer's directory entry.
+def reviewer_directory(reviews: DataFrame, *, one_name: bool = False) -> DataFrame:
+    """Every name that each reviewer has used, null included, or with `one_name` only the least."""
+    reviewer = F.col("reviewerID").alias("reviewerId")
+    if one_name:
+        return reviews.groupBy(reviewer).agg(F.min("reviewerName").alias("reviewerName"))
+    return reviews.select(reviewer, "reviewerName").distinct()
 
-    Only the winners' names are ever shuffled. The null reviewer has none and so gives no rows.
-    """
-    ranked = sized(ranked)
-    named = reviews.select("reviewerID", "reviewerName")
-    theirs = balanced_join(named, ranked.select("reviewerID"), ["reviewerID"], "left_semi")
-    names = reviewer_directory(theirs, one_name=one_name)
-    places = ranked.withColumnRenamed("reviewerID", "reviewerId")
-    return balanced_join(names, places, ["reviewerId"])
 
+def reviewer_month_counts(reviews: DataFrame) -> DataFrame:
+    """The number of reviews per reviewer and month."""
+    return reviews.groupBy(F.col("reviewerID").alias("reviewerId"), *MONTH).count()
 
-def top_reviewer_trend(reviews: DataFrame, k: int = 5, *, one_name: bool = False) -> DataFrame:
-    """Monthly review counts of the `k` reviewers with the most reviews of all time."""
-    totals = reviews.groupBy("reviewerID").count()
-    winners = top_k(totals, best_first("count", "reviewerID"), k).select("reviewerID")
-    dated_names = reviews.select("reviewerID", "reviewerName", *MONTH)
-    theirs = lookup_join(dated_names, winners, ["reviewerID"], "left_semi")
-    activity = sized(theirs.groupBy(*theirs.columns).count())
-    months = activity.groupBy(F.col("reviewerID").alias("reviewerId"), *MONTH)
-    counts = months.agg(F.sum("count").alias("count"))
-    trend = balanced_join(reviewer_directory(activity, one_name=one_name), counts, ["reviewerId"])
-    return trend.select(*counts.columns, "reviewerName")
+
+def reviewer_totals(reviews: DataFrame, *, thousands: bool = False) -> DataFrame:
+    """Each reviewer's `count` of reviews and `votes`; `1,234` counts only with `thousands`."""
+    votes = F.sum(vote_number(F.col("vote"), thousands=thousands))
+    return reviews.groupBy("reviewerID").agg(F.count("*").alias("count"), votes.alias("votes"))
+
+
+def active_reviewers(totals: DataFrame, k: int = 5) -> DataFrame:
+    """The `k` reviewers with the most reviews of all time."""
+    return top_k(totals, best_first("count", "reviewerID"), k).select("reviewerID")
 
 
-def loyal_reviewers(
-    purchases: DataFrame, reviews: DataFrame, n: int = 5, *, one_name: bool = False
-) -> DataFrame:
+def helpful_reviewers(totals: DataFrame, k: int = 10) -> DataFrame:
+    """The `k` reviewers with the most helpful votes."""
+    top = top_k(totals, best_first("votes", "reviewerID"), k)
+    return top.select("reviewerID", F.col("votes").cast("double"))
+
+
+def loyal_reviewers(purchases: DataFrame, n: int = 5) -> DataFrame:
     """The `n` reviewer and brand pairs with the most purchases in each category."""
     counts = roll_up(purchases, "reviewerID", *BRAND)
     top = top_n_per_group(counts, ["main_cat"], best_first("count", "reviewerID", "brand"), n)
-    pairs = top.select("reviewerID", "brand", "main_cat", "count")
-    return with_names(pairs, reviews, one_name=one_name)
+    return top.select("reviewerID", "brand", "main_cat", "count")
 
 
-def top_spenders(
-    purchases: DataFrame, reviews: DataFrame, k: int = 10, *, one_name: bool = False
-) -> DataFrame:
+def top_spenders(purchases: DataFrame, k: int = 10) -> DataFrame:
     """The `k` reviewers whose reviewed products add up to the highest price."""
     top = top_k(roll_up(purchases, "reviewerID"), best_first("sales", "reviewerID"), k)
-    spent = top.select("reviewerID", F.col("sales").cast("double").alias("expenditure"))
-    return with_names(spent, reviews, one_name=one_name)
-
-
-def helpful_reviewers(
-    reviews: DataFrame, k: int = 10, *, thousands: bool = False, one_name: bool = False
-) -> DataFrame:
-    """The `k` reviewers with the most helpful votes; `1,234` counts only with `thousands`."""
-    votes = F.sum(vote_number(F.col("vote"), thousands=thousands)).alias("votes")
-    top = top_k(reviews.groupBy("reviewerID").agg(votes), best_first("votes", "reviewerID"), k)
-    voted = top.withColumn("votes", F.col("votes").cast("double"))
-    return with_names(voted, reviews, one_name=one_name)
+    return top.select("reviewerID", F.col("sales").cast("double").alias("expenditure"))
+
+
+def reviews_by(ranked: DataFrame, reviews: DataFrame, *columns: str) -> DataFrame:
+    """The id, name and `columns` of the reviews that the `ranked` reviewers wrote."""
+    narrow = reviews.select("reviewerID", "reviewerName", *columns)
+    return lookup_join(narrow, ranked.select("reviewerID"), ["reviewerID"], "left_semi")
+
+
+def with_names(ranked: DataFrame, reviews: DataFrame, *, one_name: bool = False) -> DataFrame:
+    """Repeat each `ranked` row for every name of its reviewer; the null reviewer gives no rows."""
+    ranked = sized(ranked)
+    names = reviewer_directory(reviews_by(ranked, reviews), one_name=one_name)
+    places = ranked.withColumnRenamed("reviewerID", "reviewerId")
+    return balanced_join(names, places, ["reviewerId"])
+
+
+def activity_of(ranked: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The `count` of reviews per `ranked` reviewer, name and month."""
+    theirs = reviews_by(ranked, reviews, *MONTH)
+    return materialize(theirs.groupBy(*theirs.columns).count())
+
+
+def monthly_trend(activity: DataFrame, *, one_name: bool = False) -> DataFrame:
+    """The monthly review counts of the reviewers in `activity`, under each of their names."""
+    months = activity.groupBy(F.col("reviewerID").alias("reviewerId"), *MONTH)
+    counts = months.agg(F.sum("count").alias("count"))
+    trend = balanced_join(reviewer_directory(activity, one_name=one_name), counts, ["reviewerId"])
+    return trend.select(*counts.columns, "reviewerName")

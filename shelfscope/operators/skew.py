@@ -42,6 +42,7 @@ def balanced_join(
 
     A table that fits is broadcast, so the facts are never shuffled. Beyond the threshold both
     sides are shuffled, with the hot keys of the facts split, and in an inner join those of both.
+    Finding them reads the facts once more, so facts that are costly to compute should be `sized`.
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(on), how)

@@ -60,22 +60,26 @@ def top_rated_brands_per_category(spark: SparkSession, data_dir: str) -> DataFra
 
 def top_5_reviewers_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly review counts of the five most active reviewers."""
-    return reports.top_reviewer_trend(Dataset(spark, data_dir).reviews)
+    reviews = Dataset(spark, data_dir).reviews
+    winners = reports.active_reviewers(reports.reviewer_totals(reviews))
+    return reports.monthly_trend(reports.activity_of(winners, reviews))
 
 
 def top_5_loyal_reviewers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five reviewer and brand pairs with the most reviews in each category."""
     data = Dataset(spark, data_dir)
     purchases = purchases_by_reviewer(data.reviews, data.products, *BRAND)
-    return reports.loyal_reviewers(purchases, data.reviews)
+    return reports.with_names(reports.loyal_reviewers(purchases), data.reviews)
 
 
 def top_10_most_spent_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten reviewers whose reviewed products cost the most."""
     data = Dataset(spark, data_dir)
-    return reports.top_spenders(purchases_by_reviewer(data.reviews, data.products), data.reviews)
+    purchases = purchases_by_reviewer(data.reviews, data.products)
+    return reports.with_names(reports.top_spenders(purchases), data.reviews)
 
 
 def top_10_helpful_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten reviewers with the most helpful votes."""
-    return reports.helpful_reviewers(Dataset(spark, data_dir).reviews)
+    reviews = Dataset(spark, data_dir).reviews
+    return reports.with_names(reports.helpful_reviewers(reports.reviewer_totals(reviews)), reviews)

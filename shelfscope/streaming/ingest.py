@@ -1,5 +1,8 @@
 """Loading review lines into the review table as they arrive."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -20,7 +23,7 @@ def review_ingest(lines: DataFrame, table: str) -> DataStreamWriter:
     digest of every line.
     """
     spark = lines.sparkSession
-    digested = lines.select("line", F.unhex(F.sha2("line", 256)).alias("digest"))
+    digested = _without_nearby_repeats(lines).withColumn("digest", F.unhex(F.sha2("line", 256)))
     first_seen = digested.dropDuplicates(["digest"]).drop("digest")
 
     def append(batch: DataFrame, batch_id: int) -> None:
@@ -34,3 +37,13 @@ def review_ingest(lines: DataFrame, table: str) -> DataStreamWriter:
 
     reviews = dated_reviews(well_formed_records(first_seen, RAW_REVIEW))
     return checkpointed(reviews, table).foreachBatch(append)
+
+
+def _without_nearby_repeats(lines: DataFrame) -> DataFrame:
+    """Thin out repeats within each task. A stream sends all copies of a line to one task."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"line": batch["line"].unique()})
+
+    return lines.select("line").mapInArrow(distinct, "line string")

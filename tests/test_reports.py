@@ -53,17 +53,19 @@ def test_brands_lose_their_line_feeds_only_after_ranking(spark):
 
 def test_a_winner_gets_a_row_for_every_name(spark):
     reviews = dated(spark, *(review(reviewerName=name, vote="2") for name in ("B", "A", "A", None)))
-    assert rows(reports.helpful_reviewers(reviews)) == [
-        ("R", name, 8.0) for name in (None, "A", "B")
-    ]
-    assert rows(reports.helpful_reviewers(reviews, one_name=True)) == [("R", "A", 8.0)]
-    assert rows(reports.top_reviewer_trend(reviews, one_name=True)) == [("R", 2018, 1, 4, "A")]
+    ranked = reports.helpful_reviewers(reports.reviewer_totals(reviews))
+    expected = [("R", name, 8.0) for name in (None, "A", "B")]
+    assert rows(reports.with_names(ranked, reviews)) == expected
+    assert rows(reports.with_names(ranked, reviews, one_name=True)) == [("R", "A", 8.0)]
+    activity = reports.activity_of(ranked, reviews)
+    assert rows(reports.monthly_trend(activity, one_name=True)) == [("R", 2018, 1, 4, "A")]
 
 
 def test_the_null_reviewer_takes_a_place_but_gives_no_row(spark):
     reviews = dated(spark, *(review(reviewerID=name) for name in (None, None, "x", "y")))
     purchases = purchases_by_reviewer(reviews, catalog(spark, product()))
-    assert rows(reports.top_spenders(purchases, reviews, k=2)) == [("x", None, 10.0)]
+    ranked = reports.top_spenders(purchases, k=2)
+    assert rows(reports.with_names(ranked, reviews)) == [("x", None, 10.0)]
 
 
 def test_a_reviewer_can_hold_several_places(spark):
@@ -73,7 +75,8 @@ def test_a_reviewer_can_hold_several_places(spark):
     purchases = purchases_by_reviewer(
         reviews, catalog(spark, product(), product("B", brand="Z")), *BRAND
     )
-    assert rows(reports.loyal_reviewers(purchases, reviews), "brand", "count", "reviewerName") == [
+    named = reports.with_names(reports.loyal_reviewers(purchases), reviews)
+    assert rows(named, "brand", "count", "reviewerName") == [
         ("Acme", 2, None),
         ("Acme", 2, "N"),
         ("Z", 1, None),
@@ -83,8 +86,8 @@ def test_a_reviewer_can_hold_several_places(spark):
 
 def test_votes_with_separators_count_only_on_request(spark):
     reviews = dated(spark, review(vote="12"), review(vote="1,234"), review())
-    assert rows(reports.helpful_reviewers(reviews), "votes") == [(12.0,)]
-    assert rows(reports.helpful_reviewers(reviews, thousands=True), "votes") == [(1246.0,)]
+    assert rows(reports.reviewer_totals(reviews), "votes") == [(12.0,)]
+    assert rows(reports.reviewer_totals(reviews, thousands=True), "votes") == [(1246.0,)]
 
 
 def test_each_report_is_one_ordered_file_without_null_fields(spark, odd_tables_stored, tmp_path):
