@@ -7,8 +7,9 @@ from pyspark.sql import types as T
 
 from shelfscope.operators.cleaning import clean_products, dated_reviews, in_years
 from shelfscope.operators.deliveries import rejected_lines
-from shelfscope.schemas import struct_of
-from shelfscope.sources.json_lines import read_raw_products, read_raw_reviews
+from shelfscope.operators.parsing import lines_mentioning, well_formed_records
+from shelfscope.schemas import RAW_REVIEW, struct_of
+from shelfscope.sources.json_lines import read_lines, read_raw_products, read_raw_reviews
 from shelfscope.sources.partitions import replace_partitions
 from shelfscope.sources.tables import PRODUCT_TABLE, REVIEW_TABLE, Layout, write_table
 
@@ -58,7 +59,9 @@ def ingest_review_year(
     extra_fields: Sequence[T.StructField] = (),
 ) -> None:
     """Load or reload one year of a shared review table, leaving the other years as they are."""
-    reviews = in_years(dated_reviews(read_raw_reviews(spark, source, extra_fields)), year)
+    lines = lines_mentioning(read_lines(spark, source), year)
+    raw = well_formed_records(lines, T.StructType([*RAW_REVIEW, *extra_fields]))
+    reviews = in_years(dated_reviews(raw), year)
     replace_partitions(reviews, target, REVIEW_TABLE, clear=[(str(year),)])
 
 

@@ -1,5 +1,7 @@
 """From raw product and review records to the clean rows that everything else reads."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,18 +33,23 @@ def clean_products(
 
     Repeated rows and asins stay. See `category_name` and `price_amount` for the options.
     """
-    cleaned = {
-        "main_cat": category_name(F.col("main_cat"), full_alt=full_alt),
-        "price": price_amount(F.col("price"), thousands=thousands),
-    }
     return (
         conform(raw, RAW_PRODUCT, "raw products")
         .where(has_category() & has_brand())
-        .withColumns(cleaned)
+        .withColumns(_cleaned_product_columns(full_alt, thousands))
         .select(*PRODUCT.names, *carried)
     )
 
 
+@cache
+def _cleaned_product_columns(full_alt: bool, thousands: bool) -> dict[str, Column]:
+    """Built once, as that takes hundreds of calls into the JVM."""
+    return {
+        "main_cat": category_name(F.col("main_cat"), full_alt=full_alt),
+        "price": price_amount(F.col("price"), thousands=thousands),
+    }
+
+
 def clean_reviews(raw: DataFrame) -> DataFrame:
     """Parse `reviewTime`, add its year and month, and drop `style`. Rows and extras all stay."""
     extras = [quoted(name) for name in raw.columns if name not in (*REVIEW.names, "style")]

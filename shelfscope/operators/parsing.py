@@ -5,6 +5,7 @@ mistyped value just like a broken line. Deliveries need these told apart.
 """
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,10 +39,8 @@ def parse_records(lines: DataFrame, schema: T.StructType) -> DataFrame:
     as its JSON text; other mistyped values become null. A line that is not exactly one JSON object
     has only nulls. Only lines with such flaws are parsed a second time, value by value.
     """
-    marked = extended(schema, **{_END_MARK: _TEXT})
-    record = F.coalesce(_flawless(F.col("line"), marked), _value_by_value(F.col("line"), marked))
     # Filters cannot be pushed through `explode`, so they do not each parse the line again.
-    parsed = lines.withColumn("_record", F.explode(F.array(record)))
+    parsed = lines.withColumn("_record", F.explode(F.array(_record_in_line(schema))))
     well_formed = F.isnotnull("_record").alias("well_formed")
     return parsed.select(*lines.columns, "_record.*", well_formed).drop(_END_MARK)
 
@@ -51,6 +50,12 @@ def well_formed_records(lines: DataFrame, schema: T.StructType) -> DataFrame:
     return parse_records(lines, schema).where("well_formed").drop("well_formed", "line")
 
 
+def lines_mentioning(lines: DataFrame, number: int) -> DataFrame:
+    """The lines that may hold `number`, plainly or as escaped digits; others need no parsing."""
+    line = F.col("line")
+    return lines.where(line.contains(str(number)) | line.contains(r"\u003"))
+
+
 def field_types(lines: DataFrame) -> DataFrame:
     """One row per well-formed line and top-level `field`, with the `json_type` of its value."""
     # Values are read as text, so every string first gets a prefix that tells "12" from 12.
@@ -76,6 +81,12 @@ def field_types(lines: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _record_in_line(schema: T.StructType) -> Column:
+    marked = extended(schema, **{_END_MARK: _TEXT})
+    return F.coalesce(_flawless(F.col("line"), marked), _value_by_value(F.col("line"), marked))
+
+
 def _only_object(
     text: Column, record_type: T.DataType, use: Callable[[Column], Column] = lambda record: record
 ) -> Column:

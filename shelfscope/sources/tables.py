@@ -15,6 +15,8 @@ from shelfscope.sources.sizes import estimated_bytes
 PENDING = "_pending"
 
 _SMALL_TABLE_BYTES = 16 * 1024**2
+# Resumed jobs rely on the success marker, which some clusters turn off.
+_WRITE_OPTIONS = {"compression": "snappy", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,7 @@ def write_table(
     rows = conform(df, layout.schema, layout.label)
     if rebalance:
         rows = grouped_into_files(rows, layout.partition_by)
-    writer = rows.write.partitionBy(*layout.partition_by).option("compression", "snappy")
+    writer = rows.write.partitionBy(*layout.partition_by).options(**_WRITE_OPTIONS)
     target = Location.of(df.sparkSession, path)
     if replace and target.exists():
         with target.parent.staging() as stage:

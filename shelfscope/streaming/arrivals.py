@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfscope.sources.files import Location
-from shelfscope.sources.scratch import scratch_path
+from shelfscope.sources.scratch import scratch_path, scratch_scope
 
 # Bounds a batch, and with it the rows that one key can bring to a task; the rest waits its turn.
 MAX_BYTES_PER_BATCH = 16 * 1024**3
@@ -34,7 +34,7 @@ def run_streams(stream: DataFrame, *jobs: StreamJob, every: str | None = None) -
     With `every`, such as "5 minutes", they keep looking for new arrivals at that interval.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with ExitStack() as started:
+    with scratch_scope(stream.sparkSession), ExitStack() as started:
         running = []
         for job in jobs:
             running.append(job(stream).trigger(**trigger).start())

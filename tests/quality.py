@@ -3,14 +3,7 @@
 import numpy as np
 import pandas as pd
 
-from shelfscope.plans.definitions import sql_definition
-from tests.support import duck
-
-
-def defined(folder: str, name: str) -> pd.DataFrame:
-    with duck(folder) as connection:
-        result = connection.sql(sql_definition(name))
-        return pd.DataFrame(result.fetchall(), columns=result.columns)
+from tests.sql import defined
 
 
 def area_under_curve(is_positive: pd.Series, score: pd.Series) -> float:

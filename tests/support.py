@@ -11,7 +11,6 @@ from datetime import datetime
 from pathlib import Path
 from unittest import mock
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -44,8 +43,6 @@ LARGE_DATA_SETTINGS = {
     "spark.sql.caseSensitive": "true",
 }
 
-_DUCKDB_TYPES = {"VARCHAR": "string", "VARCHAR[]": "array<string>", "INTEGER": "int"}
-
 
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -172,21 +169,3 @@ def _same(got, wanted) -> bool:
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=1e-12, abs_tol=1e-12)
     return got == wanted
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view for each table of a dataset folder."""
-    connection = duckdb.connect()
-    for path in Path(folder).glob("*.parquet"):
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
-    return connection
-
-
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
-    """The same column names, types and rows as DuckDB gives for `sql`."""
-    with duck(folder) as connection:
-        expected = connection.sql(sql)
-        types = [_DUCKDB_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(result.collect(), expected.fetchall())

@@ -13,7 +13,7 @@ from shelfscope.operators.sketches import (
     monthly_reviewer_sketches,
 )
 from shelfscope.plans import audience, opinions
-from tests.quality import defined
+from tests.sql import defined
 from tests.support import catalog, product, raw_rows
 
 

@@ -8,7 +8,7 @@ import pytest
 from shelfscope.operators.graphs import page_rank
 from shelfscope.plans import market
 from tests.odd_dataset import write_dataset
-from tests.quality import defined
+from tests.sql import defined
 from tests.support import in_order, product, raw_rows, rows
 
 

@@ -101,6 +101,14 @@ def test_reloading_a_year_replaces_all_its_months_and_no_others(spark, tmp_path)
     assert rows(stored, "reviewYear", "asin") == [(2017, "old"), (2018, "new")]
 
 
+def test_a_year_is_found_however_its_digits_are_written(spark, tmp_path):
+    escaped = '{"asin": "escaped", "reviewTime": "1 1, 201\\u0038"}'
+    other_year = review(reviewTime="1 1, 2017", reviewText="better than 2018")
+    source = json_file(tmp_path / "in.json", escaped, review("plain"), other_year)
+    ingest_review_year(spark, source, str(tmp_path / "out"), 2018)
+    assert rows(read_reviews(spark, str(tmp_path / "out")), "asin") == [("escaped",), ("plain",)]
+
+
 def test_the_quarantine_is_laid_out_by_source_and_reason(spark, tmp_path):
     delivery = lines(spark, (1, "2018-01-01", "{}"), (2, "2018-01-01", ""))
     quarantine_lines(delivery, delivery, str(tmp_path / "quarantine"))

@@ -15,6 +15,7 @@ from shelfscope.models.topics import topic_trends
 from shelfscope.plans import predictions
 from tests import quality
 from tests.odd_dataset import odd_tables, write_dataset
+from tests.sql import defined
 from tests.support import (
     RAW_PRODUCTS,
     RAW_REVIEWS,
@@ -56,8 +57,8 @@ def test_the_saved_model_labels_every_row_of_the_extracts(spark):
     # The smaller datasets have too few neutral reviews for their mean stars to tell anything.
     data = data_dir("sf0.1")
     labeled = frame(predictions.pretrained_sentiment(spark, data))
-    devices = quality.defined(data, "device_family_extracts").query("reviewYear >= 2017")
-    brand = quality.defined(data, "brand_extract").query("reviewYear >= 2017")
+    devices = defined(data, "device_family_extracts").query("reviewYear >= 2017")
+    brand = defined(data, "brand_extract").query("reviewYear >= 2017")
     assert Counter(labeled.extract) == Counter(devices.family) + Counter(brand.brand)
     stars = labeled.groupby("sentiment").overall.mean()
     assert stars.negative < 3 < stars.neutral < 4 < stars.positive
@@ -172,7 +173,7 @@ def test_lists_are_as_full_as_the_unseen_products_allow(
     spark, odd_data, as_large_data, monkeypatch
 ):
     monkeypatch.setattr(recommendations, "STRAND_LENGTH", 5)
-    history = quality.defined(odd_data, "dated_reviews").query("reviewYear < 2018")
+    history = defined(odd_data, "dated_reviews").query("reviewYear < 2018")
     history = history.dropna(subset=["asin", "reviewerID"])
     lists = frame(predictions.product_recommendations(spark, odd_data))
     for reviewer, own in history.groupby("reviewerID").asin.agg(set).items():

@@ -4,7 +4,7 @@ import pytest
 
 from shelfscope.plans.catalog import named_queries
 from shelfscope.plans.definitions import defined_names, sql_definition
-from tests.support import assert_matches_sql
+from tests.sql import assert_matches_sql
 
 QUERIES = named_queries()
 DEFINED = [name for name in QUERIES if name in defined_names()]
