@@ -33,3 +33,8 @@ def clamp(value: Column, low: float, high: float) -> Column:
 def logistic(log_odds: Column) -> Column:
     """The chance that has the given log-odds."""
     return 1 / (1 + F.exp(-log_odds))
+
+
+def single_bit(position: Column) -> Column:
+    """The 64-bit number in which only the bit at `position` is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))

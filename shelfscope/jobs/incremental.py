@@ -20,9 +20,10 @@ from shelfscope.operators.deliveries import (
     resolve_versions,
     with_version,
 )
-from shelfscope.operators.skew import lookup_join
+from shelfscope.operators.skew import selective_join
 from shelfscope.schemas import MONTH, PRODUCT_KEY, REVIEW_KEY
 from shelfscope.sources.scratch import scratch_scope
+from shelfscope.sources.sizes import sized
 from shelfscope.sources.steps import Step, StepStore, net, weighted
 
 _KEYS = {"reviews": REVIEW_KEY, "products": PRODUCT_KEY}
@@ -60,9 +61,11 @@ def take_delivery(review_lines: DataFrame, product_lines: DataFrame, store: str)
             partial(_record_changes, step, "reviews", reviews, delivered_reviews(review_lines)),
             partial(_record_changes, step, "products", products, delivered_products(product_lines)),
         )
-        offer_changes = _summed(_offers(product_changes), "asin", "main_cat")
-        through_reviews = lookup_join(_offers(products), _review_months(review_changes), ["asin"])
-        through_products = lookup_join(reviews.unionByName(review_changes), offer_changes, ["asin"])
+        month_changes = sized(_review_months(review_changes))
+        offer_changes = sized(_summed(_offers(product_changes), "asin", "main_cat"))
+        new_reviews = reviews.unionByName(review_changes).select("asin", *MONTH, "weight")
+        through_reviews = selective_join(_offers(products), month_changes, ["asin"])
+        through_products = selective_join(new_reviews, offer_changes, ["asin"])
         parts = (
             steps.snapshot("report")
             .unionByName(_contributions(through_reviews))

@@ -14,7 +14,7 @@ from shelfscope.functions.reviews import review_date
 from shelfscope.operators.cleaning import clean_products, dated_reviews, has_brand, has_category
 from shelfscope.operators.parsing import field_types, parse_records, well_formed_records
 from shelfscope.operators.ranking import top_n_per_group
-from shelfscope.operators.skew import balanced_join
+from shelfscope.operators.skew import selective_join
 from shelfscope.schemas import DELIVERED_LINE, RAW_PRODUCT, RAW_REVIEW, conform
 from shelfscope.sources.scratch import materialize
 from shelfscope.sources.steps import net, weighted
@@ -112,7 +112,7 @@ def resolve_versions(stored: DataFrame, versions: DataFrame, key: Sequence[str])
     """
     latest = materialize(latest_versions(versions, key))
     offered = latest.select(*key, F.struct(*VERSION).alias("offered"))
-    challenged = materialize(net(balanced_join(stored, offered, key)))
+    challenged = materialize(net(selective_join(stored, offered, key)))
     is_outdated = F.struct(*VERSION) < F.col("offered")
     return Changes(
         outdated=challenged.where(is_outdated).drop("offered"),

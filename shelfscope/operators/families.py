@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from shelfscope.functions.text import contains_any
 from shelfscope.operators.brand_extracts import select_products
 from shelfscope.operators.cleaning import categorized
-from shelfscope.operators.skew import join_copies, lookup_join
+from shelfscope.operators.skew import join_copies, lookup_join, selective_join
 from shelfscope.schemas import BRAND, FAMILY_RULE, PRODUCT, REVIEW, conform
+from shelfscope.sources.sizes import sized
 
 
 @dataclass(frozen=True)
@@ -112,7 +113,7 @@ def _members(rows: DataFrame, has_exclusions: Column) -> DataFrame:
 
 def weighted_family_reviews(reviews: DataFrame, members: DataFrame, *columns: str) -> DataFrame:
     """The given `columns` of each family's reviews, once each, with `copies` as their weight."""
-    return lookup_join(reviews.select("asin", *columns), members, ["asin"])
+    return selective_join(reviews.select("asin", *columns), sized(members), ["asin"])
 
 
 def family_reviews(reviews: DataFrame, members: DataFrame) -> DataFrame:

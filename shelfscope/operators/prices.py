@@ -12,7 +12,7 @@ from shelfscope.operators.deliveries import latest_versions
 from shelfscope.operators.products import pooled_ratings, rating_totals
 from shelfscope.operators.purchases import listings
 from shelfscope.operators.ranking import top_n_per_group, with_weight_below
-from shelfscope.operators.skew import balanced_join, lookup_join
+from shelfscope.operators.skew import lookup_join, selective_join
 from shelfscope.schemas import MONTH
 from shelfscope.sources.scratch import materialize
 from shelfscope.sources.sizes import sized
@@ -79,7 +79,7 @@ def price_change_effects(reviews: DataFrame, history: DataFrame, days: int = 90)
         )
     )
     ratings = reviews.select("asin", "reviewTime", "overall")
-    repriced = balanced_join(ratings, changes.select("asin"), ["asin"], "left_semi")
+    repriced = selective_join(ratings, changes.select("asin"), ["asin"], "left_semi")
     timeline = rating_totals(repriced, "reviewTime").unionByName(changes, allowMissingColumns=True)
     by_day = Window.partitionBy("asin").orderBy(F.unix_date("reviewTime"))
     spans = {"before": by_day.rangeBetween(-days, -1), "after": by_day.rangeBetween(0, days - 1)}

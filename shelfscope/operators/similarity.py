@@ -11,7 +11,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.operators.skew import balanced_join, lookup_join, pair_join
+from shelfscope.functions.numbers import single_bit
+from shelfscope.operators.skew import balanced_join, lookup_join, pair_join, selective_join
 from shelfscope.schemas import REVIEW_KEY
 from shelfscope.sources.scratch import materialize
 
@@ -30,13 +31,14 @@ def similar_reviewers(
     pairs = materialize(reviews.select(*REVIEW_KEY).dropna().distinct())
     holdings = materialize(lookup_join(pairs, _popularity_tiers(pairs), ["asin"]))
     profiles = materialize(_profiles(holdings, bar, min_products))
-    candidates = _candidates(balanced_join(holdings, profiles, ["reviewerID"]), bar)
+    candidates = materialize(_candidates(balanced_join(holdings, profiles, ["reviewerID"]), bar))
 
     smaller_sets = pairs.withColumnRenamed("reviewerID", "other")
+    larger_sets = selective_join(pairs, candidates, ["reviewerID"], "left_semi")
     either = F.col("size") + F.col("other_size") - F.col("shared")
     return (
-        lookup_join(smaller_sets, candidates, ["other"])
-        .join(pairs, list(REVIEW_KEY), "left_semi")
+        selective_join(smaller_sets, candidates, ["other"])
+        .join(larger_sets, list(REVIEW_KEY), "left_semi")
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared"))
         .where(F.col("shared") >= _at_least(bar, either))
@@ -70,7 +72,7 @@ def _profiles(holdings: DataFrame, bar: Fraction, min_products: int) -> DataFram
     As the smaller of a pair a set must share more of itself, so a shorter prefix will do.
     """
     slot = F.pmod(F.xxhash64("asin"), 64 * len(_SIGNATURE)).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), slot % 64)
+    bit = single_bit(slot % 64)
     signature = [
         F.bit_xor(F.when(F.floor(slot / 64) == word, bit).otherwise(0)).alias(name)
         for word, name in enumerate(_SIGNATURE)

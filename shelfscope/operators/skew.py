@@ -2,6 +2,7 @@
 
 Adaptive execution splits a skewed join only in some plan shapes and never in a stateful stream,
 so hot keys are salted here. Salting decides where rows meet and never changes the result.
+A table is broadcast only after its size has been checked.
 """
 
 from collections.abc import Sequence
@@ -9,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.functions.numbers import single_bit
 from shelfscope.schemas import quoted
 from shelfscope.sources.scratch import materialize_measured
 from shelfscope.sources.sizes import fits_broadcast, sized
@@ -19,6 +21,10 @@ DEFAULT_ROWS_PER_SALT = 50_000
 # Bounds the list of split keys. A key left off it holds under 1/10,000 of the rows and joins whole.
 MAX_HOT_KEYS = 10_000
 
+# Bounds the bitmap of key hashes at 32 MB. With more keys per word it would let too much through.
+BITMAP_WORDS = 2**21
+_KEYS_PER_WORD = 32
+
 _PROBED_ROWS_PER_SALT = 20
 _PAIRED_ROWS_PER_SALT = 1_000
 _STREAM_SALTS = 16
@@ -52,6 +58,24 @@ def balanced_join(
     return facts.join(table.hint("merge"), [*on, *tile]).drop(*tile)
 
 
+def selective_join(
+    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An `inner` or `left_semi` `balanced_join` in which most facts find no partner.
+
+    If the table is too large to broadcast, a bitmap of its key hashes keeps nearly all of those
+    facts out of the shuffle.
+    """
+    if not fits_broadcast(table) and table.count() <= BITMAP_WORDS * _KEYS_PER_WORD:
+        fingerprint = _fingerprint(facts, on)
+        word = F.pmod(F.shiftright(fingerprint, 6), BITMAP_WORDS)
+        bit = single_bit(F.pmod(fingerprint, 64))
+        bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+        facts = facts.join(F.broadcast(bitmap), is_set, "left_semi")
+    return balanced_join(facts, table, on, how)
+
+
 def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join in which both sides may repeat a key.
 
@@ -67,11 +91,10 @@ def join_copies(facts: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFr
     The copies are spelled out only after the join, so they are never broadcast or shuffled.
     """
     if fits_broadcast(table):
-        joined, most = balanced_join(facts, table, on), None
+        spread = False
     else:
-        table, most = materialize_measured(table, F.max("copies"))
-        joined = balanced_join(facts, table, on)
-    spread = most is not None and most > _NUMBERS_PER_CHUNK
+        table, spread = materialize_measured(table, F.max("copies") > _NUMBERS_PER_CHUNK)
+    joined = selective_join(facts, table, on)
     return count_up(joined, F.col("copies"), "_copy", spread=spread).drop("copies", "_copy")
 
 
@@ -84,7 +107,7 @@ def count_up(df: DataFrame, last: Column, name: str, *, spread: bool = True) ->
     starts = F.sequence(F.lit(1).cast("bigint"), last, F.lit(_NUMBERS_PER_CHUNK))
     chunks = df.withColumn("_start", F.explode(starts))
     if spread:
-        chunks = over_all_tasks(chunks, _stable_columns(chunks))
+        chunks = over_all_tasks(chunks, [_scatter(chunks)])
     numbers = F.sequence("_start", F.least(F.col("_start") + _NUMBERS_PER_CHUNK - 1, last))
     return chunks.withColumn(name, F.explode(numbers)).drop("_start")
 
@@ -121,8 +144,7 @@ class HotKeys:
     def __init__(self, df: DataFrame, on: Sequence[str], rows_per_salt: int | None = None):
         spark = df.sparkSession
         setting = int(spark.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
-        keys = [F.col(name).try_cast(df.schema[name].dataType) for name in on]
-        self._fingerprint = F.xxhash64(*keys)
+        self._fingerprint = _fingerprint(df, on)
         self._is_stream, self._salts = df.isStreaming, None
         if not self._is_stream:
             found = self._probe(df, min(setting, rows_per_salt or setting)).toArrow()
@@ -132,10 +154,9 @@ class HotKeys:
         return self._is_stream or self._salts is not None
 
     def deal(self, df: DataFrame, name: str) -> DataFrame:
-        """Give each row one of its key's salts. The input partition spreads even identical rows."""
+        """Give each row one of its key's salts."""
         salts = F.col("_salts")
-        draw = F.pmod(F.hash(F.spark_partition_id(), *_stable_columns(df)), salts)
-        salt = F.when(salts > 1, draw).otherwise(0)
+        salt = F.when(salts > 1, F.pmod(_scatter(df), salts)).otherwise(0)
         return self._with_salts(df).withColumn(name, salt).drop("_salts")
 
     def copy(self, df: DataFrame, name: str) -> DataFrame:
@@ -177,5 +198,12 @@ def _tiled(
     return left, right, tile
 
 
-def _stable_columns(df: DataFrame) -> list[Column]:
-    return [quoted(name) for name, kind in df.dtypes if kind in _STABLE_TYPES]
+def _fingerprint(df: DataFrame, on: Sequence[str]) -> Column:
+    """A hash of the key as typed in `df`, so that it is the same on both sides of a join."""
+    return F.xxhash64(*(F.col(name).try_cast(df.schema[name].dataType) for name in on))
+
+
+def _scatter(df: DataFrame) -> Column:
+    """A repeatable hash of the row. Its partition goes into it, which spreads even exact copies."""
+    stable = [quoted(name) for name, kind in df.dtypes if kind in _STABLE_TYPES]
+    return F.hash(F.spark_partition_id(), *stable)

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from shelfscope.schemas import PRODUCT, REVIEW, conform, extended, part_of, quoted
+from shelfscope.schemas import PRODUCT, REVIEW, conform, extended, quoted
 from shelfscope.sources.files import Location
 from shelfscope.sources.sizes import estimated_bytes
 
@@ -85,15 +85,15 @@ def read_table(
         raise FileNotFoundError(f"no {layout.label} at {table}")
     if (table / PENDING).exists():
         raise UnfinishedChangeError(f"{table} is half changed; run the job that changes it again")
-    # Spark guesses the types of folder values, and would read a category "007" as the number 7.
-    folder_fields = part_of(layout.schema, *layout.partition_by)
-    declared = {field.name: field.dataType for field in (*folder_fields, *extra_fields)}
     try:
         stored = spark.read.parquet(path, mergeSchema=merge_schema)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         stored = spark.read.schema(layout.schema).parquet(path)
+    # Spark guesses the types of folder values, and would read a category "007" as the number 7.
+    folder_fields = [layout.schema[name] for name in layout.partition_by if name in stored.columns]
+    declared = {field.name: field.dataType for field in (*folder_fields, *extra_fields)}
     if extended(stored.schema, **declared) != stored.schema:
         stored = spark.read.schema(extended(stored.schema, **declared)).parquet(path)
     extras = [quoted(name) for name in stored.columns if name not in layout.schema.names]

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfscope.operators.cleaning import dated_fields
 from shelfscope.operators.reviewers import SESSION_GAP_DAYS, daily_spells, merge_spells
-from shelfscope.operators.skew import balanced_join
+from shelfscope.operators.skew import selective_join
 from shelfscope.schemas import RAW_REVIEW, part_of
 from shelfscope.sources.scratch import materialize
 from shelfscope.sources.steps import Step, StepStore, net, weighted
@@ -28,7 +28,7 @@ def reviewer_sessions(
             return
         spells = materialize(daily_spells(batch))
         active = spells.select("reviewerID")
-        stored = balanced_join(steps.ledger("sessions"), active, ["reviewerID"], "left_semi")
+        stored = selective_join(steps.ledger("sessions"), active, ["reviewerID"], "left_semi")
         before = net(stored).drop("weight")
         after = merge_spells(before.unionByName(spells), gap_days)
         step.add_to_ledger("sessions", net(weighted(after, 1).unionByName(weighted(before, -1))))

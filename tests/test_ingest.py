@@ -80,6 +80,12 @@ def test_columns_are_checked_before_anything_is_written(spark, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
+def test_a_table_without_its_folder_columns_is_refused(spark, tmp_path):
+    dated(spark, review()).drop("reviewMonth").write.parquet(str(tmp_path / "table"))
+    with pytest.raises(SchemaError, match="reviewMonth is missing"):
+        read_reviews(spark, str(tmp_path / "table"))
+
+
 def test_a_missing_table_is_not_taken_for_an_empty_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_reviews(spark, str(tmp_path / "missing"))

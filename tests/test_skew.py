@@ -5,7 +5,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.operators import skew
-from shelfscope.operators.skew import balanced_join, count_up, join_copies, lookup_join, pair_join
+from shelfscope.operators.skew import (
+    balanced_join,
+    count_up,
+    join_copies,
+    lookup_join,
+    pair_join,
+    selective_join,
+)
 from shelfscope.sources.scratch import materialize
 from shelfscope.sources.sizes import fits_broadcast
 from tests.support import plan_of, rows, settings, table
@@ -37,6 +44,22 @@ def test_balanced_join_equals_the_plain_join(sides, any_size, how):
     assert rows(balanced_join(facts, details, ["key"], how)) == rows(expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left_semi"])
+@pytest.mark.parametrize("bitmap_words", [1, 2, 2**21])
+def test_selective_join_equals_the_plain_join(sides, as_large_data, monkeypatch, how, bitmap_words):
+    monkeypatch.setattr(skew, "BITMAP_WORDS", bitmap_words)
+    facts, details = sides
+    facts = facts.union(facts.sparkSession.range(500).selectExpr("string(id)", "0"))
+    expected = facts.join(details, "key", how)
+    assert rows(selective_join(facts, details, ["key"], how)) == rows(expected)
+
+
+def test_keys_of_different_widths_still_meet(spark, as_large_data):
+    facts = table(spark, "key int", [(7,)] * 30 + [(8,)])
+    details = table(spark, "key bigint", [(7,), (2**40,)] + [(8,)] * 30)
+    assert rows(selective_join(facts, details, ["key"])) == [(7,)] * 30 + [(8,)] * 30
+
+
 def test_pair_join_equals_the_plain_join(sides, any_size):
     left, right = sides[0], sides[0].withColumnRenamed("n", "m")
     assert rows(pair_join(left, right, ["key"])) == rows(left.join(right, "key"))
@@ -88,6 +111,11 @@ def test_the_copies_of_one_row_are_spelled_out_by_many_tasks(spark):
         assert largest_task_share(joined) < 0.4
 
 
+def test_count_up_does_not_gather_exact_copies_in_one_task(spark):
+    copies = spark.range(0, 3_200, 1, 32).select(F.lit("same").alias("key"))
+    assert largest_task_share(count_up(copies, F.lit(2), "number")) < 0.4
+
+
 @pytest.mark.parametrize("last", [1, 1_000, 1_001, 2_500])
 def test_count_up_gives_every_number_once(spark, last):
     numbers = rows(count_up(spark.range(1), F.lit(last), "number"), "number")
