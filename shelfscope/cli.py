@@ -32,6 +32,7 @@ _HELP = {
     "requests": "Parquet table of request_id, main_cat and brand",
     "lexicon": "Parquet table of word and weight",
     "extract": "a written extract",
+    "by": "columns to group by, such as main_cat brand (default: family)",
     "years": "first and last year (default: %(default)s)",
     "model": "folder of a trained model or of an ONNX export",
     "product_dump": "product JSON lines",
@@ -40,6 +41,9 @@ _HELP = {
     "review_lines": "Parquet table of line_id, delivered_at and line",
     "landing": "folder in which Parquet files arrive",
     "every": "keep running at this interval, such as '5 minutes', instead of only catching up",
+    "late_lines": "where to keep the late lines",
+    "kind": "the job that keeps the result",
+    "store": "that job's output",
     "name": "one of: %(choices)s",
     "data": "dataset folder",
 }
@@ -57,6 +61,8 @@ _VALUES = {
     "year": {"type": int},
     "file_mb": {"type": int},
     "years": {"type": int, "nargs": 2, "metavar": ("FIRST", "LAST")},
+    "by": {"nargs": "+"},
+    "kind": {"choices": commands.RESULT_READERS},
     "name": {"choices": sorted(named_queries()), "metavar": "NAME"},
 }
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shelfscope.jobs import extracts, incremental, ingest, labeling, maintenance, refresh, upsert
@@ -12,13 +12,22 @@ from shelfscope.operators.families import device_members
 from shelfscope.operators.sentiment import SENTIMENT_YEARS
 from shelfscope.plans.catalog import named_queries
 from shelfscope.schemas import DELIVERED_LINE
-from shelfscope.sources.files import Location, child
+from shelfscope.sources.files import Location
 from shelfscope.sources.scratch import scratch_scope
 from shelfscope.sources.tables import read_products, read_reviews
 from shelfscope.streaming import alerts, lateness, ratings, sales, sessions
 from shelfscope.streaming.arrivals import read_arrivals, run_streams
 from shelfscope.streaming.ingest import review_ingest
 
+RESULT_READERS = {
+    "sales-report": incremental.read_report,
+    "stream-ratings": ratings.read_product_ratings,
+    "stream-lateness": lateness.read_weekly_lateness,
+    "stream-sales": sales.read_category_sales,
+    "stream-sessions": sessions.read_reviewer_sessions,
+    "stream-alerts": alerts.read_sentiment_alerts,
+}
+
 _MEGABYTE = 1024**2
 
 
@@ -112,12 +121,14 @@ def summarize_sentiment(
     extract: str,
     lexicon: str,
     out: str,
+    by: Sequence[str] = ("family",),
     years: Sequence[int] = SENTIMENT_YEARS,
     replace: bool = False,
 ) -> None:
-    """Write each extracted family's shares of positive, neutral and negative reviews."""
-    weights = spark.read.parquet(lexicon)
-    extracts.summarize_sentiment(spark, extract, weights, out, years=tuple(years), replace=replace)
+    """Write the shares of positive, neutral and negative reviews in a family or brand extract."""
+    extracts.summarize_sentiment(
+        spark, extract, spark.read.parquet(lexicon), out, by=by, years=tuple(years), replace=replace
+    )
 
 
 def train_sentiment(spark: SparkSession, reviews: str, out: str) -> None:
@@ -189,10 +200,12 @@ def stream_ratings(spark: SparkSession, landing: str, out: str, every: str | Non
     run_streams(lines, partial(ratings.product_ratings, store=out), every=every)
 
 
-def stream_lateness(spark: SparkSession, landing: str, out: str, every: str | None = None) -> None:
+def stream_lateness(
+    spark: SparkSession, landing: str, late_lines: str, out: str, every: str | None = None
+) -> None:
     """Count arriving review lines per week and set the late ones apart."""
-    count_weeks = partial(lateness.weekly_lateness, store=child(out, "weeks"))
-    keep_late = partial(lateness.late_lines, table=child(out, "late_lines"))
+    count_weeks = partial(lateness.weekly_lateness, store=out)
+    keep_late = partial(lateness.late_lines, table=late_lines)
     run_streams(read_arrivals(spark, landing, DELIVERED_LINE), count_weeks, keep_late, every=every)
 
 
@@ -224,13 +237,21 @@ def stream_alerts(
     run_streams(read_arrivals(spark, landing, alerts.FIELDS), job, every=every)
 
 
+def export(spark: SparkSession, kind: str, store: str, out: str | None = None) -> None:
+    """Write or show the current result of a stream or of a stored sales report."""
+    _write_or_show(RESULT_READERS[kind](spark, store), out)
+
+
 def query(spark: SparkSession, name: str, data: str, out: str | None = None) -> None:
     """Run a named query on a dataset folder; write it as Parquet or show its first rows."""
     if out:
         Location.of(spark, out).require_absent()
     with scratch_scope(spark):
-        result = named_queries()[name](spark, data)
-        if out:
-            result.write.parquet(out)
-        else:
-            result.show()
+        _write_or_show(named_queries()[name](spark, data), out)
+
+
+def _write_or_show(result: DataFrame, out: str | None) -> None:
+    if out:
+        result.write.parquet(out)
+    else:
+        result.show()

@@ -1,5 +1,7 @@
 """Writing the reviews of families and brands as extracts, and summing up their sentiment."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -23,9 +25,7 @@ REQUESTED_EXTRACTS = Layout(
 )
 SENTIMENT_SUMMARY = Layout(
     "sentiment summary",
-    struct_of(
-        family=T.StringType(), sentiment=T.StringType(), count=T.LongType(), share=T.DoubleType()
-    ),
+    struct_of(sentiment=T.StringType(), count=T.LongType(), share=T.DoubleType()),
 )
 
 
@@ -82,14 +82,16 @@ def extract_requested_brands(
 
 def summarize_sentiment(
     spark: SparkSession,
-    extracts: str,
+    extract: str,
     lexicon: DataFrame,
     out: str,
     *,
+    by: Sequence[str] = ("family",),
     years: tuple[int, int] = SENTIMENT_YEARS,
     replace: bool = False,
 ) -> None:
-    """Write each extracted family's shares of positive, neutral and negative reviews."""
+    """Write an extract's shares of positive, neutral and negative reviews per value of `by`."""
+    rows = read_family_extracts(spark, extract) if "family" in by else read_reviews(spark, extract)
     with scratch_scope(spark):
-        summary = sentiment_summary(read_family_extracts(spark, extracts), lexicon, years=years)
+        summary = sentiment_summary(rows, lexicon, by, years)
         write_table(summary, out, SENTIMENT_SUMMARY, replace=replace)

@@ -1,4 +1,7 @@
-"""A dataset folder: one Parquet table per input, named `<table>.parquet`."""
+"""A dataset folder: one Parquet table per input, named `<table>.parquet`.
+
+Loaded tables in its subfolders `products` and `reviews` are used instead of cleaning the dumps.
+"""
 
 from dataclasses import dataclass
 from functools import cached_property
@@ -7,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators.cleaning import clean_products, dated_reviews
 from shelfscope.operators.families import device_members
-from shelfscope.sources.files import child
+from shelfscope.sources.files import Location, child
+from shelfscope.sources.tables import read_products, read_reviews
 
 
 @dataclass(frozen=True)
@@ -42,12 +46,19 @@ class Dataset:
 
     @cached_property
     def reviews(self) -> DataFrame:
+        if self._has_loaded("reviews"):
+            return read_reviews(self.spark, child(self.folder, "reviews"))
         return dated_reviews(self.raw_reviews)
 
     @cached_property
     def products(self) -> DataFrame:
+        if self._has_loaded("products"):
+            return read_products(self.spark, child(self.folder, "products"))
         return clean_products(self.raw_products)
 
     @cached_property
     def devices(self) -> DataFrame:
         return device_members(self.products)
+
+    def _has_loaded(self, name: str) -> bool:
+        return Location.of(self.spark, child(self.folder, name)).exists()

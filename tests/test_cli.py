@@ -8,7 +8,6 @@ import pytest
 from shelfscope.cli import main
 from shelfscope.jobs.incremental import read_report
 from shelfscope.sources.tables import read_products, read_reviews
-from shelfscope.streaming import alerts, lateness, ratings, sales, sessions
 from tests.odd_dataset import write_dataset
 from tests.support import json_file, lines, product, review, rows
 
@@ -70,6 +69,8 @@ def test_extracts_and_their_sentiment(spark, run, tmp_path):
     assert written(requests, "request_id") == [(4,)]
     summary = f"summarize-sentiment --extract ./devices {LEXICON} --years 2016 2017 -o ./summary"
     assert written(summary) == [("echo", "positive", 1, 1.0)]
+    summary = f"summarize-sentiment --extract ./brand {LEXICON} --by brand -o ./by-brand"
+    assert written(summary) == [("Acme", "neutral", 1, 1.0)]
 
     opinions = enumerate([("Great", 5), ("Awful", 1)] * 20)
     examples = [review(reviewText=f"{word} {n}", overall=stars) for n, (word, stars) in opinions]
@@ -93,19 +94,17 @@ def test_deliveries(spark, run):
 
 def test_streams(spark, run, tmp_path):
     spark.read.parquet(f"{tmp_path}/data/raw_reviews.parquet").write.parquet(f"{tmp_path}/raw")
-    outputs = [
-        read_reviews(spark, run("stream-ingest --landing ./review_lines -o ./a")),
-        ratings.read_product_ratings(spark, run("stream-ratings --landing ./review_lines -o ./b")),
-        lateness.read_weekly_lateness(
-            spark, run("stream-lateness --landing ./review_lines -o ./c") + "/weeks"
-        ),
-        sales.read_category_sales(spark, run("stream-sales --landing ./raw -m ./products -o ./d")),
-        sessions.read_reviewer_sessions(spark, run("stream-sessions --landing ./raw -o ./e")),
-        alerts.read_sentiment_alerts(
-            spark, run(f"stream-alerts --landing ./raw -m ./products {LEXICON} -o ./f")
-        ),
-    ]
-    assert [output.count() for output in outputs] == [1, 1, 1, 2, 2, 4]
+    assert read_reviews(spark, run("stream-ingest --landing ./review_lines -o ./new")).count() == 1
+    for kind, inputs, expected_rows in [
+        ("stream-ratings", "--landing ./review_lines", 1),
+        ("stream-lateness", "--landing ./review_lines --late-lines ./late", 1),
+        ("stream-sales", "--landing ./raw -m ./products", 2),
+        ("stream-sessions", "--landing ./raw", 2),
+        ("stream-alerts", f"--landing ./raw -m ./products {LEXICON}", 4),
+    ]:
+        run(f"{kind} {inputs} -o ./{kind}")
+        exported = run(f"export --kind {kind} --store ./{kind} -o ./{kind}-now")
+        assert spark.read.parquet(exported).count() == expected_rows
 
 
 def test_a_full_refresh(spark, run):
@@ -113,6 +112,8 @@ def test_a_full_refresh(spark, run):
     out = run(f"full-refresh {dumps} {LEXICON} -c Toys -b Acme -o ./refresh")
     summary = spark.read.parquet(f"{out}/device_sentiment_summary")
     assert rows(summary) == [("echo", "positive", 1, 1.0)]
+    counts = run("query --name category_count --data ./refresh -o ./counts")
+    assert rows(spark.read.parquet(counts), "main_cat") == [("Amazon Devices",), ("Toys",)]
 
 
 def test_a_named_query_is_shown_or_written_once(spark, run, capsys):

@@ -13,9 +13,10 @@ from shelfscope.models.forecast import forecast_volume
 from shelfscope.models.segments import segment_reviewers
 from shelfscope.models.topics import topic_trends
 from shelfscope.plans import predictions
+from shelfscope.plans.definitions import sql_definition
 from tests import quality
 from tests.odd_dataset import odd_tables, write_dataset
-from tests.sql import defined
+from tests.sql import assert_matches_sql, defined
 from tests.support import (
     RAW_PRODUCTS,
     RAW_REVIEWS,
@@ -45,6 +46,25 @@ def written_from(year: int):
     return lambda row: (row.get("reviewTime") or "")[-4:] >= str(year)
 
 
+@pytest.mark.parametrize(
+    ("query", "known_part"),
+    [
+        (predictions.sentiment_classifier, "recent_texts"),
+        (predictions.rating_prediction, "held_out_ratings"),
+        (predictions.helpful_review_prediction, "held_out_helpfulness"),
+        (predictions.category_volume_forecast, "held_out_volumes"),
+        (predictions.category_prediction, "known_categories"),
+        (predictions.price_estimation, "known_prices"),
+        (predictions.reviewer_segments, "reviewer_measures"),
+    ],
+)
+def test_every_row_gets_an_estimate_next_to_its_exact_columns(spark, odd_data, query, known_part):
+    result = query(spark, odd_data)
+    estimate = result.columns[-1]
+    assert_matches_sql(result.drop(estimate), odd_data, sql_definition(known_part))
+    assert frame(result)[estimate].notna().all()
+
+
 def test_the_sentiment_classifier_separates_and_is_calibrated(spark, sample_data):
     scored = frame(predictions.sentiment_classifier(spark, sample_data))
     labeled = scored[(scored.overall >= 4) | (scored.overall <= 3)]

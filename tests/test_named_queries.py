@@ -1,5 +1,7 @@
 """Every named query that has a SQL definition gives the rows that DuckDB gives for it."""
 
+from pathlib import Path
+
 import pytest
 
 from shelfscope.plans.catalog import named_queries
@@ -29,3 +31,8 @@ def test_empty_tables(spark, empty_data, name):
 @pytest.mark.parametrize("name", UNDEFINED)
 def test_empty_tables_give_no_estimates(spark, empty_data, name):
     assert QUERIES[name](spark, empty_data).collect() == []
+
+
+def test_every_query_is_documented():
+    listed = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in listed] == []
