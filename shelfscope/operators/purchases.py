@@ -14,6 +14,9 @@ from shelfscope.operators.skew import join_copies, lookup_join
 from shelfscope.schemas import BRAND, PRODUCT, REVIEW, REVIEW_KEY
 from shelfscope.sources.sizes import fits_broadcast, sized
 
+# For a single review, its product's listings are the weights.
+_AS_WEIGHTS = {"listings": "count", "amount": "sales"}
+
 
 def with_products(reviews: DataFrame, products: DataFrame, *carried: str) -> DataFrame:
     """One row per purchase: the review's columns, the product's, and its `carried` extra ones."""
@@ -40,10 +43,9 @@ def purchases_by_product(reviews: DataFrame, products: DataFrame, *by: str) -> D
     own = ["asin", *(name for name in by if name not in BRAND)]
     catalog = sized(listings(products, *(name for name in by if name in BRAND)))
     if fits_broadcast(catalog):
-        joined = reviews.select(*own, F.lit(1).alias("count")).join(F.broadcast(catalog), "asin")
-    else:
-        joined = reviews.groupBy(*own).count().join(catalog, "asin")
-    count = F.col("count")
+        joined = reviews.select(*own).join(F.broadcast(catalog), "asin")
+        return joined.withColumnsRenamed(_AS_WEIGHTS).select(*by, "count", "sales")
+    joined, count = reviews.groupBy(*own).count().join(catalog, "asin"), F.col("count")
     return joined.select(
         *by, (count * F.col("listings")).alias("count"), (count * F.col("amount")).alias("sales")
     )
@@ -53,8 +55,7 @@ def purchases_by_reviewer(reviews: DataFrame, products: DataFrame, *columns: str
     """Weighted purchases with asin, reviewerID and `columns`, without counting reviews first."""
     own = reviews.select(*REVIEW_KEY, *(name for name in columns if name not in BRAND + REVIEW_KEY))
     catalog = listings(products, *(name for name in columns if name in BRAND))
-    joined = lookup_join(own, catalog, ["asin"])
-    return joined.withColumnsRenamed({"listings": "count", "amount": "sales"})
+    return lookup_join(own, catalog, ["asin"]).withColumnsRenamed(_AS_WEIGHTS)
 
 
 def roll_up(purchases: DataFrame, *by: str) -> DataFrame:

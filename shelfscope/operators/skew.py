@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.numbers import single_bit
 from shelfscope.schemas import quoted
 from shelfscope.sources.scratch import materialize_measured
-from shelfscope.sources.sizes import fits_broadcast, sized
+from shelfscope.sources.sizes import estimated_bytes, fits_broadcast, sized
 
 ROWS_PER_SALT_SETTING = "spark.shelfscope.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 50_000
@@ -29,6 +29,7 @@ _PROBED_ROWS_PER_SALT = 20
 _PAIRED_ROWS_PER_SALT = 1_000
 _STREAM_SALTS = 16
 _NUMBERS_PER_CHUNK = 1_000
+_BUSY_TASK_BYTES = 256 * 1024
 
 # Values of these types come out the same when a lost task is run again; sums of doubles may not.
 _STABLE_TYPES = ("string", "int", "bigint", "date")
@@ -114,7 +115,9 @@ def count_up(df: DataFrame, last: Column, name: str, *, spread: bool = True) ->
 
 def over_all_tasks(df: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     """A shuffle that adaptive execution leaves wide, for few rows that each bring much work."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+    spark = df.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(df) // _BUSY_TASK_BYTES)
+    return df.repartition(min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions"))), *by)
 
 
 class SaltedFacts:
