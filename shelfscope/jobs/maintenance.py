@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from shelfscope.schemas import MONTH
 from shelfscope.sources.files import Location
 from shelfscope.sources.partitions import in_partitions, read_for_change, replace_partitions
-from shelfscope.sources.tables import REVIEW_TABLE, read_table
+from shelfscope.sources.tables import REVIEW_TABLE, UnfinishedChangeError, read_table
 
 TARGET_FILE_BYTES = 128 * 1024**2
 
 # Compression changes with the file size, so a rewrite can miss its aim and need another.
 _MAX_REWRITES = 3
+# Where Spark keeps the files of a write until it commits them.
+_UNCOMMITTED = "_temporary"
 
 
 class RowCountError(RuntimeError):
@@ -32,10 +34,8 @@ def consolidate_reviews(spark: SparkSession, parent: str, target: str) -> None:
     folder, table = Location.of(spark, parent), str(Location.of(spark, target))
     if table == str(folder):
         raise FileExistsError(f"{folder} holds the sources; the table needs a folder of its own")
-    found = [str(folder / name) for name in folder.folders() if "=" not in name]
-    sources = [
-        read_table(spark, path, REVIEW_TABLE, merge_schema=True) for path in found if path != table
-    ]
+    found = [folder / name for name in folder.folders() if "=" not in name]
+    sources = [_finished_dataset(spark, source) for source in found if str(source) != table]
     if not sources:
         raise FileNotFoundError(f"no review datasets under {folder}")
     merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources)
@@ -43,6 +43,12 @@ def consolidate_reviews(spark: SparkSession, parent: str, target: str) -> None:
     replace_partitions(merged, target, REVIEW_TABLE, check=check, rebalance=False)
 
 
+def _finished_dataset(spark: SparkSession, source: Location) -> DataFrame:
+    if (source / _UNCOMMITTED).exists():
+        raise UnfinishedChangeError(f"{source} is still being written, or its job was stopped")
+    return read_table(spark, str(source), REVIEW_TABLE, merge_schema=True)
+
+
 def compact_reviews(
     spark: SparkSession, table: str, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:

@@ -44,6 +44,7 @@ class TermWeights:
         return scored.withColumn("p_positive", logistic(F.col("log_odds"))).drop("log_odds")
 
     def with_log_odds(self, reviews: DataFrame) -> DataFrame:
+        """Add `log_odds`. Only the bucket numbers of a text pass into Python."""
         weights = reviews.sparkSession.sparkContext.broadcast(self.weights)
 
         @F.arrow_udf("double")
@@ -63,6 +64,7 @@ class TermWeights:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TermWeights:
+        """Read a model that `save` wrote."""
         row = spark.read.parquet(path).first()
         return cls(np.array(row.weights), row.bias)
 

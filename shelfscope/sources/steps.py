@@ -79,6 +79,7 @@ class Step:
         self._folds = number > 0 and number % STEPS_PER_FOLD == 0
 
     def write_snapshot(self, name: str, rows: DataFrame) -> None:
+        """Store the whole of a table as it now stands."""
         self._write(name, rows)
 
     def add_to_ledger(self, name: str, changes: DataFrame) -> DataFrame:

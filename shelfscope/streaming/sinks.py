@@ -25,7 +25,10 @@ def step_per_batch(
 
     def take(batch: DataFrame, batch_id: int) -> None:
         steps = StepStore(batch.sparkSession, store)
-        if batch_id < steps.next_step():
+        due = steps.next_step()
+        if batch_id > due:
+            raise FileNotFoundError(f"{store} lacks the steps before batch {batch_id}")
+        if batch_id < due:
             # Stateful operators save their state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return

@@ -57,6 +57,21 @@ def test_sales_grow_with_every_batch(spark, deliver, out):
     assert rows(report, "reviewYear", "count", "sales") == [(2009, 2, 20.0), (2018, 4, 40.0)]
 
 
+def test_a_stream_does_not_start_over_when_its_steps_are_missing(spark, tmp_path, out):
+    landing = str(tmp_path / "landing")
+    job = partial(sales.category_sales, products=catalog(spark, product()), store=out)
+
+    def deliver():
+        table(spark, RAW_REVIEW, [review()]).write.parquet(landing, mode="append")
+        run_streams(read_arrivals(spark, landing, RAW_REVIEW), job)
+
+    deliver()
+    (step,) = (tmp_path / "out").glob("step-*")
+    step.rename(tmp_path / "elsewhere")
+    with pytest.raises(StreamingQueryException, match="lacks the steps"):
+        deliver()
+
+
 def test_only_a_reviewers_latest_line_stands(spark, deliver, out):
     def delivery(*versions):
         records = (

@@ -144,6 +144,12 @@ def test_a_merge_refuses_to_mix_the_table_with_its_sources(spark, table):
     assert data_files(table.parent) == before
 
 
+def test_a_merge_refuses_a_half_written_source(spark, table, tmp_path_factory):
+    (table.with_name("stopped") / "_temporary").mkdir(parents=True)
+    with pytest.raises(UnfinishedChangeError, match="stopped"):
+        consolidate_reviews(spark, str(table.parent), str(tmp_path_factory.mktemp("merged")))
+
+
 def test_a_merge_needs_sources(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         consolidate_reviews(spark, str(tmp_path), str(tmp_path / "merged"))
