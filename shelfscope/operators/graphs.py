@@ -107,15 +107,20 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """
     merges, edges = [], links
     while not edges.isEmpty():
-        merged = materialize(_first_neighbors(edges, seed=len(merges)))
+        merged, edges = contract(edges, seed=len(merges))
         merges.append(merged)
-        for end in _ENDS:
-            renamed = balanced_join(edges, merged.toDF(end, "component"), [end])
-            edges = renamed.drop(end).withColumnRenamed("component", end)
-        undirected = edges.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS)
-        edges = materialize(undirected.where(F.col("source") != F.col("target")).distinct())
     unmerged = nodes.withColumn("component", F.col("node"))
-    return reduce(_follow_merges, [*reversed(merges), unmerged])
+    return reduce(follow_merges, [*reversed(merges), unmerged])
+
+
+def contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """One pass: the `component` that each linked `node` merges into, and the links between those."""
+    merged = materialize(_first_neighbors(edges, seed))
+    for end in _ENDS:
+        renamed = balanced_join(edges, merged.toDF(end, "component"), [end])
+        edges = renamed.drop(end).withColumnRenamed("component", end)
+    undirected = edges.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS)
+    return merged, materialize(undirected.where(F.col("source") != F.col("target")).distinct())
 
 
 def _first_neighbors(edges: DataFrame, seed: int) -> DataFrame:
@@ -128,7 +133,8 @@ def _first_neighbors(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _follow_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:
+def follow_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The `earlier` merges, with each `component` replaced by the one it `later` merged into."""
     finals = later.select("node", "component").toDF("component", "final")
     followed = lookup_join(earlier, finals, ["component"], "left")
     return followed.withColumn("component", F.coalesce("final", "component")).drop("final")

@@ -64,19 +64,28 @@ def selective_join(
 ) -> DataFrame:
     """An `inner` or `left_semi` `balanced_join` in which most facts find no partner.
 
-    If the table is too large to broadcast, a bitmap of its key hashes keeps nearly all of those
-    facts out of the shuffle.
+    If the table is too large to broadcast, only the `likely_matches` enter the shuffle.
     """
-    if not fits_broadcast(table) and table.count() <= BITMAP_WORDS * _KEYS_PER_WORD:
-        fingerprint = _fingerprint(facts, on)
-        word = F.pmod(F.shiftright(fingerprint, 6), BITMAP_WORDS)
-        bit = single_bit(F.pmod(fingerprint, 64))
-        bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-        is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-        facts = facts.join(F.broadcast(bitmap), is_set, "left_semi")
+    if not fits_broadcast(table):
+        facts = likely_matches(facts, table, on)
     return balanced_join(facts, table, on, how)
 
 
+def likely_matches(facts: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Without a shuffle: the facts with a partner in `table`, and usually few of the others.
+
+    A bitmap of the table's key hashes does the sifting. If it would be too full, all facts pass.
+    """
+    if table.count() > BITMAP_WORDS * _KEYS_PER_WORD:
+        return facts
+    fingerprint = _fingerprint(facts, on)
+    word = F.pmod(F.shiftright(fingerprint, 6), BITMAP_WORDS)
+    bit = single_bit(F.pmod(fingerprint, 64))
+    bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return facts.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join in which both sides may repeat a key.
 
