@@ -56,6 +56,8 @@ def node_features(nodes: list[Node]) -> np.ndarray:
     core = layout.densest_container(has_headline, in_marked)
     has_core = (layout.number <= core) & (core < layout.end)
     in_core = (core < layout.number) & (layout.number < layout.end[core])
+    title = layout.title_of(core)
+    has_title = (layout.number <= title) & (title < layout.end)
     is_suspect = layout.is_suspect
     context = [
         has_core,
@@ -67,15 +69,17 @@ def node_features(nodes: list[Node]) -> np.ndarray:
         ~has_core & (layout.kin == layout.kin[core]),
         has_headline,
         has_headline & ~has_core,
-        has_headline & has_core & (layout.children(has_headline & has_core) == 0),
+        has_title & ~has_core,
+        has_title & in_marked,
+        has_title & has_core & (layout.children(has_title & has_core) == 0),
         has_headline[layout.root] & ~after_headline,
         has_marked,
         in_marked,
         has_marked[layout.root] & ~has_marked & ~in_marked,
         link_share,
         link_share > 0.5,
-        np.log1p(chars) / 8,
-        np.log1p(chars / runs) / 6,
+        np.minimum(np.log1p(chars) / 6, 1),
+        np.minimum(np.log1p(chars / runs) / 6, 1) * ~(has_core | in_core),
         prose / np.maximum(prose[layout.root], 1),
         layout.below(layout.is_a("control")) > 0,
         layout.below(np.array(stock)) / runs,
@@ -89,8 +93,9 @@ def node_features(nodes: list[Node]) -> np.ndarray:
         *context,
         *(is_box * column for column in context),
         is_suspect & has_core,
-        is_suspect & ~has_core & has_headline,
-        is_suspect & ~has_core & ~has_headline,
+        is_suspect & ~has_core & has_title,
+        is_suspect & ~has_core & ~has_title,
+        ~is_suspect & in_core,
         layout.is_a("inline") & layout.is_a("paragraph")[layout.parent],
         layout.is_a("article") & ~has_core,
     ]
@@ -125,6 +130,10 @@ class _Layout:
         self.is_container = is_furniture | is_body | self.is_a("div", "page", "section", "cell")
         self.is_suspect = is_furniture | self.is_a("control") | (self.hints > HINT_BITS["content"])
         self.is_marked = ~self.is_suspect & (is_body | (self.hints == HINT_BITS["content"]))
+        # The nearest container among each node and its ancestors.
+        self.holder = np.where(self.is_container, self.number, self.parent)
+        while not self.is_container[self.holder].all():
+            self.holder = self.holder[self.holder]
 
     def is_a(self, *groups: str) -> np.ndarray:
         return np.array([name in groups for name in _TAG_GROUPS])[self.group]
@@ -144,11 +153,16 @@ class _Layout:
 
     def densest_container(self, has_headline: np.ndarray, in_marked: np.ndarray) -> np.ndarray:
         """For each node, the container of its page that directly holds the most likely prose."""
-        holder = np.where(self.is_container, self.number, self.parent)
-        while not np.array_equal(holder[holder], holder):
-            holder = holder[holder]
-        prose = np.bincount(holder, self.own_chars - self.own_link_chars, len(holder))
+        prose = np.bincount(self.holder, self.own_chars - self.own_link_chars, len(self.holder))
         in_article = self.above(self.is_a("article")) > 0
         favor = sum([has_headline, has_headline[self.parent], in_marked, in_article])
         score = np.log(prose + 1e-9) + 1.5 * favor - 4.0 * self.above(self.is_suspect)
         return np.lexsort([-score, self.root])[self.root]
+
+    def title_of(self, container: np.ndarray) -> np.ndarray:
+        """The last heading of the page that starts before the container's own text; else -1."""
+        first_text = self.end - 1
+        np.minimum.at(first_text, self.holder[self.is_a("text")], self.number[self.is_a("text")])
+        heading = np.maximum.accumulate(np.where(self.is_a("headline", "heading"), self.number, -1))
+        title = heading[first_text[container]]
+        return np.where(title > self.root, title, -1)

@@ -26,7 +26,8 @@ FEATURE_TYPE = np.float16
 _MAX_PASSES = 40
 _TOLERANCE = 1e-4
 _SCORE_BINS = 4096
-_BLENDS = np.linspace(0, 1, 33)
+_BISECTIONS = 24
+_PRIOR_CAUTION = 0.25
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -43,14 +44,23 @@ class _Quadratic(NamedTuple):
     def newton_step(self) -> np.ndarray:
         return -np.linalg.solve(self.hessian, self.gradient)
 
-    def least_value(self) -> float:
-        return self.value + self.gradient @ self.newton_step() / 2
+    def after(self, step: np.ndarray) -> float:
+        return self.value + step @ (self.gradient + self.hessian @ step / 2)
 
 
 def _sum_of(*terms: tuple[float, _Quadratic]) -> _Quadratic:
     return _Quadratic(*(sum(factor * term[part] for factor, term in terms) for part in range(3)))
 
 
+def _minimax_step(first: _Quadratic, second: _Quadratic) -> np.ndarray:
+    """The step to where the larger of the two is least. That is the minimum of a blend of them."""
+    share = 0.5
+    for halving in range(_BISECTIONS):
+        step = _sum_of((share, first), (1 - share, second)).newton_step()
+        share += np.sign(first.after(step) - second.after(step)) / 2 ** (halving + 2)
+    return step
+
+
 class _Losses(NamedTuple):
     """The mean logistic losses of calling the positives, or all examples, one or the other."""
 
@@ -77,7 +87,8 @@ class Examples:
         A first model tells trusted examples from all others. Above a score that few negatives
         reach, the share of all examples over the share of trusted ones is the prior. The score is
         chosen for the lowest upper bound of that ratio, with a margin for how well a model with so
-        many weights can fit these very examples by chance.
+        many weights can fit these very examples by chance. The estimate errs on the low side,
+        which only lowers the scores of positives a little; a high one would let negatives pass.
         """
         weights = self._minimize(lambda loss: [_sum_of((1, loss[0]), (1, loss[2]))] * 2)
 
@@ -90,7 +101,7 @@ class Examples:
         of_all, of_trusted = above[:, above[1] > 0] / [[self.count], [self.trusted]]
         margin = np.sqrt(len(weights)) * (self.count**-0.5 + self.trusted**-0.5)
         best = np.argmin((of_all + margin) / of_trusted)
-        return float(of_all[best] / of_trusted[best])
+        return float(of_all[best] / of_trusted[best] * (1 - _PRIOR_CAUTION / np.sqrt(self.trusted)))
 
     def fit(self, prior: float) -> np.ndarray:
         """The weights with the least non-negative risk."""
@@ -103,24 +114,18 @@ class Examples:
         return self._minimize(branches)
 
     def _minimize(self, branches: Callable[[_Losses], list[_Quadratic]]) -> np.ndarray:
-        """Minimize the larger of two convex risks plus the penalty; a step that fails is halved.
-
-        The larger of two quadratics is least where the blend with the highest minimum is.
-        """
+        """Minimize the larger of two convex risks plus the penalty; a step that fails is halved."""
         ridge = self.penalties / self.trusted
         weights, step, risk = np.zeros_like(ridge), np.zeros_like(ridge), np.inf
         for _ in range(_MAX_PASSES):
             trial = weights + step
-            first, second = branches(self._losses(trial))
             penalty = _Quadratic(ridge @ trial**2 / 2, ridge * trial, np.diag(ridge))
-            trial_risk = max(first.value, second.value) + penalty.value
-            if trial_risk >= risk:
+            first, second = (_sum_of((1, x), (1, penalty)) for x in branches(self._losses(trial)))
+            if max(first.value, second.value) >= risk:
                 step /= 2
                 continue
-            blends = (_sum_of((x, first), (1 - x, second), (1, penalty)) for x in _BLENDS)
-            blend = max(blends, key=_Quadratic.least_value)
-            weights, step, risk = trial, blend.newton_step(), trial_risk
-            if risk - blend.least_value() < _TOLERANCE:
+            weights, risk, step = trial, max(first.value, second.value), _minimax_step(first, second)
+            if risk - max(first.after(step), second.after(step)) < _TOLERANCE:
                 break
         return weights
 

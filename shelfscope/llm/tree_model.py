@@ -1,8 +1,10 @@
 """A conditional random field on the edges of trees, with exact inference by sum-product.
 
-A node is a `WRAPPER` around the content, part of the `CONTENT`, or `BOILERPLATE`. The potential of
-a parent's and a child's states is log-linear in the child's features. Nothing below content is a
-wrapper, and everything below boilerplate is boilerplate. Roots hang from an imagined wrapper.
+A node is a `WRAPPER` around the content, part of the `CONTENT`, or `BOILERPLATE`. Nothing below
+content is a wrapper, and everything below boilerplate is boilerplate. Roots hang from an imagined
+wrapper. The potential of a parent's and a child's states has two factors, both from the child's
+features: a softmax over the child's states, and the child's vote on its parent's state. Siblings
+share one vote, so that a thousand short lines or long comments cannot outvote their context.
 """
 
 from dataclasses import dataclass
@@ -34,9 +36,21 @@ class Trees:
         order = np.argsort(self.depth, kind="stable")
         return np.split(order, run_bounds(self.depth[order])[1:-1])
 
+    @cached_property
+    def _vote_shares(self) -> np.ndarray:
+        return 1 / np.bincount(self.parent + 1)[self.parent + 1, None, None]
+
+    def _log_factors(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """`weights` holds, by feature and parent's state, those of the child's states and a vote."""
+        logits, votes = np.split(np.tensordot(self.features, weights, 1), [len(STATES)], axis=2)
+        logits = logits + _FORBIDDEN
+        return logits - np.logaddexp.reduce(logits, 2, keepdims=True), votes * self._vote_shares
+
     def edge_marginals(self, weights: np.ndarray) -> np.ndarray:
         """For each node, the probability of every pair of its parent's state and its own."""
-        potentials = np.tensordot(self.features, weights, 1) + _FORBIDDEN
+        return self._sum_product(sum(self._log_factors(weights)))
+
+    def _sum_product(self, potentials: np.ndarray) -> np.ndarray:
         # Upward: `inside` is the log weight of a node's subtree, given the node's state.
         inside = np.zeros((len(self.parent), len(STATES)))
         inside[:, WRAPPER] = -np.inf
@@ -56,15 +70,18 @@ class Trees:
 
     def gradient(self, weights: np.ndarray, states: np.ndarray) -> np.ndarray:
         """That of the negative log-likelihood of the true `states`, per tree."""
-        surplus = self.edge_marginals(weights)
+        softmax, votes = self._log_factors(weights)
+        surplus = self._sum_product(softmax + votes)
         parent_states = np.where(self.parent < 0, WRAPPER, states[self.parent])
         surplus[np.arange(len(states)), parent_states, states] -= 1
-        return np.tensordot(self.features.T, surplus, 1) / len(self.levels[0])
+        of_parent = surplus.sum(axis=2, keepdims=True)
+        slopes = np.dstack([surplus - of_parent * np.exp(softmax), of_parent * self._vote_shares])
+        return np.tensordot(self.features.T, slopes, 1) / len(self.levels[0])
 
 
 def fit_weights(batches: list[tuple[Trees, np.ndarray]], steps: int) -> np.ndarray:
     """The weights that make the states of the trees most likely, by Adam with a falling rate."""
-    shape = (batches[0][0].features.shape[1], len(STATES), len(STATES))
+    shape = (batches[0][0].features.shape[1], len(STATES), len(STATES) + 1)
     weights, mean, scale = np.zeros((3, *shape))
     for step in range(steps):
         trees, states = batches[step % len(batches)]
