@@ -38,7 +38,7 @@ def fingerprints(
     winners = (
         _contenders(_weighted_terms(texts, names), samples)
         .groupBy(*names, "sample")
-        .agg(F.min_by("token", "log_a").alias("token"))
+        .agg(F.min_by("token", "a").alias("token"))
         .groupBy(*names)
         .agg(F.map_from_entries(F.collect_list(F.struct("sample", "token"))).alias("tokens"))
     )
@@ -96,31 +96,26 @@ def _term(word: Column) -> Column:
 
 
 def _contenders(terms: DataFrame, samples: int) -> DataFrame:
-    """For each `sample` that a term may win: its `log_a`, and the `token` that stands for (term, t).
+    """For each `sample` that a term may win: its `a`, and the `token` that stands for (term, t).
 
-    With r = -ln(u1 u2) and c = -ln(u3 u4), a is at least u1 u2 (1 - u3 u4) / weight. That bound
-    needs no logarithm, and puts most draws beyond the horizon.
+    Four uniform numbers give r = -ln(u1 u2), c = -ln(u3 u4) and beta = -ln(u1) / r, which is
+    uniform and independent of r. If weight * u2 < 1, then t is 0 and a is c u2; otherwise a is at
+    least c u1 u2 / weight. As c exceeds 1 - u3 u4, most draws prove to lie beyond the horizon
+    before any logarithm is taken.
     """
-    bits = F.xxhash64("term", "sample")
     u1, u2, u3, u4 = (_uniform(F.col("bits"), shift) for shift in (0, 16, 32, 48))
-    r, beta, t = F.col("r"), F.col("beta"), F.col("t")
-    per_term = {"log_weight": F.log("weight"), "limit": _HORIZON * F.col("weight") / F.col("total")}
+    weight, r, beta, t = map(F.col, ["weight", "r", "beta", "t"])
+    a_at_least = (1 - u3 * u4) * F.when(weight * u2 < 1, u2).otherwise(u1 * u2 / weight)
+    token = F.shiftrightunsigned(F.xxhash64("bits", t), 64 - 8 * _SAMPLE_BYTES)
     return (
-        terms.withColumns(per_term)
-        .withColumn("sample", F.explode(_numbers(F.lit(samples))))
-        # As a generator, the hash is computed once instead of being inlined into the filter.
-        .withColumn("bits", F.explode(F.array(bits)))
-        .where(u1 * u2 * (1 - u3 * u4) < F.col("limit"))
-        .withColumns(
-            {"r": -F.log(u1 * u2), "c": -F.log(u3 * u4), "beta": _uniform(F.xxhash64("bits"), 0)}
-        )
-        .withColumn("t", F.floor(F.col("log_weight") / r + beta))
-        .withColumns(
-            {
-                "log_a": F.log("c") - r * (t - beta + 1),
-                "token": F.shiftrightunsigned(F.xxhash64("bits", t), 64 - 8 * _SAMPLE_BYTES),
-            }
-        )
+        terms.withColumn("sample", F.explode(_numbers(F.lit(samples))))
+        .withColumn("bits", F.xxhash64("term", "sample"))
+        .where(a_at_least * F.col("total") < _HORIZON)
+        .withColumns({"r": -F.log(u1 * u2), "c": -F.log(u3 * u4)})
+        .withColumn("beta", -F.log(u1) / r)
+        .withColumn("t", F.when(weight * u2 < 1, 0).otherwise(F.floor(F.log(weight) / r + beta)))
+        .withColumn("a", F.col("c") * F.when(t == 0, u2).otherwise(F.exp(-r * (t - beta + 1))))
+        .withColumn("token", token)
     )
 
 
