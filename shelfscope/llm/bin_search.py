@@ -7,20 +7,26 @@ free room gathers in few bins, which in the end run empty. A bin is the list of
 from collections import defaultdict
 from heapq import heapify, heappop, heappush
 from itertools import combinations
+from random import Random
 
 Bin = list[int]
 Items = tuple[int, ...]
 
 
 def pack_lengths(lengths: list[int], capacity: int) -> list[Bin]:
-    """Few bins that hold all `lengths`, each from 1 to `capacity`."""
-    return improve(best_fit(lengths, capacity), capacity)
+    """Few bins that hold all `lengths`, each from 1 to `capacity`: the better of two searches.
+
+    Longest first is the best start on its own, but it spends the short items early and leaves
+    bins so alike that they have little to trade. A shuffled start leaves more to the search.
+    """
+    orders = sorted(lengths, reverse=True), Random(0).sample(lengths, len(lengths))
+    return min((improve(best_fit(order, capacity), capacity) for order in orders), key=len)
 
 
 def best_fit(lengths: list[int], capacity: int) -> list[Bin]:
-    """Put each item, longest first, into the bin that it leaves the least room in."""
+    """Put each item in turn into the bin that it leaves the least room in."""
     bins, by_room = [], _Shelves()
-    for length in sorted(lengths, reverse=True):
+    for length in lengths:
         room = by_room.lowest_from(length)
         if room is None:
             room, chosen = capacity, []

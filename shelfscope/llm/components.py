@@ -40,7 +40,7 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
         merged, links = contract(links, seed=len(merges))
         merges.append(merged)
     last = map_batches(links.coalesce(1), _merge_all, "node long, component long")
-    return materialize(reduce(follow_merges, reversed(merges), last))
+    return materialize(reduce(follow_merges, reversed(merges), last).select("node", "component"))
 
 
 def _merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ SAMPLES = 64
 
 _SAMPLE_BYTES = 4
 # The least a of a text is exponential with its total weight as the rate. It exceeds this many
-# times its mean with a chance of exp(-16), one in nine million; the sample is then blank.
+# times its mean with a chance of exp(-16), one in nine million; the sample is then arbitrary.
 _HORIZON = 16.0
 
 
@@ -35,21 +35,17 @@ def fingerprints(
     """
     names = [f"key_{number}" for number in range(len(keys))]
     texts = docs.select(*map(quoted, keys), whole_text("text")).toDF(*names, "text")
-    winners = (
+    digits = F.lower(F.lpad(F.hex(F.min_by("token", "a")), 2 * _SAMPLE_BYTES, "0"))
+    in_order = F.sort_array(F.collect_list(F.struct("sample", "digits")))
+    return (
         _contenders(_weighted_terms(texts, names), samples)
         .groupBy(*names, "sample")
-        .agg(F.min_by("token", "a").alias("token"))
+        .agg(digits.alias("digits"))
         .groupBy(*names)
-        .agg(F.map_from_entries(F.collect_list(F.struct("sample", "token"))).alias("tokens"))
+        .agg(F.array_join(in_order["digits"], ""))
+        .toDF(*keys, "fingerprint")
     )
 
-    def digits(sample: Column) -> Column:
-        token = F.coalesce(F.try_element_at("tokens", sample), F.lit(0))
-        return F.lpad(F.hex(token), 2 * _SAMPLE_BYTES, "0")
-
-    fingerprint = F.lower(F.array_join(F.transform(_numbers(F.lit(samples)), digits), ""))
-    return winners.select(*names, fingerprint).toDF(*keys, "fingerprint")
-
 
 def likeness(fingerprint: Column | str, other: Column | str) -> Column:
     """The share of equal samples, an unbiased estimate of the generalized Jaccard similarity."""
@@ -59,17 +55,14 @@ def likeness(fingerprint: Column | str, other: Column | str) -> Column:
     return F.try_divide(equal * 2 * _SAMPLE_BYTES, F.length(fingerprint))
 
 
-def _numbers(count: Column) -> Column:
-    return F.sequence(F.lit(0), count - 1)
-
-
 def _weighted_terms(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each row's distinct `term`s with their `weight` and its `total`, counted within the row.
 
     A text without words has the empty word, which keeps it from vanishing.
     """
     words = F.col("words")
-    hashes = F.transform(F.when(F.size(words) > 0, words).otherwise(F.array(F.lit(""))), _term)
+    padded = F.when(F.size(words) > 0, words).otherwise(F.array(F.lit("")))
+    hashes = F.transform(padded, lambda word: F.xxhash64(word))
     terms = F.col("terms")
     run_ends = F.filter(
         F.sequence(F.lit(1), F.size(terms)),
@@ -87,30 +80,27 @@ def _weighted_terms(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.get(terms, F.col("end") - 1).alias("term"),
             (F.col("end") - start).cast("double").alias("weight"),
             F.size(terms).alias("total"),
+            (F.col("run") == 0).alias("is_first"),
         )
     )
 
 
-def _term(word: Column) -> Column:
-    return F.xxhash64(word)
-
-
 def _contenders(terms: DataFrame, samples: int) -> DataFrame:
     """For each `sample` that a term may win: its `a`, and the `token` that stands for (term, t).
 
     Four uniform numbers give r = -ln(u1 u2), c = -ln(u3 u4) and beta = -ln(u1) / r, which is
     uniform and independent of r. If weight * u2 < 1, then t is 0 and a is c u2; otherwise a is at
     least c u1 u2 / weight. As c exceeds 1 - u3 u4, most draws prove to lie beyond the horizon
-    before any logarithm is taken.
+    before any logarithm is taken. A text's first term always contends, so no sample stays empty.
     """
     u1, u2, u3, u4 = (_uniform(F.col("bits"), shift) for shift in (0, 16, 32, 48))
     weight, r, beta, t = map(F.col, ["weight", "r", "beta", "t"])
     a_at_least = (1 - u3 * u4) * F.when(weight * u2 < 1, u2).otherwise(u1 * u2 / weight)
     token = F.shiftrightunsigned(F.xxhash64("bits", t), 64 - 8 * _SAMPLE_BYTES)
     return (
-        terms.withColumn("sample", F.explode(_numbers(F.lit(samples))))
+        terms.withColumn("sample", F.explode(F.sequence(F.lit(1), F.lit(samples))))
         .withColumn("bits", F.xxhash64("term", "sample"))
-        .where(a_at_least * F.col("total") < _HORIZON)
+        .where((a_at_least * F.col("total") < _HORIZON) | F.col("is_first"))
         .withColumns({"r": -F.log(u1 * u2), "c": -F.log(u3 * u4)})
         .withColumn("beta", -F.log(u1) / r)
         .withColumn("t", F.when(weight * u2 < 1, 0).otherwise(F.floor(F.log(weight) / r + beta)))

@@ -106,7 +106,9 @@ def convert_column(
                 *carried, values = batch[rows].columns
                 yield pa.record_batch([*carried, *compute(values)], names=schema.names)
 
-    return map_batches(df.select(*map(quoted, others.names), source.alias(name)), convert, schema)
+    # Spark cannot hand over columns with dots in their names.
+    columns = [*map(quoted, others.names), source]
+    return map_batches(df.select(columns).toDF(*map(str, range(len(columns)))), convert, schema)
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
