@@ -1,18 +1,51 @@
 """Exact amounts and null-safe arithmetic."""
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+from decimal import Decimal
+
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # Digits with at most one decimal point.
 DECIMAL_DIGITS = r"(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 
+# An exact amount is the sum of a whole number, a number of trillionths and a rest.
+_PARTS = ("whole", "trillionths", "rest")
+_INTEGER = "decimal(38,0)"
+
 
 def exact(amount: Column) -> Column:
-    """An amount as a decimal, so that its sums do not depend on how the rows are partitioned.
+    """A number, or its digits as text, in a form whose sums do not depend on the order of the rows.
 
-    Six decimal places are kept. Junk of more than 24 whole digits gives null.
+    Up to 26 whole digits and twelve places are held as integers, which sums and products never
+    round. Whatever lies beyond them is carried along as a double, so no amount is lost.
     """
-    return amount.try_cast("decimal(30,6)")
+    near = amount.try_cast("decimal(38,12)")
+    rest = amount.try_cast("double") - F.coalesce(near.cast("double"), F.lit(0.0))
+    return _of_parts([F.floor(near).cast(_INTEGER), (F.pmod(near, 1) * 10**12).cast(_INTEGER), rest])
+
+
+def exact_sum(amounts: Column, over: WindowSpec | None = None) -> Column:
+    """Aggregate, or window function: the sum of `exact` amounts, skipping nulls."""
+    sums = (F.sum(amounts[part]) for part in _PARTS)
+    return _of_parts(total if over is None else total.over(over) for total in sums)
+
+
+def exact_multiple(amount: Column, count: Column) -> Column:
+    """An `exact` amount times a whole number."""
+    return _of_parts(amount[part] * count for part in _PARTS)
+
+
+def as_double(amount: Column) -> Column:
+    """The value of an `exact` amount; null if it was summed from nulls alone."""
+    whole, trillionths, rest = (amount[part] for part in _PARTS)
+    fraction = trillionths.try_cast("decimal(24,0)") * F.lit(Decimal("1e-12"))
+    held = (whole.try_cast("decimal(25,0)") + fraction).cast("double")
+    return F.coalesce(held, whole.cast("double") + trillionths * 1e-12, F.lit(0.0)) + rest
+
+
+def _of_parts(parts: Iterable[Column]) -> Column:
+    return F.struct(*(part.alias(name) for part, name in zip(parts, _PARTS)))
 
 
 def total_if(condition: Column, amount: Column) -> Column:

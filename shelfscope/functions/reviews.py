@@ -73,7 +73,7 @@ def verified_share() -> Column:
 
 
 def vote_number(vote: Column, *, thousands: bool = False) -> Column:
-    """Vote text as a signed decimal; null for other text, and for `1,234` unless `thousands`."""
+    """Vote text as an `exact` amount; null for other text, and for `1,234` unless `thousands`."""
     text = F.translate(vote, ",", "") if thousands else vote
     return exact(captured(text, rf"\A\s*([+-]?{DECIMAL_DIGITS})\s*\z"))
 

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.functions.numbers import exact
+from shelfscope.functions.numbers import as_double, exact, exact_multiple, exact_sum
 from shelfscope.jobs.concurrency import run_together
 from shelfscope.operators.cleaning import categorized
 from shelfscope.operators.deliveries import (
@@ -30,7 +30,7 @@ _KEYS = {"reviews": REVIEW_KEY, "products": PRODUCT_KEY}
 _VALUES = {"reviews": MONTH, "products": ("main_cat", "price")}
 _GROUP = ("main_cat", *MONTH)
 # `priced` counts the pairs with a price, to tell sales of 0 from sales that are unknown.
-_SUMS = ("count", "priced", "sales")
+_COUNTS = ("count", "priced")
 
 
 def start_report(reviews: DataFrame, products: DataFrame, store: str) -> None:
@@ -76,7 +76,7 @@ def take_delivery(review_lines: DataFrame, product_lines: DataFrame, store: str)
 
 def read_report(spark: SparkSession, store: str) -> DataFrame:
     """The current `count` and `sales` per category and month."""
-    sales = F.when(F.col("priced") > 0, F.col("sales")).cast("double")
+    sales = F.when(F.col("priced") > 0, as_double(F.col("sales")))
     return StepStore(spark, store).snapshot("report").select(*_GROUP, "count", sales.alias("sales"))
 
 
@@ -99,19 +99,22 @@ def _review_months(reviews: DataFrame) -> DataFrame:
 
 def _offers(products: DataFrame) -> DataFrame:
     """What each signed product row adds to the report for one review."""
-    weight, price = F.col("weight"), exact(F.col("price"))
+    weight, price = F.col("weight"), F.col("price")
     return categorized(products).select(
         "asin",
         "main_cat",
         weight.alias("count"),
         F.when(price.isNotNull(), weight).alias("priced"),
-        (weight * price).alias("sales"),
+        exact_multiple(exact(price), weight).alias("sales"),
     )
 
 
 def _contributions(pairs: DataFrame) -> DataFrame:
-    return pairs.select(*_GROUP, *((F.col("weight") * F.col(name)).alias(name) for name in _SUMS))
+    weight = F.col("weight")
+    counts = ((weight * F.col(name)).alias(name) for name in _COUNTS)
+    return pairs.select(*_GROUP, *counts, exact_multiple(F.col("sales"), weight).alias("sales"))
 
 
 def _summed(rows: DataFrame, *by: str) -> DataFrame:
-    return rows.groupBy(*by).agg(*(F.sum(name).alias(name) for name in _SUMS))
+    counts = (F.sum(name).alias(name) for name in _COUNTS)
+    return rows.groupBy(*by).agg(*counts, exact_sum(F.col("sales")).alias("sales"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.catalog import brand_letters
+from shelfscope.functions.numbers import as_double, exact_sum
 from shelfscope.operators.cleaning import categorized
 from shelfscope.operators.purchases import purchases_by_product, purchases_by_reviewer, roll_up
 from shelfscope.operators.ranking import with_shared_place
@@ -16,9 +17,10 @@ def brand_share_trend(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Each brand's yearly share and rank in its category, and its share of the year before."""
     market = ["main_cat", "reviewYear"]
     purchases = purchases_by_product(reviews, products, *BRAND, "reviewYear")
-    yearly = materialize(roll_up(purchases, *BRAND, "reviewYear").fillna(0, subset="sales"))
+    yearly = materialize(roll_up(purchases, *BRAND, "reviewYear"))
+    sales = F.col("sales")
     totals = yearly.groupBy(*market).agg(
-        F.sum("count").alias("all_reviews"), F.sum("sales").cast("double").alias("all_sales")
+        F.sum("count").alias("all_reviews"), as_double(exact_sum(sales)).alias("all_sales")
     )
     share = F.col("count") / F.col("all_reviews")
     year_before = Window.partitionBy(*BRAND).orderBy("reviewYear").rangeBetween(-1, -1)
@@ -27,7 +29,7 @@ def brand_share_trend(reviews: DataFrame, products: DataFrame) -> DataFrame:
         "reviewYear",
         F.col("count").alias("reviews"),
         share.alias("review_share"),
-        F.try_divide(F.col("sales").cast("double"), "all_sales").alias("sales_share"),
+        F.try_divide(F.coalesce(as_double(sales), F.lit(0.0)), "all_sales").alias("sales_share"),
         "place",
         F.max(share).over(year_before).alias("previous_share"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.functions.numbers import total_if, weighted_mean
+from shelfscope.functions.numbers import as_double, exact_sum, total_if, weighted_mean
 from shelfscope.functions.reviews import is_verified, month_number, month_start, rating
 from shelfscope.operators.purchases import purchases_by_product, purchases_by_reviewer, roll_up
 from shelfscope.schemas import BRAND, MONTH
@@ -48,7 +48,7 @@ def dashboard_totals(reviews: DataFrame, products: DataFrame) -> DataFrame:
         .agg(
             F.sum("count").alias("reviews"),
             F.count_distinct("reviewerID").alias("reviewers"),
-            F.sum("sales").cast("double").alias("sales"),
+            as_double(exact_sum(F.col("sales"))).alias("sales"),
             weighted_mean(rating(F.col("overall")), F.col("count")).alias("avg_rating"),
         )
     )
@@ -67,15 +67,16 @@ def category_growth(reviews: DataFrame, products: DataFrame) -> DataFrame:
     calendar = monthly.groupBy("main_cat").agg(F.explode(span).alias("month"))
     by_month = Window.partitionBy("main_cat").orderBy("month")
     last_twelve = by_month.rowsBetween(-11, Window.currentRow)
+    trailing_sales = as_double(exact_sum(F.col("sales"), over=last_twelve))
     return (
         calendar.join(monthly, ["main_cat", "month"], "left")
-        .fillna(0, subset=["count", "sales"])
+        .fillna(0, subset="count")
         .select(
             "main_cat",
             month_start(F.col("month")).alias("month_start"),
             F.col("count").alias("reviews"),
             F.sum("count").over(last_twelve).alias("trailing_reviews"),
-            F.sum("sales").over(last_twelve).cast("double").alias("trailing_sales"),
+            F.coalesce(trailing_sales, F.lit(0.0)).alias("trailing_sales"),
             (F.try_divide("count", F.lag("count", 12).over(by_month)) - 1).alias("growth"),
         )
     )

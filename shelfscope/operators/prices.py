@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.catalog import known_price
-from shelfscope.functions.numbers import exact, total_if
+from shelfscope.functions.numbers import as_double, exact, exact_multiple, exact_sum, total_if
 from shelfscope.operators.cleaning import categorized, clean_products
 from shelfscope.operators.deliveries import latest_versions
 from shelfscope.operators.products import pooled_ratings, rating_totals
@@ -51,22 +51,24 @@ def sales_at_historic_prices(
     changes = history.select("asin", F.col("valid_from").alias("day"), "price")
     changes_first = Window.partitionBy("asin").orderBy("day", F.asc_nulls_first("count"))
     count, price = F.col("count"), F.col("price")
+    paid = exact_sum(exact_multiple(exact(price), count))
     months = (
         days.unionByName(changes, allowMissingColumns=True)
         .withColumn("price", F.last(price, ignorenulls=True).over(changes_first))
         .where(count.isNotNull())
         .groupBy("asin", *MONTH, price.isNotNull().alias("is_repriced"))
-        .agg(F.sum(count).alias("count"), F.sum(count * exact(price)).alias("paid"))
+        .agg(F.sum(count).alias("count"), paid.alias("paid"))
     )
     purchases = count * F.col("listings")
-    sales = F.when(F.col("is_repriced"), F.col("paid") * F.col("listings"))
+    repriced = F.when(F.col("is_repriced"), exact_multiple(F.col("paid"), F.col("listings")))
+    sales = repriced.otherwise(exact_multiple(F.col("amount"), count))
     return (
         months.join(listings(products, "main_cat"), "asin")
         .groupBy("main_cat", *MONTH)
         .agg(
             F.sum(purchases).alias("count"),
             total_if(F.col("is_repriced"), purchases).alias("repriced"),
-            F.sum(sales.otherwise(count * F.col("amount"))).cast("double").alias("sales"),
+            as_double(exact_sum(sales)).alias("sales"),
         )
     )
 
@@ -103,6 +105,7 @@ def corrected_category_sales(reviews: DataFrame, raw_products: DataFrame) -> Dat
     chosen = top_n_per_group(offers, ["asin"], [F.asc_nulls_last("price"), F.asc("main_cat")], 1)
     bought = reviews.select("asin", "reviewerID", "reviewTime", *MONTH).distinct()
     count, price = F.col("count"), F.col("price")
+    sales = as_double(exact_sum(exact_multiple(exact(price), count)))
     return (
         bought.groupBy("asin", *MONTH)
         .count()
@@ -111,7 +114,7 @@ def corrected_category_sales(reviews: DataFrame, raw_products: DataFrame) -> Dat
         .agg(
             F.sum(count).alias("count"),
             total_if(price.isNotNull(), count).alias("priced"),
-            total_if(price.isNotNull(), count * exact(price)).cast("double").alias("sales"),
+            F.coalesce(sales, F.lit(0.0)).alias("sales"),
         )
     )
 

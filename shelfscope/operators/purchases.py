@@ -2,13 +2,14 @@
 
 A purchase is a pair of a review and a catalog row with the same asin, so a repeated catalog row
 multiplies purchases. `with_products` spells all of them out. The other two give weighted rows
-instead, each standing for `count` purchases worth `sales`, which is all that an aggregate needs.
+instead, each standing for `count` purchases worth the `exact` amount `sales`, which is all that an
+aggregate needs.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.numbers import exact
+from shelfscope.functions.numbers import exact, exact_multiple, exact_sum
 from shelfscope.operators.cleaning import categorized
 from shelfscope.operators.skew import join_copies, lookup_join
 from shelfscope.schemas import BRAND, PRODUCT, REVIEW, REVIEW_KEY
@@ -30,7 +31,7 @@ def listings(products: DataFrame, *by: str) -> DataFrame:
     return (
         categorized(products)
         .groupBy("asin", *by)
-        .agg(F.count("*").alias("listings"), F.sum(exact(F.col("price"))).alias("amount"))
+        .agg(F.count("*").alias("listings"), exact_sum(exact(F.col("price"))).alias("amount"))
     )
 
 
@@ -46,9 +47,8 @@ def purchases_by_product(reviews: DataFrame, products: DataFrame, *by: str) -> D
         joined = reviews.select(*own).join(F.broadcast(catalog), "asin")
         return joined.withColumnsRenamed(_AS_WEIGHTS).select(*by, "count", "sales")
     joined, count = reviews.groupBy(*own).count().join(catalog, "asin"), F.col("count")
-    return joined.select(
-        *by, (count * F.col("listings")).alias("count"), (count * F.col("amount")).alias("sales")
-    )
+    sales = exact_multiple(F.col("amount"), count)
+    return joined.select(*by, (count * F.col("listings")).alias("count"), sales.alias("sales"))
 
 
 def purchases_by_reviewer(reviews: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
@@ -60,4 +60,5 @@ def purchases_by_reviewer(reviews: DataFrame, products: DataFrame, *columns: str
 
 def roll_up(purchases: DataFrame, *by: str) -> DataFrame:
     """Weighted purchases summed to one row per value of `by`."""
-    return purchases.groupBy(*by).agg(F.sum("count").alias("count"), F.sum("sales").alias("sales"))
+    sales = exact_sum(F.col("sales"))
+    return purchases.groupBy(*by).agg(F.sum("count").alias("count"), sales.alias("sales"))

@@ -9,6 +9,7 @@ Every ranking breaks ties by its keys, which makes it repeatable.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.functions.numbers import as_double, exact_sum
 from shelfscope.functions.reviews import rating_band, vote_number
 from shelfscope.operators.purchases import roll_up
 from shelfscope.operators.ranking import best_first, top_k, top_n_per_group
@@ -26,7 +27,7 @@ def rating_histogram(purchases: DataFrame) -> DataFrame:
 def category_months(purchases: DataFrame) -> DataFrame:
     """Count and sales per category and month, each review being one sale at the listed price."""
     monthly = roll_up(purchases, "main_cat", *MONTH)
-    return monthly.withColumn("sales", F.col("sales").cast("double"))
+    return monthly.withColumn("sales", as_double(F.col("sales")))
 
 
 def category_counts(purchases: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def reviewer_month_counts(reviews: DataFrame) -> DataFrame:
 
 def reviewer_totals(reviews: DataFrame, *, thousands: bool = False) -> DataFrame:
     """Each reviewer's `count` of reviews and `votes`; `1,234` counts only with `thousands`."""
-    votes = F.sum(vote_number(F.col("vote"), thousands=thousands))
+    votes = as_double(exact_sum(vote_number(F.col("vote"), thousands=thousands)))
     return reviews.groupBy("reviewerID").agg(F.count("*").alias("count"), votes.alias("votes"))
 
 
@@ -85,8 +86,7 @@ def active_reviewers(totals: DataFrame, k: int = 5) -> DataFrame:
 
 def helpful_reviewers(totals: DataFrame, k: int = 10) -> DataFrame:
     """The `k` reviewers with the most helpful votes."""
-    top = top_k(totals, best_first("votes", "reviewerID"), k)
-    return top.select("reviewerID", F.col("votes").cast("double"))
+    return top_k(totals, best_first("votes", "reviewerID"), k).select("reviewerID", "votes")
 
 
 def loyal_reviewers(purchases: DataFrame, n: int = 5) -> DataFrame:
@@ -98,8 +98,9 @@ def loyal_reviewers(purchases: DataFrame, n: int = 5) -> DataFrame:
 
 def top_spenders(purchases: DataFrame, k: int = 10) -> DataFrame:
     """The `k` reviewers whose reviewed products add up to the highest price."""
-    top = top_k(roll_up(purchases, "reviewerID"), best_first("sales", "reviewerID"), k)
-    return top.select("reviewerID", F.col("sales").cast("double").alias("expenditure"))
+    expenditure = as_double(exact_sum(F.col("sales"))).alias("expenditure")
+    spent = purchases.groupBy("reviewerID").agg(expenditure)
+    return top_k(spent, best_first("expenditure", "reviewerID"), k)
 
 
 def reviews_by(ranked: DataFrame, reviews: DataFrame, *columns: str) -> DataFrame:

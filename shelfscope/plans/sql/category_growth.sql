@@ -2,7 +2,7 @@
 -- uses: purchases
 WITH monthly AS (
     SELECT main_cat, make_date(reviewYear, reviewMonth, 1) AS month_start, count(*) AS count,
-           sum(price::DECIMAL(30, 6)) AS sales
+           sum(price::TEXT::DECIMAL(38, 12)) AS sales
     FROM purchases
     GROUP BY ALL
 ), calendar AS (

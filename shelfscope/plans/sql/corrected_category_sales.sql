@@ -9,7 +9,7 @@ WITH chosen AS (
     QUALIFY row_number() OVER (PARTITION BY asin ORDER BY amount NULLS LAST, full_cat) = 1
 )
 SELECT full_cat AS main_cat, reviewYear, reviewMonth, count(*) AS count, count(amount) AS priced,
-       coalesce(sum(amount::DECIMAL(30, 6)), 0)::DOUBLE AS sales
+       coalesce(sum(amount::TEXT::DECIMAL(38, 12)), 0)::DOUBLE AS sales
 FROM (SELECT DISTINCT asin, reviewerID, reviewTime, reviewYear, reviewMonth FROM dated_reviews)
 JOIN chosen USING (asin)
 GROUP BY ALL

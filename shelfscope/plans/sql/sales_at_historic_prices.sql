@@ -1,7 +1,7 @@
 -- Monthly category sales at the price of each review's day.
 -- uses: purchases, product_price_history
 SELECT main_cat, reviewYear, reviewMonth, count(*) AS count, count(period.price) AS repriced,
-       sum(coalesce(period.price, purchases.price)::DECIMAL(30, 6))::DOUBLE AS sales
+       sum(coalesce(period.price, purchases.price)::TEXT::DECIMAL(38, 12))::DOUBLE AS sales
 FROM purchases
 LEFT JOIN product_price_history AS period
        ON period.asin = purchases.asin

@@ -3,7 +3,7 @@
 WITH winners AS (
     SELECT reviewerID,
            sum(TRY_CAST(regexp_extract(vote, '^[\s\v]*([+-]?(\d+\.?\d*|\.\d+))[\s\v]*$', 1)
-                        AS DECIMAL(30, 6)))::DOUBLE AS votes
+                        AS DECIMAL(38, 12)))::DOUBLE AS votes
     FROM dated_reviews
     GROUP BY ALL ORDER BY votes DESC NULLS LAST, reviewerID NULLS LAST LIMIT 10
 )

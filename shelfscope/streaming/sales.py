@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfscope.functions.numbers import as_double
 from shelfscope.operators.cleaning import dated_fields
 from shelfscope.operators.purchases import purchases_by_product, roll_up
 from shelfscope.schemas import MONTH, RAW_REVIEW, part_of
@@ -36,4 +37,4 @@ def category_sales(raw_reviews: DataFrame, products: DataFrame, store: str) -> D
 def read_category_sales(spark: SparkSession, store: str) -> DataFrame:
     """The current `count` and `sales` per category and month."""
     report = StepStore(spark, store).snapshot("report")
-    return report.withColumn("sales", F.col("sales").cast("double"))
+    return report.withColumn("sales", as_double(F.col("sales")))
