@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfscope.functions.text import captured
 from shelfscope.schemas import extended, struct_of
 
 _STRICT_JSON = {
@@ -21,8 +20,8 @@ _STRICT_JSON = {
 }
 _END_MARK = "_end_of_line"
 _TEXT = T.StringType()
-_FRACTION = "-?[0-9]+[.eE][-+0-9eE]+"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_UP_TO_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^-"0-9])*+)([-0-9][-+.0-9eE]*+)'
 
 # The variant types that a declared type accepts, as a pattern.
 _ACCEPTED = (
@@ -93,48 +92,61 @@ def _only_object(
     """`use` of the record in `text`; null unless that is one JSON object that fits `record_type`.
 
     The text is parsed as the first item of a list whose second item is an end mark. The parser
-    finds the mark in second place only if nothing follows the object.
+    finds the mark in second place only if nothing follows the object. The mark is a hash of the
+    line, so a line cannot bring its own.
     """
-    wrapped = F.concat(F.lit('{"_items":['), text, F.lit(f',{{"{_END_MARK}":""}}]}}'))
+    seal = F.concat(F.lit("#"), F.xxhash64("line").cast("string"))
+    opening, closing = F.lit('{"_items":['), F.lit('"}]}')
+    wrapped = F.concat(opening, text, F.lit(f',{{"{_END_MARK}":"'), seal, closing)
     envelope = struct_of(_items=T.ArrayType(record_type), _broken=_TEXT)
 
     def unwrapped(parsed: Column) -> Column:
         items = parsed["_items"]
         record, mark = F.get(items, 0), F.get(items, 1)[_END_MARK]
         is_whole = F.isnull(parsed["_broken"]) & (F.size(items) == 2)
-        return F.when(is_whole & F.isnotnull(mark) & F.isnotnull(record), use(record))
+        return F.when(is_whole & (mark == seal) & F.isnotnull(record), use(record))
 
     # As the argument of a function, the text is parsed once however often it is referred to.
     return F.transform(F.array(F.from_json(wrapped, envelope, _STRICT_JSON)), unwrapped)[0]
 
 
 def _flawless(line: Column, schema: T.StructType) -> Column:
-    """The record, if every value has its declared type and no text may have been a fraction."""
+    """The record, if every value has its declared type and no text may be a reprinted number."""
 
     def unless_reprinted(record: Column) -> Column:
         texts = F.array(*(record[field.name] for field in schema if field.dataType == _TEXT))
-        # These two characters enclose the digits.
-        doubtful = F.exists(texts, lambda text: text.between("-", ":") & text.contains("."))
-        return F.when(~doubtful.eqNullSafe(True), record)
+        return F.when(~F.exists(texts, _may_be_reprinted).eqNullSafe(True), record)
 
     return _only_object(line, schema, unless_reprinted)
 
 
-def _value_by_value(line: Column, schema: T.StructType) -> Column:
-    def typed(record: Column) -> Column:
-        values = (_typed(record[field.name], field, line).alias(field.name) for field in schema)
-        return F.struct(*values)
+def _may_be_reprinted(text: Column) -> Column:
+    """The parser turns 10000000.0 into 1.0E7, -0 into 0, and 1e999 into "Infinity" with quotes."""
+    # These two characters enclose the digits.
+    is_fraction = text.between("-", ":") & text.contains(".")
+    return is_fraction | text.isin("0", '"Infinity"', '"-Infinity"')
+
 
+def _value_by_value(line: Column, schema: T.StructType) -> Column:
+    texts = T.StructType([field for field in schema if field.dataType == _TEXT])
     untyped = {field.name: T.VariantType() for field in schema if field.dataType != _TEXT}
-    return _only_object(line, extended(schema, **untyped), typed)
+
+    def read(as_written: Column) -> Column:
+        def typed(record: Column) -> Column:
+            values = (_typed(record[f.name], as_written, f).alias(f.name) for f in schema)
+            return F.struct(*values)
+
+        return _only_object(line, extended(schema, **untyped), typed)
+
+    # Put in quotes, numbers reach the text fields as they were written.
+    numbers_quoted = F.regexp_replace(line, _UP_TO_NEXT_NUMBER, '$1"$2"')
+    return F.transform(F.array(F.from_json(numbers_quoted, texts)), read)[0]
 
 
-def _typed(value: Column, field: T.StructField, line: Column) -> Column:
+def _typed(value: Column, as_written: Column, field: T.StructField) -> Column:
     kind = field.dataType
     if kind == _TEXT:
-        # The parser reprints a fraction, and would turn 10000000.0 into 1.0E7.
-        written = captured(line, rf'(?s)\A.*"\Q{field.name}\E"\s*:\s*({_FRACTION})')
-        return F.when(written.try_cast("double").cast(kind) == value, written).otherwise(value)
+        return F.when(_may_be_reprinted(value), as_written[field.name]).otherwise(value)
     for family, accepted in _ACCEPTED:
         if isinstance(kind, family):
             return F.when(F.schema_of_variant(value).rlike(f"^({accepted})"), value.try_cast(kind))

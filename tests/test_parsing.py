@@ -27,6 +27,7 @@ def test_a_line_must_be_exactly_one_object(spark):
         "", " ", "null", "[]", "[{}]", "7", '{"asin": "A"', '{"asin": "A"} x', "{}{}", "{},{}"
     ]
     broken += ["{'asin': 'A'}", '{"overall": NaN}', '{"asin": "A",}', '{"other": [1,}', "{}]}"]
+    broken += ['{"asin":"A"},{"_end_of_line":""}]} junk']
     assert not any(parsed(spark, "well_formed", *broken))
     assert all(parsed(spark, "well_formed", "{}", ' {"asin": "A"}\r', '{"overall": "five"}'))
 
@@ -38,7 +39,10 @@ def test_names_are_case_sensitive_and_the_last_value_counts(spark):
 
 def test_a_text_field_takes_any_value_as_its_json_text(spark):
     verbatim = ["12", "12.50", "1e3", "10000000.0", "-0.00001", "true", "[1,2]", '{"a":null}']
+    verbatim += ["1e999", "-1E+999", "-0", "0"]
     assert values_of(spark, "vote", *verbatim) == verbatim
+    shadowed = '{"vote":1.50,"style":{"vote":2.5}}', r'{"summary":"a \" 7","vote":1.50,"x":"2"}'
+    assert parsed(spark, "vote", *shadowed) == ["1.50", "1.50"]
     assert values_of(spark, "vote", '"12.50"', json.dumps("é😀")) == ["12.50", "é😀"]
 
 
