@@ -3,20 +3,25 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfscope.operators.parsing import well_formed_records
 from shelfscope.schemas import RAW_PRODUCT, RAW_REVIEW
+from shelfscope.sources.sizes import estimated_bytes
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The text files under `path` as one column, `line`."""
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).toDF("line")
-    files, cores = lines.inputFiles(), spark.sparkContext.defaultParallelism
-    # A gzip file cannot be split. Its one task only unpacks it, and all cores share the parsing.
-    if len(files) < cores and any(name.endswith(".gz") for name in files):
-        return lines.repartition(cores)
-    return lines
+    files = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    if not any(name.endswith(".gz") for name in files.inputFiles()):
+        return files.toDF("line")
+    # A gzip file cannot be split. If it would keep one task busy long after the others, that task
+    # only unpacks it, and all cores share the parsing. These filters pick whole files.
+    cores = spark.sparkContext.defaultParallelism
+    is_large = F.col("_metadata.file_size") > estimated_bytes(files) // (2 * cores)
+    lags = F.col("_metadata.file_name").endswith(".gz") & is_large
+    return files.where(lags).repartition(cores).union(files.where(~lags)).toDF("line")
 
 
 def read_raw_products(spark: SparkSession, path: str) -> DataFrame:

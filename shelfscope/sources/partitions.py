@@ -9,19 +9,20 @@ A table takes one writer at a time.
 
 import json
 from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.sources.files import REPLACED, SUCCESS_MARKER, Location, child, unique_name
-from shelfscope.sources.tables import PENDING, Layout, read_table, write_table
+from shelfscope.sources.tables import NULL_FOLDER_VALUE, PENDING, Layout, read_table, write_table
 
 # The values of a partition's columns as text, with "" for null.
 Partition = tuple[str, ...]
 
-_NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _APPENDED = "_appended"
+_MOVES_AT_ONCE = 8
 
 
 def partitions_of(df: DataFrame, layout: Layout) -> set[Partition]:
@@ -95,18 +96,26 @@ def append_once(df: DataFrame, path: str, layout: Layout, load: str) -> None:
 
 
 def finish_pending(table: Location) -> None:
-    """Make the remaining moves of a committed change. The success marker returns last."""
+    """Make a committed change's remaining moves. The success marker goes first and returns last."""
     pending = table / PENDING
     if not pending.exists():
         return
     moves = json.loads((pending / "moves.json").read_text())
     old, new = pending / "old", pending / "new"
-    for name in moves["retire"]:
+
+    def retire(name: str) -> None:
         if not (old / name).exists():
             (table / name).move_to(old / name)
-    for name in moves["add"]:
+
+    def add(name: str) -> None:
         if (new / name).exists():
             (new / name).move_to(table / name)
+
+    going, coming = moves["retire"], moves["add"]
+    phases = (retire, going[:1]), (retire, going[1:]), (add, coming[:-1]), (add, coming[-1:])
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        for move, names in phases:
+            list(pool.map(move, names))
     pending.move_to(table / moves["receipt"])
 
 
@@ -124,7 +133,8 @@ def _commit(
 
 
 def _partition_values(layout: Layout) -> list[Column]:
-    return [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in layout.partition_by]
+    values = map(layout.folder_value, layout.partition_by)
+    return [F.coalesce(value.cast("string"), F.lit("")) for value in values]
 
 
 def _partition_folders(table: Location, layout: Layout) -> list[str]:
@@ -142,7 +152,7 @@ def _partition_folders(table: Location, layout: Layout) -> list[str]:
 
 def _partition_in(folder: str) -> Partition:
     values = (unquote(level.partition("=")[2]) for level in folder.split("/"))
-    return tuple("" if value == _NULL_FOLDER_VALUE else value for value in values)
+    return tuple("" if value == NULL_FOLDER_VALUE else value for value in values)
 
 
 def _leading_parts(partition: Partition) -> list[Partition]:

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfscope.schemas import PRODUCT, REVIEW, conform, extended, quoted
@@ -13,6 +14,13 @@ from shelfscope.sources.sizes import estimated_bytes
 
 # Present in a table while a change of several partitions is under way.
 PENDING = "_pending"
+NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+# A text that cannot name a folder gives it its hash instead, and is kept in a column of the files.
+_HASHED = "sha256-"
+_FULL_VALUE = "_folder_value"
+# Escaping can triple a value's bytes, and file systems allow 255 for the whole name.
+_MAX_FOLDER_VALUE_BYTES = 80
 
 _SMALL_TABLE_BYTES = 16 * 1024**2
 # Resumed jobs rely on the success marker, which some clusters turn off.
@@ -27,6 +35,21 @@ class Layout:
     schema: T.StructType
     partition_by: tuple[str, ...] = ()
 
+    @property
+    def free_text(self) -> str | None:
+        """The partition column, if it is the only one and may hold any text."""
+        types = [self.schema[name].dataType for name in self.partition_by]
+        return self.partition_by[0] if types == [T.StringType()] else None
+
+    def folder_value(self, name: str) -> Column:
+        """What a row's folder is called after: its value in the column `name`, or a hash of it."""
+        value = F.col(name)
+        if name != self.free_text:
+            return value
+        is_reserved = (value == NULL_FOLDER_VALUE) | value.startswith(_HASHED) | value.contains("\0")
+        is_unfit = is_reserved | (F.octet_length(value) > _MAX_FOLDER_VALUE_BYTES)
+        return F.when(is_unfit, F.concat(F.lit(_HASHED), F.sha2(value, 256))).otherwise(value)
+
 
 PRODUCT_TABLE = Layout("product table", PRODUCT, ("main_cat",))
 REVIEW_TABLE = Layout("review table", REVIEW, ("reviewYear", "reviewMonth"))
@@ -47,6 +70,9 @@ def write_table(
     rows = conform(df, layout.schema, layout.label)
     if rebalance:
         rows = grouped_into_files(rows, layout.partition_by)
+    if name := layout.free_text:
+        folder = layout.folder_value(name)
+        rows = rows.withColumns({name: folder, _FULL_VALUE: F.nullif(F.col(name), folder)})
     writer = rows.write.partitionBy(*layout.partition_by).options(**_WRITE_OPTIONS)
     target = Location.of(df.sparkSession, path)
     if replace and target.exists():
@@ -96,10 +122,21 @@ def read_table(
     declared = {field.name: field.dataType for field in (*folder_fields, *extra_fields)}
     if extended(stored.schema, **declared) != stored.schema:
         stored = spark.read.schema(extended(stored.schema, **declared)).parquet(path)
+    if _FULL_VALUE in stored.columns:
+        stored = _with_full_values(stored, table, layout.free_text).drop(_FULL_VALUE)
     extras = [quoted(name) for name in stored.columns if name not in layout.schema.names]
     return conform(stored, layout.schema, layout.label).select(*layout.schema.names, *extras)
 
 
+def _with_full_values(stored: DataFrame, table: Location, name: str | None) -> DataFrame:
+    if not any(folder.startswith(f"{name}={_HASHED}") for folder in table.folders()):
+        return stored
+    # As two parts, a filter on the column still skips the plain folders that it rules out.
+    is_hashed = F.col(name).startswith(_HASHED).eqNullSafe(True)
+    restored = stored.where(is_hashed).withColumn(name, F.col(_FULL_VALUE))
+    return stored.where(~is_hashed).union(restored)
+
+
 def read_products(
     spark: SparkSession, path: str, extra_fields: Sequence[T.StructField] = ()
 ) -> DataFrame:

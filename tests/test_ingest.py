@@ -1,10 +1,12 @@
 """From JSON-lines files to partitioned tables. The broken lines are made up for the tests."""
 
 import gzip
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shelfscope.jobs.ingest import (
     ingest_products,
@@ -12,10 +14,11 @@ from shelfscope.jobs.ingest import (
     ingest_reviews,
     quarantine_lines,
 )
-from shelfscope.schemas import IMAGE, REVIEW, SchemaError
+from shelfscope.jobs.upsert import upsert_products
+from shelfscope.schemas import IMAGE, PRODUCT, REVIEW, SchemaError
 from shelfscope.sources.json_lines import read_lines
 from shelfscope.sources.tables import REVIEW_TABLE, read_products, read_reviews, write_table
-from tests.support import data_files, dated, json_file, lines, product, review, rows
+from tests.support import data_files, dated, json_file, lines, plan_of, product, review, rows
 
 
 def folders(table: Path) -> set[str]:
@@ -44,6 +47,31 @@ def test_category_names_survive_their_folders(spark, tmp_path, categories):
     assert rows(stored, "main_cat") == [(name or None,) for name in sorted(categories)]
 
 
+def test_categories_that_cannot_name_a_folder_are_stored_and_updated(spark, tmp_path):
+    odd = {"A": "x" * 300, "B": "__HIVE_DEFAULT_PARTITION__", "C": "sha256-", "D": "/" * 90}
+    odd |= {"E": "a\0b", "F": "Toys"}
+    source = json_file(tmp_path / "in.json", *(product(*entry) for entry in odd.items()))
+    table = str(tmp_path / "products")
+    ingest_products(spark, source, table)
+    assert read_products(spark, table).columns == PRODUCT.names
+    assert dict(rows(read_products(spark, table), "asin", "main_cat")) == odd
+    toys = plan_of(read_products(spark, table).where("main_cat = 'Toys'"))
+    assert re.search(r"PartitionFilters: \[[^\]]*= Toys", toys)
+
+    upsert_products(lines(spark, (1, "2018-01-01", product("A", "y" * 300))), table)
+    assert rows(read_products(spark, table), "asin", "main_cat") == [*(odd | {"A": "y" * 300}).items()]
+
+
+def test_a_large_gzip_among_many_small_files_is_parsed_by_all_cores(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    json_file(tmp_path / "large.json.gz", *(review(str(number)) for number in range(5_000)))
+    for number in range(3 * cores):
+        json_file(tmp_path / f"{number}.json.gz", "{}")
+    dump = read_lines(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    assert len(dump) == 5_000 + 3 * cores
+    assert len({row.task for row in dump if row.line != "{}"}) == cores
+
+
 def test_one_gzip_file_is_parsed_by_all_cores(spark, tmp_path):
     (tmp_path / "dump.json.gz").write_bytes(gzip.compress(b"{}\r\n" * 100))
     dump = read_lines(spark, str(tmp_path / "dump.json.gz"))
