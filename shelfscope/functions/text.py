@@ -33,24 +33,23 @@ def contains_any(text: Column, terms: Iterable[str]) -> Column:
     return F.coalesce(found, F.lit(False))
 
 
-def summed_weight(word_list: Column, weights: Mapping[str, int]) -> Column:
-    """The sum of the weights of all word occurrences; unlisted words count 0.
+def summed_weight(word_list: str, weights: Mapping[str, int]) -> Column:
+    """The sum of the weights of all `words` in the column `word_list`; unlisted words count 0.
 
-    Spark searches a map literal entry by entry but turns `isin` into a hash set, so the words
-    are tested as one set per weight.
+    Spark searches a map literal entry by entry but turns IN into a hash set, so the words are
+    tested as one set per weight. As SQL text, the sets reach Spark in one call. Only runs of
+    letters can be words, so nothing needs escaping.
     """
     by_weight = defaultdict(list)
     for word, weight in sorted(weights.items()):
-        by_weight[weight].append(word)
-
-    def weight_of(word: Column) -> Column:
-        choice = F.when(~word.isin(sorted(weights)), 0)
-        for weight, listed in by_weight.items():
-            choice = choice.when(word.isin(listed), weight)
-        return choice
-
-    zero = F.lit(0).cast("bigint")
-    return F.aggregate(word_list, zero, lambda total, word: total + weight_of(word))
+        if word.isalpha():
+            by_weight[weight].append(f"'{word}'")
+    if not by_weight:
+        return F.lit(0).cast("bigint")
+    sets = {weight: ", ".join(listed) for weight, listed in by_weight.items()}
+    cases = " ".join(f"WHEN word IN ({listed}) THEN {weight:d}L" for weight, listed in sets.items())
+    weight_of_word = f"CASE WHEN word NOT IN ({', '.join(sets.values())}) THEN 0L {cases} END"
+    return F.expr(f"aggregate({word_list}, 0L, (total, word) -> total + {weight_of_word})")
 
 
 def sentiment_label(score: Column) -> Column:

@@ -26,9 +26,8 @@ def with_sentiment(df: DataFrame, lexicon: DataFrame, text: str = "reviewText")
     weights = conform(lexicon, LEXICON, "lexicon").select(*LEXICON.names).dropna()
     listed = weights.limit(MAX_INLINE_WORDS + 1).collect()
     if len(listed) <= MAX_INLINE_WORDS:
-        scored = df.withColumn("score", summed_weight(words(F.col(text)), dict(listed)))
-    elif df.isStreaming:
-        raise ValueError(f"a stream can be scored with at most {MAX_INLINE_WORDS} lexicon words")
+        split = df.withColumn("_words", words(F.col(text)))
+        scored = split.withColumn("score", summed_weight("_words", dict(listed))).drop("_words")
     else:
         scored = _with_joined_score(df, weights, text)
     return scored.withColumn("sentiment", sentiment_label(F.col("score")))
@@ -39,7 +38,7 @@ def _with_joined_score(df: DataFrame, weights: DataFrame, text: str) -> DataFram
     texts = keyed.select("_digest", text).distinct()
     occurrences = texts.select("_digest", F.explode(words(F.col(text))).alias("word"))
     scores = (
-        balanced_join(occurrences, weights, ["word"])
+        balanced_join(occurrences, weights, ["word"], unique=True)
         .groupBy("_digest")
         .agg(F.sum("weight").alias("score"))
     )

@@ -1,7 +1,7 @@
 """Joins and row expansions that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution splits a skewed join only in some plan shapes and never in a stateful stream,
-so hot keys are salted here. Salting decides where rows meet and never changes the result.
+Adaptive execution splits a skewed join only in some plan shapes, so hot keys are salted here.
+Salting decides where rows meet and never changes the result.
 A table is broadcast only after its size has been checked.
 """
 
@@ -27,7 +27,6 @@ _KEYS_PER_WORD = 32
 
 _PROBED_ROWS_PER_SALT = 20
 _PAIRED_ROWS_PER_SALT = 1_000
-_STREAM_SALTS = 16
 _NUMBERS_PER_CHUNK = 1_000
 _BUSY_TASK_BYTES = 256 * 1024
 
@@ -36,24 +35,25 @@ _STABLE_TYPES = ("string", "int", "bigint", "date")
 
 
 def lookup_join(
-    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", unique: bool = False
 ) -> DataFrame:
     """`balanced_join` for a filtered or grouped `table`, which may be smaller than it looks."""
-    return balanced_join(facts, sized(table), on, how)
+    return balanced_join(facts, sized(table), on, how, unique)
 
 
 def balanced_join(
-    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", unique: bool = False
 ) -> DataFrame:
     """Join many `facts` with a smaller `table`: `inner`, `left`, `left_semi` or `left_anti`.
 
     A table that fits is broadcast, so the facts are never shuffled. Beyond the threshold both
     sides are shuffled, with the hot keys of the facts split, and in an inner join those of both.
     Finding them reads the facts once more, so facts that are costly to compute should be `sized`.
+    A table that is declared `unique` by its key is not searched for hot keys.
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(on), how)
-    if how != "inner":
+    if unique or how != "inner":
         return SaltedFacts(facts, on).join(table, how)
     facts, table, tile = _tiled(facts, table, on)
     return facts.join(table.hint("merge"), [*on, *tile]).drop(*tile)
@@ -149,21 +149,18 @@ class SaltedFacts:
 class HotKeys:
     """The keys with too many rows for one task, and how many salts each needs; false without any.
 
-    The numbers of rows are estimated from a thin probe of the key columns. A stream cannot be
-    probed, so all of its keys get a few salts.
+    The numbers of rows are estimated from a thin probe of the key columns.
     """
 
     def __init__(self, df: DataFrame, on: Sequence[str], rows_per_salt: int | None = None):
         spark = df.sparkSession
         setting = int(spark.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
         self._fingerprint = _fingerprint(df, on)
-        self._is_stream, self._salts = df.isStreaming, None
-        if not self._is_stream:
-            found = self._probe(df, min(setting, rows_per_salt or setting)).toArrow()
-            self._salts = spark.createDataFrame(found) if found.num_rows else None
+        found = self._probe(df, min(setting, rows_per_salt or setting)).toArrow()
+        self._salts = spark.createDataFrame(found) if found.num_rows else None
 
     def __bool__(self) -> bool:
-        return self._is_stream or self._salts is not None
+        return self._salts is not None
 
     def deal(self, df: DataFrame, name: str) -> DataFrame:
         """Give each row one of its key's salts."""
@@ -189,8 +186,6 @@ class HotKeys:
         )
 
     def _with_salts(self, df: DataFrame) -> DataFrame:
-        if self._is_stream:
-            return df.withColumn("_salts", F.lit(_STREAM_SALTS))
         marked = df.join(F.broadcast(self._salts), self._fingerprint == F.col("_hot_key"), "left")
         return marked.drop("_hot_key").fillna(1, subset="_salts")
 

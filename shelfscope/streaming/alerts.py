@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfscope.functions.numbers import total_if
+from shelfscope.functions.reviews import week_start
 from shelfscope.operators.cleaning import dated_fields
 from shelfscope.operators.families import weighted_family_reviews
 from shelfscope.operators.sentiment import with_sentiment
 from shelfscope.schemas import RAW_REVIEW, part_of
-from shelfscope.sources.steps import StepStore
-from shelfscope.streaming.sinks import snapshot_per_batch
+from shelfscope.sources.sizes import sized
+from shelfscope.sources.steps import Step, StepStore
+from shelfscope.streaming.sinks import step_per_batch
 
 FIELDS = part_of(RAW_REVIEW, "asin", "reviewTime", "reviewText")
 
-# Windows are counted from 1 January 1970, a Thursday.
-_TO_MONDAY = "4 days"
+_WINDOW_WEEKS = 4
 
 
 def sentiment_alerts(
@@ -28,25 +29,33 @@ def sentiment_alerts(
 ) -> DataStreamWriter:
     """Keep a sliding window per family and Monday, and flag those with many negative reviews.
 
-    There is no watermark, so a review of any age counts in the four windows that cover its date.
-    The state stays small: one row per family and week.
+    Each batch is scored like a table, with a lexicon of any size, and its counts are added to the
+    stored ones: one row per family and week. A review of any age counts in its four windows.
     """
-    texts = dated_fields(raw_reviews, FIELDS)
-    matched = weighted_family_reviews(texts, members, "reviewTime", "reviewText")
-    window = F.window(F.col("reviewTime").cast("timestamp_ntz"), "4 weeks", "1 week", _TO_MONDAY)
+    members = sized(members)
     reviews, negative, copies = F.col("reviews"), F.col("negative"), F.col("copies")
     alert = (reviews >= min_reviews) & (negative * 100 >= reviews * min_negative_percent)
-    windows = (
-        with_sentiment(matched, lexicon)
-        .groupBy("family", window)
-        .agg(
-            F.sum(copies).alias("reviews"),
-            total_if(F.col("sentiment") == "negative", copies).alias("negative"),
+    mondays = F.array(*(F.date_sub("monday", 7 * week) for week in range(_WINDOW_WEEKS)))
+
+    def advance(batch: DataFrame, steps: StepStore, step: Step) -> None:
+        matched = weighted_family_reviews(batch, members, "reviewTime", "reviewText")
+        counts = (
+            with_sentiment(matched, lexicon)
+            .groupBy("family", week_start(F.col("reviewTime")).alias("monday"))
+            .agg(
+                F.sum(copies).alias("reviews"),
+                total_if(F.col("sentiment") == "negative", copies).alias("negative"),
+            )
+            .select("family", F.explode(mondays).alias("window_start"), reviews, negative)
         )
-        .withColumns({"window_start": F.to_date("window.start"), "alert": alert})
-        .select("family", "window_start", "reviews", "negative", "alert")
-    )
-    return snapshot_per_batch(windows, store, "windows")
+        if not step.is_first:
+            counts = counts.unionByName(steps.snapshot("windows").drop("alert"))
+        windows = counts.groupBy("family", "window_start").agg(
+            F.sum(reviews).alias("reviews"), F.sum(negative).alias("negative")
+        )
+        step.write_snapshot("windows", windows.withColumn("alert", alert))
+
+    return step_per_batch(dated_fields(raw_reviews, FIELDS), store, advance)
 
 
 def read_sentiment_alerts(spark: SparkSession, store: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """Sentiment from a lexicon. The review texts are made up for the tests."""
 
+import itertools
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +32,15 @@ def test_scores_with_an_inlined_and_a_joined_lexicon(spark, lexicon, monkeypatch
     assert rows(with_sentiment(texts, lexicon)) == in_order(expected)
 
 
+def test_the_largest_inlined_lexicon_is_planned_quickly(spark):
+    listed = ["".join(letters) for letters in itertools.product("abcdefghij", repeat=4)]
+    lexicon = table(spark, LEXICON, [(word, 1) for word in ["it's", *listed[1:]]])
+    started = time.monotonic()
+    scored = with_sentiment(dated(spark, review(reviewText="abcd it's jjjj")), lexicon)
+    assert time.monotonic() - started < 10
+    assert rows(scored, "score") == [(2,)]
+
+
 def test_an_empty_lexicon_leaves_everything_neutral(spark):
     scored = with_sentiment(dated(spark, review(reviewText="great")), table(spark, LEXICON, []))
     assert rows(scored, "score", "sentiment") == [(0, "neutral")]
