@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.jobs.concurrency import run_together
 from shelfscope.operators import reports
-from shelfscope.operators.purchases import purchases_by_reviewer, roll_up
+from shelfscope.operators.purchases import purchases_by_product, purchases_by_reviewer, roll_up
 from shelfscope.schemas import BRAND, MONTH
 from shelfscope.sources.files import Location, child
 from shelfscope.sources.report_files import write_report
@@ -65,14 +65,14 @@ def publish_reports(
 
 
 def all_reports(reviews: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
-    """The nine reports by name, from one join and three narrow scans of the reviews."""
-    purchases, totals = _materialize_together(
-        purchases_by_reviewer(reviews, products, *BRAND, *MONTH, "overall").drop("asin"),
+    """The nine reports by name, from three aggregates of the reviews and a look-up of names."""
+    by_product, by_reviewer = (*BRAND, *MONTH, "overall"), ("reviewerID", *BRAND)
+    sales, purchases, totals = _materialize_together(
+        roll_up(purchases_by_product(reviews, products, *by_product), *by_product),
+        roll_up(purchases_by_reviewer(reviews, products, *by_reviewer), *by_reviewer),
         reports.reviewer_totals(reviews),
     )
-    months, stars, *rankings = _materialize_together(
-        roll_up(purchases, "main_cat", *MONTH),
-        roll_up(purchases, *BRAND, "overall"),
+    rankings = _materialize_together(
         reports.active_reviewers(totals),
         reports.helpful_reviewers(totals),
         reports.loyal_reviewers(purchases),
@@ -83,11 +83,11 @@ def all_reports(reviews: DataFrame, products: DataFrame) -> dict[str, DataFrame]
     activity = reports.activity_of(winners, reviews)
     most_active = reports.reviews_by(active, activity, *MONTH, "count")
     return {
-        "category_count": reports.category_counts(months),
-        "sales_per_category_year_month": reports.category_sales(months),
-        "top_5_brands_per_category": reports.top_brands(stars),
-        "top_5_brand_with_5_4_rating": reports.top_rated_brands(stars, "high"),
-        "top_5_brand_with_1_2_3_rating": reports.top_rated_brands(stars, "low"),
+        "category_count": reports.category_counts(sales),
+        "sales_per_category_year_month": reports.category_sales(sales),
+        "top_5_brands_per_category": reports.top_brands(sales),
+        "top_5_brand_with_5_4_rating": reports.top_rated_brands(sales, "high"),
+        "top_5_brand_with_1_2_3_rating": reports.top_rated_brands(sales, "low"),
         "top_5_reviewers_trend": reports.monthly_trend(most_active),
         "top_10_helpful_reviewers": reports.with_names(helpful, activity),
         "top_5_loyal_reviewers_by_category": reports.with_names(loyal, activity),

@@ -1,6 +1,9 @@
 """Totals and trends per category."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.numbers import as_double, exact_sum, total_if, weighted_mean
@@ -41,19 +44,41 @@ def verified_metrics(reviews: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def dashboard_totals(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Totals for every filter on category, brand and year; null stands for all values."""
+    """Totals for every filter on category, brand and year; null stands for all values.
+
+    Rows are copied to their eight filters only after the shuffles that are as large as the reviews.
+    """
+    cell = (*BRAND, "reviewYear")
+    stars = roll_up(purchases_by_product(reviews, products, *cell, "overall"), *cell, "overall")
+    sums = stars.select(_with_wildcards(cell), "overall", "count", "sales")
+    # A reviewer has at most the catalog's brands times the years, and all of them in one task.
+    audiences = (
+        purchases_by_reviewer(reviews.dropna(subset="reviewerID"), products, *cell)
+        .groupBy("reviewerID")
+        .agg(F.inline(F.collect_set(F.struct(*cell))))
+        .select("reviewerID", _with_wildcards(cell))
+        .distinct()
+        .groupBy(*cell)
+        .agg(F.count("*").alias("reviewers"))
+    )
     return (
-        purchases_by_reviewer(reviews, products, *BRAND, "reviewYear", "overall")
-        .cube(*BRAND, "reviewYear")
+        sums.unionByName(audiences, allowMissingColumns=True)
+        .groupBy(*cell)
         .agg(
             F.sum("count").alias("reviews"),
-            F.count_distinct("reviewerID").alias("reviewers"),
+            F.coalesce(F.sum("reviewers"), F.lit(0)).alias("reviewers"),
             as_double(exact_sum(F.col("sales"))).alias("sales"),
             weighted_mean(rating(F.col("overall")), F.col("count")).alias("avg_rating"),
         )
     )
 
 
+def _with_wildcards(columns: Sequence[str]) -> Column:
+    """Generator: the `columns` once for each choice of which of them are null."""
+    choices = product(*((F.col(name), F.lit(None).alias(name)) for name in columns))
+    return F.inline(F.array(*(F.struct(*choice) for choice in choices)))
+
+
 def category_growth(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's gap-free monthly series with twelve-month totals and year-over-year growth.
 

@@ -33,7 +33,7 @@ def page_rank(
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     shares = links.groupBy("source").agg((damping / F.count("*")).alias("share"))
-    weighted = materialize(lookup_join(links, shares, ["source"]))
+    weighted = materialize(lookup_join(links, shares, ["source"], unique=True))
     outgoing = _by_start(weighted, "source")
     score, change = 1 + F.coalesce("received", F.lit(0.0)), F.col("change")
     receiver, share = F.col("target").alias("source"), F.col("share")
@@ -65,7 +65,8 @@ def shortest_paths(starts: DataFrame, links: DataFrame) -> DataFrame:
     """For each node that the `starts` reach: the fewest `hops`, and the least such `origin`.
 
     A breadth-first search, which takes one step per hop of the longest path. Links into the nodes
-    already reached are pruned, so a long thin tail works on little data.
+    already reached are pruned. Those nodes can then never be found again and are set aside, so a
+    long thin tail works on little data, however much was reached before it.
     """
     node, hops, is_stay = F.col("node"), F.col("hops"), F.col("cost") == 0
     # A free link from every node to itself carries what a step has found into the next step.
@@ -80,22 +81,23 @@ def shortest_paths(starts: DataFrame, links: DataFrame) -> DataFrame:
     )
     progress = F.struct(F.max(hops), F.count("*"))
 
-    reached = starts.select(node, F.lit(0).alias("hops"), node.alias("origin"))
-    depth = pruned = 0
+    settled, recent = [], starts.select(node, F.lit(0).alias("hops"), node.alias("origin"))
+    found, depth = recent, 0
     while True:
-        found = reached.where(hops == depth)
         for _ in range(_STEPS_PER_PASS):
             routes = outgoing.join(found.hint("shuffle_hash")).where(is_stay | (hops == depth))
             found, depth = routes.groupBy(arrival).agg(*best_route), depth + 1
-        reached = reached.union(found.join(reached, "node", "left_anti"))
-        reached, (deepest, size) = materialize_measured(reached, progress)
+        recent = recent.union(found.join(recent, "node", "left_anti"))
+        recent, (deepest, size) = materialize_measured(recent, progress)
         if deepest != depth:
-            return reached
-        if size - pruned >= moves_left * _PRUNE_FROM_SHARE:
-            closed = reached.select(node.alias("target"))
+            return reduce(DataFrame.union, settled, recent)
+        found = recent.where(hops == depth)
+        if size >= moves_left * _PRUNE_FROM_SHARE:
+            closed = recent.select(node.alias("target"))
             onward = balanced_join(moves, closed, ["target"], "left_anti")
             moves, moves_left = materialize_measured(onward, F.count("*"))
-            outgoing, pruned = _by_start(moves, "node"), size
+            settled.append(recent)
+            outgoing, recent = _by_start(moves, "node"), recent.limit(0)
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -117,7 +119,7 @@ def contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """One pass: the `component` that each linked `node` merges into, and the links between those."""
     merged = materialize(_first_neighbors(edges, seed))
     for end in _ENDS:
-        renamed = balanced_join(edges, merged.toDF(end, "component"), [end])
+        renamed = balanced_join(edges, merged.toDF(end, "component"), [end], unique=True)
         edges = renamed.drop(end).withColumnRenamed("component", end)
     undirected = edges.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS)
     return merged, materialize(undirected.where(F.col("source") != F.col("target")).distinct())

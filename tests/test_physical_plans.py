@@ -3,15 +3,17 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 
+from shelfscope.jobs.reports import all_reports
 from shelfscope.operators.brand_extracts import brand_reviews
 from shelfscope.operators.cleaning import in_years
 from shelfscope.operators.families import device_members, family_reviews
+from shelfscope.operators.graphs import shortest_paths
 from shelfscope.plans import audience, cleaning, market, opinions, reports
 from shelfscope.plans.catalog import public_functions
 from shelfscope.sources.tables import read_products, read_reviews
-from tests.support import plan_of
+from tests.support import catalog, dated, plan_of, product, review, table
 
 QUERIES = {
     name: query
@@ -20,19 +22,44 @@ QUERIES = {
 }
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_step_uses_a_cross_join_or_python(spark, odd_data, monkeypatch, name):
-    plans, write = [], DataFrameWriter.parquet
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """Every table that is written as Parquet."""
+    tables, write = [], DataFrameWriter.parquet
 
     def recording(writer, *arguments, **options):
-        plans.append(plan_of(writer._df))
+        tables.append(writer._df)
         write(writer, *arguments, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    plans.append(plan_of(QUERIES[name](spark, odd_data)))
+    return tables
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_step_uses_a_cross_join_or_python(spark, odd_data, written, name):
+    plans = map(plan_of, [QUERIES[name](spark, odd_data), *written])
     assert not re.search("CartesianProduct|NestedLoop|Python|InPandas", "\n".join(plans))
 
 
+def test_the_report_suite_stores_only_aggregates(spark, written):
+    all_reports(dated(spark, *[review()] * 100), catalog(spark, product()))
+    assert written and {stored.count() for stored in written} == {1}
+
+
+def test_dashboard_rows_are_copied_only_after_the_shuffle_by_reviewer(spark, sample_data):
+    plan = plan_of(market.dashboard_totals(spark, sample_data))
+    assert "Expand" not in plan
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*reviewerID", plan)) == 1
+    assert re.search(r"Exchange hashpartitioning\(reviewerID#\d+, \d+\)", plan)
+
+
+def test_a_long_chain_does_not_rewrite_the_nodes_before_it(spark, written):
+    links = [(0, leaf) for leaf in range(1_000, 3_000)] + [(step, step + 1) for step in range(30)]
+    starts = table(spark, "node int", [(0,)])
+    assert shortest_paths(starts, table(spark, "source int, target int", links)).count() == 2_031
+    assert sum(stored.count() for stored in written if "hops" in stored.columns) == 2_031
+
+
 @pytest.mark.parametrize("name", public_functions(reports))
 def test_reports_never_read_the_review_texts(spark, sample_data, name):
     assert "reviewText" not in plan_of(QUERIES[name](spark, sample_data))
