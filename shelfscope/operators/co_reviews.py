@@ -2,9 +2,13 @@
 
 A reviewer links two products by reviewing both within a window, and a pair needs two such
 reviewers. Listing an account's links takes work quadratic in its reviews per window, which a bot
-makes unaffordable. The busiest accounts therefore never list theirs. They are only checked against
-pairs that could reach two reviewers: those that an ordinary account links, and those that two busy
-accounts have in common. The counts stay exact.
+makes unaffordable. Three steps avoid that work, and the counts stay exact:
+
+- Products with a single reviewer are left out.
+- Products with the very same reviewers and days are twins, and one of them stands for all.
+- A busy account does not list its links. It is only checked against pairs that could reach two
+  reviewers: those that an ordinary account links, and those that two busy accounts have in common.
+  Any number of accounts may be busy, but only those for which that is the cheaper way.
 """
 
 from collections.abc import Sequence
@@ -12,17 +16,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.operators.ranking import best_first, top_k, top_n_per_group
-from shelfscope.operators.skew import lookup_join, pair_join
+from shelfscope.operators.ranking import best_first, top_n_per_group
+from shelfscope.operators.skew import balanced_join, lookup_join, pair_join
 from shelfscope.schemas import REVIEW_KEY
 from shelfscope.sources.scratch import materialize
 
-# An account is busy above this many reviews in one span. Busy accounts are compared with each
-# other, so only the busiest few are set apart; the others list their links over many tasks.
+# Up to this many reviews in one span, an account always lists its links.
 BUSY_REVIEWS_PER_SPAN = 300
-MAX_BUSY_ACCOUNTS = 16
 
 _PAIR = ("asin", "other_asin")
+_WITNESSED = ("reviewerID", "witness", "witness_span")
 
 
 def co_reviewed_products(reviews: DataFrame, n: int = 5, within_days: int = 30) -> DataFrame:
@@ -32,19 +35,57 @@ def co_reviewed_products(reviews: DataFrame, n: int = 5, within_days: int = 30)
         .select("reviewerID", "asin", F.unix_date("reviewTime").alias("day"))
         .distinct()
     )
-    busy = _busy_accounts(events, within_days)
-    is_busy = F.col("reviewerID").isin(busy)
-    links = _close_pairs(events.where(~is_busy), ["reviewerID"], within_days)
-    pairs = links.groupBy(*_PAIR).agg(F.count("*").alias("reviewers"))
-    if busy:
-        pairs = _add_busy_links(pairs, events.where(is_busy), within_days)
+    twins = materialize(_twins(events))
+    eldest = twins.where(F.col("asin") == F.col("twin"))
+    events = materialize(balanced_join(events, eldest.select("asin"), ["asin"], "left_semi"))
 
     reverse = F.struct(F.col("other_asin").alias("asin"), F.col("asin").alias("other_asin"))
-    partners = pairs.where(F.col("reviewers") >= 2).select(
-        F.inline(F.array(F.struct(*_PAIR), reverse)), "reviewers"
+    pairs = (
+        _linked_pairs(events, within_days)
+        .where(F.col("reviewers") >= 2)
+        .select(F.inline(F.array(F.struct(*_PAIR), reverse)), "reviewers")
+        .union(eldest.select("asin", "asin", "reviewers"))
+    )
+    return _best_among_twins(pairs, twins, n).select("asin", "place", "other_asin", "reviewers")
+
+
+def _twins(events: DataFrame) -> DataFrame:
+    """Each product with two `reviewers` or more as a `twin` of the least `asin` with its events."""
+    digest = [F.bit_xor(F.xxhash64(F.lit(half), "reviewerID", "day")) for half in range(2)]
+    products = materialize(
+        events.groupBy("asin")
+        .agg(F.count_distinct("reviewerID").alias("reviewers"), F.array(*digest).alias("digest"))
+        .where(F.col("reviewers") >= 2)
+        .withColumnRenamed("asin", "twin")
     )
-    top = top_n_per_group(partners, ["asin"], best_first("reviewers", "other_asin"), n)
-    return top.select("asin", "place", "other_asin", "reviewers")
+    eldest = products.groupBy("digest").agg(F.min("twin").alias("asin"))
+    return lookup_join(products, eldest, ["digest"], unique=True).drop("digest")
+
+
+def _best_among_twins(pairs: DataFrame, twins: DataFrame, n: int) -> DataFrame:
+    """Spell the twins out again. Until a product drops itself from its list, one more is kept."""
+
+    def best(partners: DataFrame, places: int) -> DataFrame:
+        ranked = partners.select(*_PAIR, "reviewers")
+        return top_n_per_group(ranked, ["asin"], best_first("reviewers", "other_asin"), places)
+
+    names = twins.select("asin", "twin")
+    firsts = top_n_per_group(names, ["asin"], [F.asc("twin")], n + 1).select("asin", "twin")
+    leaders = materialize(best(pairs, n + 1))
+    named = lookup_join(leaders, firsts.toDF("other_asin", "twin"), ["other_asin"])
+    lists = lookup_join(names, best(named.withColumn("other_asin", F.col("twin")), n + 1), ["asin"])
+    return best(lists.withColumn("asin", F.col("twin")).where("asin != other_asin"), n)
+
+
+def _linked_pairs(events: DataFrame, within_days: int) -> DataFrame:
+    """Pairs of asins, lower first, with their `reviewers`; among them all that have two or more."""
+    busy = _busy_accounts(events, within_days)
+    ordinary = balanced_join(events, busy, ["reviewerID"], "left_anti")
+    links = _close_pairs(ordinary, ["reviewerID"], within_days)
+    pairs = links.groupBy(*_PAIR).agg(F.count("*").alias("reviewers"))
+    if busy.isEmpty():
+        return pairs
+    return _add_busy_links(pairs, _events_of(busy, events), within_days)
 
 
 def _span(within_days: int) -> Column:
@@ -56,15 +97,41 @@ def _span_and_previous(within_days: int) -> Column:
     return F.explode(F.array(_span(within_days), _span(within_days) - 1))
 
 
-def _busy_accounts(events: DataFrame, within_days: int) -> list[str]:
+def _events_of(accounts: DataFrame, events: DataFrame) -> DataFrame:
+    return materialize(balanced_join(events, accounts, ["reviewerID"], "left_semi"))
+
+
+def _busy_accounts(events: DataFrame, within_days: int) -> DataFrame:
+    """The crowded accounts whose `work` of listing exceeds that of meeting the other ones."""
+    squares = F.sum(F.pow("count", 2))
     crowded = events.groupBy("reviewerID", _span(within_days)).count()
-    work = (
-        crowded.where(F.col("count") > BUSY_REVIEWS_PER_SPAN)
-        .groupBy("reviewerID")
-        .agg(F.sum(F.pow("count", 2)).alias("work"))
+    crowded = crowded.where(F.col("count") > BUSY_REVIEWS_PER_SPAN)
+    busy = materialize(crowded.groupBy("reviewerID").agg(squares.alias("work")))
+    if busy.isEmpty():
+        return busy
+
+    def still_busy(counts: DataFrame, other_work: Column) -> DataFrame:
+        other = counts.groupBy("reviewerID").agg(other_work.alias("other"))
+        compared = busy.join(other, "reviewerID", "left")
+        return materialize(compared.where(F.zeroifnull("other") < F.col("work")).drop("other"))
+
+    # First the cost of finding what they have in common, then that of pairing it.
+    theirs = _events_of(busy, events)
+    audiences = lookup_join(theirs, theirs.groupBy("asin").count(), ["asin"], unique=True)
+    busy = still_busy(audiences, F.sum("count"))
+    in_common = _in_common(_events_of(busy, events), within_days)
+    return still_busy(in_common.groupBy(*_WITNESSED, _span(within_days)).count(), squares)
+
+
+def _in_common(busy_events: DataFrame, within_days: int) -> DataFrame:
+    """Each event with every later account, its `witness`, that reviewed the same product."""
+    witnesses = busy_events.select(
+        "asin",
+        F.col("reviewerID").alias("witness"),
+        _span_and_previous(within_days).alias("witness_span"),
     )
-    busiest = top_k(work, best_first("work", "reviewerID"), MAX_BUSY_ACCOUNTS)
-    return [row.reviewerID for row in busiest.collect()]
+    met = pair_join(busy_events, witnesses.distinct(), ["asin"])
+    return met.where(F.col("reviewerID") < F.col("witness"))
 
 
 def _close_pairs(events: DataFrame, owner: Sequence[str], within_days: int) -> DataFrame:
@@ -87,13 +154,8 @@ def _close_pairs(events: DataFrame, owner: Sequence[str], within_days: int) -> D
 
 def _add_busy_links(pairs: DataFrame, busy_events: DataFrame, within_days: int) -> DataFrame:
     """Add the links of the busy accounts to every pair that can reach two reviewers."""
-    witnesses = busy_events.select(
-        "asin",
-        F.col("reviewerID").alias("witness"),
-        _span_and_previous(within_days).alias("witness_span"),
-    ).distinct()
-    in_common = busy_events.join(witnesses, "asin").where(F.col("reviewerID") < F.col("witness"))
-    between_busy = _close_pairs(in_common, ["reviewerID", "witness", "witness_span"], within_days)
+    in_common = materialize(_in_common(busy_events, within_days))
+    between_busy = _close_pairs(in_common, _WITNESSED, within_days)
     candidates = materialize(
         pairs.unionByName(between_busy.select(*_PAIR, F.lit(0).alias("reviewers")))
         .groupBy(*_PAIR)

@@ -1,9 +1,10 @@
 """Accounts that review nearly the same products: an exact Jaccard similarity join.
 
 With all products ordered from rare to popular, two similar sets must share a product among the
-first few of each (prefix filtering: Bayardo, Ma and Srikant, 2007). Accounts therefore meet only on
-their rarer products, and a bestseller's audience is never paired up. Set sizes and a bit signature
-(Sandes, Teodoro and Melo, 2020) rule out most meetings at once. The rest are counted exactly.
+first few of each (prefix filtering: Bayardo, Ma and Srikant, 2007), and two products among one more.
+Accounts therefore meet only on their rarer products. The many small accounts, which may hold nothing
+but bestsellers, meet only on pairs of products. Set sizes and a bit signature (Sandes, Teodoro and
+Melo, 2020) rule out most meetings at once. The rest are counted exactly.
 """
 
 from fractions import Fraction
@@ -19,6 +20,8 @@ from shelfscope.sources.scratch import materialize
 _SIGNATURE = ("bits_0", "bits_1", "bits_2", "bits_3")
 _POPULARITY_STEPS_PER_DOUBLING = 4
 _TIERS_PER_STEP = 32
+# Up to this size a set lists the pairs in its prefix, at most about five per product.
+_SMALL_SET = 32
 
 
 def similar_reviewers(
@@ -29,9 +32,12 @@ def similar_reviewers(
         raise ValueError("the threshold must be above 0 and at most 1")
     bar = Fraction(str(threshold))
     pairs = materialize(reviews.select(*REVIEW_KEY).dropna().distinct())
-    holdings = materialize(lookup_join(pairs, _popularity_tiers(pairs), ["asin"]))
+    holdings = materialize(lookup_join(pairs, _popularity_tiers(pairs), ["asin"], unique=True))
     profiles = materialize(_profiles(holdings, bar, min_products))
-    candidates = materialize(_candidates(balanced_join(holdings, profiles, ["reviewerID"]), bar))
+    profiled = balanced_join(holdings, profiles, ["reviewerID"], unique=True)
+    # If one shared product can be enough, no set can meet on pairs.
+    small_set = _SMALL_SET if bar * min_products > 1 else 0
+    candidates = materialize(_candidates(_meeting_points(profiled, bar, small_set), bar))
 
     smaller_sets = pairs.withColumnRenamed("reviewerID", "other")
     larger_sets = selective_join(pairs, candidates, ["reviewerID"], "left_semi")
@@ -67,7 +73,7 @@ def _popularity_tiers(pairs: DataFrame) -> DataFrame:
 
 
 def _profiles(holdings: DataFrame, bar: Fraction, min_products: int) -> DataFrame:
-    """Per account its size, its signature and the tiers at which its two prefixes end.
+    """Per account its size, its signature and the tiers at which its prefixes end.
 
     As the smaller of a pair a set must share more of itself, so a shorter prefix will do.
     """
@@ -87,26 +93,55 @@ def _profiles(holdings: DataFrame, bar: Fraction, min_products: int) -> DataFram
     )
     size = F.col("size")
 
-    def last_tier(other_size: Column) -> Column:
-        has_room = F.col("from_here_on") >= _needed_overlap(bar, size, other_size)
-        return F.max(F.when(has_room, F.col("tier")))
+    def last_tiers(other_size: Column) -> Column:
+        """The last in which the first shared product can lie, and that for the second."""
+        room = F.col("from_here_on") - _needed_overlap(bar, size, other_size)
+        return F.array(*(F.max(F.when(room >= -earlier, F.col("tier"))) for earlier in (0, 1)))
 
     return (
         counted.where(size >= min_products)
         .groupBy("reviewerID", "size")
         .agg(
-            last_tier(F.greatest(_at_least(bar, size), F.lit(min_products))).alias("long_prefix"),
-            last_tier(size).alias("short_prefix"),
+            last_tiers(F.greatest(_at_least(bar, size), F.lit(min_products))).alias("long_prefix"),
+            last_tiers(size).alias("short_prefix"),
             *(F.bit_xor(name).alias(name) for name in _SIGNATURE),
         )
     )
 
 
-def _candidates(profiled: DataFrame, bar: Fraction) -> DataFrame:
+def _meeting_points(profiled: DataFrame, bar: Fraction, small_set: int) -> DataFrame:
+    """Where each account waits `as_larger` or `as_smaller` of a pair: a product, or two of them.
+
+    The size of the larger set decides which of the two kinds a pair meets at.
+    """
+    size, tier = F.col("size"), F.col("tier")
+    account = ["reviewerID", "size", *_SIGNATURE]
+
+    def waiting(rows: DataFrame, products: int, may_be_larger: Column) -> DataFrame:
+        as_larger = may_be_larger & (tier <= F.element_at("long_prefix", products))
+        as_smaller = tier <= F.element_at("short_prefix", products)
+        roles = as_larger.alias("as_larger"), as_smaller.alias("as_smaller")
+        return rows.where(as_larger | as_smaller).select("point", *account, *roles)
+
+    prefixes = materialize(profiled.where(tier <= F.element_at("long_prefix", 2)))
+    singles = prefixes.where(size >= _at_least(bar, F.lit(small_set + 1)))
+    doubles = (
+        prefixes.where(size <= small_set)
+        .groupBy(*account, "long_prefix", "short_prefix")
+        .agg(F.sort_array(F.collect_list(F.struct(tier, "asin"))).alias("held"))
+        .select("*", F.posexplode("held").alias("place", "second"))
+        .select("*", "second.tier", F.explode(F.slice("held.asin", 1, "place")).alias("first"))
+        .withColumn("point", F.xxhash64("first", "second.asin"))
+    )
+    at_singles = waiting(singles.withColumn("point", F.xxhash64("asin")), 1, size > small_set)
+    return materialize(at_singles.union(waiting(doubles, 2, F.lit(True))))
+
+
+def _candidates(points: DataFrame, bar: Fraction) -> DataFrame:
     """The pairs of a larger set and a smaller, `other` one that no cheap test rules out."""
-    larger = materialize(profiled.where(F.col("tier") <= F.col("long_prefix")))
-    smaller = larger.where(F.col("tier") <= F.col("short_prefix")).select(
-        "asin",
+    larger = points.where("as_larger")
+    smaller = points.where("as_smaller").select(
+        "point",
         F.col("reviewerID").alias("other"),
         *(F.col(name).alias(f"other_{name}") for name in ("size", *_SIGNATURE)),
     )
@@ -118,7 +153,7 @@ def _candidates(profiled: DataFrame, bar: Fraction) -> DataFrame:
     unshared = sum(map(F.bit_count, differences))
     most_shared = F.least(other_size, F.floor((size + other_size - unshared) / 2))
     return (
-        pair_join(larger, smaller, ["asin"])
+        pair_join(larger, smaller, ["point"])
         .where(is_ordered & (most_shared >= _needed_overlap(bar, size, other_size)))
         .select("reviewerID", "other", "size", "other_size")
         .distinct()

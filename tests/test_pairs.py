@@ -8,7 +8,7 @@ from itertools import combinations, permutations
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscope.operators import co_reviews
+from shelfscope.operators import co_reviews, similarity, skew
 from shelfscope.operators.co_reviews import co_reviewed_products
 from shelfscope.operators.similarity import similar_reviewers
 from tests.support import assert_same_rows, rows, table
@@ -37,14 +37,14 @@ def test_similar_reviewers(spark, threshold, min_products):
     assert_same_rows(found.collect(), expected)
 
 
-@pytest.mark.parametrize(("busy_from", "busy_accounts"), [(10**6, 16), (8, 16), (8, 2), (0, 16)])
-def test_co_reviews_whichever_accounts_count_as_busy(spark, monkeypatch, busy_from, busy_accounts):
+@pytest.mark.parametrize("busy_from", [10**6, 8, 0])
+def test_co_reviews_whichever_accounts_count_as_busy(spark, monkeypatch, busy_from):
     monkeypatch.setattr(co_reviews, "BUSY_REVIEWS_PER_SPAN", busy_from)
-    monkeypatch.setattr(co_reviews, "MAX_BUSY_ACCOUNTS", busy_accounts)
     rng = random.Random(2)
     names = ["bot1"] * 12 + ["bot2"] * 9 + ["bot3"] * 6 + [f"R{number}" for number in range(25)]
     days = [date(1969, 10, 1) + timedelta(number) for number in range(150)]
     events = [(rng.choice(names), f"P{rng.randrange(70)}", rng.choice(days)) for _ in range(350)]
+    events += [(name, twin + asin, day) for name, asin, day in events if asin < "P13" for twin in "AZ"]
     links = {
         (name, asin, other_asin)
         for (name, asin, day), (other_name, other_asin, other_day) in permutations(events, 2)
@@ -59,7 +59,48 @@ def test_co_reviews_whichever_accounts_count_as_busy(spark, monkeypatch, busy_fr
         for asin, listed in partners.items()
         for place, (negated, other_asin) in enumerate(sorted(listed), 1)
     ]
-    assert_same_rows(co_reviewed_products(table(spark, EVENTS, events), n=70).collect(), expected)
+    for n in 2, 100:
+        found = co_reviewed_products(table(spark, EVENTS, events), n)
+        assert_same_rows(found.collect(), [row for row in expected if row[1] <= n])
+
+
+@pytest.fixture
+def joined_pairs(monkeypatch) -> list[int]:
+    """The number of rows of every pair join."""
+    sizes = []
+
+    def counting(*arguments):
+        joined = skew.pair_join(*arguments)
+        sizes.append(joined.count())
+        return joined
+
+    for module in co_reviews, similarity:
+        monkeypatch.setattr(module, "pair_join", counting)
+    return sizes
+
+
+def test_fifty_busy_accounts_are_not_paired_up(spark, joined_pairs):
+    # Every product is reviewed by one bot and by one person, who reviews two products.
+    asin, bot, person = (F.expr(f"string(id div {share})") for share in (1, 1_000, 2))
+    accounts = F.explode(F.array(F.concat(F.lit("bot"), bot), person))
+    reviews = spark.range(50_000).select(accounts, asin, F.lit(date(2018, 1, 1)))
+    assert co_reviewed_products(table(spark, EVENTS, []).union(reviews)).count() == 50_000
+    assert sum(joined_pairs) < 10 * 50_000
+
+
+def test_two_bots_with_the_same_products_are_not_paired_up(spark, joined_pairs):
+    bots = F.explode(F.lit(["bot1", "bot2"]))
+    reviews = spark.range(20_000).select(bots, F.col("id").cast("string"), F.lit(date(2018, 1, 1)))
+    found = co_reviewed_products(table(spark, EVENTS, []).union(reviews), n=2)
+    assert rows(found.where("asin = '1'")) == [("1", 1, "0", 2), ("1", 2, "10", 2)]
+    assert found.count() == 2 * 20_000 and sum(joined_pairs) < 10
+
+
+def test_accounts_with_only_popular_products_rarely_meet(spark, joined_pairs):
+    rng = random.Random(3)
+    records = [(str(n), str(asin), None) for n in range(50_000) for asin in rng.sample(range(200), 5)]
+    assert similar_reviewers(table(spark, EVENTS, records)).count() > 0
+    assert sum(joined_pairs) < 3_000_000
 
 
 def test_a_bot_that_reviews_everything_in_a_day_is_counted_without_being_paired_up(spark):
