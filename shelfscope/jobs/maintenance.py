@@ -24,6 +24,10 @@ class RowCountError(RuntimeError):
     """Rewritten files do not hold as many rows as those they were to replace."""
 
 
+class FileSizeError(OSError):
+    """Compaction kept every row, but could not bring a file near the size aimed for."""
+
+
 def consolidate_reviews(spark: SparkSession, parent: str, target: str) -> None:
     """Merge the review datasets in the subfolders of `parent` into the table `target`.
 
@@ -54,7 +58,8 @@ def compact_reviews(
 ) -> DataFrame:
     """Rewrite the months with too many or too large files into even files of about `target_bytes`.
 
-    Returns each month's `row_count`, `files_before` and `files_after`.
+    Returns each month's `row_count`, `files_before` and `files_after`. Raises `FileSizeError` if a
+    file stays over twice the target, as when a single review is that large.
     """
     reviews = read_for_change(spark, table, REVIEW_TABLE)
     before = after = _file_statistics(reviews)
@@ -65,6 +70,8 @@ def compact_reviews(
         _rewrite(reviews, table, plan)
         reviews = read_for_change(spark, table, REVIEW_TABLE)
         after = _file_statistics(reviews)
+    if (largest := max(after["largest"].to_pylist(), default=0)) > 2 * target_bytes:
+        raise FileSizeError(f"{table} still has a file of {largest} bytes, over twice the target")
     months = after.join(
         before.select([*MONTH, "files"]), list(MONTH), left_suffix="_after", right_suffix="_before"
     )

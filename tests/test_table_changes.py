@@ -7,7 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscope.jobs import maintenance
-from shelfscope.jobs.maintenance import RowCountError, compact_reviews, consolidate_reviews
+from shelfscope.jobs.maintenance import (
+    FileSizeError,
+    RowCountError,
+    compact_reviews,
+    consolidate_reviews,
+)
 from shelfscope.jobs.upsert import upsert_products, upsert_reviews
 from shelfscope.plans.dataset import Dataset
 from shelfscope.schemas import MONTH, REVIEW
@@ -186,3 +191,10 @@ def test_compaction_keeps_the_old_files_if_rows_go_missing(spark, table, monkeyp
     with pytest.raises(RowCountError):
         compact_reviews(spark, str(table))
     assert data_files(table) == before
+
+
+def test_compaction_says_so_if_it_misses_its_size(spark, table):
+    before = rows(read_reviews(spark, str(table)))
+    with pytest.raises(FileSizeError):
+        compact_reviews(spark, str(table), target_bytes=1_000)
+    assert rows(read_reviews(spark, str(table))) == before
