@@ -2,7 +2,8 @@
 
 The report is a sum over pairs of a review and a product, so a delivery changes it by
 (review changes x old products) + (new reviews x product changes). Beside the report the store keeps
-only the few columns needed to work that out; untouched products are never aggregated again.
+only the few columns needed to work that out; untouched products are never aggregated again. They are
+laid out by asin, so that a small delivery reads only the pages that hold its products.
 """
 
 from functools import partial
@@ -17,12 +18,13 @@ from shelfscope.operators.deliveries import (
     VERSION,
     delivered_products,
     delivered_reviews,
+    latest_versions,
     resolve_versions,
     with_version,
 )
 from shelfscope.operators.skew import selective_join
 from shelfscope.schemas import MONTH, PRODUCT_KEY, REVIEW_KEY
-from shelfscope.sources.scratch import scratch_scope
+from shelfscope.sources.scratch import materialize, scratch_scope
 from shelfscope.sources.sizes import sized
 from shelfscope.sources.steps import Step, StepStore, net, weighted
 
@@ -54,15 +56,16 @@ def take_delivery(review_lines: DataFrame, product_lines: DataFrame, store: str)
     """Update the stored report with delivered lines. Lines that it already has change nothing."""
     spark = review_lines.sparkSession
     steps = StepStore(spark, store)
-    reviews, products = steps.ledger("reviews"), steps.ledger("products")
     with scratch_scope(spark), steps.step() as step:
         review_changes, product_changes = run_together(
             spark,
-            partial(_record_changes, step, "reviews", reviews, delivered_reviews(review_lines)),
-            partial(_record_changes, step, "products", products, delivered_products(product_lines)),
+            partial(_record_changes, steps, step, "reviews", delivered_reviews(review_lines)),
+            partial(_record_changes, steps, step, "products", delivered_products(product_lines)),
         )
         month_changes = sized(_review_months(review_changes))
         offer_changes = sized(_summed(_offers(product_changes), "asin", "main_cat"))
+        products = steps.ledger("products", review_changes.select("asin"))
+        reviews = steps.ledger("reviews", product_changes.select("asin"))
         new_reviews = reviews.unionByName(review_changes).select("asin", *MONTH, "weight")
         through_reviews = selective_join(_offers(products), month_changes, ["asin"])
         through_products = selective_join(new_reviews, offer_changes, ["asin"])
@@ -85,12 +88,13 @@ def _narrowed(name: str, rows: DataFrame) -> DataFrame:
 
 
 def _record_rows(step: Step, name: str, rows: DataFrame) -> DataFrame:
-    return step.add_to_ledger(name, weighted(_narrowed(name, rows), 1))
+    return step.add_to_ledger(name, weighted(_narrowed(name, rows), 1), PRODUCT_KEY)
 
 
-def _record_changes(step: Step, name: str, ledger: DataFrame, versions: DataFrame) -> DataFrame:
-    changes = resolve_versions(ledger, _narrowed(name, versions), _KEYS[name])
-    return step.add_to_ledger(name, changes.signed())
+def _record_changes(steps: StepStore, step: Step, name: str, versions: DataFrame) -> DataFrame:
+    latest = materialize(latest_versions(_narrowed(name, versions), _KEYS[name]))
+    changes = resolve_versions(steps.ledger(name, latest.select("asin")), latest, _KEYS[name])
+    return step.add_to_ledger(name, changes.signed(), PRODUCT_KEY)
 
 
 def _review_months(reviews: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from shelfscope.operators.deliveries import (
     VERSION,
     delivered_products,
     delivered_reviews,
+    latest_versions,
     resolve_versions,
     with_version,
 )
@@ -19,7 +20,7 @@ from shelfscope.sources.partitions import (
     read_for_change,
     replace_partitions,
 )
-from shelfscope.sources.scratch import scratch_scope
+from shelfscope.sources.scratch import materialize, scratch_scope
 from shelfscope.sources.steps import weighted
 from shelfscope.sources.tables import PRODUCT_TABLE, REVIEW_TABLE, Layout
 
@@ -43,7 +44,7 @@ def _upsert(versions: DataFrame, table: str, layout: Layout, key: Sequence[str])
     stored = with_version(read_for_change(spark, table, layout))
     with scratch_scope(spark):
         index = weighted(stored.select(*key, *VERSION, *layout.partition_by), 1)
-        changes = resolve_versions(index, versions, key)
+        changes = resolve_versions(index, materialize(latest_versions(versions, key)), key)
         affected = partitions_of(changes.signed(), layout)
         if not affected:
             return

@@ -104,13 +104,12 @@ class Changes(NamedTuple):
         return going.unionByName(weighted(self.winners, 1).select(going.columns))
 
 
-def resolve_versions(stored: DataFrame, versions: DataFrame, key: Sequence[str]) -> Changes:
-    """What `versions` change in the weighted `stored` rows.
+def resolve_versions(stored: DataFrame, latest: DataFrame, key: Sequence[str]) -> Changes:
+    """What the `latest_versions` of a delivery, read twice, change in the weighted `stored` rows.
 
     A version wins only if it is later than what is stored for its key, so versions can be applied
     in any batches, in any order and more than once.
     """
-    latest = materialize(latest_versions(versions, key))
     offered = latest.select(*key, F.struct(*VERSION).alias("offered"))
     challenged = materialize(net(selective_join(stored, offered, key)))
     is_outdated = F.struct(*VERSION) < F.col("offered")

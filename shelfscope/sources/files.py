@@ -119,4 +119,8 @@ class Location:
         try:
             yield stage
         finally:
-            self._fs.delete(stage._path, True)
+            stage.discard()
+
+    def discard(self) -> None:
+        """Remove a folder. Only for those that this very run has made."""
+        self._fs.delete(self._path, True)

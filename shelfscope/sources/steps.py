@@ -3,20 +3,24 @@
 A step is a folder of Parquet tables, committed by one rename, so the tables never disagree.
 A table is either a snapshot, which each step writes anew, or a ledger, to which each step adds
 rows with a signed `weight`: positive for rows that came and negative for rows that went.
+
+Ledgers are merged like the digits of a counter: every 8th step nets the last 8, every 64th the last
+64, and so on, but never the first. A row is thus rewritten a logarithmic number of times, and a read
+opens a logarithmic number of folders.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.sources.files import Location
+from shelfscope.sources.keyed import SLOT, look_up, write_keyed
 
-# Every so many steps a ledger is written netted and in full, so a read opens no more folders.
-STEPS_PER_FOLD = 50
+STEPS_PER_FOLD = 8
 
 
 def weighted(rows: DataFrame, weight: int) -> DataFrame:
@@ -32,25 +36,35 @@ def net(ledger: DataFrame) -> DataFrame:
 
 
 class StepStore:
-    """The committed steps under a path."""
+    """The committed steps under a path.
+
+    Steps that neither of the last two needs are removed if this run wrote them, as listed in
+    `own_steps`. Those of earlier runs are set aside for the owner to clear.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, own_steps: set[int] | None = None):
         self._spark, self._root = spark, Location.of(spark, path)
+        self._own_steps = set() if own_steps is None else own_steps
 
     def next_step(self) -> int:
         """The number that the next step gets; 0 for a new store."""
-        names = [name for name in self._root.folders() if name.startswith("step-")]
-        return int(names[-1].removeprefix("step-")) + 1 if names else 0
+        return max(self._steps(), default=-1) + 1
 
     def snapshot(self, name: str) -> DataFrame:
         """The table as the last step left it."""
-        return self._spark.read.parquet(str(self._folder(self._last_step()) / name))
+        return self.read(name, [self._last_step()])
+
+    def ledger(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """Signed rows that add up to the table as the last step left it.
 
-    def ledger(self, name: str) -> DataFrame:
-        """Signed rows that add up to the table as the last step left it."""
-        last = self._last_step()
-        since_fold = range(last - last % STEPS_PER_FOLD, last + 1)
-        return self._spark.read.parquet(*(str(self._folder(step) / name) for step in since_fold))
+        With `keys`, rows with other values in the ledger's key columns may be left unread.
+        """
+        rows = self.read(name, _ledger_steps(self._last_step()))
+        return rows.drop(SLOT) if keys is None else look_up(rows, keys)
+
+    def read(self, name: str, steps: Iterable[int]) -> DataFrame:
+        """What these steps wrote of a table."""
+        return self._spark.read.parquet(*(str(self._folder(step) / name) for step in steps))
 
     @contextmanager
     def step(self) -> Iterator[Step]:
@@ -59,6 +73,17 @@ class StepStore:
         with self._root.staging() as stage:
             yield Step(self, number, stage / "step")
             (stage / "step").move_to(self._folder(number))
+        self._own_steps.add(number)
+        for old in self._steps().difference(_ledger_steps(number), _ledger_steps(number - 1)):
+            if old in self._own_steps:
+                self._own_steps.remove(old)
+                self._folder(old).discard()
+            else:
+                self._folder(old).set_aside()
+
+    def _steps(self) -> set[int]:
+        names = (name for name in self._root.folders() if name.startswith("step-"))
+        return {int(name.removeprefix("step-")) for name in names}
 
     def _last_step(self) -> int:
         following = self.next_step()
@@ -76,21 +101,24 @@ class Step:
     def __init__(self, store: StepStore, number: int, folder: Location):
         self._store, self._folder = store, folder
         self.is_first = number == 0
-        self._folds = number > 0 and number % STEPS_PER_FOLD == 0
+        self._folded = _ledger_steps(number - 1) - _ledger_steps(number)
 
     def write_snapshot(self, name: str, rows: DataFrame) -> None:
         """Store the whole of a table as it now stands."""
-        self._write(name, rows)
-
-    def add_to_ledger(self, name: str, changes: DataFrame) -> DataFrame:
-        """Record signed rows, and return them as read back for further use in this step."""
-        if not self._folds:
-            return self._write(name, changes)
-        stored = self._write(f"{name}-changes", changes)
-        self._write(name, net(self._store.ledger(name).unionByName(stored)))
+        rows.write.parquet(str(self._folder / name))
+
+    def add_to_ledger(self, name: str, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Record signed rows to be looked up by `key`, and return them as read back."""
+        path = str(self._folder / (f"{name}-changes" if self._folded else name))
+        write_keyed(changes, key, path)
+        stored = changes.sparkSession.read.schema(changes.schema).parquet(path)
+        if self._folded:
+            merged = net(self._store.read(name, self._folded).drop(SLOT).unionByName(stored))
+            write_keyed(merged, key, str(self._folder / name))
         return stored
 
-    def _write(self, name: str, rows: DataFrame) -> DataFrame:
-        path = str(self._folder / name)
-        rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+def _ledger_steps(last: int) -> set[int]:
+    """The steps whose rows add up to a ledger: `last` with ever more of its digits set to zero."""
+    units = (STEPS_PER_FOLD**digits for digits in range(last.bit_length() + 1))
+    return {last - last % unit for unit in units if last >= 0}

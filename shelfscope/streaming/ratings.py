@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfscope.functions.numbers import total_if
 from shelfscope.functions.reviews import rating
 from shelfscope.operators.deliveries import (
     VERSION,
@@ -11,35 +12,29 @@ from shelfscope.operators.deliveries import (
     latest_versions,
     resolve_versions,
 )
-from shelfscope.schemas import REVIEW_KEY
-from shelfscope.sources.steps import Step, StepStore, weighted
+from shelfscope.schemas import PRODUCT_KEY, REVIEW_KEY
+from shelfscope.sources.scratch import materialize
+from shelfscope.sources.steps import Step, StepStore, net, weighted
 from shelfscope.streaming.sinks import step_per_batch
 
-_SUMS = ("reviewers", "rated", "stars")
-
 
 def product_ratings(lines: DataFrame, store: str) -> DataStreamWriter:
     """After each batch, take replaced ratings out of the products' totals and put new ones in.
 
     What stands is kept per product and reviewer, so no product's ratings ever meet in one task.
+    A batch looks up only its own keys, and writes only the products whose ratings it changes.
     """
 
     def advance(batch: DataFrame, steps: StepStore, step: Step) -> None:
+        latest = latest_versions(batch, REVIEW_KEY)
         if step.is_first:
-            changes = weighted(latest_versions(batch, REVIEW_KEY), 1)
+            changes = weighted(latest, 1)
         else:
-            changes = resolve_versions(steps.ledger("standing"), batch, REVIEW_KEY).signed()
-        weight, stars = F.col("weight"), F.col("stars")
-        parts = step.add_to_ledger("standing", changes).select(
-            "asin",
-            weight.alias("reviewers"),
-            F.when(stars.isNotNull(), weight).otherwise(0).alias("rated"),
-            (stars * weight).alias("stars"),
-        )
-        if not step.is_first:
-            parts = parts.unionByName(steps.snapshot("ratings"))
-        totals = parts.groupBy("asin").agg(*(F.sum(name).alias(name) for name in _SUMS))
-        step.write_snapshot("ratings", totals)
+            latest = materialize(latest)
+            standing = steps.ledger("standing", latest.select(*REVIEW_KEY))
+            changes = resolve_versions(standing, latest, REVIEW_KEY).signed()
+        changes = step.add_to_ledger("standing", changes, REVIEW_KEY)
+        step.add_to_ledger("ratings", net(changes.select("asin", "stars", "weight")), PRODUCT_KEY)
 
     # As decimals, stars that are taken out again leave no rounding error behind.
     exact_stars = rating(F.col("overall")).cast("decimal(16,15)").alias("stars")
@@ -49,6 +44,12 @@ def product_ratings(lines: DataFrame, store: str) -> DataStreamWriter:
 
 def read_product_ratings(spark: SparkSession, store: str) -> DataFrame:
     """Per product its `reviewers`, how many of them `rated` it, and their `avg_rating`."""
-    mean = F.try_divide(F.col("stars").cast("double"), "rated")
-    totals = StepStore(spark, store).snapshot("ratings")
-    return totals.select("asin", "reviewers", "rated", mean.alias("avg_rating"))
+    weight, stars = F.col("weight"), F.col("stars")
+    rated = total_if(stars.isNotNull(), weight)
+    mean = F.try_divide(F.sum(stars * weight).cast("double"), rated)
+    return (
+        StepStore(spark, store)
+        .ledger("ratings")
+        .groupBy("asin")
+        .agg(F.sum(weight).alias("reviewers"), rated.alias("rated"), mean.alias("avg_rating"))
+    )

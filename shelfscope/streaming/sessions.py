@@ -13,6 +13,8 @@ from shelfscope.streaming.sinks import step_per_batch
 
 FIELDS = part_of(RAW_REVIEW, "reviewerID", "reviewTime")
 
+_KEY = ("reviewerID",)
+
 
 def reviewer_sessions(
     raw_reviews: DataFrame, store: str, gap_days: int = SESSION_GAP_DAYS
@@ -24,14 +26,15 @@ def reviewer_sessions(
 
     def advance(batch: DataFrame, steps: StepStore, step: Step) -> None:
         if step.is_first:
-            step.add_to_ledger("sessions", weighted(merge_spells(daily_spells(batch), gap_days), 1))
-            return
-        spells = materialize(daily_spells(batch))
-        active = spells.select("reviewerID")
-        stored = selective_join(steps.ledger("sessions"), active, ["reviewerID"], "left_semi")
-        before = net(stored).drop("weight")
-        after = merge_spells(before.unionByName(spells), gap_days)
-        step.add_to_ledger("sessions", net(weighted(after, 1).unionByName(weighted(before, -1))))
+            changes = weighted(merge_spells(daily_spells(batch), gap_days), 1)
+        else:
+            spells = materialize(daily_spells(batch))
+            active = spells.select(*_KEY)
+            stored = selective_join(steps.ledger("sessions", active), active, _KEY, "left_semi")
+            before = net(stored).drop("weight")
+            after = merge_spells(before.unionByName(spells), gap_days)
+            changes = net(weighted(after, 1).unionByName(weighted(before, -1)))
+        step.add_to_ledger("sessions", changes, _KEY)
 
     return step_per_batch(dated_fields(raw_reviews, FIELDS), store, advance)
 

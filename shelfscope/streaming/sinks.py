@@ -22,9 +22,10 @@ def step_per_batch(
 
     After a stop Spark offers the last batch again; if its step was committed, it is passed over.
     """
+    own_steps: set[int] = set()
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        steps = StepStore(batch.sparkSession, store)
+        steps = StepStore(batch.sparkSession, store, own_steps)
         due = steps.next_step()
         if batch_id > due:
             raise FileNotFoundError(f"{store} lacks the steps before batch {batch_id}")
