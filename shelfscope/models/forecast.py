@@ -1,7 +1,8 @@
 """Next year's monthly review volume per category, as level times growth times season.
 
 A small category's own growth and seasons are mostly noise, so both are drawn towards those of all
-categories together, the more strongly the fewer reviews it has.
+categories together, the more strongly the fewer reviews it has. All of the history counts, each
+year somewhat less than the one after it.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -12,7 +13,7 @@ from shelfscope.functions.reviews import month_number
 from shelfscope.schemas import MONTH
 from shelfscope.sources.scratch import materialize
 
-_HISTORY_YEARS = 4
+_YEARLY_DISCOUNT = 0.8
 # The number of reviews at which a category's own pattern and the common one weigh the same.
 _POOLING_REVIEWS = 5_000
 
@@ -20,7 +21,7 @@ _POOLING_REVIEWS = 5_000
 def forecast_volume(category_counts: DataFrame, year: int) -> DataFrame:
     """For each month of `year` the `actual` count and its `forecast` from the years before."""
     series = materialize(_dense_series(category_counts, year))
-    count, is_past = F.col("count"), F.col("years_ago") > 0
+    count, is_past = F.col("discounted"), F.col("years_ago") > 0
     # Growth compares only months that the category had also seen a year earlier.
     is_comparable = is_past & F.col("year_before").isNotNull()
     common_growth, common_season = _common_pattern(series.where(is_past), is_comparable)
@@ -39,45 +40,48 @@ def forecast_volume(category_counts: DataFrame, year: int) -> DataFrame:
     season = pooled(total(is_past, count, same_month), total(is_past, count), common_season)
     level = total(is_past, count) / total(is_past, F.col("shape"))
     return (
-        series.withColumn("shape", season / F.pow(growth, "years_ago"))
+        series.withColumn("shape", season * F.pow(_YEARLY_DISCOUNT / growth, "years_ago"))
         .withColumn("forecast", level * F.col("shape"))
         .where(~is_past)
-        .select("main_cat", "reviewMonth", count.alias("actual"), "forecast")
+        .select("main_cat", "reviewMonth", F.col("count").alias("actual"), "forecast")
     )
 
 
 def _dense_series(category_counts: DataFrame, year: int) -> DataFrame:
-    """The recent past and `year` itself, empty months included, of categories older than `year`."""
+    """The whole past and `year` itself, empty months included, of categories older than `year`."""
     january = year * 12
     counts = materialize(
         category_counts.select("main_cat", month_number(*map(F.col, MONTH)).alias("month"), "count")
     )
-    start = F.greatest(F.min("month"), F.lit(january - 12 * _HISTORY_YEARS))
     calendar = (
         counts.where(F.col("month") < january)
         .groupBy("main_cat")
-        .agg(F.explode(F.sequence(start, F.lit(january + 11))).alias("month"))
+        .agg(F.explode(F.sequence(F.min("month"), F.lit(january + 11))).alias("month"))
     )
     by_month = Window.partitionBy("main_cat").orderBy("month")
+    years_ago = year - F.floor(F.col("month") / 12)
+    discount = F.pow(F.lit(_YEARLY_DISCOUNT), years_ago)
     return (
         calendar.join(counts, ["main_cat", "month"], "left")
         .fillna(0, subset="count")
         .select(
             "main_cat",
-            (year - F.floor(F.col("month") / 12)).alias("years_ago"),
+            years_ago.alias("years_ago"),
             (F.col("month") % 12 + 1).alias("reviewMonth"),
             "count",
-            F.lag("count", 12).over(by_month).alias("year_before"),
+            (discount * F.col("count")).alias("discounted"),
+            (discount * F.lag("count", 12).over(by_month)).alias("year_before"),
         )
     )
 
 
 def _common_pattern(past: DataFrame, is_comparable: Column) -> tuple[float, Column]:
     """The yearly growth factor of all categories, and the share of a year in the row's month."""
+    count = F.col("discounted")
     sums = past.agg(
-        total_if(is_comparable, F.col("count")),
+        total_if(is_comparable, count),
         total_if(is_comparable, F.col("year_before")),
-        *(total_if(F.col("reviewMonth") == month, F.col("count")) for month in range(1, 13)),
+        *(total_if(F.col("reviewMonth") == month, count) for month in range(1, 13)),
     )
     # One more review everywhere keeps every factor above 0.
     later, earlier, *months = (total + 1 for total in sums.first())

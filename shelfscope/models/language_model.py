@@ -29,6 +29,10 @@ class LanguageModel:
     folder: str
     window_tokens: int = 512
 
+    @property
+    def name(self) -> str:
+        return self.folder.rstrip("/").rpartition("/")[2]
+
     def with_positive_chance(self, reviews: DataFrame) -> DataFrame:
         """Add `p_positive`. A long text is cut into windows, which count by their length."""
         spark = reviews.sparkSession

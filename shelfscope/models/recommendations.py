@@ -12,10 +12,11 @@ from shelfscope.operators.ranking import best_first, top_n_per_group, with_posit
 from shelfscope.operators.skew import count_up, lookup_join
 from shelfscope.schemas import REVIEW_KEY
 from shelfscope.sources.scratch import materialize, materialize_measured
+from shelfscope.sources.sizes import sized
 
 # Added to a product's reviewers, so that a few meetings do not make a strong tie.
 _TIE_SHRINKAGE = 500
-# A longer history is dealt into strands of this length, which separate tasks put in order.
+# A longer history is put in order by many tasks, each taking a range of it.
 STRAND_LENGTH = 10_000
 
 
@@ -38,14 +39,14 @@ def recommend_products(
         return history.select("reviewerID", F.lit(1).alias("place"), "asin")
     charts = with_position(history.groupBy("asin").count(), best_first("count", "asin"), "rank")
 
-    ties = _ties(history, lengths, charts, neighbors)
+    ties = _ties(_successions(history, lengths, longest), charts, neighbors)
     related = lookup_join(history, ties, ["asin"]).select("neighbor", "reviewerID", "score")
     # This deep into the charts, enough products are new to the reviewer to fill every place.
     wanted = count_up(lengths, F.col("length") + places, "rank")
     rank = F.col("rank")
     popularity = F.when(rank <= chart_places, _points(F.col("count") / total)).otherwise(-rank)
     bestsellers = charts.where(rank <= longest + places).withColumn("score", popularity)
-    popular = lookup_join(wanted, bestsellers, ["rank"]).select(*REVIEW_KEY, "score")
+    popular = lookup_join(wanted, bestsellers, ["rank"], unique=True).select(*REVIEW_KEY, "score")
     own = history.select(*REVIEW_KEY, F.lit(None))
     candidates = (
         popular.union(related)
@@ -63,18 +64,27 @@ def _points(chance: Column) -> Column:
     return (chance * 1e9).cast("bigint")
 
 
-def _ties(history: DataFrame, lengths: DataFrame, charts: DataFrame, n: int) -> DataFrame:
+def _successions(history: DataFrame, lengths: DataFrame, longest: int) -> DataFrame:
+    """Each `asin` of a history with the `neighbor` that comes next in it."""
+    order = ["day", "asin"]
+    following = F.lead("asin").over(Window.partitionBy("reviewerID").orderBy(*order))
+    if longest <= STRAND_LENGTH:
+        return history.select("asin", following.alias("neighbor")).dropna()
+    prolific = sized(lengths.where(F.col("length") > STRAND_LENGTH))
+    short = lookup_join(history, prolific, ["reviewerID"], "left_anti")
+    long = lookup_join(history, prolific, ["reviewerID"], "left_semi")
+    placed = with_position(long, ["reviewerID", *order], "position")
+    later = placed.select("reviewerID", F.col("position") - 1, "asin")
+    pairs = placed.join(later.toDF("reviewerID", "position", "neighbor"), ["reviewerID", "position"])
+    return _successions(short, lengths, STRAND_LENGTH).union(pairs.select("asin", "neighbor"))
+
+
+def _ties(successions: DataFrame, charts: DataFrame, n: int) -> DataFrame:
     """For each asin, the `n` products that most often come right before or after it."""
-    long_histories = lengths.where(F.col("length") > STRAND_LENGTH)
-    strand = F.pmod(F.xxhash64("asin"), F.ceil(F.col("length") / STRAND_LENGTH))
-    in_order = Window.partitionBy("reviewerID", strand).orderBy("day", "asin")
     forward = F.struct("asin", "neighbor")
     backward = F.struct(F.col("neighbor").alias("asin"), F.col("asin").alias("neighbor"))
     meetings = (
-        lookup_join(history, long_histories, ["reviewerID"], "left")
-        .select("asin", F.lead("asin").over(in_order).alias("neighbor"))
-        .dropna()
-        .select(F.inline(F.array(forward, backward)))
+        successions.select(F.inline(F.array(forward, backward)))
         .groupBy("asin", "neighbor")
         .agg(F.count("*").alias("meetings"))
     )

@@ -1,21 +1,22 @@
 """Sentiment learned from star ratings: calibrated naive Bayes on words and word pairs.
 
-The pairs capture negation, which a lexicon misses. Training only counts, so it reads each text once
-and gives the same weights however the rows are partitioned. Terms are hashed into a fixed number of
-buckets, which bounds the model at 2 MB and lets every task score texts without a shuffle.
+The pairs capture negation, which a lexicon misses. Training only counts, so it gives the same
+weights however the rows are partitioned. Terms are hashed into a fixed number of buckets, which
+bounds the model at 2 MB and lets every task score texts without a shuffle.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.functions.numbers import clamp, logistic
+from shelfscope.functions.numbers import logistic
 from shelfscope.functions.reviews import rating_band
 from shelfscope.functions.text import words
 from shelfscope.operators.cleaning import before_year, in_years
@@ -25,56 +26,73 @@ BUCKETS = 2**18
 
 # Each term starts with this many occurrences that lean neither way.
 _PRIOR_OCCURRENCES = 2
-# One text in so many is kept out of the counts, to measure how far their evidence can be trusted.
-_FOLDS = 10
+# Each text is also scored by the counts of the other folds, to see how far those can be trusted.
+_FOLDS = 8
 _MAX_LOG_ODDS = 50.0
 _NEWTON_STEPS = 25
+# The calibration curve may bend at these quantiles of the raw log-odds.
+_BENDS = (0.03, 0.08, 0.15, 0.25, 0.4, 0.6, 0.8)
+_LEAST_SLOPE = 0.01
 
 
 @dataclass(frozen=True)
 class TermWeights:
-    """The log-odds of a text are `bias` plus its terms' `weights` over the root of their number."""
+    """A text's raw log-odds are `bias` plus its terms' `weights` over the root of their number.
+
+    `curve` holds the points of a polyline, from raw log-odds to calibrated ones.
+    """
 
     weights: np.ndarray
     bias: float = 0.0
+    curve: Sequence[Sequence[float]] = ((-_MAX_LOG_ODDS, _MAX_LOG_ODDS),) * 2
+    name: str = "ratings"
 
     def with_positive_chance(self, reviews: DataFrame) -> DataFrame:
         """Add `p_positive`, from `reviewText` alone."""
-        scored = self.with_log_odds(reviews)
+        scored = self.with_log_odds(_with_terms(reviews))
         return scored.withColumn("p_positive", logistic(F.col("log_odds"))).drop("log_odds")
 
     def with_log_odds(self, reviews: DataFrame) -> DataFrame:
-        """Add `log_odds`. Only the bucket numbers of a text pass into Python."""
+        """Replace `_terms` by `log_odds`. Only these bucket numbers pass into Python."""
         weights = reviews.sparkSession.sparkContext.broadcast(self.weights)
+        bias, curve = self.bias, self.curve
 
         @F.arrow_udf("double")
-        def evidence(terms: pa.Array) -> pa.Array:
+        def log_odds(terms: pa.Array) -> pa.Array:
             lengths = terms.value_lengths().to_numpy()
             found = weights.value[terms.flatten().to_numpy()]
             sums = np.bincount(np.repeat(np.arange(len(terms)), lengths), found, len(terms))
-            return pa.array(sums / np.sqrt(lengths))
+            return pa.array(np.interp(bias + sums / np.sqrt(lengths), *curve))
 
-        log_odds = self.bias + evidence("_terms")
-        return _with_terms(reviews).withColumn("log_odds", log_odds).drop("_terms")
+        return reviews.withColumn("log_odds", log_odds("_terms")).drop("_terms")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a new Parquet table of one row."""
-        row = pa.table({"weights": [self.weights], "bias": [self.bias]})
+        row = pa.table({field: [value] for field, value in vars(self).items()})
         spark.createDataFrame(row).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TermWeights:
         """Read a model that `save` wrote."""
         row = spark.read.parquet(path).first()
-        return cls(np.array(row.weights), row.bias)
+        return cls(np.array(row.weights), row.bias, row.curve, row.name)
 
 
 def train_classifier(reviews: DataFrame) -> TermWeights:
     """Learn from the texts of the high and low reviews. Without any, every text gets 0.5."""
     is_positive = (rating_band(F.col("overall")) == "high").alias("is_positive")
-    examples = reviews.select("reviewText", is_positive).dropna()
-    calibrates = F.pmod(F.xxhash64(F.lower("reviewText")), _FOLDS) == 0
-    return _calibrated(_count_terms(examples.where(~calibrates)), examples.where(calibrates))
+    examples = (
+        _with_terms(reviews.select("reviewText", is_positive).dropna())
+        .withColumn("fold", F.pmod(F.hash(F.lower("reviewText")), _FOLDS))
+        .drop("reviewText")
+    )
+    counts = _count_terms(examples)
+    model = _naive_bayes(counts.sum(axis=0))
+    # One long model holds those without each fold, and a text's terms are shifted to its part.
+    parts = np.concatenate([_naive_bayes(counts.sum(axis=0) - own).weights for own in counts])
+    shifts = F.array_repeat(F.col("fold") * BUCKETS, F.size("_terms"))
+    shifted = examples.withColumn("_terms", F.zip_with("_terms", shifts, lambda a, b: a + b))
+    return _calibrated(model, replace(model, weights=parts).with_log_odds(shifted))
 
 
 def classify_reviews(reviews: DataFrame, years: tuple[int, int] = SENTIMENT_YEARS) -> DataFrame:
@@ -98,37 +116,54 @@ def _with_terms(reviews: DataFrame) -> DataFrame:
     return tokenized.withColumn("_terms", F.concat("_words", pairs)).drop("_words")
 
 
-def _count_terms(examples: DataFrame) -> TermWeights:
+def _count_terms(examples: DataFrame) -> np.ndarray:
+    """For each fold, each bucket's occurrences in positive and in negative texts."""
     is_positive = F.col("is_positive")
-    # At most one row per bucket.
-    counts = (
-        _with_terms(examples)
-        .select(is_positive, F.explode_outer("_terms").alias("bucket"))
-        .groupBy("bucket")
+    found = (
+        examples.select("fold", is_positive, F.explode_outer("_terms").alias("bucket"))
+        .groupBy("fold", "bucket")
         .agg(F.count_if(is_positive), F.count_if(~is_positive))
         .toArrow()
     )
-    buckets, positive, negative = (column.to_numpy() for column in counts.columns)
-    share = (positive.sum() + 1) / (positive.sum() + negative.sum() + 2)
-    weights = np.zeros(BUCKETS)
-    weights[buckets] = np.log(positive / share + _PRIOR_OCCURRENCES)
-    weights[buckets] -= np.log(negative / (1 - share) + _PRIOR_OCCURRENCES)
+    fold, bucket, *occurrences = (column.to_numpy() for column in found.columns)
+    counts = np.zeros((_FOLDS, BUCKETS, 2))
+    counts[fold, bucket] = np.column_stack(occurrences)
+    return counts
+
+
+def _naive_bayes(counts: np.ndarray) -> TermWeights:
+    positive, negative = counts.T
+    share = (positive.sum() + 1) / (counts.sum() + 2)
+    weights = np.log(positive / share + _PRIOR_OCCURRENCES)
+    weights -= np.log(negative / (1 - share) + _PRIOR_OCCURRENCES)
     return TermWeights(weights, math.log(share / (1 - share)))
 
 
 def _calibrated(model: TermWeights, unseen: DataFrame) -> TermWeights:
-    """Shift and scale the overconfident log-odds to fit `unseen` examples (Platt, 1999)."""
-    level = F.round(clamp(F.col("log_odds"), -_MAX_LOG_ODDS, _MAX_LOG_ODDS), 1).alias("level")
+    """Fit a rising polyline from the overconfident `log_odds` of `unseen` texts to true ones."""
+    level = F.round("log_odds", 1).alias("level")
     # At most two rows per level.
-    histogram = model.with_log_odds(unseen).groupBy(level, "is_positive").count().collect()
+    histogram = unseen.groupBy(level, "is_positive").count().collect()
     levels, labels, counts = np.array(sorted(histogram), dtype=float).reshape(-1, 3).T
-    design = np.column_stack([np.ones_like(levels), levels])
+    if not histogram:
+        return model
+    bends = np.unique(levels[np.searchsorted(counts.cumsum() / counts.sum(), _BENDS)])
+
+    def basis(raw: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.ones_like(raw), raw, np.maximum(raw[:, None] - bends, 0)])
+
     # Newton's method, with a pull towards leaving the model as it is.
-    fit, unchanged = np.zeros(2), np.array([0.0, 1.0])
+    design, pull = basis(levels), np.eye(2 + len(bends))
+    fit, unchanged = np.zeros(len(pull)), pull[1]
     for _ in range(_NEWTON_STEPS):
         chances = 1 / (1 + np.exp(-design @ fit))
         gradient = design.T @ (counts * (chances - labels)) + fit - unchanged
-        curvature = design.T * (counts * chances * (1 - chances)) @ design + np.eye(2)
+        curvature = design.T * (counts * chances * (1 - chances)) @ design + pull
         fit -= np.linalg.solve(curvature, gradient)
-    shift, scale = fit.tolist()
-    return TermWeights(model.weights * scale, model.bias * scale + shift)
+    corners = np.unique([-_MAX_LOG_ODDS, *bends, _MAX_LOG_ODDS])
+    heights = basis(corners) @ fit
+    # A flat or falling piece would lose the order of its texts.
+    rises = np.maximum(np.diff(heights), _LEAST_SLOPE * np.diff(corners))
+    rising, middle = np.concatenate([[0], rises.cumsum()]), len(corners) // 2
+    rising += heights[middle] - rising[middle]
+    return replace(model, curve=[corners.tolist(), rising.tolist()])

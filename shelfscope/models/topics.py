@@ -1,11 +1,13 @@
 """Themes in the reviews of product families, found by latent Dirichlet allocation.
 
-All families share one set of topics, so their weights can be compared.
+All families share one set of topics, so their weights can be compared. Every word is hashed into a
+fixed number of buckets, and counts the less the more reviews hold it. Every pass of the training
+covers all reviews.
 """
 
 import numpy as np
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,22 +16,16 @@ from pyspark.sql import types as T
 from shelfscope.functions.numbers import weighted_mean
 from shelfscope.functions.text import words
 from shelfscope.operators.families import weighted_family_reviews
-from shelfscope.operators.ranking import best_first, top_k
 from shelfscope.operators.skew import over_all_tasks
 from shelfscope.schemas import struct_of
-from shelfscope.sources.scratch import materialize_measured
+from shelfscope.sources.scratch import materialize
 
-MAX_VOCABULARY = 5_000
+BUCKETS = 2**16
 
 _MIN_WORD_LENGTH = 3
-# A word in a larger share of the documents is filler, unless the corpus is too small to tell.
-_MAX_WORD_SHARE = 0.15
-_SMALL_CORPUS = 200
+_MARKUP = r"</?[a-zA-Z][^<>]*>|&#?\w+;"
 _TERMS_PER_TOPIC = 8
-# Online training takes this many batches. Together they are as large as the corpus, or larger
-# where that would leave a batch with too few documents.
-_BATCHES = 20
-_MIN_BATCH_DOCUMENTS = 2_000
+_PASSES = 20
 _RESULT = struct_of(
     family=T.StringType(),
     reviewYear=T.IntegerType(),
@@ -46,25 +42,24 @@ def topic_trends(
 ) -> DataFrame:
     """Per family, year and topic: its leading `terms`, its `weight` and the change in a year.
 
-    The weights of a family and year add up to 1 over its `reviews` that hold a vocabulary word.
+    The weights of a family and year add up to 1 over its `reviews` that hold a telling word.
     """
     texts = weighted_family_reviews(reviews, members, "reviewYear", "reviewText")
     # Reviews of a family and year with the same words are one document, counted `copies` times.
     alike = texts.groupBy("family", "reviewYear", _telling_words().alias("words"))
-    documents, size = materialize_measured(alike.agg(F.sum("copies").alias("copies")), F.count("*"))
-    vocabulary = _vocabulary(documents, size)
-    if not vocabulary:
+    documents = materialize(alike.agg(F.sum("copies").alias("copies"))).where(F.size("words") > 0)
+    if documents.isEmpty():
         return reviews.sparkSession.createDataFrame([], _RESULT)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    usable = documents.where(F.exists("words", lambda word: word.isin(vocabulary)))
-    vectors = counter.transform(over_all_tasks(usable, ["words"]).sortWithinPartitions("words"))
-    batch_share = min(1.0, max(1 / _BATCHES, _MIN_BATCH_DOCUMENTS / size))
-    model = LDA(
-        k=topics, maxIter=_BATCHES, subsamplingRate=batch_share, learningOffset=1.0, seed=seed
-    ).fit(vectors)
+    hashing = HashingTF(inputCol="words", outputCol="buckets", numFeatures=BUCKETS)
+    hashed = hashing.transform(over_all_tasks(documents, ["words"]).sortWithinPartitions("words"))
+    rarity = IDF(inputCol="buckets").fit(hashed).idf.toArray() + 1
+    weighting = ElementwiseProduct(scalingVec=rarity, inputCol="buckets", outputCol="features")
+    vectors = weighting.transform(hashed)
+    lda = LDA(k=topics, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
+    model = lda.fit(vectors)
 
-    terms = _leading_terms(model.topicsMatrix().toArray(), vocabulary)
+    terms = _leading_terms(model.topicsMatrix().toArray(), documents, hashing)
     mix = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
     year_before = Window.partitionBy("family", "topic").orderBy("reviewYear").rangeBetween(-1, -1)
     return (
@@ -83,23 +78,24 @@ def topic_trends(
 def _telling_words() -> Column:
     stop_words = StopWordsRemover.loadDefaultStopWords("english")
     telling = F.filter(
-        F.array_distinct(words(F.col("reviewText"))),
+        F.array_distinct(words(F.regexp_replace("reviewText", _MARKUP, " "))),
         lambda word: (F.length(word) >= _MIN_WORD_LENGTH) & ~word.isin(stop_words),
     )
     return F.sort_array(telling)
 
 
-def _vocabulary(documents: DataFrame, size: int) -> list[str]:
-    """The commonest words that link two documents or more and are no filler."""
-    spread = documents.select(F.explode("words").alias("word")).groupBy("word").count()
-    useful = spread.where(F.col("count").between(2, max(_SMALL_CORPUS, size * _MAX_WORD_SHARE)))
-    commonest = top_k(useful, best_first("count", "word"), MAX_VOCABULARY)
-    return [row.word for row in commonest.collect()]
-
-
-def _leading_terms(word_counts: np.ndarray, vocabulary: list[str]) -> list[str]:
-    """For each topic (column), the words (rows) that set it apart most from the whole corpus."""
-    in_topic = word_counts / word_counts.sum(axis=0)
-    overall = word_counts.sum(axis=1, keepdims=True) / word_counts.sum()
+def _leading_terms(counts: np.ndarray, documents: DataFrame, hashing: HashingTF) -> list[str]:
+    """For each topic (column), the commonest word of the buckets (rows) that set it apart most."""
+    in_topic = counts / counts.sum(axis=0)
+    overall = counts.sum(axis=1, keepdims=True) / counts.sum()
     leaders = np.argsort(-in_topic * np.log(in_topic / overall), axis=0)[:_TERMS_PER_TOPIC]
-    return [" ".join(vocabulary[index] for index in topic) for topic in leaders.T]
+    spread = documents.select(F.explode("words").alias("word")).groupBy("word").count()
+    names = dict(
+        hashing.transform(spread.withColumn("words", F.array("word")))
+        .withColumn("bucket", F.unwrap_udt("buckets")["indices"][0])
+        .where(F.col("bucket").isin(leaders.ravel().tolist()))
+        .groupBy("bucket")
+        .agg(F.max_by("word", F.struct("count", "word")))
+        .collect()
+    )
+    return [" ".join(filter(None, map(names.get, topic))) for topic in leaders.T.tolist()]
