@@ -46,6 +46,13 @@ _HELP = {
     "store": "that job's output",
     "name": "one of: %(choices)s",
     "data": "dataset folder",
+    "partners": "least products per reviewer and reviewers per product (default: %(default)s)",
+    "index": "output of build-index",
+    "searches": "Parquet table of aspect and term",
+    "matches": "reviews per search (default: %(default)s)",
+    "model_name": "what labeled rows call the model (default: %(default)s)",
+    "families": "the written family extracts",
+    "product_landing": "folder in which Parquet files of product lines arrive",
 }
 _SHORT_FLAGS = {
     "source": "-i",
@@ -60,6 +67,8 @@ _SHORT_FLAGS = {
 _VALUES = {
     "year": {"type": int},
     "file_mb": {"type": int},
+    "partners": {"type": int},
+    "matches": {"type": int},
     "years": {"type": int, "nargs": 2, "metavar": ("FIRST", "LAST")},
     "by": {"nargs": "+"},
     "kind": {"choices": commands.RESULT_READERS},

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from shelfscope.jobs import extracts, incremental, ingest, labeling, maintenance, refresh, upsert
 from shelfscope.jobs.reports import publish_reports
+from shelfscope.jobs.search import index_reviews, search_reviews
 from shelfscope.operators.families import device_members
 from shelfscope.operators.sentiment import SENTIMENT_YEARS
 from shelfscope.plans.catalog import named_queries
@@ -15,7 +16,7 @@ from shelfscope.schemas import DELIVERED_LINE
 from shelfscope.sources.files import Location
 from shelfscope.sources.scratch import scratch_scope
 from shelfscope.sources.tables import read_products, read_reviews
-from shelfscope.streaming import alerts, lateness, ratings, sales, sessions
+from shelfscope.streaming import alerts, enrichment, lateness, ratings, sales, sessions
 from shelfscope.streaming.arrivals import read_arrivals, run_streams
 from shelfscope.streaming.ingest import review_ingest
 
@@ -26,6 +27,7 @@ RESULT_READERS = {
     "stream-sales": sales.read_category_sales,
     "stream-sessions": sessions.read_reviewer_sessions,
     "stream-alerts": alerts.read_sentiment_alerts,
+    "stream-enrichment": enrichment.read_enriched_reviews,
 }
 
 _MEGABYTE = 1024**2
@@ -116,6 +118,26 @@ def requested_extracts(
     extracts.extract_requested_brands(*tables, spark.read.parquet(requests), out, replace=replace)
 
 
+def dense_core(
+    spark: SparkSession, reviews: str, out: str, partners: int = 5, replace: bool = False
+) -> None:
+    """Write the reviews among reviewers and products that have enough of each other."""
+    extracts.extract_dense_core(read_reviews(spark, reviews), out, partners, replace=replace)
+
+
+def build_index(spark: SparkSession, reviews: str, out: str) -> None:
+    """Store a word index of all review texts."""
+    index_reviews(read_reviews(spark, reviews), out)
+
+
+def search(
+    spark: SparkSession, index: str, searches: str, matches: int = 20, out: str | None = None
+) -> None:
+    """Write or show the reviews that best match each keyword search."""
+    with scratch_scope(spark):
+        _write_or_show(search_reviews(index, spark.read.parquet(searches), matches), out)
+
+
 def summarize_sentiment(
     spark: SparkSession,
     extract: str,
@@ -131,9 +153,11 @@ def summarize_sentiment(
     )
 
 
-def train_sentiment(spark: SparkSession, reviews: str, out: str) -> None:
+def train_sentiment(
+    spark: SparkSession, reviews: str, out: str, model_name: str = "ratings"
+) -> None:
     """Learn a sentiment model from the star ratings of a review table."""
-    labeling.train_sentiment_model(read_reviews(spark, reviews), out)
+    labeling.train_sentiment_model(read_reviews(spark, reviews), out, model_name)
 
 
 def label_sentiment(
@@ -143,6 +167,18 @@ def label_sentiment(
     labeling.label_extract(read_reviews(spark, extract), model, tuple(years)).write.parquet(out)
 
 
+def label_extracts(
+    spark: SparkSession,
+    families: str,
+    extract: str,
+    model: str,
+    out: str,
+    years: Sequence[int] = SENTIMENT_YEARS,
+) -> None:
+    """Label the family extracts and a brand extract with a stored model, one folder for each."""
+    labeling.label_extracts(spark, families, extract, model, out, tuple(years))
+
+
 def full_refresh(
     spark: SparkSession,
     product_dump: str,
@@ -237,6 +273,20 @@ def stream_alerts(
     run_streams(read_arrivals(spark, landing, alerts.FIELDS), job, every=every)
 
 
+def stream_enrichment(
+    spark: SparkSession,
+    landing: str,
+    product_landing: str,
+    products: str,
+    out: str,
+    every: str | None = None,
+) -> None:
+    """Match arriving review lines with the version of their time among arriving product lines."""
+    streams = (read_arrivals(spark, path, DELIVERED_LINE) for path in (landing, product_landing))
+    job = partial(enrichment.review_enrichment, products=read_products(spark, products), store=out)
+    run_streams(enrichment.both_streams(*streams), job, every=every)
+
+
 def export(spark: SparkSession, kind: str, store: str, out: str | None = None) -> None:
     """Write or show the current result of a stream or of a stored sales report."""
     _write_or_show(RESULT_READERS[kind](spark, store), out)

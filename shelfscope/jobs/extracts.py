@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shelfscope.operators.brand_extracts import brand_reviews, requested_reviews
+from shelfscope.operators.dense_core import core_reviews
 from shelfscope.operators.families import device_members, family_reviews, rule_members
 from shelfscope.operators.sentiment import SENTIMENT_YEARS, sentiment_summary
 from shelfscope.schemas import PRODUCT, REVIEW, struct_of
 from shelfscope.sources.scratch import scratch_scope
-from shelfscope.sources.tables import Layout, read_products, read_reviews, read_table, write_table
+from shelfscope.sources.tables import (
+    REVIEW_TABLE,
+    Layout,
+    read_products,
+    read_reviews,
+    read_table,
+    write_table,
+)
 
 _PURCHASE = [*REVIEW, *(field for field in PRODUCT if field.name != "asin")]
 
@@ -80,6 +88,12 @@ def extract_requested_brands(
         write_table(rows, out, REQUESTED_EXTRACTS, replace=replace)
 
 
+def extract_dense_core(reviews: DataFrame, out: str, k: int = 5, *, replace: bool = False) -> None:
+    """Write the reviews of the dense core as a review table, which all other jobs can read."""
+    with scratch_scope(reviews.sparkSession):
+        write_table(core_reviews(reviews, k), out, REVIEW_TABLE, replace=replace)
+
+
 def summarize_sentiment(
     spark: SparkSession,
     extract: str,

@@ -1,22 +1,37 @@
 """Labeling extracts with a sentiment model that was trained beforehand."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from shelfscope.jobs.extracts import read_family_extracts
 from shelfscope.models.language_model import MODEL_FILE, LanguageModel
 from shelfscope.models.text_sentiment import TermWeights, train_classifier
 from shelfscope.operators.cleaning import in_years
 from shelfscope.operators.sentiment import SENTIMENT_YEARS
+from shelfscope.schemas import REVIEW, extended, part_of, struct_of
 from shelfscope.sources.files import Location
+from shelfscope.sources.tables import Layout, read_reviews, write_table
 
 # A text is neutral unless the model is this sure either way.
 MIN_CONFIDENCE = 0.6
 
+_SHOWN = part_of(REVIEW, "asin", "reviewerID", "reviewTime", "overall", "reviewText")
+_LABEL = {"model": T.StringType(), "p_positive": T.DoubleType(), "sentiment": T.StringType()}
+
+LABELED_EXTRACTS = Layout(
+    "labeled extracts",
+    extended(T.StructType([*struct_of(extract=T.StringType()), *_SHOWN]), **_LABEL),
+    ("extract",),
+)
+
 
-def train_sentiment_model(reviews: DataFrame, model: str) -> None:
-    """Learn sentiment from the star ratings of `reviews` and save the model at a new path."""
+def train_sentiment_model(reviews: DataFrame, model: str, name: str = TermWeights.name) -> None:
+    """Learn sentiment from the star ratings of `reviews`, and save it by `name` at a new path."""
     Location.of(reviews.sparkSession, model).require_absent()
-    train_classifier(reviews).save(reviews.sparkSession, model)
+    replace(train_classifier(reviews), name=name).save(reviews.sparkSession, model)
 
 
 def load_sentiment_model(spark: SparkSession, model: str) -> LanguageModel | TermWeights:
@@ -27,16 +42,39 @@ def load_sentiment_model(spark: SparkSession, model: str) -> LanguageModel | Ter
 
 
 def label_extract(
-    extract: DataFrame, model: str, years: tuple[int, int] = SENTIMENT_YEARS
+    extract: DataFrame,
+    model: str,
+    years: tuple[int, int] = SENTIMENT_YEARS,
+    min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
-    """The extract's reviews of `years` with `p_positive` and `sentiment` from the saved model."""
-    chance = F.col("p_positive")
+    """The extract's reviews of `years` with the saved `model`'s name, `p_positive` and `sentiment`.
+
+    A text without a letter gets no chance and is neutral.
+    """
+    chance = F.when(F.col("reviewText").rlike(r"\p{L}"), F.col("p_positive"))
     sentiment = (
-        F.when(F.coalesce(F.trim("reviewText"), F.lit("")) == "", "neutral")
-        .when(chance >= MIN_CONFIDENCE, "positive")
-        .when(1 - chance >= MIN_CONFIDENCE, "negative")
+        F.when(chance >= min_confidence, "positive")
+        .when(1 - chance >= min_confidence, "negative")
         .otherwise("neutral")
     )
     classifier = load_sentiment_model(extract.sparkSession, model)
-    scored = classifier.with_positive_chance(in_years(extract, *years))
-    return scored.withColumn("sentiment", sentiment)
+    named = in_years(extract, *years).withColumn("model", F.lit(classifier.name))
+    labels = {"p_positive": chance, "sentiment": sentiment}
+    return classifier.with_positive_chance(named).withColumns(labels)
+
+
+def label_extracts(
+    spark: SparkSession,
+    family_extracts: str,
+    brand_extract: str,
+    model: str,
+    out: str,
+    years: tuple[int, int] = SENTIMENT_YEARS,
+) -> None:
+    """Call every text of the written extracts positive or negative, in one folder per extract."""
+    columns = ["reviewYear", *_SHOWN.names]
+    families = read_family_extracts(spark, family_extracts).select("family", *columns)
+    brand = read_reviews(spark, brand_extract).select(F.lit("brand"), *columns)
+    both = families.union(brand).withColumnRenamed("family", "extract")
+    labeled = label_extract(both, model, years, min_confidence=0.5)
+    write_table(labeled.drop("reviewYear"), out, LABELED_EXTRACTS)

@@ -9,8 +9,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.jobs import extracts, incremental, ingest, refresh, reports, upsert
+from shelfscope.jobs import (
+    extracts,
+    incremental,
+    ingest,
+    labeling,
+    refresh,
+    reports,
+    search,
+    upsert,
+)
 from shelfscope.jobs.concurrency import run_together
+from shelfscope.operators.cleaning import before_year
+from shelfscope.operators.dense_core import pair_degrees
 from shelfscope.operators.sentiment import SENTIMENT_YEARS, sentiment_summary
 from shelfscope.plans.dataset import Dataset
 from shelfscope.schemas import DELIVERED_LINE, IMAGE, PRODUCT, REVIEW
@@ -186,6 +197,36 @@ def brand_extract_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, out, extracts.REQUESTED_EXTRACTS)
 
 
+def extract_sentiment_labels(
+    spark: SparkSession, data_dir: str, years: tuple[int, int] = SENTIMENT_YEARS
+) -> DataFrame:
+    """Train and store a model on the ratings before `years`, and label their extracts with it."""
+    products, reviews = tables = _stored_tables(Dataset(spark, data_dir))
+    families, brand, model, out = (
+        scratch_path(spark, label) for label in ("families", "brand", "model", "labels")
+    )
+    earlier = before_year(read_reviews(spark, reviews), years[0])
+    labeling.train_sentiment_model(earlier, model, name=f"ratings_before_{years[0]}")
+    extracts.extract_device_families(spark, products, reviews, families)
+    extracts.extract_brand(spark, *tables, DEFAULT_CATEGORY, DEFAULT_BRAND, brand)
+    labeling.label_extracts(spark, families, brand, model, out, years)
+    return read_table(spark, out, labeling.LABELED_EXTRACTS)
+
+
+def dense_review_core(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Write the reviews among reviewers and products that have `k` of each other at least."""
+    out = scratch_path(spark, "core")
+    extracts.extract_dense_core(Dataset(spark, data_dir).reviews, out, k)
+    return pair_degrees(read_reviews(spark, out))
+
+
+def review_search(spark: SparkSession, data_dir: str, matches: int = 20) -> DataFrame:
+    """Index all review texts, and find the best matches for the terms of each aspect."""
+    data, index = Dataset(spark, data_dir), scratch_path(spark, "index")
+    search.index_reviews(data.reviews, index)
+    return search.search_reviews(index, data.table("aspect_terms"), matches)
+
+
 def full_refresh(
     spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY, brand: str = DEFAULT_BRAND
 ) -> DataFrame:

@@ -1,9 +1,7 @@
 """Models trained on a dataset folder. Those that predict are tried on a year they have not seen."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfscope.jobs.labeling import label_extract, train_sentiment_model
 from shelfscope.models import (
     catalog_gaps,
     effects,
@@ -14,15 +12,10 @@ from shelfscope.models import (
     text_sentiment,
     topics,
 )
-from shelfscope.operators.brand_extracts import brand_reviews
 from shelfscope.operators.cleaning import before_year
-from shelfscope.operators.families import family_reviews
 from shelfscope.operators.sentiment import SENTIMENT_YEARS
 from shelfscope.plans.dataset import Dataset
-from shelfscope.plans.jobs import DEFAULT_BRAND, DEFAULT_CATEGORY
 from shelfscope.plans.reports import category_count
-from shelfscope.schemas import REVIEW
-from shelfscope.sources.scratch import scratch_path
 
 HELD_OUT_YEAR = 2018
 
@@ -44,21 +37,6 @@ def sentiment_classifier(
     return text_sentiment.classify_reviews(Dataset(spark, data_dir).reviews, years)
 
 
-def pretrained_sentiment(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
-    """The device and brand extracts of 2017 and 2018, labeled by the saved `model`.
-
-    Without one, a model is first trained on the dataset's earlier reviews and saved.
-    """
-    data = Dataset(spark, data_dir)
-    if model is None:
-        model = scratch_path(spark, "sentiment-model")
-        train_sentiment_model(before_year(data.reviews, SENTIMENT_YEARS[0]), model)
-    devices = family_reviews(data.reviews, data.devices).withColumnRenamed("family", "extract")
-    brand = brand_reviews(data.reviews, data.products, DEFAULT_CATEGORY, DEFAULT_BRAND)
-    both = devices.unionByName(brand.select(F.col("brand").alias("extract"), *REVIEW.names))
-    return label_extract(both, model)
-
-
 def product_recommendations(
     spark: SparkSession, data_dir: str, year: int = HELD_OUT_YEAR
 ) -> DataFrame:

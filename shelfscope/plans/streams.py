@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfscope.plans.dataset import Dataset
 from shelfscope.sources.scratch import scratch_path
 from shelfscope.sources.tables import read_reviews
-from shelfscope.streaming import alerts, ingest, lateness, ratings, sales, sessions
-from shelfscope.streaming.arrivals import replay
+from shelfscope.streaming import alerts, enrichment, ingest, lateness, ratings, sales, sessions
+from shelfscope.streaming.arrivals import replay, replay_together
 
 
 def stream_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +58,11 @@ def stream_device_sentiment_alerts(spark: SparkSession, data_dir: str) -> DataFr
     job = partial(alerts.sentiment_alerts, members=data.devices, lexicon=data.lexicon, store=store)
     replay(data.raw_reviews.select(alerts.FIELDS.names), job)
     return alerts.read_sentiment_alerts(spark, store)
+
+
+def stream_review_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered review with the product version of its time."""
+    data, store = Dataset(spark, data_dir), scratch_path(spark, "enriched")
+    job = partial(enrichment.review_enrichment, products=data.products, store=store)
+    replay_together([data.review_lines, data.product_lines], enrichment.both_streams, job)
+    return enrichment.read_enriched_reviews(spark, store)

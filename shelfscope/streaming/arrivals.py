@@ -1,7 +1,8 @@
 """Streams over a landing folder, and the replay of a stored table through one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,22 @@ def replay(rows: DataFrame, *jobs: StreamJob, loads: int = 3) -> None:
 
     Every row is dealt to one of the loads by its hash, so rows arrive in no particular order.
     """
+    for stream in _load_by_load(rows, loads):
+        run_streams(stream, *jobs)
+
+
+def replay_together(
+    tables: Sequence[DataFrame], merge: Callable[..., DataFrame], job: StreamJob, loads: int = 3
+) -> None:
+    """`replay` for a job that reads the streams of several tables, which `merge` makes into one."""
+    streams = {}
+    for arrived in zip_longest(*(_load_by_load(rows, loads) for rows in tables)):
+        streams |= {number: stream for number, stream in enumerate(arrived) if stream is not None}
+        run_streams(merge(*streams.values()), job)
+
+
+def _load_by_load(rows: DataFrame, loads: int) -> Iterator[DataFrame]:
+    """The stream over a new landing folder, each time that another load has arrived there."""
     spark = rows.sparkSession
     folder = Location.of(spark, scratch_path(spark, "replay"))
     waiting, landing = folder / "waiting", folder / "landing"
@@ -57,4 +74,4 @@ def replay(rows: DataFrame, *jobs: StreamJob, loads: int = 3) -> None:
         rows.write.parquet(str(waiting / "empty"))
     for number, name in enumerate(waiting.folders()):
         (waiting / name).move_to(landing / f"load-{number}")
-        run_streams(read_arrivals(spark, str(landing), rows.schema), *jobs)
+        yield read_arrivals(spark, str(landing), rows.schema)

@@ -12,7 +12,7 @@ from shelfscope.models.catalog_gaps import estimate_prices, predict_categories
 from shelfscope.models.forecast import forecast_volume
 from shelfscope.models.segments import segment_reviewers
 from shelfscope.models.topics import topic_trends
-from shelfscope.plans import predictions
+from shelfscope.plans import jobs, predictions
 from shelfscope.plans.definitions import sql_definition
 from tests import quality
 from tests.odd_dataset import odd_tables, write_dataset
@@ -73,15 +73,27 @@ def test_the_sentiment_classifier_separates_and_is_calibrated(spark, sample_data
     assert scored.groupby(scored.reviewText.str.lower()).p_positive.nunique().max() == 1
 
 
-def test_the_saved_model_labels_every_row_of_the_extracts(spark):
-    # The smaller datasets have too few neutral reviews for their mean stars to tell anything.
-    data = data_dir("sf0.1")
-    labeled = frame(predictions.pretrained_sentiment(spark, data))
-    devices = defined(data, "device_family_extracts").query("reviewYear >= 2017")
-    brand = defined(data, "brand_extract").query("reviewYear >= 2017")
-    assert Counter(labeled.extract) == Counter(devices.family) + Counter(brand.brand)
-    stars = labeled.groupby("sentiment").overall.mean()
-    assert stars.negative < 3 < stars.neutral < 4 < stars.positive
+def test_chances_are_calibrated_in_the_middle_too(spark):
+    # The smaller datasets have too few doubtful texts for their share to tell anything.
+    scored = predictions.sentiment_classifier(spark, data_dir("sf0.1"))
+    labeled = frame(scored.select("overall", "p_positive").where("overall >= 4 OR overall <= 3"))
+    for _, part in labeled.groupby(labeled.p_positive // 0.2):
+        assert part.p_positive.mean() == pytest.approx((part.overall >= 4).mean(), abs=0.05)
+
+
+def test_the_stored_model_labels_every_row_of_the_extracts(spark, sample_data):
+    labeled = frame(jobs.extract_sentiment_labels(spark, sample_data))
+    devices = defined(sample_data, "device_family_extracts").query("reviewYear >= 2017")
+    brand = defined(sample_data, "brand_extract").query("reviewYear >= 2017")
+    assert Counter(labeled.extract) == Counter(devices.family) + Counter(brand=len(brand))
+    assert set(labeled.model) == {"ratings_before_2017"}
+    has_letter = labeled.reviewText.fillna("").map(lambda text: any(map(str.isalpha, text)))
+    assert (labeled.p_positive.notna() == has_letter).all()
+    calls = np.where(labeled.p_positive >= 0.5, "positive", "negative")
+    assert (labeled.sentiment == np.where(has_letter, calls, "neutral")).all()
+    rated = labeled[has_letter & ((labeled.overall >= 4) | (labeled.overall <= 3))]
+    is_high = rated.overall >= 4
+    assert ((rated.p_positive - is_high) ** 2).mean() <= 0.7 * is_high.var()
 
 
 def test_predicted_ratings_beat_the_mean(spark, sample_data):
@@ -189,13 +201,15 @@ def test_adjusted_ratings_solve_their_equations(spark, odd_data, any_size):
     ]
 
 
-def test_lists_are_as_full_as_the_unseen_products_allow(
+def test_lists_are_as_full_as_possible_however_histories_are_split(
     spark, odd_data, as_large_data, monkeypatch
 ):
+    unsplit = rows(predictions.product_recommendations(spark, odd_data))
     monkeypatch.setattr(recommendations, "STRAND_LENGTH", 5)
     history = defined(odd_data, "dated_reviews").query("reviewYear < 2018")
     history = history.dropna(subset=["asin", "reviewerID"])
     lists = frame(predictions.product_recommendations(spark, odd_data))
+    assert sorted(lists.itertuples(index=False)) == unsplit
     for reviewer, own in history.groupby("reviewerID").asin.agg(set).items():
         unseen, listed = set(history.asin) - own, lists[lists.reviewerID == reviewer]
         assert sorted(listed.place) == list(range(1, min(10, len(unseen)) + 1))
@@ -210,6 +224,16 @@ def test_one_month_of_history_is_enough_for_a_forecast(spark):
     assert forecast.forecast.between(0, 10).all()
 
 
+def test_the_oldest_years_move_the_forecast(spark):
+    schema = "main_cat string, reviewYear int, reviewMonth int, count bigint"
+    steady = [("Toys", year, month, 100) for year in range(2011, 2018) for month in range(1, 13)]
+    usual, boom = (
+        dict(rows(forecast_volume(table(spark, schema, history), 2018), "reviewMonth", "forecast"))
+        for history in ([("Toys", 2010, 12, count), *steady] for count in (100, 2_000))
+    )
+    assert boom[12] / boom[6] > 1.2 * usual[12] / usual[6]
+
+
 @pytest.mark.parametrize("kinds", [1, 2])
 def test_equal_reviewers_share_a_segment(spark, kinds):
     reviews = [review("A", f"R{number}", overall=5.0 - number % kinds) for number in range(12)]
@@ -239,9 +263,27 @@ def test_topics_follow_a_theme_that_shifts_between_years(spark):
     assert leading.weight_change[2017] > 0.6
 
 
+def test_a_theme_of_rare_words_is_found_and_every_review_counts(spark):
+    # Made-up reviews: many from a large common vocabulary, a few on a theme with markup in it.
+    rng = np.random.default_rng(1)
+    common = ["w" + "".join(rng.choice(list("abcdefgh"), 6)) for _ in range(6_000)]
+    theme = ["zither", "oboe", "fugue", "lute", "rondo", "viola", "cello", "tuba"]
+    usual = [" ".join(rng.choice(common, 60)) for _ in range(4_000)]
+    musical = [" &amp; <span>".join(rng.choice(theme, 6, replace=False)) for _ in range(30)]
+    reviews = [review(reviewText=text) for text in [*usual, "singular"]]
+    reviews += [review("B", reviewText=text) for text in musical]
+    families = [("echo", "A", 1), ("tap", "B", 1)]
+    members = table(spark, "family string, asin string, copies bigint", families)
+    trends = frame(topic_trends(dated(spark, *reviews), members))
+    assert trends.groupby("family").reviews.max().to_dict() == {"echo": 4_001, "tap": 30}
+    leading = trends[trends.family == "tap"].sort_values("weight").iloc[-1]
+    assert leading.weight > 0.8 and set(leading.terms.split()) & set(theme)
+    assert not {"amp", "span"} & set(" ".join(trends.terms).split())
+
+
 @pytest.mark.parametrize(
     "query",
-    [predictions.pretrained_sentiment, predictions.reviewer_segments, predictions.review_topics],
+    [jobs.extract_sentiment_labels, predictions.reviewer_segments, predictions.review_topics],
 )
 def test_odd_rows_get_a_result(spark, odd_data, as_large_data, query):
     assert query(spark, odd_data).count() > 0

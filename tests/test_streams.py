@@ -1,5 +1,6 @@
 """The stream jobs, batch by batch and across stops."""
 
+import itertools
 from datetime import date
 from functools import partial
 
@@ -8,8 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from shelfscope.schemas import LEXICON, RAW_REVIEW
 from shelfscope.sources.tables import read_reviews
-from shelfscope.streaming import alerts, ingest, lateness, ratings, sales, sessions
-from shelfscope.streaming.arrivals import read_arrivals, run_streams
+from shelfscope.streaming import alerts, enrichment, ingest, lateness, ratings, sales, sessions
+from shelfscope.streaming.arrivals import read_arrivals, replay, run_streams
 from tests.support import catalog, lines, product, review, rows, stop_at_move, table
 
 
@@ -132,6 +133,31 @@ def test_an_alert_rises_and_falls_with_the_negative_share(spark, deliver, out):
     assert rows(raised, "window_start") == [(monday,) for monday in mondays[2:]]
 
 
+def test_alerts_take_a_lexicon_of_any_size(spark, out):
+    listed = ["".join(letters) for letters in itertools.product("abcdefghijkl", repeat=4)]
+    lexicon = table(spark, LEXICON, [(word, -1) for word in listed])
+    members = table(spark, "family string, asin string, copies bigint", [("echo", "A", 1)])
+    reviews = [review(reviewText=text) for text in (listed[0], listed[-1], "unlisted")]
+    job = partial(alerts.sentiment_alerts, members=members, lexicon=lexicon, store=out)
+    replay(table(spark, RAW_REVIEW, reviews), job, loads=2)
+    assert len(listed) > 20_000
+    assert rows(alerts.read_sentiment_alerts(spark, out), "reviews", "negative") == [(3, 2)] * 4
+
+
+def test_a_review_waits_for_its_product_and_takes_a_late_current_version(spark, deliver, out):
+    def arrive(reviews, versions):
+        job = partial(enrichment.review_enrichment, products=catalog(spark, product("C")), store=out)
+        deliver(enrichment.both_streams(lines(spark, *reviews), lines(spark, *versions)), job)
+        enriched = enrichment.read_enriched_reviews(spark, out)
+        return [row[1:] for row in rows(enriched, "line_id", "status", "product_line_id")]
+
+    reviews = [(1, "2018-01-01", review()), (2, "2018-03-01", review()), (3, "2018-03-01", review("C"))]
+    first = arrive(reviews, [(7, "2018-04-01T00:01", product())])
+    assert first == [("unmatched", None), ("waited", 7), ("catalog", None)]
+    second = arrive([], [(8, "2018-03-01", product()), (9, "2018-03-02", product("C"))])
+    assert second == [("waited", 8), ("current", 8), ("catalog", None)]
+
+
 def test_one_failing_stream_stops_the_others(spark, tmp_path, out):
     delivery = lines(spark, (1, "2018-01-29", review()))
     delivery.write.parquet(str(tmp_path / "landing"))
