@@ -1,4 +1,4 @@
-"""Ragged arrays in numpy: flat values, and `bounds` such that row i is `bounds[i]:bounds[i + 1]`."""
+"""Ragged arrays in numpy: flat values, of which row i is `bounds[i]:bounds[i + 1]`."""
 
 import numpy as np
 import pyarrow as pa

@@ -186,7 +186,8 @@ class BytePairCodec:
                 continue
             end[start], end[middle], previous[stop] = stop, 0, start
             for first, last in (previous[start], stop), (start, end[stop]):
-                if first >= 0 and last <= size and (rank := rank_of(content[first:last])) is not None:
+                rank = rank_of(content[first:last]) if first >= 0 and last <= size else None
+                if rank is not None:
                     heappush(queue, (rank, first, last))
         return [content[start : end[start]] for start in range(size) if end[start]]
 

@@ -1,4 +1,4 @@
-"""What the content model sees of each node: its tag, its names, its text and its place in the page."""
+"""What the content model sees of each node: its tag, names, text and place in the page."""
 
 import re
 
@@ -50,7 +50,7 @@ def node_features(nodes: list[Node]) -> np.ndarray:
     has_marked, in_marked = layout.below(layout.is_marked) > 0, layout.above(layout.is_marked) > 0
     headlines_before = bounds_of(layout.is_a("headline"))
     after_headline = headlines_before[layout.end] > headlines_before[layout.root]
-    stock = [len(n.text) < _SHORT_CHARS and bool(_STOCK_PHRASES.search(n.text.lower())) for n in nodes]
+    stock = [_is_stock_phrase(node.text) for node in nodes]
     runs = np.maximum(layout.below(layout.is_a("text")), 1)
 
     core = layout.densest_container(has_headline, in_marked)
@@ -102,6 +102,10 @@ def node_features(nodes: list[Node]) -> np.ndarray:
     return np.array(columns, np.float32).T
 
 
+def _is_stock_phrase(text: str) -> bool:
+    return 0 < len(text) < _SHORT_CHARS and bool(_STOCK_PHRASES.search(text.lower()))
+
+
 class _Layout:
     """The nodes as arrays, with sums over their descendants, ancestors and children."""
 

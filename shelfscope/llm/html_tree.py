@@ -1,4 +1,4 @@
-"""Pages as trees of block elements with runs of text as leaves, read as leniently as browsers do."""
+"""Pages as trees of block elements with runs of text as leaves, read leniently."""
 
 import re
 from collections import defaultdict
@@ -29,7 +29,9 @@ _ENDED_BY_START_OF = {
 # Words that sites use in class names, ids and roles, by the part of a page that they suggest.
 HINT_WORDS = {
     "content": "article body content entry main post prose story text",
-    "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination skip toolbar",
+    "menu": (
+        "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination skip toolbar"
+    ),
     "header": "banner brand hdr head header logo masthead top topbar",
     "footer": "bottom colophon contentinfo copyright foot footer ftr legal",
     "sidebar": "aside complementary rail side sidebar widget widgets",
@@ -102,7 +104,7 @@ def _end_tag(tag: str) -> re.Pattern:
 
 
 class _Open(NamedTuple):
-    """An open element, the node that takes its children, and the place of the nearest open block."""
+    """An open element, the node that takes its children, and where the nearest open block is."""
 
     tag: str
     node: int

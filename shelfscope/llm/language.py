@@ -74,7 +74,7 @@ class LanguageIdentifier:
         return docs.withColumns({"lang_pred": found["lang"], "score": found["score"]})
 
     def keep_identified(self, docs: DataFrame, least_score: float = SURE_SCORE) -> DataFrame:
-        """The rows that score at least `least_score`; if nothing was learned, those with a letter."""
+        """The rows that score `least_score` or more; if nothing was learned, those with letters."""
         if not self.languages:
             return docs.where(whole_text("text").rlike(_LETTER))
         return docs.where(self._prediction(docs)["score"] >= least_score)

@@ -54,12 +54,13 @@ def signatures(elements: np.ndarray, bounds: np.ndarray) -> pa.StructArray:
 
 
 def candidate_links(sets: DataFrame, threshold: float) -> DataFrame:
-    """Links that connect, directly or not, the `sets` with a Jaccard similarity from `threshold` on.
+    """Links that connect, directly or not, the `sets` whose Jaccard similarity reaches `threshold`.
 
     `sets` has the fields of `SIGNATURE`, one row per node. Candidates whose sketches rule out the
     threshold are dropped, and of the others only a spanning forest leaves the task, so there is at
-    most one link per set and tree. A pair right at the threshold is missed with a chance under
-    one in a million. Hot regions are salted; every tree deals their sets out differently.
+    most one link per set and tree. Outside crowded regions, a pair right at the threshold is missed
+    with a chance under one in a million; within them, it may be connected only through the crowd.
+    Hot regions are salted, and every tree deals their sets out differently.
     """
     shallowest = _shallowest_depth(threshold)
     differing = (1 - threshold) / 2

@@ -113,7 +113,9 @@ def _components_of_rows(docs: DataFrame, similarity: Similarity, block_bytes: in
     return found.select("row", "doc_id", "size", F.coalesce("component", alone).alias("component"))
 
 
-def _confirmed_components(members: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+def _confirmed_components(
+    members: DataFrame, similarity: Similarity, block_bytes: int
+) -> DataFrame:
     """The exact components within each neighborhood.
 
     One that needs several blocks is dealt out twice, in different ways, which ties the bulk of a
@@ -135,8 +137,9 @@ def _confirmed_components(members: DataFrame, similarity: Similarity, block_byte
     parties = materialize(_blocks_needed(strays, block_bytes, "parties"))
     guests = balanced_join(strays, parties, ["neighborhood"]).withColumn("block", _every("blocks"))
     hosts = balanced_join(crowd, parties, ["neighborhood"]).withColumn("party", _every("parties"))
-    visits = _tiled(guests, _block("parties"), "block").union(_tiled(hosts, "party", _block("blocks")))
-    return components(_confirmed_links(visits, similarity).union(merged.select("node", "component")))
+    visits = _tiled(guests, _block("parties"), "block")
+    links = _confirmed_links(visits.union(_tiled(hosts, "party", _block("blocks"))), similarity)
+    return components(links.union(merged))
 
 
 def _linkable_strays(crowd: DataFrame, similarity: Similarity) -> DataFrame:

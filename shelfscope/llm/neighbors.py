@@ -29,7 +29,9 @@ _RESULTS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.
 
 
 def build_index(
-    vectors: DataFrame, shard_vectors: int = SHARD_VECTORS, settings: GraphSettings = GraphSettings()
+    vectors: DataFrame,
+    shard_vectors: int = SHARD_VECTORS,
+    settings: GraphSettings = GraphSettings(),
 ) -> DataFrame:
     """The index of all rows of (`vec_id`, `embedding`), as a stored table that can be saved.
 

@@ -29,7 +29,8 @@ def cut_into_pieces(encoded: DataFrame, end_id: int, capacity: int = CAPACITY) -
     are named like these.
     """
     others = encoded.drop("piece", "start", "length", "token_ids").columns
-    ended = F.concat(F.coalesce("token_ids", F.lit(b"")), F.lit(end_id.to_bytes(_ID_BYTES, "little")))
+    ending = F.lit(end_id.to_bytes(_ID_BYTES, "little"))
+    ended = F.concat(F.coalesce("token_ids", F.lit(b"")), ending)
     size, piece = F.expr(f"octet_length(ids) div {_ID_BYTES}"), F.col("piece")
     last_piece = F.floor((size - 1) / capacity).cast("int")
     end = size - (last_piece - piece) * capacity
@@ -50,7 +51,9 @@ def cut_into_pieces(encoded: DataFrame, end_id: int, capacity: int = CAPACITY) -
     )
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_PIECES) -> DataFrame:
+def pack(
+    pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_PIECES
+) -> DataFrame:
     """Give every row a `sequence_id` and an `offset` in it, so that few sequences hold them all.
 
     Each `length` must be from 1 to `capacity`. Every row is placed, repeated ones too, and a

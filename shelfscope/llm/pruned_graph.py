@@ -52,7 +52,9 @@ def build_graph(points: np.ndarray, settings: GraphSettings) -> np.ndarray:
     return links
 
 
-def beam_search(points: np.ndarray, links: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
+def beam_search(
+    points: np.ndarray, links: np.ndarray, queries: np.ndarray, beam: int
+) -> np.ndarray:
     """For each query, the `beam` best points found, in no order.
 
     The search starts from the longest points and from a random few.
@@ -117,7 +119,7 @@ def _search(
         is_open[rows, best] = False
         found = []
         for node in expanded[-1].T:
-            neighbors = np.where((node < none)[:, None], links.take(node, axis=0, mode="clip"), none)
+            neighbors = np.where(node[:, None] < none, links.take(node, axis=0, mode="clip"), none)
             found.append(np.where(is_seen[rows, neighbors], none, neighbors))
             is_seen[rows, neighbors] = True
         fresh = np.sort(np.hstack(found), axis=1)

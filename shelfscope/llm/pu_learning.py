@@ -95,7 +95,7 @@ class Examples:
         def histograms(batch: pa.RecordBatch) -> np.ndarray:
             features, trusted = _unpacked(batch)
             bins = (sigmoid(-features @ weights) * (_SCORE_BINS - 1)).astype(int)
-            return np.concatenate([np.bincount(x, None, _SCORE_BINS) for x in (bins, bins[trusted])])
+            return np.hstack([np.bincount(x, minlength=_SCORE_BINS) for x in (bins, bins[trusted])])
 
         above = summed(self.table, histograms, 2 * _SCORE_BINS).reshape(2, -1).cumsum(axis=1)
         of_all, of_trusted = above[:, above[1] > 0] / [[self.count], [self.trusted]]
@@ -124,7 +124,8 @@ class Examples:
             if max(first.value, second.value) >= risk:
                 step /= 2
                 continue
-            weights, risk, step = trial, max(first.value, second.value), _minimax_step(first, second)
+            weights, risk = trial, max(first.value, second.value)
+            step = _minimax_step(first, second)
             if risk - max(first.after(step), second.after(step)) < _TOLERANCE:
                 break
         return weights

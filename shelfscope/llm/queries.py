@@ -53,7 +53,7 @@ def word_piece_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's group of near duplicates, by a similarity of 0.8 on shingles of four words."""
+    """Each document's group of near duplicates, by a similarity of 0.8 on four-word shingles."""
     return near_duplicates(_texts(spark, sf_dir), Similarity(shingle_words=4, percent=80))
 
 
@@ -64,7 +64,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passage_removals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words each document loses to earlier copies of 50 words, and a digest of the rest."""
+    """The words that each document loses to earlier copies of 50, and a digest of the rest."""
     kept = F.sha2(F.array_join(word_array(whole_text("text")), " "), 256)
     return remove_repeated_spans(_texts(spark, sf_dir)).select(
         "doc_id", "n_words", "n_removed", kept.alias("kept_sha256")

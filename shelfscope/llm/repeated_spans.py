@@ -82,7 +82,10 @@ def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     paths = balanced_join(heads, unitigs, ["edge"], "left")
     located = materialize(_with_words(paths, stretches, window_words, stride))
     sources = located.where("is_source").select(
-        "source", "digest", F.col("doc_id").alias("source_doc_id"), F.col("start").alias("source_start")
+        "source",
+        "digest",
+        F.col("doc_id").alias("source_doc_id"),
+        F.col("start").alias("source_start"),
     )
     return (
         balanced_join(located.where(~F.col("is_source")), sources, ["source", "digest"], "left")
@@ -187,7 +190,8 @@ def _unitigs(edges: DataFrame, stride: int) -> DataFrame:
     )
     nodes = leaving.join(entering, ["source", "copies", "branches"], "full")
     path_ends = nodes.where(F.isnull("edge") | F.isnull("entered"))
-    along = Window.partitionBy(F.expr(f"source div {stride}")).orderBy("source", F.isnull("entered"))
+    stretch = F.expr(f"source div {stride}")
+    along = Window.partitionBy(stretch).orderBy("source", F.isnull("entered"))
     length = F.lead("source").over(along) - F.col("source")
     return path_ends.select("edge", "source", length.alias("length")).where(F.isnotnull("edge"))
 

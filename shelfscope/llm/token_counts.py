@@ -38,7 +38,8 @@ def count_tokens(docs: DataFrame, automaton: PieceAutomaton) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(automaton)
     fields = ", ".join(f"{name} long" for name in _COUNTS)
-    counts = text_function(docs.sparkSession, lambda texts: shared.value.count(texts), fields)("text")
+    count = text_function(docs.sparkSession, lambda texts: shared.value.count(texts), fields)
+    counts = count("text")
     return docs.withColumns({name: counts[name] for name in _COUNTS})
 
 
@@ -75,7 +76,8 @@ class PieceAutomaton:
         walked = self._walk_together(words.data, words.starts[short], lengths[short])
         nodes[short], popped[short] = walked
         for word in np.flatnonzero(lengths > _LOCKSTEP_BYTES):
-            nodes[word], popped[word] = self._walk(words.data[words.starts[word] : words.ends[word]])
+            spelling = words.data[words.starts[word] : words.ends[word]]
+            nodes[word], popped[word] = self._walk(spelling)
         closing = self._closing[nodes]
         per_word = np.where(closing < 0, 1, popped + closing), closing < 0
         sums = [np.diff(bounds_of(values)[words.bounds]) for values in per_word]
@@ -130,7 +132,7 @@ def sentencepiece_vocabulary(path: str | Path) -> list[str]:
 
 
 def _failure_links(children: list[dict[int, int]], piece_ends: set[int]) -> list[np.ndarray]:
-    """For each node: where it fails to, the pieces popped by that, and those popped at a word's end.
+    """For each node: where it fails to, the pieces popped by that, and those at a word's end.
 
     The last is -1 if the word is unknown. Links lead to shallower nodes, so those come first.
     """

@@ -69,7 +69,8 @@ class _Encoder:
         """The packed ids of distinct words, which are remembered for the next chunks."""
         while self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
             # The frequent words came early, so the later half goes.
-            self._words, self._ids = (known[: len(known) // 2] for known in (self._words, self._ids))
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
         wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         place = np.full(len(words), -1)
         place[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)

@@ -41,7 +41,7 @@ class Trees:
         return 1 / np.bincount(self.parent + 1)[self.parent + 1, None, None]
 
     def _log_factors(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """`weights` holds, by feature and parent's state, those of the child's states and a vote."""
+        """`weights` has, by feature and parent's state, one per child's state and one vote."""
         logits, votes = np.split(np.tensordot(self.features, weights, 1), [len(STATES)], axis=2)
         logits = logits + _FORBIDDEN
         return logits - np.logaddexp.reduce(logits, 2, keepdims=True), votes * self._vote_shares

@@ -33,7 +33,8 @@ CLASHING_NAMES = (
 def some_words(seed: int, count: int) -> list[str]:
     """Filler words from a vocabulary so large that chance repeats no phrase."""
     random = Random(seed)
-    return ["".join(random.choices("abcdeéfghiklmnorstu", k=random.randint(2, 9))) for _ in range(count)]
+    letters = "abcdeéfghiklmnorstu"
+    return ["".join(random.choices(letters, k=random.randint(2, 9))) for _ in range(count)]
 
 
 def prose(seed: int, count: int) -> str:

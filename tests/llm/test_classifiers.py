@@ -87,7 +87,8 @@ def test_texts_without_letters_have_no_language(spark):
     for row in found:
         has_letter = any(map(str.isalpha, row.text or ""))
         assert (row.lang_pred in model.languages) == has_letter == (row.score > 0)
-    assert all(row.lang_pred != "und" for row in model.identify(model.keep_identified(docs)).collect())
+    kept = model.identify(model.keep_identified(docs)).collect()
+    assert len(kept) >= 4 and all(row.lang_pred != "und" for row in kept)
 
 
 def test_without_labels_no_language_is_predicted(spark):

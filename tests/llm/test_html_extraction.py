@@ -36,7 +36,8 @@ def unlabelled(html: str) -> str:
 
 def story(seed: int, paragraphs: int) -> tuple[str, str]:
     """An article's markup and its text."""
-    title, *texts = (prose(seed * 5_000 + at, 1 + (seed + 7 * at) % 50) for at in range(paragraphs + 1))
+    sizes = (1 + (seed + 7 * at) % 50 for at in range(paragraphs + 1))
+    title, *texts = (prose(seed * 5_000 + at, size) for at, size in enumerate(sizes))
     markup = f"<h1>{title}</h1>" + "".join(f"<p>{text}</p>" for text in texts)
     return markup, " ".join([title, *texts])
 
@@ -65,7 +66,8 @@ def test_markup_references_and_odd_pages(spark, extractor):
     )
     odd = unlabelled(page(1, article))
     text = "Fish & chips unbroken café A 1 < 2 next open tags last"
-    assert extracted(spark, extractor, [odd, odd, None, "", "<div></div>"]) == [text, text, "", "", ""]
+    pages = [odd, odd, None, "", "<div></div>"]
+    assert extracted(spark, extractor, pages) == [text, text, "", "", ""]
 
 
 @pytest.mark.parametrize("unit", ["<div>", "<b>", "</i>", '<a href="', "<!--", "<", "&#9", "<p>x"])
@@ -87,7 +89,8 @@ def test_sum_product_gives_the_marginals_of_full_enumeration():
         for node, (upper, own) in enumerate(zip(above, states)):
             is_allowed = own >= upper and (own != WRAPPER or node in parent)
             vote = scores[node, upper, 3] ** (1 / sum(parent == parent[node]))
-            weight *= is_allowed * vote * scores[node, upper, own] / scores[node, upper, upper:3].sum()
+            softmax = scores[node, upper, own] / scores[node, upper, upper:3].sum()
+            weight *= is_allowed * vote * softmax
         expected[range(7), above, states] += weight
     found = Trees(parent, depth, features).edge_marginals(weights)
     assert found == pytest.approx(expected / expected[0].sum())

@@ -50,7 +50,8 @@ def test_ties_copies_and_unusable_vectors(spark):
     records += [(11, [3.0, 1.0]), (12, [1.0, 2.0, 3.0]), (13, [-1.0, 0.0, 0.0])]
     records += [(vec_id, [2.0, 0.0]) for vec_id in range(100, 400)]
     stored = with_clashes(table(spark, VECTORS, records))
-    asked = stored.where("vec_id <= 10 or vec_id in (12, 100)").withColumnRenamed("vec_id", "query_id")
+    asked = stored.withColumnRenamed("vec_id", "query_id")
+    asked = asked.where("query_id <= 10 OR query_id IN (12, 100)")
     assert rows(nearest_neighbors(build_index(stored), asked, k=3)) == [
         (10, 1, 11, 3.0),
         (10, 2, 100, 2.0),

@@ -103,7 +103,8 @@ def test_the_query_packs_every_token_tightly(spark, sample_data):
     pieces = queries.packed_pieces(spark, sample_data).collect()
     for piece in pieces:
         assert piece.length == 1024 or piece.piece == 0
-        assert piece.ids_crc32 == zlib.crc32(packed(ids[piece.doc_id][piece.start :][: piece.length]))
+        own = ids[piece.doc_id][piece.start : piece.start + piece.length]
+        assert piece.ids_crc32 == zlib.crc32(packed(own))
     total = sum(map(len, ids.values()))
     assert sum(piece.length for piece in pieces) == total
     assert count_gapless_sequences(pieces, 1024) <= 1.02 * total / 1024
