@@ -46,7 +46,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document (null text: empty), with its ids and its place in a sequence."""
+    """A row per piece of a text (null: empty), with its ids and its place in a sequence."""
     return pack(document_pieces(docs))
 
 
@@ -60,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, storing each one's result as Parquet in the shared folder."""
+    """Apply the stages to `documents`, storing each result as Parquet in the shared folder."""
     docs = Dataset(spark, sf_dir).table("documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
