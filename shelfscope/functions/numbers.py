@@ -22,7 +22,8 @@ def exact(amount: Column) -> Column:
     """
     near = amount.try_cast("decimal(38,12)")
     rest = amount.try_cast("double") - F.coalesce(near.cast("double"), F.lit(0.0))
-    return _of_parts([F.floor(near).cast(_INTEGER), (F.pmod(near, 1) * 10**12).cast(_INTEGER), rest])
+    whole, trillionths = F.floor(near), F.pmod(near, 1) * 10**12
+    return _of_parts([whole.cast(_INTEGER), trillionths.cast(_INTEGER), rest])
 
 
 def exact_sum(amounts: Column, over: WindowSpec | None = None) -> Column:

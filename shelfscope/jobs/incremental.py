@@ -2,8 +2,8 @@
 
 The report is a sum over pairs of a review and a product, so a delivery changes it by
 (review changes x old products) + (new reviews x product changes). Beside the report the store keeps
-only the few columns needed to work that out; untouched products are never aggregated again. They are
-laid out by asin, so that a small delivery reads only the pages that hold its products.
+only the few columns needed to work that out; untouched products are never aggregated again. Those
+are laid out by asin, so that a small delivery reads only the pages that hold its products.
 """
 
 from functools import partial

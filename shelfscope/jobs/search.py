@@ -19,7 +19,7 @@ _RANKED_PLACES = 6
 
 
 def index_reviews(reviews: DataFrame, index: str) -> None:
-    """Store a word index of the distinct reviews that hold a word. It appears whole or not at all."""
+    """Store a word index of the distinct reviews with words. It appears whole or not at all."""
     spark = reviews.sparkSession
     target = Location.of(spark, index)
     target.require_absent()
@@ -56,7 +56,8 @@ def search_reviews(index: str, searches: DataFrame, matches: int = 20) -> DataFr
     texts = look_up(spark.read.parquet(child(index, "documents")), finalists.select("document"))
     tie_break = (F.asc_nulls_last(name) for name in _DOCUMENT if name != "reviewTime")
     order = [level.desc(), F.desc("reviewTime"), *tie_break]
-    best = top_n_per_group(selective_join(texts, finalists, ["document"]), ["aspect"], order, matches)
+    found = selective_join(texts, finalists, ["document"])
+    best = top_n_per_group(found, ["aspect"], order, matches)
     return best.select("aspect", "place", *_DOCUMENT, "score")
 
 

@@ -75,7 +75,8 @@ def _successions(history: DataFrame, lengths: DataFrame, longest: int) -> DataFr
     long = lookup_join(history, prolific, ["reviewerID"], "left_semi")
     placed = with_position(long, ["reviewerID", *order], "position")
     later = placed.select("reviewerID", F.col("position") - 1, "asin")
-    pairs = placed.join(later.toDF("reviewerID", "position", "neighbor"), ["reviewerID", "position"])
+    key = ["reviewerID", "position"]
+    pairs = placed.join(later.toDF(*key, "neighbor"), key)
     return _successions(short, lengths, STRAND_LENGTH).union(pairs.select("asin", "neighbor"))
 
 

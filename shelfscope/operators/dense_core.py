@@ -31,7 +31,8 @@ def core_reviews(reviews: DataFrame, k: int = 5) -> DataFrame:
     core = reviews
     for name in REVIEW_KEY:
         members = degrees.select("node").toDF("_node")
-        core = selective_join(core.withColumn("_node", _node(name)), members, ["_node"], "left_semi")
+        core = core.withColumn("_node", _node(name))
+        core = selective_join(core, members, ["_node"], "left_semi")
     return core.drop("_node")
 
 
@@ -58,7 +59,7 @@ def _peeled(links: DataFrame, degrees: DataFrame, k: int, enough: float) -> Data
         return None
     while lost_before < lost < enough:
         cut = selective_join(links, gone.select("node"), ["node"], "left_semi")
-        losses = materialize(cut.groupBy(F.col("neighbor").alias("node")).agg(F.count("*").alias("cut")))
+        losses = materialize(cut.groupBy("neighbor").count().toDF("node", "cut"))
         hit = selective_join(degrees.where(F.col("count") >= k), losses, ["node"])
         following = hit.where(F.col("count") - F.col("cut") < k).drop("cut")
         lost_before = lost

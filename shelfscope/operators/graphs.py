@@ -116,7 +116,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """One pass: the `component` that each linked `node` merges into, and the links between those."""
+    """One pass: the `component` that each linked `node` merges into, and the links among those."""
     merged = materialize(_first_neighbors(edges, seed))
     for end in _ENDS:
         renamed = balanced_join(edges, merged.toDF(end, "component"), [end], unique=True)

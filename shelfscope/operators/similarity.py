@@ -1,9 +1,9 @@
 """Accounts that review nearly the same products: an exact Jaccard similarity join.
 
 With all products ordered from rare to popular, two similar sets must share a product among the
-first few of each (prefix filtering: Bayardo, Ma and Srikant, 2007), and two products among one more.
-Accounts therefore meet only on their rarer products. The many small accounts, which may hold nothing
-but bestsellers, meet only on pairs of products. Set sizes and a bit signature (Sandes, Teodoro and
+first few of each (prefix filtering: Bayardo, Ma and Srikant, 2007), and two among one more.
+Accounts therefore meet only on their rarer products. The many small accounts, which may hold only
+bestsellers, meet on pairs of products instead. Set sizes and a bit signature (Sandes, Teodoro and
 Melo, 2020) rule out most meetings at once. The rest are counted exactly.
 """
 

@@ -5,8 +5,8 @@ A table is either a snapshot, which each step writes anew, or a ledger, to which
 rows with a signed `weight`: positive for rows that came and negative for rows that went.
 
 Ledgers are merged like the digits of a counter: every 8th step nets the last 8, every 64th the last
-64, and so on, but never the first. A row is thus rewritten a logarithmic number of times, and a read
-opens a logarithmic number of folders.
+64, and so on, but never the first. A row is thus rewritten a logarithmic number of times, and a
+read opens a logarithmic number of folders.
 """
 
 from __future__ import annotations

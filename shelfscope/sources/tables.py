@@ -46,7 +46,7 @@ class Layout:
         value = F.col(name)
         if name != self.free_text:
             return value
-        is_reserved = (value == NULL_FOLDER_VALUE) | value.startswith(_HASHED) | value.contains("\0")
+        is_reserved = (value == NULL_FOLDER_VALUE) | value.rlike(rf"^{_HASHED}|\x00")
         is_unfit = is_reserved | (F.octet_length(value) > _MAX_FOLDER_VALUE_BYTES)
         return F.when(is_unfit, F.concat(F.lit(_HASHED), F.sha2(value, 256))).otherwise(value)
 

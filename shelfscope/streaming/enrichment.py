@@ -70,7 +70,9 @@ def _affected(steps: StepStore, versions: DataFrame, wait: Column) -> DataFrame:
     return net(stored.where(F.col("delivered_at") >= F.col("since")).drop("since"))
 
 
-def _enriched(reviews: DataFrame, versions: DataFrame, catalog: DataFrame, wait: Column) -> DataFrame:
+def _enriched(
+    reviews: DataFrame, versions: DataFrame, catalog: DataFrame, wait: Column
+) -> DataFrame:
     """Weighted rows: a catalog row stands for all its copies."""
     moment = ["asin", "delivered_at"]
     timeline = _versions_at(reviews.select(*moment).dropna().distinct(), versions)
@@ -84,7 +86,8 @@ def _enriched(reviews: DataFrame, versions: DataFrame, catalog: DataFrame, wait:
     )
     version = F.coalesce("current", F.when(status == "waited", F.col("first")))
     decided = lookup_join(reviews, timeline, moment, "left")
-    decided = materialize(decided.select(*_REVIEW, status.alias("status"), version.alias("version")))
+    decided = decided.select(*_REVIEW, status.alias("status"), version.alias("version"))
+    decided = materialize(decided)
     from_catalog = F.col("status") == "catalog"
     from_stream = decided.where(~from_catalog).select(
         *_REVIEW,

@@ -59,7 +59,9 @@ def test_categories_that_cannot_name_a_folder_are_stored_and_updated(spark, tmp_
     assert re.search(r"PartitionFilters: \[[^\]]*= Toys", toys)
 
     upsert_products(lines(spark, (1, "2018-01-01", product("A", "y" * 300))), table)
-    assert rows(read_products(spark, table), "asin", "main_cat") == [*(odd | {"A": "y" * 300}).items()]
+    assert rows(read_products(spark, table), "asin", "main_cat") == sorted(
+        (odd | {"A": "y" * 300}).items()
+    )
 
 
 def test_a_large_gzip_among_many_small_files_is_parsed_by_all_cores(spark, tmp_path):

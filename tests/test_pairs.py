@@ -44,7 +44,8 @@ def test_co_reviews_whichever_accounts_count_as_busy(spark, monkeypatch, busy_fr
     names = ["bot1"] * 12 + ["bot2"] * 9 + ["bot3"] * 6 + [f"R{number}" for number in range(25)]
     days = [date(1969, 10, 1) + timedelta(number) for number in range(150)]
     events = [(rng.choice(names), f"P{rng.randrange(70)}", rng.choice(days)) for _ in range(350)]
-    events += [(name, twin + asin, day) for name, asin, day in events if asin < "P13" for twin in "AZ"]
+    twinned = [event for event in events if event[1] < "P13"]
+    events += [(name, twin + asin, day) for name, asin, day in twinned for twin in "AZ"]
     links = {
         (name, asin, other_asin)
         for (name, asin, day), (other_name, other_asin, other_day) in permutations(events, 2)
@@ -98,7 +99,8 @@ def test_two_bots_with_the_same_products_are_not_paired_up(spark, joined_pairs):
 
 def test_accounts_with_only_popular_products_rarely_meet(spark, joined_pairs):
     rng = random.Random(3)
-    records = [(str(n), str(asin), None) for n in range(50_000) for asin in rng.sample(range(200), 5)]
+    holdings = (rng.sample(range(200), 5) for _ in range(50_000))
+    records = [(str(n), str(asin), None) for n, asins in enumerate(holdings) for asin in asins]
     assert similar_reviewers(table(spark, EVENTS, records)).count() > 0
     assert sum(joined_pairs) < 3_000_000
 

@@ -42,7 +42,8 @@ def test_superseded_steps_go_if_this_run_wrote_them(spark, tmp_path, monkeypatch
         store = StepStore(spark, str(tmp_path))
         for number in run:
             with store.step() as step:
-                step.add_to_ledger("numbers", weighted(table(spark, "n int", [(number,)]), 1), ["n"])
+                numbers = table(spark, "n int", [(number,)])
+                step.add_to_ledger("numbers", weighted(numbers, 1), ["n"])
     assert rows(net(store.ledger("numbers"))) == [(number, 1) for number in range(6)]
     assert sorted(int(folder.name[-1]) for folder in tmp_path.glob("step-*")) == [0, 4, 5]
     assert [folder.name[-1] for folder in (tmp_path / "_replaced").iterdir()] == ["1"]

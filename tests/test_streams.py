@@ -146,12 +146,14 @@ def test_alerts_take_a_lexicon_of_any_size(spark, out):
 
 def test_a_review_waits_for_its_product_and_takes_a_late_current_version(spark, deliver, out):
     def arrive(reviews, versions):
-        job = partial(enrichment.review_enrichment, products=catalog(spark, product("C")), store=out)
+        products = catalog(spark, product("C"))
+        job = partial(enrichment.review_enrichment, products=products, store=out)
         deliver(enrichment.both_streams(lines(spark, *reviews), lines(spark, *versions)), job)
         enriched = enrichment.read_enriched_reviews(spark, out)
         return [row[1:] for row in rows(enriched, "line_id", "status", "product_line_id")]
 
-    reviews = [(1, "2018-01-01", review()), (2, "2018-03-01", review()), (3, "2018-03-01", review("C"))]
+    reviews = [(1, "2018-01-01", review()), (2, "2018-03-01", review())]
+    reviews += [(3, "2018-03-01", review("C"))]
     first = arrive(reviews, [(7, "2018-04-01T00:01", product())])
     assert first == [("unmatched", None), ("waited", 7), ("catalog", None)]
     second = arrive([], [(8, "2018-03-01", product()), (9, "2018-03-02", product("C"))])
