@@ -4,27 +4,30 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfscope.schemas import PRODUCT, REVIEW, conform, extended, quoted
-from shelfscope.sources.files import Location
+from shelfscope.sources.files import SUCCESS_MARKER, Location
 from shelfscope.sources.sizes import estimated_bytes
 
 # Present in a table while a change of several partitions is under way.
 PENDING = "_pending"
 NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
-# A text that cannot name a folder gives it its hash instead, and is kept in a column of the files.
+# A text that cannot name a folder gives it its hash instead, and is kept in a column of its files.
 _HASHED = "sha256-"
 _FULL_VALUE = "_folder_value"
 # Escaping can triple a value's bytes, and file systems allow 255 for the whole name.
 _MAX_FOLDER_VALUE_BYTES = 80
 
 _SMALL_TABLE_BYTES = 16 * 1024**2
-# Resumed jobs rely on the success marker, which some clusters turn off.
-_WRITE_OPTIONS = {"compression": "snappy", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+# Resumed jobs rely on the success marker, so it is set here, after a table's last file.
+_WRITE_OPTIONS = {
+    "compression": "snappy",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
 
 
 @dataclass(frozen=True)
@@ -70,19 +73,36 @@ def write_table(
     rows = conform(df, layout.schema, layout.label)
     if rebalance:
         rows = grouped_into_files(rows, layout.partition_by)
-    if name := layout.free_text:
-        folder = layout.folder_value(name)
-        rows = rows.withColumns({name: folder, _FULL_VALUE: F.nullif(F.col(name), folder)})
-    writer = rows.write.partitionBy(*layout.partition_by).options(**_WRITE_OPTIONS)
     target = Location.of(df.sparkSession, path)
     if replace and target.exists():
         with target.parent.staging() as stage:
-            writer.parquet(str(stage / "table"))
+            _write_files(rows, stage / "table", layout)
             target.set_aside()
             (stage / "table").move_to(target)
     else:
         target.require_absent()
-        writer.parquet(path)
+        _write_files(rows, target, layout)
+
+
+def _write_files(rows: DataFrame, table: Location, layout: Layout) -> None:
+    def writer(part: DataFrame) -> DataFrameWriter:
+        folders = {name: layout.folder_value(name) for name in layout.partition_by}
+        return part.withColumns(folders).write.partitionBy(*folders).options(**_WRITE_OPTIONS)
+
+    writer(rows).parquet(str(table))
+    if _has_hashed_folders(table, layout):
+        # Only these folders are written again with the extra column, so no other file has it.
+        value = F.col(layout.free_text)
+        unfit = rows.where(value != layout.folder_value(layout.free_text))
+        again = writer(unfit.withColumn(_FULL_VALUE, value)).mode("overwrite")
+        again.option("partitionOverwriteMode", "dynamic").parquet(str(table))
+    if not table.is_complete():
+        (table / SUCCESS_MARKER).write_text("")
+
+
+def _has_hashed_folders(table: Location, layout: Layout) -> bool:
+    names = table.folders() if layout.free_text else []
+    return any(name.startswith(f"{layout.free_text}={_HASHED}") for name in names)
 
 
 def grouped_into_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -120,21 +140,21 @@ def read_table(
     # Spark guesses the types of folder values, and would read a category "007" as the number 7.
     folder_fields = [layout.schema[name] for name in layout.partition_by if name in stored.columns]
     declared = {field.name: field.dataType for field in (*folder_fields, *extra_fields)}
+    if _has_hashed_folders(table, layout):
+        declared[_FULL_VALUE] = T.StringType()
     if extended(stored.schema, **declared) != stored.schema:
         stored = spark.read.schema(extended(stored.schema, **declared)).parquet(path)
-    if _FULL_VALUE in stored.columns:
-        stored = _with_full_values(stored, table, layout.free_text).drop(_FULL_VALUE)
+    if _FULL_VALUE in declared:
+        stored = _with_full_values(stored, layout.free_text)
     extras = [quoted(name) for name in stored.columns if name not in layout.schema.names]
     return conform(stored, layout.schema, layout.label).select(*layout.schema.names, *extras)
 
 
-def _with_full_values(stored: DataFrame, table: Location, name: str | None) -> DataFrame:
-    if not any(folder.startswith(f"{name}={_HASHED}") for folder in table.folders()):
-        return stored
+def _with_full_values(stored: DataFrame, name: str) -> DataFrame:
     # As two parts, a filter on the column still skips the plain folders that it rules out.
     is_hashed = F.col(name).startswith(_HASHED).eqNullSafe(True)
     restored = stored.where(is_hashed).withColumn(name, F.col(_FULL_VALUE))
-    return stored.where(~is_hashed).union(restored)
+    return stored.where(~is_hashed).union(restored).drop(_FULL_VALUE)
 
 
 def read_products(
