@@ -4,6 +4,8 @@ Every stage takes the documents that the one before kept, and the dataset folder
 return the columns that they got, whatever their names. An empty table gives an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from shelfscope.llm.queries import document_pieces, trusted_documents
 from shelfscope.llm.repeated_spans import remove_repeated_spans
 from shelfscope.plans.dataset import Dataset
 from shelfscope.schemas import quoted
-from shelfscope.sources.scratch import materialize
+from shelfscope.session import session_builder
+from shelfscope.sources.files import Location
+from shelfscope.sources.scratch import materialize, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +69,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """The command line, for `spark-submit`."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    spark = session_builder("corpus pipeline").getOrCreate()
+    Location.of(spark, options.out).require_absent()
+    with scratch_scope(spark):
+        run(spark, options.data).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
