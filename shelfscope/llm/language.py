@@ -25,6 +25,7 @@ BUCKET_BITS = 17
 MAX_LANGUAGES = 256
 
 _LETTER = r"\pL"
+_LOG_UNKNOWN = np.log(0.01)
 _BUCKETS = 1 << BUCKET_BITS
 # The n-grams that would reach into the next text fall into this bucket, which has no weight.
 _VOID = _BUCKETS
@@ -68,7 +69,8 @@ class LanguageIdentifier:
         """Add `lang_pred` and its posterior probability `score`, replacing columns of those names.
 
         Only `text` is read. If it is null or has no letter, or if no language was learned, the
-        result is `und` with score 0. A tie goes to the language that sorts first.
+        result is `und` with score 0. A tie goes to the language that sorts first. The posterior
+        allows for an unknown language with uniform n-grams, so a foreign script scores near 0.
         """
         found = self._prediction(docs)
         return docs.withColumns({"lang_pred": found["lang"], "score": found["score"]})
@@ -89,13 +91,14 @@ class LanguageIdentifier:
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
             letters, bounds = _letters(texts)
-            logs = np.repeat(self.log_priors[:, None], len(texts), axis=1)
-            for buckets in _ngram_buckets(letters, bounds):
+            logs = np.repeat(np.append(self.log_priors, _LOG_UNKNOWN)[:, None], len(texts), axis=1)
+            for further, buckets in enumerate(_ngram_buckets(letters, bounds)):
                 for total, weights in zip(logs, self.log_likelihoods):
                     total += np.add.reduceat(weights.take(buckets), bounds[:-1])
+                logs[-1] -= np.log(_BUCKETS) * np.maximum(np.diff(bounds) - further, 0)
             known = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
-            best[known] = logs.argmax(axis=0)[known]
-            score[known] = 1 / np.exp(logs - logs.max(axis=0)).sum(axis=0)[known]
+            best[known] = logs[:-1].argmax(axis=0)[known]
+            score[known] = np.exp(logs[:-1].max(axis=0) - np.logaddexp.reduce(logs))[known]
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, score], ["lang", "score"])
 

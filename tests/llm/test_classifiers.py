@@ -91,6 +91,14 @@ def test_texts_without_letters_have_no_language(spark):
     assert len(kept) >= 4 and all(row.lang_pred != "und" for row in kept)
 
 
+def test_a_language_that_was_never_learned_is_rejected(spark, sample_data):
+    given = spark.read.parquet(f"{sample_data}/documents.parquet").select("text", "lang")
+    foreign = [(SENTENCES[2][0], None), ("今日はいい天気ですね", None)]
+    docs = given.union(table(spark, "text string, lang string", foreign))
+    kept = LanguageIdentifier.fit(docs).keep_identified(docs).select("lang").collect()
+    assert all(row.lang for row in kept) and len(kept) >= 0.99 * given.count()
+
+
 def test_without_labels_no_language_is_predicted(spark):
     docs = table(spark, "text string, lang string", [("word", None), ("42", None)])
     model = LanguageIdentifier.fit(docs)
