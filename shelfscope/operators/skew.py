@@ -72,18 +72,24 @@ def selective_join(
 
 
 def likely_matches(facts: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Without a shuffle: the facts with a partner in `table`, and usually few of the others.
+    """Without a shuffle: the facts with a partner in `table`, and usually few of the others."""
+    return sifted(facts, table, on)[0]
 
-    A bitmap of the table's key hashes does the sifting. If it would be too full, all facts pass.
+
+def sifted(facts: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The facts that may have a partner in `table`, and the rest, which surely have none.
+
+    A bitmap of the table's key hashes does the sifting. If it would be too full, all facts may.
     """
     if table.count() > BITMAP_WORDS * _KEYS_PER_WORD:
-        return facts
+        return facts, facts.limit(0)
     fingerprint = _fingerprint(facts, on)
     word = F.pmod(F.shiftright(fingerprint, 6), BITMAP_WORDS)
     bit = single_bit(F.pmod(fingerprint, 64))
     bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return facts.join(F.broadcast(bitmap), is_set, "left_semi")
+    likely, rest = (facts.join(F.broadcast(bitmap), is_set, how) for how in ("semi", "anti"))
+    return likely, rest
 
 
 def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
