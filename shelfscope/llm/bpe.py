@@ -36,7 +36,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _split = regex.compile(SPLIT_PATTERN).findall
 _OPEN_MATCHES = 2
-_CACHED_MATCHES = 400_000
+_CACHED_MATCHES = 1_000_000
 _CACHED_MATCH_CHARS = 48
 
 # The matches of a text, and the packed ids of each.
@@ -209,7 +209,7 @@ def _split_seam(reopened: str, following: list[str]) -> tuple[list[str], int]:
 
 
 class _Cache(dict):
-    """The ids of recent short matches. Frequent words come back soon after it is emptied."""
+    """The ids of short matches. Frequent words come early, so the later half goes when it fills."""
 
     def __init__(self, compute: Callable[[str], bytes]):
         self._compute = compute
@@ -217,7 +217,8 @@ class _Cache(dict):
     def __missing__(self, match: str) -> bytes:
         ids = self._compute(match)
         if len(self) >= _CACHED_MATCHES:
-            self.clear()
+            for _ in range(_CACHED_MATCHES // 2):
+                self.popitem()
         if len(match) <= _CACHED_MATCH_CHARS:
             self[match] = ids
         return ids
