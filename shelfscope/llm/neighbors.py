@@ -22,8 +22,9 @@ from shelfscope.sources.scratch import materialize, materialize_measured
 
 SHARD_VECTORS = 8192
 BLOCK_QUERIES = 16_384
-SEARCH_BEAM = 96
+SEARCH_BEAM = 40
 
+_BEAM_PER_RESULT = 3
 _QUERIES_PER_STEP = 256
 _RESULTS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -61,12 +62,14 @@ def nearest_neighbors(
     """For each (`query_id`, `embedding`): the `k` best found, as `rank`, `vec_id` and `score`.
 
     The score is the inner product of the original vectors in double precision; ties go to the
-    smaller vec_id. A query never finds the vec_id that equals its own id.
+    smaller vec_id. A query never finds the vec_id that equals its own id. The `beam` is widened
+    for each result that a shard is expected to supply.
     """
     ship_package(index.sparkSession)
     queries, count = materialize_measured(_usable(queries, "query_id"), F.count("*"))
     shards = index.agg(F.max("shard")).first()[0] or 1
     blocks = max(1, -(-count // block_queries))
+    width = max(k + 1, beam + _BEAM_PER_RESULT * k // shards)
     queries = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), blocks) + 1)
     tile = ["shard", "block", "dimensions"]
     graphs, asked = (
@@ -77,7 +80,7 @@ def nearest_neighbors(
         graphs.groupBy(*tile)
         .cogroup(asked.groupBy(*tile))
         .applyInArrow(
-            lambda graph, block: _search_shard(graph, block, k, max(beam, k + 1)),
+            lambda graph, block: _search_shard(graph, block, k, width),
             "query_id long, vec_id long, score double",
         )
     )
