@@ -1,9 +1,11 @@
 """Removal of the passages that an earlier document already holds, by de Bruijn compaction.
 
-Each window of k words is an edge from its first k - 1 words to its last. A repeated passage is a
-path of repeated edges, and between two branchings such a path (a unitig) always occurs whole. So
-a join on its first edge finds every copy, and each copy is then checked against the words at the
-unitig's source, its first occurrence. A hash collision can therefore never remove a word.
+Each window of k words is an edge from its first k - 1 words to its last, and a text is a walk. An
+edge's source is its first occurrence. Chained as they are at their sources, the edges form paths
+that never branch; every other step from edge to edge is a branch between such paths. Joins find
+the branches and where each walk takes them, which compacts the walk into a few repeated paths.
+One variant of a popular passage thus cuts only its own walk, not that of every copy. Each path is
+then checked against the words at its source, so a hash collision can never remove a word.
 
 Only stretches of text that may be repeated enter the graph. Equal windows have the same minimizer,
 the least hash of a shorter word sequence in them, and it changes only about every k / 3 windows.
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,9 +79,8 @@ def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     # A window's coordinate is its stretch times the stride plus its place in the stretch.
     stride = (longest or 0) + 1
     occurrences = _edge_occurrences(stretches, window_words, stride)
-    unitigs = materialize(_unitigs(materialize(_repeated_edges(occurrences)), stride))
-    heads = materialize(likely_matches(occurrences.drop("next_edge"), unitigs, ["edge"]))
-    paths = balanced_join(heads, unitigs, ["edge"], "left")
+    branches = materialize(_branches(occurrences))
+    paths = materialize(_repeated_paths(occurrences, branches, stride))
     located = materialize(_with_words(paths, stretches, window_words, stride))
     sources = located.where("is_source").select(
         "source",
@@ -150,7 +151,10 @@ def _minimizer_runs(rows: DataFrame, width: int) -> DataFrame:
 
 
 def _edge_occurrences(stretches: DataFrame, width: int, stride: int) -> DataFrame:
-    """Every window's `edge` and `coordinate`, and a short hash of the edge after it."""
+    """Every window's `edge` and `coordinate`, and short hashes of the edges `before` and `after`.
+
+    What comes before a walk's first edge differs for every walk. `end` follows its last edge.
+    """
 
     def edges_of(texts: pa.Array) -> pa.Array:
         words = Words(texts)
@@ -161,43 +165,65 @@ def _edge_occurrences(stretches: DataFrame, width: int, stride: int) -> DataFram
     walks = stretches.select("stretch", edges("text").alias("edges"))
     # The plain explode would add a filter on the array's size, and so hash all windows twice.
     steps = walks.select("stretch", "edges", F.posexplode_outer("edges").alias("place", "edge"))
+    place, origin = F.col("place"), F.col("stretch") * stride
     return steps.select(
         "edge",
-        (F.col("stretch") * stride + F.col("place")).alias("coordinate"),
-        F.hash(F.get("edges", F.col("place") + 1)).alias("next_edge"),
+        F.hash(F.coalesce(F.get("edges", place - 1), "stretch")).alias("before"),
+        F.hash(F.get("edges", place + 1)).alias("after"),
+        (origin + place).alias("coordinate"),
+        (origin + F.size("edges")).alias("end"),
     )
 
 
-def _repeated_edges(occurrences: DataFrame) -> DataFrame:
-    """The edges with several `copies`, each with its first coordinate and whether it `branches`."""
-    edges = occurrences.groupBy("edge").agg(
-        F.min("coordinate").alias("source"),
-        F.count("*").alias("copies"),
-        (F.min("next_edge") != F.max("next_edge")).alias("branches"),
+def _branches(occurrences: DataFrame) -> DataFrame:
+    """Each `step` that enters or leaves an edge unlike its source, and the `source` it leads to."""
+    first = F.min("coordinate")
+    passes = occurrences.groupBy("edge", "before", "after").agg(first.alias("coordinate"))
+    passes = materialize(passes)
+    forks = passes.groupBy("edge").agg(
+        F.count("*").alias("ways"),
+        first.alias("source"),
+        *(F.min_by(side, "coordinate").alias(f"first_{side}") for side in ("before", "after")),
+    )
+    entering = F.struct(_step_in().alias("step"), "source")
+    leaving = F.struct(_step_out().alias("step"), (F.col("coordinate") + 1).alias("source"))
+    turns = F.array(
+        F.when(F.col("before") != F.col("first_before"), entering),
+        F.when(F.col("after") != F.col("first_after"), leaving),
+    )
+    return (
+        selective_join(passes, materialize(forks.where(F.col("ways") > 1)), ["edge"])
+        .select(F.explode(turns).alias("turn"))
+        .dropna()
+        .groupBy("turn.step")
+        .agg(F.min("turn.source").alias("source"))
     )
-    return edges.where(F.col("copies") > 1)
 
 
-def _unitigs(edges: DataFrame, stride: int) -> DataFrame:
-    """The longest paths without branching: their first `edge`, its `source`, and their `length`.
+def _step_in() -> Column:
+    return F.xxhash64("before", F.hash("edge"))
 
-    An edge continues a path if the edge before its source always leads to it and is as frequent.
-    Joining what leaves each coordinate with what enters it cancels all inner nodes of the paths.
-    """
-    leaving = edges.select("source", "copies", F.lit(False).alias("branches"), "edge")
-    entering = edges.select(
-        (F.col("source") + 1).alias("source"), "copies", "branches", F.lit(True).alias("entered")
+
+def _step_out() -> Column:
+    return F.xxhash64(F.hash("edge"), "after")
+
+
+def _repeated_paths(occurrences: DataFrame, branches: DataFrame, stride: int) -> DataFrame:
+    """From each branch that a walk takes to its next: the path, if its `source` lies elsewhere."""
+    steps = occurrences.select(_step_in().alias("step"), "coordinate", "end")
+    likely = materialize(likely_matches(steps, branches, ["step"]))
+    along = Window.partitionBy("end").orderBy("coordinate")
+    length = F.coalesce(F.lead("coordinate").over(along), "end") - F.col("coordinate")
+    return (
+        balanced_join(likely, branches, ["step"], unique=True)
+        .select("coordinate", "source", length.alias("length"))
+        .where(f"source div {stride} < coordinate div {stride}")
     )
-    nodes = leaving.join(entering, ["source", "copies", "branches"], "full")
-    path_ends = nodes.where(F.isnull("edge") | F.isnull("entered"))
-    stretch = F.expr(f"source div {stride}")
-    along = Window.partitionBy(stretch).orderBy("source", F.isnull("entered"))
-    length = F.lead("source").over(along) - F.col("source")
-    return path_ends.select("edge", "source", length.alias("length")).where(F.isnotnull("edge"))
 
 
 def _with_words(paths: DataFrame, stretches: DataFrame, width: int, stride: int) -> DataFrame:
-    """Each occurrence of a unitig as a span of its document, with a `digest` of the words there."""
+    """Each path and each source as a span of its document, with a `digest` of the words there."""
+    sources = paths.withColumn("coordinate", F.col("source")).distinct()
     span = F.struct(
         (F.col("coordinate") % stride).cast("int").alias("place"),
         (F.col("length") + width - 1).cast("int").alias("n_words"),
@@ -205,7 +231,7 @@ def _with_words(paths: DataFrame, stretches: DataFrame, width: int, stride: int)
         "source",
     )
     by_stretch = (
-        paths.where(F.isnotnull("source"))
+        paths.union(sources)
         .groupBy(F.expr(f"coordinate div {stride}").alias("stretch"))
         .agg(F.collect_list(span).alias("spans"))
     )

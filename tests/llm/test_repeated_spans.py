@@ -52,6 +52,13 @@ def test_a_copied_passage_is_one_span_with_its_source(spark):
     assert spans == [(1, 20, 520, 0, 7)]
 
 
+def test_variants_of_a_passage_do_not_cut_up_its_faithful_copies(spark):
+    words = words_of(prose(0, 120))
+    variants = [" ".join([*words[:at], "typo", *words[at + 1 :]]) for at in range(120)]
+    docs = documents(spark, [" ".join(words), *variants, " ".join(words)])
+    assert rows(repeated_spans(docs).where("doc_id = 121"), "start", "end") == [(0, 120)]
+
+
 def test_what_stays_keeps_its_white_space(spark):
     docs = documents(spark, ["a b c", " x\n\na  b\tc \ny\nz ", "a b c", "w a b c", None])
     cut = rows(remove_repeated_spans(docs, 3), "doc_id", "text")
