@@ -28,7 +28,13 @@ from shelfscope.llm.tasks import (
     whole_text,
 )
 from shelfscope.llm.words import Words
-from shelfscope.operators.skew import balanced_join, likely_matches, lookup_join, over_all_tasks
+from shelfscope.operators.skew import (
+    balanced_join,
+    likely_matches,
+    lookup_join,
+    over_all_tasks,
+    sifted,
+)
 from shelfscope.sources.scratch import materialize, materialize_measured
 
 BLOCK_BYTES = 8 << 20
@@ -82,9 +88,16 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of rows with the same doc_id and text, one stays. Wordless texts are groups of their own.
     """
     first = F.min_by("row", F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("row")
-    winners = _components_of_rows(docs, similarity, BLOCK_BYTES).groupBy("component").agg(first)
+    rows = _components_of_rows(docs, similarity, BLOCK_BYTES)
+    groups = rows.groupBy("component").agg(first, F.count("*").alias("members"))
+    groups = materialize(groups.where(F.col("members") > 1))
+    rivals = materialize(lookup_join(rows, groups, ["component"], "left_semi").select("row"))
     keyed = docs.select(row_key().alias("row"), F.struct("*").alias("document"))
-    return keyed.dropDuplicates(["row"]).join(winners, "row", "left_semi").select("document.*")
+    # Only texts that may belong to a group are shuffled.
+    contested, alone = sifted(keyed, rivals, ["row"])
+    losers = rivals.subtract(groups.select("row"))
+    kept = contested.dropDuplicates(["row"]).join(losers, "row", "left_anti")
+    return alone.union(kept).select("document.*")
 
 
 @stored

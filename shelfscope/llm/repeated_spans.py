@@ -24,7 +24,7 @@ from shelfscope.llm.arrays import binary_array, bounds_of, cells, list_array
 from shelfscope.llm.tasks import chunks, map_batches, row_key, stored, text_function, whole_text
 from shelfscope.llm.words import Words, sequence_hashes, sliding, word_array
 from shelfscope.operators.ranking import with_position
-from shelfscope.operators.skew import balanced_join, likely_matches, selective_join
+from shelfscope.operators.skew import balanced_join, likely_matches, selective_join, sifted
 from shelfscope.schemas import quoted
 from shelfscope.sources.scratch import materialize, materialize_measured
 
@@ -40,8 +40,8 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) ->
     back, even with no word left, and a null text stays null. Other columns pass through, unless
     they are named like the two new ones.
     """
-    spans = repeated_spans(docs, window_words)
-    cuts = spans.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
+    by_row = repeated_spans(docs, window_words).groupBy("row")
+    cuts = materialize(by_row.agg(F.collect_list(F.struct("start", "end")).alias("cuts")))
     others = docs.drop(*_RESULTS.names).schema
     schema = T.StructType([*others, *_RESULTS])
     keyed = docs.select(
@@ -49,7 +49,9 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) ->
         F.struct(*map(quoted, others.names)).alias("others"),
         F.make_valid_utf8("text").alias("text"),
     )
-    marked = balanced_join(keyed, materialize(cuts), ["row"], "left")
+    touched, untouched = sifted(keyed, cuts, ["row"])
+    marked = balanced_join(touched, cuts, ["row"], "left")
+    marked = marked.unionByName(untouched, allowMissingColumns=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
