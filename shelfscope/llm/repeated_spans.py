@@ -5,11 +5,13 @@ edge's source is its first occurrence. Chained as they are at their sources, the
 that never branch; every other step from edge to edge is a branch between such paths. Joins find
 the branches and where each walk takes them, which compacts the walk into a few repeated paths.
 One variant of a popular passage thus cuts only its own walk, not that of every copy. Each path is
-then checked against the words at its source, so a hash collision can never remove a word.
+then checked against the words at its source, so colliding hashes never link two documents.
 
 Only stretches of text that may be repeated enter the graph. Equal windows have the same minimizer,
 the least hash of a shorter word sequence in them, and it changes only about every k / 3 windows.
 A window whose minimizer no other document has is unique, which leaves most of a corpus out.
+Nor does a walk go round a cycle twice: a window that recurs within a text shares the fate of its
+first place there.
 """
 
 from collections.abc import Iterator
@@ -34,7 +36,7 @@ _RESULTS = T.StructType().add("text", "string").add("n_words", "long").add("n_re
 
 
 def remove_repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """`docs` without the words that `repeated_spans` finds, plus `n_words` and `n_removed`.
+    """`docs` without the windows that `repeated_spans` finds, plus `n_words` and `n_removed`.
 
     A word goes with the white space after it; everything else stays as it is. Every row comes
     back, even with no word left, and a null text stays null. Other columns pass through, unless
@@ -57,7 +59,8 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) ->
         for batch in batches:
             for rows in chunks(batch["text"]):
                 carried, texts, spans = batch[rows].columns
-                yield pa.record_batch([*carried.flatten(), *_cut(texts, spans)], names=schema.names)
+                results = _cut(texts, spans, window_words)
+                yield pa.record_batch([*carried.flatten(), *results], names=schema.names)
 
     return map_batches(marked.select("others", "text", "cuts"), cut, schema)
 
@@ -66,6 +69,7 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) ->
 def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Spans that cover every window of `window_words` words that a smaller doc_id also holds.
 
+    A window that recurs within a text is reported only at its first place there.
     Words `start` to `end` (from 0, the end left out) of `doc_id` equal those from `source_start`
     on of `source_doc_id`, the first document with them. Spans may overlap. `row` is the `row_key`.
     Repeats within a document, or among rows with one doc_id, do not count. Null and short texts
@@ -131,9 +135,11 @@ def _minimizer_runs(rows: DataFrame, width: int) -> DataFrame:
     def runs(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = Words(batch["text"])
         firsts, bounds = words.windows(width)
+        is_new = np.diff(np.maximum.accumulate(words.window_kinds(width)), prepend=-1) > 0
+        firsts, text, place = (values[is_new] for values in (firsts, *cells(np.diff(bounds))))
         least = sliding(sequence_hashes(words.hashes, short), width - short + 1, np.minimum)[firsts]
-        text, place = cells(np.diff(bounds))
-        starts = np.flatnonzero((place == 0) | (least != np.roll(least, 1)))
+        follows = (place > 0) & (firsts == np.roll(firsts, 1) + 1)
+        starts = np.flatnonzero(~follows | (least != np.roll(least, 1)))
         return pa.record_batch(
             {
                 "row": batch["row"].take(text[starts]),
@@ -255,14 +261,27 @@ def _with_words(paths: DataFrame, stretches: DataFrame, width: int, stride: int)
     )
 
 
-def _cut(texts: pa.Array, cuts: pa.ListArray) -> list[pa.Array]:
-    """The columns of `_RESULTS`."""
-    words = Words(texts.fill_null(""))
+def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of `size` places lie in one of the ranges."""
+    changes = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+    return np.cumsum(changes[:-1]) > 0
+
+
+def _removed_words(words: Words, cuts: pa.ListArray, width: int) -> np.ndarray:
+    """The words of the windows within the `cuts`, wherever in their text those windows recur."""
     text, _ = cells(cuts.value_lengths().fill_null(0).to_numpy())
+    if not len(text):
+        return text
     starts, ends = (words.bounds[text] + field.to_numpy() for field in cuts.flatten().flatten())
-    places = len(words.starts) + 1
-    covers = np.cumsum(np.bincount(starts, minlength=places) - np.bincount(ends, minlength=places))
-    removed = np.flatnonzero(covers)
+    (firsts, _), kinds, size = words.windows(width), words.window_kinds(width), len(words.starts)
+    copies = firsts[np.isin(kinds, kinds[_covered(starts, ends - width + 1, size)[firsts]])]
+    return np.flatnonzero(_covered(copies, copies + width, size))
+
+
+def _cut(texts: pa.Array, cuts: pa.ListArray, width: int) -> list[pa.Array]:
+    """The columns of `_RESULTS`."""
+    words = Words(texts.fill_null(""))
+    removed = _removed_words(words, cuts, width)
     owner = np.searchsorted(words.bounds, removed, "right") - 1
     n_removed = np.bincount(owner, minlength=len(texts))
 

@@ -78,6 +78,13 @@ class Words:
         text, place = cells(counts)
         return self.bounds[text] + place, bounds_of(counts)
 
+    def window_kinds(self, width: int) -> np.ndarray:
+        """A number for each of the `windows`: that of an equal one in its text, else the next."""
+        firsts, bounds = self.windows(width)
+        text = cells(np.diff(bounds))[0].astype(np.uint64)
+        keys = sequence_hashes(self.hashes, width)[firsts] + text * _GOLDEN
+        return pa.array(keys).dictionary_encode().indices.to_numpy()
+
     def shingle_sets(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Each text's distinct hashes of `width` consecutive words, ascending, and their bounds.
 

@@ -59,6 +59,12 @@ def test_variants_of_a_passage_do_not_cut_up_its_faithful_copies(spark):
     assert rows(repeated_spans(docs).where("doc_id = 121"), "start", "end") == [(0, 120)]
 
 
+def test_a_long_cycle_is_walked_once_and_removed_whole(spark):
+    docs = documents(spark, ["to fro " * 30, "start " + "to fro " * 5_000 + "end"])
+    assert repeated_spans(docs).count() == 1
+    assert rows(remove_repeated_spans(docs).where("doc_id = 1"), "text") == [("start end",)]
+
+
 def test_what_stays_keeps_its_white_space(spark):
     docs = documents(spark, ["a b c", " x\n\na  b\tc \ny\nz ", "a b c", "w a b c", None])
     cut = rows(remove_repeated_spans(docs, 3), "doc_id", "text")
