@@ -67,7 +67,8 @@ def text_function(
 
     @F.arrow_udf(result_type)
     def by_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in chunks(texts)])
+        with _returning_memory():
+            return pa.concat_arrays([compute(texts[rows]) for rows in chunks(texts)])
 
     return lambda column: by_chunks(whole_text(column))
 
@@ -79,7 +80,12 @@ def map_batches(
 ) -> DataFrame:
     """`mapInArrow` with code from this package."""
     ship_package(df.sparkSession)
-    return df.mapInArrow(lambda batches: iter(compute(batches)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with _returning_memory():
+            yield from compute(batches)
+
+    return df.mapInArrow(run, schema)
 
 
 def convert_column(
@@ -160,6 +166,13 @@ def stored(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+@contextmanager
+def _returning_memory() -> Iterator[None]:
+    """Workers outlive their tasks, and Arrow would keep what it has freed while they are idle."""
+    yield
+    pa.default_memory_pool().release_unused()
+
+
 @contextmanager
 def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(_SHUFFLE_CLEANUP)

@@ -79,6 +79,8 @@ class _Encoder:
         encoded = [self._encode_each(new[rows]) for rows in chunks(new, _CALL_BYTES)]
         self._words = pa.concat_arrays([self._words, new])
         self._ids = pa.concat_arrays([self._ids, *encoded])
+        # The cache's former copies are each a little too small to be used again.
+        pa.default_memory_pool().release_unused()
         return self._ids.take(place)
 
     def _encode_each(self, words: pa.Array) -> pa.Array:
