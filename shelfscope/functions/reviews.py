@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfscope.functions.numbers import DECIMAL_DIGITS, exact
+from shelfscope.functions.numbers import DECIMAL_DIGITS
 from shelfscope.functions.text import captured
 
 MIN_STARS, MAX_STARS = 1.0, 5.0
@@ -72,10 +72,10 @@ def verified_share() -> Column:
     return F.count_if(is_verified()) / F.count("*")
 
 
-def vote_number(vote: Column, *, thousands: bool = False) -> Column:
-    """Vote text as an `exact` amount; null for other text, and for `1,234` unless `thousands`."""
+def vote_digits(vote: Column, *, thousands: bool = False) -> Column:
+    """The plain number in vote text; null for other text, and for `1,234` unless `thousands`."""
     text = F.translate(vote, ",", "") if thousands else vote
-    return exact(captured(text, rf"\A\s*([+-]?{DECIMAL_DIGITS})\s*\z"))
+    return captured(text, rf"\A\s*([+-]?{DECIMAL_DIGITS})\s*\z")
 
 
 def vote_count(vote: Column) -> Column:

@@ -9,8 +9,8 @@ Every ranking breaks ties by its keys, which makes it repeatable.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.numbers import as_double, exact_sum
-from shelfscope.functions.reviews import rating_band, vote_number
+from shelfscope.functions.numbers import as_double, exact, exact_sum
+from shelfscope.functions.reviews import rating_band, vote_digits
 from shelfscope.operators.purchases import roll_up
 from shelfscope.operators.ranking import best_first, top_k, top_n_per_group
 from shelfscope.operators.skew import balanced_join, lookup_join
@@ -75,8 +75,14 @@ def reviewer_month_counts(reviews: DataFrame) -> DataFrame:
 
 def reviewer_totals(reviews: DataFrame, *, thousands: bool = False) -> DataFrame:
     """Each reviewer's `count` of reviews and `votes`; `1,234` counts only with `thousands`."""
-    votes = as_double(exact_sum(vote_number(F.col("vote"), thousands=thousands)))
-    return reviews.groupBy("reviewerID").agg(F.count("*").alias("count"), votes.alias("votes"))
+    # In a step of its own, the pattern is matched once and not for every part of the amount.
+    read = reviews.withColumn("vote", vote_digits(F.col("vote"), thousands=thousands))
+    return (
+        read.withColumn("vote", exact(F.col("vote")))
+        .groupBy("reviewerID")
+        .agg(F.count("*").alias("count"), exact_sum(F.col("vote")).alias("votes"))
+        .withColumn("votes", as_double(F.col("votes")))
+    )
 
 
 def active_reviewers(totals: DataFrame, k: int = 5) -> DataFrame:

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscope.functions.catalog import category_name, price_amount
-from shelfscope.functions.reviews import rating_band, review_date, vote_count, vote_number
+from shelfscope.functions.numbers import as_double, exact
+from shelfscope.functions.reviews import rating_band, review_date, vote_count, vote_digits
 from shelfscope.operators.cleaning import categorized, clean_products, clean_reviews, dated_reviews
 from shelfscope.schemas import PRODUCT, RAW_PRODUCT, RAW_REVIEW, REVIEW, SchemaError
 from tests.support import RAW_REVIEWS, product, review, rows, settings, table
@@ -76,6 +77,9 @@ def test_rating_bands_leave_a_gap(spark):
 
 
 def test_votes_as_numbers_and_as_counts(spark):
+    def vote_number(vote, **options):
+        return as_double(exact(vote_digits(vote, **options)))
+
     unreadable = dict.fromkeys(["n/a", "", "1e3", None])
     assert_reads(spark, vote_number, {" 7 ": 7, "-3": -3, "2.5": 2.5, "1,234": None} | unreadable)
     assert_reads(spark, vote_number, {"1,234": 1234}, thousands=True)
