@@ -32,6 +32,8 @@ from shelfscope.sources.scratch import materialize, materialize_measured
 
 WINDOW_WORDS = 50
 
+# Among billions of documents some row keys are equal, so they only tell apart rows of one doc_id.
+_DOCUMENT = ["row", "doc_id"]
 _RESULTS = T.StructType().add("text", "string").add("n_words", "long").add("n_removed", "long")
 
 
@@ -42,17 +44,18 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) ->
     back, even with no word left, and a null text stays null. Other columns pass through, unless
     they are named like the two new ones.
     """
-    by_row = repeated_spans(docs, window_words).groupBy("row")
+    by_row = repeated_spans(docs, window_words).groupBy(_DOCUMENT)
     cuts = materialize(by_row.agg(F.collect_list(F.struct("start", "end")).alias("cuts")))
     others = docs.drop(*_RESULTS.names).schema
     schema = T.StructType([*others, *_RESULTS])
     keyed = docs.select(
         row_key().alias("row"),
+        "doc_id",
         F.struct(*map(quoted, others.names)).alias("others"),
         F.make_valid_utf8("text").alias("text"),
     )
     touched, untouched = sifted(keyed, cuts, ["row"])
-    marked = balanced_join(touched, cuts, ["row"], "left")
+    marked = balanced_join(touched, cuts, _DOCUMENT, "left")
     marked = marked.unionByName(untouched, allowMissingColumns=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +110,7 @@ def _suspect_stretches(rows: DataFrame, width: int) -> DataFrame:
     shared = runs.groupBy("minimizer").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
     shared = materialize(shared.where("is_shared").select("minimizer"))
     suspects = selective_join(runs, shared, ["minimizer"], "left_semi").drop("minimizer").distinct()
-    in_text = Window.partitionBy("row").orderBy("start")
+    in_text = Window.partitionBy(_DOCUMENT).orderBy("start")
     # Adjacent runs have the same number of unsuspected windows before them.
     skipped = F.col("start") + F.col("windows") - F.sum("windows").over(in_text)
     merged = (
@@ -116,13 +119,14 @@ def _suspect_stretches(rows: DataFrame, width: int) -> DataFrame:
         .agg(F.min("start").alias("start"), F.sum("windows").cast("int").alias("windows"))
     )
     numbered = with_position(materialize(merged), ["doc_id", "row", "start"], "stretch")
-    by_row = numbered.groupBy("row").agg(
+    by_row = numbered.groupBy(_DOCUMENT).agg(
         F.collect_list(F.struct("stretch", "start", "windows")).alias("stretches")
     )
-    texts = likely_matches(rows, numbered, ["row"]).dropDuplicates(["row"]).join(by_row, "row")
+    texts = likely_matches(rows, numbered, ["row"]).dropDuplicates(_DOCUMENT)
     passage = F.array_join(F.slice("words", F.col("start") + 1, F.col("windows") + width - 1), " ")
     return (
-        texts.select("row", "doc_id", "stretches", word_array("text").alias("words"))
+        texts.join(by_row, _DOCUMENT)
+        .select("row", "doc_id", "stretches", word_array("text").alias("words"))
         .select("row", "doc_id", "words", F.inline("stretches"))
         .select("stretch", "row", "doc_id", "start", "windows", passage.alias("text"))
     )

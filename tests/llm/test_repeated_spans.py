@@ -1,6 +1,7 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfscope.llm.repeated_spans import remove_repeated_spans, repeated_spans
 from tests.llm.corpus import DOCUMENT, ODD_TEXTS, documents, prose, with_clashes, words_of
@@ -45,6 +46,14 @@ def test_hot_passages_and_odd_rows(spark, as_large_data):
     assert outcome(spark, records, 50) == brute_force(records, 50)
 
 
+def test_documents_whose_row_keys_collide_keep_their_own_cuts(spark, monkeypatch):
+    monkeypatch.setattr("shelfscope.llm.repeated_spans.row_key", lambda: F.col("doc_id") % 2)
+    passage = prose(0, 60)
+    texts = [passage, f"{prose(1, 200)} {passage}", prose(2, 70), "short", f"{passage} end"]
+    records = list(enumerate(texts))
+    assert outcome(spark, records, 50) == brute_force(records, 50)
+
+
 def test_a_copied_passage_is_one_span_with_its_source(spark):
     passage = prose(0, 500)
     docs = documents(spark, [f"{prose(1, 7)} {passage} end", f"{prose(2, 20)} {passage} other"])
