@@ -12,11 +12,15 @@ TEXT, ROOT = "#text", "#root"
 
 # HTML elements by how they are parsed.
 INLINE_TAGS = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q s samp small span "
-    "strike strong sub sup time tt u var".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr picture q rb "
+    "ruby s samp small span strike strong sub sup time tt u var".split()
 )
 _VOID_TAGS = frozenset("area base col embed img link meta param source track wbr".split())
-_UNSHOWN_TAGS = frozenset("iframe noscript script select style svg template textarea title".split())
+_UNSHOWN_TAGS = frozenset(
+    "audio canvas datalist iframe noembed noscript script select style svg template textarea title "
+    "video".split()
+)
+_SELF_NESTING_TAGS = frozenset("svg template".split())
 _ENDED_BY_START_OF = {
     "li": ("li",),
     "dd": ("dd", "dt"),
@@ -47,7 +51,7 @@ HINT_BITS = {name: 1 << bit for bit, name in enumerate(HINT_WORDS)}
 
 _HINT_OF = {word: HINT_BITS[name] for name, words in HINT_WORDS.items() for word in words.split()}
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>?
+    r"""<!(?=--).*?(?:-->|\Z) | <[!?][^>]*>?
       | <(/?)([a-zA-Z][^\s/>]*)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?""",
     re.DOTALL | re.VERBOSE,
 )
@@ -99,8 +103,19 @@ def hints(attributes: str) -> int:
 
 
 @cache
-def _end_tag(tag: str) -> re.Pattern:
-    return re.compile(rf"</{tag}(?![\w-])[^>]*>?|\Z", re.IGNORECASE)
+def _own_tags(tag: str) -> re.Pattern:
+    slash = "/?" if tag in _SELF_NESTING_TAGS else "/"
+    return re.compile(rf"<({slash}){tag}(?![\w:-])[^>]*>?", re.IGNORECASE)
+
+
+def _end_of_unshown(html: str, tag: str, start: int) -> int:
+    """Where the element whose content begins at `start` ends; at the latest with the page."""
+    depth = 1
+    for found in _own_tags(tag).finditer(html, start):
+        depth += -1 if found[1] else not found[0].endswith("/>")
+        if not depth:
+            return found.end()
+    return len(html)
 
 
 class _Open(NamedTuple):
@@ -136,7 +151,7 @@ class _TreeBuilder:
             elif is_end:
                 self._end(tag)
             elif tag in _UNSHOWN_TAGS:
-                at = at if attributes.endswith("/") else _end_tag(tag).search(html, at).end()
+                at = at if attributes.endswith("/") else _end_of_unshown(html, tag, at)
             elif tag and tag not in _VOID_TAGS:
                 self._start(tag, attributes)
         self._add_text(html[at:])

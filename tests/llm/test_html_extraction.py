@@ -101,3 +101,19 @@ def test_empty_tables(spark, extractor):
     assert extractor.extract(nothing).count() == 0
     with pytest.raises(ValueError):
         ContentExtractor.fit(nothing)
+
+
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "one <svg><svg><text>no</text></svg><svg/><text>no</text></SVG>two",
+        "one <template><template>no</template><p>no</p></template>two",
+        'one <script>write("<script>")</script>two',
+        'one <video src="v">This browser plays no films.</video>two',
+        "one <!-->t<!--->wo<!-- no -->",
+        "o<acronym>n</acronym>e <ruby>t</ruby>w<picture><img></picture>o",
+        "one two<svg><svg></svg>never closed",
+    ],
+)
+def test_only_shown_text_is_read_and_words_stay_whole(markup):
+    assert [node.text for node in parse_pages([f"<p>{markup}"]) if node.text] == ["one two"]
