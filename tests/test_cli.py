@@ -34,6 +34,7 @@ def run(spark, tmp_path):
         raw_products=PRODUCTS,
         raw_reviews=REVIEWS,
         sentiment_lexicon=[("great", 2)],
+        aspect_terms=[dict(term="great", aspect="praise"), dict(term="late", aspect="delivery")],
         family_rules=[("speakers", None, None, "include", "Echo")],
         extract_requests=[(4, "Toys", "Acme")],
     )
@@ -79,6 +80,24 @@ def test_extracts_and_their_sentiment(spark, run, tmp_path):
     run("train-sentiment -r ./examples -o ./model")
     labels = "label-sentiment --extract ./devices --model ./model -o ./labels"
     assert written(labels, "family", "sentiment") == [("echo", "positive")]
+    both = "label-extracts --families ./devices --extract ./brand --model ./model -o ./both"
+    assert ("E", "positive") in written(both, "asin", "sentiment")
+
+
+def test_search_and_the_dense_core(spark, run):
+    run("build-index -r ./reviews -o ./index")
+    found = run("search --index ./index --searches ./data/aspect_terms.parquet -o ./found")
+    assert rows(spark.read.parquet(found), "aspect", "place", "asin") == [("praise", 1, "E")]
+    for partners, expected in (1, [("A",), ("E",)]), (2, []):
+        core = run(f"dense-core -r ./reviews --partners {partners} --replace -o ./core")
+        assert rows(read_reviews(spark, core), "asin") == expected
+
+
+def test_a_streamed_review_gets_the_streamed_price(spark, run):
+    landings = "--landing ./review_lines --product-landing ./product_lines"
+    run(f"stream-enrichment {landings} -m ./products -o ./enriched")
+    exported = run("export --kind stream-enrichment --store ./enriched -o ./now")
+    assert rows(spark.read.parquet(exported), "asin", "price") == [("A", 2.0)]
 
 
 def test_deliveries(spark, run):
