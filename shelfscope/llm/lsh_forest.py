@@ -17,7 +17,7 @@ from shelfscope.llm.arrays import binary_rows, cells, flat_bytes, list_array
 from shelfscope.llm.components import LINKS, spanning_links
 from shelfscope.llm.tasks import map_batches, whole_groups
 from shelfscope.llm.words import mix
-from shelfscope.operators.skew import HotKeys
+from shelfscope.operators.skew import HotKeys, lookup_join
 
 TREES = 32
 DEPTH = 8
@@ -60,7 +60,7 @@ def candidate_links(sets: DataFrame, threshold: float) -> DataFrame:
     threshold are dropped, and of the others only a spanning forest leaves the task, so there is at
     most one link per set and tree. Outside crowded regions, a pair right at the threshold is missed
     with a chance under one in a million; within them, it may be connected only through the crowd.
-    Hot regions are salted, and every tree deals their sets out differently.
+    A region too large for one task is tied together whole.
     """
     shallowest = _shallowest_depth(threshold)
     differing = (1 - threshold) / 2
@@ -71,7 +71,7 @@ def candidate_links(sets: DataFrame, threshold: float) -> DataFrame:
     entries = entries.withColumn("prefix", F.shiftright("label", 8 * (DEPTH - shallowest)))
     region = ["prefix", "tree"]
     if hot := HotKeys(entries, region):
-        entries, region = hot.deal(entries, "salt"), [*region, "salt"]
+        hot_entries, entries = hot.split(entries)
     forest = (
         entries.repartition(*region)
         .sortWithinPartitions(*region, "label", "node")
@@ -89,7 +89,15 @@ def candidate_links(sets: DataFrame, threshold: float) -> DataFrame:
             ]
             yield spanning_links(*nodes[np.hstack(close)])
 
-    return map_batches(forest, search, LINKS).distinct()
+    links = map_batches(forest, search, LINKS)
+    return (links.union(_tied(hot_entries, region)) if hot else links).distinct()
+
+
+def _tied(entries: DataFrame, region: list[str]) -> DataFrame:
+    """A link from each entry to the least node of its region, without gathering the region."""
+    least = entries.groupBy(*region).agg(F.min("node").alias("target"))
+    links = lookup_join(entries.select(*region, "node"), least, region, unique=True)
+    return links.select(F.col("node").alias("source"), "target").where("source != target")
 
 
 def _shallowest_depth(threshold: float) -> int:

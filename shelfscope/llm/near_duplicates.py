@@ -12,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.llm import lsh_forest
@@ -131,11 +131,16 @@ def _confirmed_components(
 ) -> DataFrame:
     """The exact components within each neighborhood.
 
-    One that needs several blocks is dealt out twice, in different ways, which ties the bulk of a
-    large group together. Only the strays outside its largest component then visit all blocks.
+    One that needs several blocks is first divided by its rare shingles. A part that still needs
+    several is dealt out twice, in different ways, which ties the bulk of a large group together.
+    Only the strays outside its largest component then visit all blocks.
     """
     is_split = F.col("blocks") > 1
     members, any_split = materialize_measured(members, F.bool_or(is_split))
+    if any_split:
+        divided = _divided(members.where(is_split), similarity, block_bytes)
+        divided, any_split = materialize_measured(divided, F.bool_or(is_split))
+        members = members.where(~is_split).unionByName(divided)
     dealt = members.withColumn("deal", F.explode(F.sequence(F.lit(0), is_split.cast("int"))))
     links = _confirmed_links(_tiled(dealt, "deal", _block("blocks", "deal")), similarity)
     merged = components(links)
@@ -155,6 +160,46 @@ def _confirmed_components(
     return components(links.union(merged))
 
 
+def _divided(crowd: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+    """The members that may have a link, in new neighborhoods that still hold all true links."""
+    parts = components(_rare_shingle_links(crowd, similarity)).toDF("node", "neighborhood")
+    weights = parts.join(crowd.select("node", "weight"), "node")
+    blocks = _blocks_needed(weights, block_bytes, "blocks")
+    parts = lookup_join(parts, blocks, ["neighborhood"], "left")
+    return crowd.drop("neighborhood", "blocks").join(parts, "node")
+
+
+def _rare_shingle_links(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links that surely connect every linked pair, by a prefix filter with a size filter.
+
+    Each set is ordered from its rarest shingle to its commonest. Two sets share at most the `rest`
+    of either from their first common shingle on, so it must come early in both, and earlier still
+    in the smaller. The sets that hold a shingle early enough all link to one of them.
+    """
+    rest, size = F.col("rest"), F.col("size")
+    shingles = crowd.select("node", "size", _each_shingle(crowd, similarity).alias("shingle"))
+    repeated = shingles.groupBy("shingle").count().where(F.col("count") > 1)
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    early = materialize(
+        lookup_join(shingles, repeated, ["shingle"], unique=True)
+        .withColumn("rest", F.row_number().over(commonest_first).cast("long"))
+        .where(similarity.holds(rest, size, rest))
+        .drop("count")
+    )
+    anchors = (
+        early.where(similarity.holds(rest, size, size))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("target"), F.min("size").alias("least_size"))
+    )
+    return (
+        lookup_join(early, anchors, ["shingle"], unique=True)
+        .where(similarity.holds(rest, size, F.greatest("rest", "least_size")))
+        .select(F.col("node").alias("source"), "target")
+        .where("source != target")
+        .distinct()
+    )
+
+
 def _linkable_strays(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     """The members outside the largest component that could still have a link out of their own.
 
@@ -175,11 +220,7 @@ def _linkable_strays(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     if strays.isEmpty():
         return strays
 
-    def as_lists(texts: pa.Array) -> pa.Array:
-        shingles, bounds = similarity.sets(texts)
-        return list_array(shingles.view(np.int64), bounds)
-
-    shingle = F.explode_outer(text_function(crowd.sparkSession, as_lists, "array<long>")("text"))
+    shingle = _each_shingle(crowd, similarity)
     key = ["neighborhood", "shingle"]
     crossing = (
         crowd.withColumn("shingle", shingle)
@@ -193,6 +234,14 @@ def _linkable_strays(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(strays.join(overlaps, "node").where(at_best))
 
 
+def _each_shingle(crowd: DataFrame, similarity: Similarity) -> Column:
+    def as_lists(texts: pa.Array) -> pa.Array:
+        shingles, bounds = similarity.sets(texts)
+        return list_array(shingles.view(np.int64), bounds)
+
+    return F.explode_outer(text_function(crowd.sparkSession, as_lists, "array<long>")("text"))
+
+
 def _blocks_needed(members: DataFrame, block_bytes: int, name: str) -> DataFrame:
     needed = F.ceil(F.least(F.sum("weight") / block_bytes, F.count("*") / 2))
     return members.groupBy("neighborhood").agg(needed.alias(name))

@@ -179,6 +179,11 @@ class HotKeys:
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
         return self._with_salts(df).withColumn(name, every_salt).drop("_salts")
 
+    def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the hot keys, and all the others."""
+        marked, is_hot = self._with_salts(df), F.col("_salts") > 1
+        return marked.where(is_hot).drop("_salts"), marked.where(~is_hot).drop("_salts")
+
     def _probe(self, df: DataFrame, rows_per_salt: int) -> DataFrame:
         fraction = min(1.0, _PROBED_ROWS_PER_SALT / rows_per_salt)
         return (

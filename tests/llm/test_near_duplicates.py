@@ -8,6 +8,7 @@ import pyarrow as pa
 from shelfscope.llm import lsh_forest
 from shelfscope.llm.components import LINKS, components
 from shelfscope.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicates
+from shelfscope.operators.skew import ROWS_PER_SALT_SETTING
 from tests.llm.corpus import (
     DOCUMENT,
     ODD_TEXTS,
@@ -18,7 +19,7 @@ from tests.llm.corpus import (
     with_clashes,
     words_of,
 )
-from tests.support import in_order, rows, table
+from tests.support import in_order, rows, settings, table
 
 FOUR_WORDS = Similarity(shingle_words=4)
 
@@ -64,6 +65,19 @@ def test_small_blocks_and_salted_regions_lose_no_link(spark, as_large_data):
     assert in_id_order(found) == brute_force(texts)
 
 
+def test_lone_pairs_are_found_in_hot_regions_of_a_dissimilar_crowd(spark):
+    # Made-up texts: each passage opens one pair right at the threshold and 2,000 longer texts.
+    passages, texts = [prose(seed, 43) for seed in range(4)], []
+    for copies, own_words in (2, 5), (2_000, 75):
+        for passage in passages:
+            seeds = range(10 + len(texts), 10 + len(texts) + copies)
+            texts += [f"{passage} {prose(seed, own_words)}" for seed in seeds]
+    with settings(spark, {ROWS_PER_SALT_SETTING: "1"}):
+        found = near_duplicates(documents(spark, texts), FOUR_WORDS, block_bytes=1 << 20)
+        dropped = rows(found.where("NOT kept"), "doc_id", "component_id")
+    assert dropped == [(1, 0), (3, 2), (5, 4), (7, 6)]
+
+
 def test_candidates_grow_linearly_in_a_large_group(spark):
     center = some_words(1, 150)
     texts = pa.array([edited(seed, center, 2) for seed in range(1_500)])
