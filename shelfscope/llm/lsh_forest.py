@@ -1,8 +1,8 @@
 """MinHash signatures and an LSH forest over them (Bawa, Condie and Ganesan, 2005).
 
-Each tree labels a set with eight min-hashes, one byte each. Sorted by label, the sets with the
-longest common prefix lie side by side. A region is the run of sets that share a prefix. Sparse
-regions are searched whole at the shallowest depth; crowded ones split into deeper regions first.
+Each tree labels a set with eight min-hashes, one byte each. A region holds the sets that share a
+prefix, of the greatest length that is safe for the threshold. Sparse regions are searched pair by
+pair. A longer prefix would part similar sets, so crowded ones go whole to the exact comparison.
 """
 
 import math
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.arrays import binary_rows, cells, flat_bytes, list_array
+from shelfscope.llm.arrays import binary_rows, cells, flat_bytes, list_array, run_bounds
 from shelfscope.llm.components import LINKS, spanning_links
 from shelfscope.llm.tasks import map_batches, whole_groups
 from shelfscope.llm.words import mix
@@ -56,38 +56,37 @@ def signatures(elements: np.ndarray, bounds: np.ndarray) -> pa.StructArray:
 def candidate_links(sets: DataFrame, threshold: float) -> DataFrame:
     """Links that connect, directly or not, the `sets` whose Jaccard similarity reaches `threshold`.
 
-    `sets` has the fields of `SIGNATURE`, one row per node. Candidates whose sketches rule out the
-    threshold are dropped, and of the others only a spanning forest leaves the task, so there is at
-    most one link per set and tree. Outside crowded regions, a pair right at the threshold is missed
-    with a chance under one in a million; within them, it may be connected only through the crowd.
-    A region too large for one task is tied together whole.
+    `sets` has the fields of `SIGNATURE`, one row per node. In a region of up to `REGION_SETS` sets,
+    pairs whose sketches rule out the threshold are dropped. A larger one is tied together whole,
+    whatever its sketches say. There is at most one link per set and tree, and a pair right at the
+    threshold is missed with a chance under one in a million, however crowded its regions are.
     """
-    shallowest = _shallowest_depth(threshold)
+    depth = _safe_depth(threshold)
     differing = (1 - threshold) / 2
     deviation = math.sqrt(_MIN_HASHES * differing * (1 - differing))
     most_differing = _MIN_HASHES * differing + _SKETCH_DEVIATIONS * deviation
 
-    entries = sets.select("node", "size", "sketch", F.posexplode("labels").alias("tree", "label"))
-    entries = entries.withColumn("prefix", F.shiftright("label", 8 * (DEPTH - shallowest)))
+    entries = sets.select("node", "sketch", F.posexplode("labels").alias("tree", "label"))
+    entries = entries.withColumn("prefix", F.shiftright("label", 8 * (DEPTH - depth)))
     region = ["prefix", "tree"]
     if hot := HotKeys(entries, region):
         hot_entries, entries = hot.split(entries)
     forest = (
         entries.repartition(*region)
-        .sortWithinPartitions(*region, "label", "node")
-        .select(F.xxhash64(*region).alias("region"), "label", "node", "size", "sketch")
+        .sortWithinPartitions(*region)
+        .select(F.xxhash64(*region).alias("region"), "node", "sketch")
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "region"):
-            regions, labels, nodes, sizes = (column.to_numpy() for column in batch.columns[:4])
-            pairs = _prefix_neighbors(_common_prefixes(regions, labels), sizes, shallowest)
+            regions, nodes = (column.to_numpy() for column in batch.columns[:2])
+            pairs, ties = _pairs_and_ties(regions)
             sketches = flat_bytes(batch["sketch"])[0].view(np.uint64).reshape(len(nodes), -1)
             close = [
                 part[:, np.bitwise_count(np.bitwise_xor(*sketches[part])).sum(1) <= most_differing]
                 for part in np.array_split(pairs, pairs.shape[1] // _PAIRS_PER_STEP + 1, axis=1)
             ]
-            yield spanning_links(*nodes[np.hstack(close)])
+            yield spanning_links(*nodes[np.hstack([*close, ties])])
 
     links = map_batches(forest, search, LINKS)
     return (links.union(_tied(hot_entries, region)) if hot else links).distinct()
@@ -100,37 +99,19 @@ def _tied(entries: DataFrame, region: list[str]) -> DataFrame:
     return links.select(F.col("node").alias("source"), "target").where("source != target")
 
 
-def _shallowest_depth(threshold: float) -> int:
+def _safe_depth(threshold: float) -> int:
     safe = (d for d in range(1, DEPTH + 1) if (1 - threshold**d) ** TREES <= _MISS_CHANCE)
     return max(safe, default=1)
 
 
-def _common_prefixes(regions: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The number of leading min-hashes that each entry shares with the one before it."""
-    differences = (labels[1:] ^ labels[:-1]).view(np.uint64)
-    shared = sum(differences >> (8 * (DEPTH - depth)) == 0 for depth in range(1, DEPTH + 1))
-    return np.concatenate([[0], shared * (regions[1:] == regions[:-1])])
+def _pairs_and_ties(regions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of entries in sparse regions, and each entry of a crowded one with its first.
 
-
-def _prefix_neighbors(common: np.ndarray, sizes: np.ndarray, shallowest: int) -> np.ndarray:
-    """Candidate pairs of entries, as two rows; their number is linear in the entries.
-
-    An entry meets its neighbors in the order, and the whole of the shallowest region around it
-    that is not crowded. In each crowded region on the way down it meets the smallest set: where
-    many texts add their own words to one template, that is the nearest to all of them.
+    Both come as two rows, and their number is linear in the entries.
     """
-    entry = np.arange(len(common))
-    looks_back, crowded, pairs = np.minimum(common, 1), np.ones(len(common), bool), []
-    for depth in range(shallowest, DEPTH + 1):
-        starts, region = np.flatnonzero(common < depth), np.cumsum(common < depth) - 1
-        is_sparse = np.bincount(region)[region] <= REGION_SETS
-        settles = crowded & (is_sparse | (depth == DEPTH))
-        before = np.minimum(entry - starts[region], REGION_SETS)
-        looks_back = np.maximum(looks_back, before * settles)
-        crowded &= ~is_sparse
-        if not crowded.any():
-            break
-        smallest = np.minimum.reduceat(sizes * len(entry) + entry, starts) % len(entry)
-        pairs.append([entry[crowded], smallest[region[crowded]]])
-    later, distance = cells(looks_back)
-    return np.hstack([[later, later - distance - 1], *pairs])
+    sizes = np.diff(run_bounds(regions))
+    region, place = cells(sizes)
+    is_crowded = sizes[region] > REGION_SETS
+    later, distance = cells(place * ~is_crowded)
+    crowded = np.flatnonzero(is_crowded)
+    return np.array([later, later - distance - 1]), np.array([crowded, crowded - place[crowded]])

@@ -277,11 +277,17 @@ def _confirmed_links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _spanning_forest(sets: list[np.ndarray], similarity: Similarity) -> Iterator[tuple[int, int]]:
-    """True links that span each component. A set is compared only with those not yet reached."""
+    """True links that span each component. A set is compared only with those not yet reached.
+
+    Sets with too many shingles that no other holds can have no link, and are not compared at all.
+    """
     sizes = np.array([len(one) for one in sets])
     distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
     bounds, is_own = bounds_of(sizes), np.zeros(len(distinct), bool)
-    waiting, waiting_codes, frontier = np.arange(len(sets)), codes, []
+    at_best = np.add.reduceat((np.bincount(codes) > 1)[codes], bounds[:-1], dtype=int)
+    may_link = similarity.holds(at_best, sizes, at_best)
+    waiting, waiting_codes = np.flatnonzero(may_link), codes[np.repeat(may_link, sizes)]
+    frontier = []
     while len(waiting):
         current = frontier.pop() if frontier else waiting[0]
         own = codes[bounds[current] : bounds[current + 1]]

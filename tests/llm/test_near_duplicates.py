@@ -4,6 +4,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from shelfscope.llm import lsh_forest
 from shelfscope.llm.components import LINKS, components
@@ -78,6 +79,18 @@ def test_lone_pairs_are_found_in_hot_regions_of_a_dissimilar_crowd(spark):
     assert dropped == [(1, 0), (3, 2), (5, 4), (7, 6)]
 
 
+@pytest.mark.parametrize("label_values", [1, 1 << 32], ids=["one label", "one prefix"])
+def test_pairs_far_apart_in_a_crowded_region_are_connected(spark, label_values):
+    # Made-up signatures: only nodes 500 apart are alike, and the smallest set is like no other.
+    random = Random(0)
+    sketches = [random.randbytes(32) for _ in range(500)]
+    labels = [[random.randrange(label_values) for _ in range(lsh_forest.TREES)] for _ in range(600)]
+    records = [(at, 10 if at == 300 else 100, labels[at], sketches[at % 500]) for at in range(600)]
+    links = lsh_forest.candidate_links(table(spark, lsh_forest.SIGNATURE, records), 0.8)
+    found = dict(components(links).collect())
+    assert all(found.get(node, node) == found.get(node + 500) for node in range(100))
+
+
 def test_candidates_grow_linearly_in_a_large_group(spark):
     center = some_words(1, 150)
     texts = pa.array([edited(seed, center, 2) for seed in range(1_500)])
