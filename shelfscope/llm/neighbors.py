@@ -63,13 +63,13 @@ def nearest_neighbors(
 
     The score is the inner product of the original vectors in double precision; ties go to the
     smaller vec_id. A query never finds the vec_id that equals its own id. The `beam` is widened
-    for each result that a shard is expected to supply.
+    for each of the `k` results, and is the same however many shards there are.
     """
     ship_package(index.sparkSession)
     queries, count = materialize_measured(_usable(queries, "query_id"), F.count("*"))
     shards = index.agg(F.max("shard")).first()[0] or 1
     blocks = max(1, -(-count // block_queries))
-    width = max(k + 1, beam + _BEAM_PER_RESULT * k // shards)
+    width = max(k + 1, beam + _BEAM_PER_RESULT * k)
     queries = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), blocks) + 1)
     tile = ["shard", "block", "dimensions"]
     graphs, asked = (

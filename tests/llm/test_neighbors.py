@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfscope.llm import queries
 from shelfscope.llm.neighbors import build_index, nearest_neighbors
@@ -35,6 +36,16 @@ def test_recall_over_several_shards_and_query_blocks(spark, kind):
     assert len(found) == 150 * 10 and recall(found, vectors, 10) >= 0.95
 
 
+def test_a_shard_is_searched_as_thoroughly_among_many_as_alone(spark):
+    vectors = np.random.default_rng(0).normal(size=(2_000, 64)).astype(np.float32)
+    stored = table(spark, VECTORS, enumerate(vectors.tolist()))
+    asked = stored.where("vec_id % 20 = 0").toDF("query_id", "embedding")
+    alone = build_index(stored)
+    last_of_many = alone.withColumn("shard", F.col("shard") + 99)
+    found = [rows(nearest_neighbors(index, asked, k=20)) for index in (alone, last_of_many)]
+    assert len(found[0]) == 100 * 20 and found[0] == found[1]
+
+
 def test_pruning_keeps_diverse_directions_and_relaxes():
     angles = np.radians([0, 10, 12, -40, 90])
     points = np.column_stack([np.cos(angles), np.sin(angles)]).astype(np.float32)
