@@ -12,7 +12,9 @@ from shelfscope.operators.graphs import contract, follow_merges
 from shelfscope.sources.scratch import materialize
 
 LINKS = "source long, target long"
-LINKS_PER_TASK = 1_000_000
+LINKS_PER_TASK = 10_000
+
+_LINKS_PER_STEP = 1_000_000
 
 
 def spanning_links(sources: np.ndarray, targets: np.ndarray) -> pa.RecordBatch:
@@ -32,10 +34,11 @@ def spanning_links(sources: np.ndarray, targets: np.ndarray) -> pa.RecordBatch:
 def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each linked `node` with its `component`, named after one of its members, as a stored table.
 
-    Joins with salted keys contract the graph until at most `links_per_task` links are left. One
-    task merges those, which saves the long tail of passes over almost no data.
+    Each partition first drops its redundant links. Joins with salted keys then contract the graph
+    until at most `links_per_task` links are left. One task merges those, which saves the long tail
+    of passes over almost no data.
     """
-    links, merges = materialize(links), []
+    links, merges = materialize(map_batches(links, _thin_out, LINKS)), []
     while links.count() > links_per_task:
         merged, links = contract(links, seed=len(merges))
         merges.append(merged)
@@ -43,9 +46,24 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
     return materialize(reduce(follow_merges, reversed(merges), last).select("node", "component"))
 
 
+def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    return spanning_links(*(end.to_numpy() for end in pa.concat_batches(batches).columns))
+
+
+def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= _LINKS_PER_STEP:
+            yield _stars(held)
+            held = []
+    if held:
+        yield _stars(held)
+
+
 def _merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if batches := list(batches):
-        stars = spanning_links(*(end.to_numpy() for end in pa.concat_batches(batches).columns))
+        stars = _stars(batches)
         centers = stars["target"].unique()
         yield stars.rename_columns(["node", "component"])
         yield pa.record_batch({"node": centers, "component": centers})

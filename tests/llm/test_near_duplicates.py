@@ -1,6 +1,7 @@
 from collections import Counter
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pytest
 from shelfscope.llm import lsh_forest
 from shelfscope.llm.components import LINKS, components
 from shelfscope.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicates
+from shelfscope.operators.graphs import contract
 from shelfscope.operators.skew import ROWS_PER_SALT_SETTING
 from tests.llm.corpus import (
     DOCUMENT,
@@ -120,3 +122,13 @@ def test_components_too_large_for_one_task_are_contracted_first(spark):
     found = dict(components(links, links_per_task=12).collect())
     assert [len({found[node] for node in chain}) for chain in chains] == [1, 1]
     assert len(found) == 60 and len(set(found.values())) == 2
+
+
+def test_many_links_are_thinned_in_each_partition_and_merged_by_joins(spark):
+    nodes = spark.range(30_000, numPartitions=4)
+    triangles = nodes.selectExpr("id AS source", "id - id % 3 + (id + 1) % 3 AS target")
+    with patch("shelfscope.llm.components.contract", wraps=contract) as passes:
+        found = dict(components(triangles).collect())
+    assert [call.args[0].count() for call in passes.call_args_list] == [20_000]
+    assert len(found) == 30_000 and len(set(found.values())) == 10_000
+    assert all(node // 3 == component // 3 for node, component in found.items())
