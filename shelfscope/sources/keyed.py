@@ -16,7 +16,12 @@ MAX_LOOKUPS = 256
 
 def write_keyed(rows: DataFrame, key: Sequence[str], path: str) -> None:
     """Write a new table, with the hash of `key` in the extra column `SLOT`."""
-    rows.withColumn(SLOT, F.hash(*key)).sortWithinPartitions(SLOT).write.parquet(path)
+    in_slot_order(rows, key).write.parquet(path)
+
+
+def in_slot_order(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows as `write_keyed` stores them."""
+    return rows.withColumn(SLOT, F.hash(*key)).sortWithinPartitions(SLOT)
 
 
 def look_up(stored: DataFrame, keys: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -69,6 +69,19 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def recorded_writes() -> Iterator[list[DataFrame]]:
+    """Every table that is written as Parquet within the block."""
+    tables, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        tables.append(writer._df)
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", recording):
+        yield tables
+
+
 def arrow_table(schema: T.StructType, records: Iterable[dict | tuple]) -> pa.Table:
     named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in records]
     return pa.Table.from_pylist(named, to_arrow_schema(schema))
