@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.numbers import as_double, exact_sum, total_if, weighted_mean
 from shelfscope.functions.reviews import is_verified, month_number, month_start, rating
 from shelfscope.operators.purchases import purchases_by_product, purchases_by_reviewer, roll_up
+from shelfscope.operators.skew import over_all_tasks
 from shelfscope.schemas import BRAND, MONTH
 from shelfscope.sources.scratch import materialize_measured
 
@@ -50,17 +51,17 @@ def dashboard_totals(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """
     cell = (*BRAND, "reviewYear")
     stars = roll_up(purchases_by_product(reviews, products, *cell, "overall"), *cell, "overall")
-    sums = stars.select(_with_wildcards(cell), "overall", "count", "sales")
+    # A task that has whole brands holds the sums of only those, not of nearly every filter.
+    by_brand = over_all_tasks(stars, ["brand"])
+    sums = by_brand.select(_with_wildcards(cell), "overall", "count", "sales")
     # A reviewer has at most the catalog's brands times the years, and all of them in one task.
-    audiences = (
+    per_reviewer = (
         purchases_by_reviewer(reviews.dropna(subset="reviewerID"), products, *cell)
         .groupBy("reviewerID")
-        .agg(F.inline(F.collect_set(F.struct(*cell))))
-        .select("reviewerID", _with_wildcards(cell))
-        .distinct()
-        .groupBy(*cell)
-        .agg(F.count("*").alias("reviewers"))
+        .agg(F.collect_set(F.struct(*cell)).alias("cells"))
     )
+    filters = _distinct_with_wildcards(per_reviewer, "cells", cell)
+    audiences = filters.groupBy(*cell).agg(F.count("*").alias("reviewers"))
     return (
         sums.unionByName(audiences, allowMissingColumns=True)
         .groupBy(*cell)
@@ -79,6 +80,27 @@ def _with_wildcards(columns: Sequence[str]) -> Column:
     return F.inline(F.array(*(F.struct(*choice) for choice in choices)))
 
 
+def _distinct_with_wildcards(df: DataFrame, structs: str, fields: Sequence[str]) -> DataFrame:
+    """For each row, the distinct results of nulling any of the `fields` in its array of `structs`.
+
+    Repeats go within the row, so a task never remembers other rows. They are found by sorting, as
+    `array_distinct` would compare every two structs.
+    """
+    choices = product((True, False), repeat=len(fields))
+    masks = F.array(*(F.array(*map(F.lit, choice)) for choice in choices))
+
+    def masked(item: Column) -> Column:
+        kept = (F.when(F.get("_mask", i), item[name]).alias(name) for i, name in enumerate(fields))
+        return F.struct(*kept)
+
+    firsts = F.filter("_sorted", lambda item, i: ~item.eqNullSafe(F.get("_sorted", i - 1)))
+    return (
+        df.select(structs, F.explode(masks).alias("_mask"))
+        .select(F.sort_array(F.transform(structs, masked)).alias("_sorted"))
+        .select(F.inline(firsts))
+    )
+
+
 def category_growth(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's gap-free monthly series with twelve-month totals and year-over-year growth.
 

@@ -53,6 +53,12 @@ def test_dashboard_rows_are_copied_only_after_the_shuffle_by_reviewer(spark, sam
     assert re.search(r"Exchange hashpartitioning\(reviewerID#\d+, \d+\)", plan)
 
 
+def test_no_dashboard_task_remembers_the_filters_of_all_its_reviewers(spark, odd_data):
+    plan = plan_of(market.dashboard_totals(spark, odd_data))
+    keys = re.findall(r"Aggregate\(keys?=\[([^\]]*reviewerID[^\]]*)\]", plan)
+    assert keys and not any("brand" in key for key in keys)
+
+
 def test_a_long_chain_does_not_rewrite_the_nodes_before_it(spark, written):
     links = [(0, leaf) for leaf in range(1_000, 3_000)] + [(step, step + 1) for step in range(30)]
     starts = table(spark, "node int", [(0,)])
