@@ -136,10 +136,13 @@ def over_all_tasks(df: DataFrame, by: Sequence[Column | str]) -> DataFrame:
 
 
 class SaltedFacts:
-    """Facts whose hot keys have been found once, ready for any number of balanced joins."""
+    """Facts whose hot keys have been found once, ready for any number of balanced joins.
 
-    def __init__(self, facts: DataFrame, on: Sequence[str]):
-        self._on, self._hot = list(on), HotKeys(facts, on)
+    Facts that are costly to compute may name a stored `origin`, whose keys are probed instead.
+    """
+
+    def __init__(self, facts: DataFrame, on: Sequence[str], origin: DataFrame | None = None):
+        self._on, self._hot = list(on), HotKeys(facts if origin is None else origin, on)
         self._facts = self._hot.deal(facts, "_salt") if self._hot else facts
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
