@@ -273,7 +273,9 @@ def _confirmed_links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
             sources, targets = batch["node"].to_numpy()[np.array(links, int).reshape(-1, 2).T]
             yield pa.record_batch({"source": sources, "target": targets})
 
-    return map_batches(over_all_tasks(tiles, ["tile"]).sortWithinPartitions("tile"), confirm, LINKS)
+    # Stored, as a second Python step in the same task would double the workers, which then stay.
+    in_tiles = over_all_tasks(tiles, ["tile"]).sortWithinPartitions("tile")
+    return materialize(map_batches(in_tiles, confirm, LINKS))
 
 
 def _spanning_forest(sets: list[np.ndarray], similarity: Similarity) -> Iterator[tuple[int, int]]:

@@ -1,6 +1,8 @@
 """Running numpy code in Spark tasks with bounded memory, and cleaning up after multi-step jobs."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -22,12 +24,17 @@ from shelfscope.sources.scratch import scratch_path, scratch_scope, shared_folde
 
 # Texts are worked on in chunks of about this size, whose arrays fit the processor's caches.
 CHUNK_BYTES = 1 << 19
+# Each batch on its way to Python exists several times outside the JVM's heap, in buffers that stay.
+BATCH_BYTES = 2 << 20
 
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE_SUFFIX = f"-{_PACKAGE.name}.zip"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SUMS_PER_TASK = 64
 
+_malloc_trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+
 
 def whole_text(column: Column | str) -> Column:
     """The text as every operator reads it: null is empty, and broken UTF-8 is replaced."""
@@ -63,7 +70,7 @@ def text_function(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column | str], Column]:
     """A column function that applies `compute` to chunks of whole texts. For small results."""
-    ship_package(spark)
+    _prepare_workers(spark)
 
     @F.arrow_udf(result_type)
     def by_chunks(texts: pa.Array) -> pa.Array:
@@ -79,7 +86,7 @@ def map_batches(
     schema: T.StructType | str,
 ) -> DataFrame:
     """`mapInArrow` with code from this package."""
-    ship_package(df.sparkSession)
+    _prepare_workers(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with _returning_memory():
@@ -166,11 +173,23 @@ def stored(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Send them this package, and bound their batches unless the session has a bound of its own.
+
+    Results are computed only when they are read, so the setting has to stay.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 @contextmanager
 def _returning_memory() -> Iterator[None]:
-    """Workers outlive their tasks, and Arrow would keep what it has freed while they are idle."""
+    """Workers outlive their tasks, and Arrow and glibc would keep what they have freed."""
     yield
     pa.default_memory_pool().release_unused()
+    if _malloc_trim:
+        _malloc_trim(0)
 
 
 @contextmanager
