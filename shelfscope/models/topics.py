@@ -6,15 +6,14 @@ covers all reviews.
 """
 
 import numpy as np
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfscope.functions.numbers import weighted_mean
 from shelfscope.functions.text import words
+from shelfscope.models.lda import TopicModel
 from shelfscope.operators.families import weighted_family_reviews
 from shelfscope.operators.skew import over_all_tasks
 from shelfscope.schemas import struct_of
@@ -55,15 +54,14 @@ def topic_trends(
     hashed = hashing.transform(over_all_tasks(documents, ["words"]).sortWithinPartitions("words"))
     rarity = IDF(inputCol="buckets").fit(hashed).idf.toArray() + 1
     weighting = ElementwiseProduct(scalingVec=rarity, inputCol="buckets", outputCol="features")
-    vectors = weighting.transform(hashed)
-    lda = LDA(k=topics, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
-    model = lda.fit(vectors)
+    vectors = weighting.transform(hashed).select("family", "reviewYear", "copies", "features")
+    model = TopicModel.fit(vectors, BUCKETS, topics, _PASSES, seed)
 
-    terms = _leading_terms(model.topicsMatrix().toArray(), documents, hashing)
-    mix = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
+    terms = _leading_terms(model.counts.T, documents, hashing)
+    mix = F.posexplode("mix").alias("topic", "share")
     year_before = Window.partitionBy("family", "topic").orderBy("reviewYear").rangeBetween(-1, -1)
     return (
-        model.transform(vectors)
+        model.mixes(vectors)
         .select("family", "reviewYear", "copies", mix)
         .groupBy("family", "reviewYear", "topic")
         .agg(

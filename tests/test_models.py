@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import LDA
 from pyspark.sql import DataFrame
 
 from shelfscope.models import recommendations
@@ -22,6 +23,7 @@ from tests.support import (
     RAW_REVIEWS,
     data_dir,
     dated,
+    plan_of,
     product,
     raw_rows,
     review,
@@ -281,6 +283,16 @@ def test_a_theme_of_rare_words_is_found_and_every_review_counts(spark):
     assert not {"amp", "span"} & set(" ".join(trends.terms).split())
 
 
+def test_topics_are_not_inferred_one_review_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(LDA, "fit", lambda *_: pytest.fail("trained one review at a time"))
+    # Made-up reviews.
+    reviews = [review(reviewText=text) for text in ["loud bass", "weak battery", "loud music"]]
+    members = table(spark, "family string, asin string, copies bigint", [("echo", "A", 2)])
+    trends = topic_trends(dated(spark, *reviews), members, topics=2)
+    assert "MapInArrow" in plan_of(trends)
+    assert frame(trends).reviews.tolist() == [6, 6]
+
+
 @pytest.mark.parametrize(
     "query",
     [jobs.extract_sentiment_labels, predictions.reviewer_segments, predictions.review_topics],
